@@ -1,0 +1,122 @@
+"""Windows, joins and rankings that stay balanced when one key holds much of the data."""
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType, StructField
+
+from marketlens.functions.columns import sum_of, total
+from marketlens.scratch import materialize
+
+HEAVY_GROUP_ROWS = 100_000
+BROADCAST_BYTES = 48 << 20
+KEY_BUCKETS = 1 << 16
+MAX_SALTED_KEYS = 1 << 10
+
+
+def split_heavy_groups(rows: DataFrame, keys: list[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Separate the groups of at most ``max_rows`` rows from the rest, which is None if there is none.
+
+    Heavy groups are remembered by hash bucket, so at most ``KEY_BUCKETS`` numbers are collected
+    however many there are. A light group that shares a bucket with one goes with it, whole.
+    """
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
+    heavy_keys = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+    heavy_buckets = heavy_keys.agg(F.collect_set(bucket)).first()[0]
+    if not heavy_buckets:
+        return rows, None
+    is_heavy = bucket.isin(heavy_buckets)
+    return rows.where(~is_heavy), rows.where(is_heavy)
+
+
+def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataFrame:
+    """Sort ``rows`` across the cluster and label runs of at most ``piece_rows`` neighbours.
+
+    Adds ``position`` and ``piece``, which both rise with the order. Rows that tie are told apart by
+    the partition they came from, so exact copies spread over many tasks too. The range boundaries
+    are sampled, so the result is saved to make every later read see the same pieces.
+    """
+    ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
+    numbered = ordered.withColumn("position", F.monotonically_increasing_id())
+    return materialize(numbered).withColumn("piece", F.expr(f"position div {piece_rows}"))
+
+
+def with_previous(
+    rows: DataFrame, keys: list[str], order: list[str], value: str, max_rows: int | None = None
+) -> DataFrame:
+    """Add ``previous``, the non-null ``value`` of the group's preceding row, and ``group_size``.
+
+    Ordinary groups take one window. Those above ``max_rows`` rows are cut into pieces that are
+    worked on separately, and each piece is handed the last value of the piece before it.
+    """
+    max_rows = max_rows or HEAVY_GROUP_ROWS
+    light, heavy = split_heavy_groups(rows, keys, max_rows)
+    in_group = Window.partitionBy(*keys).orderBy(*order)
+    result = light.withColumns(
+        {"previous": F.lag(value).over(in_group), "group_size": F.count("*").over(whole_partition(in_group))}
+    )
+    if heavy is None:
+        return result
+
+    pieces = cut_into_pieces(heavy, [*keys, *order], max_rows)
+    piece_ends = pieces.groupBy(*keys, "piece").agg(
+        F.max_by(value, "position").alias("last_value"), F.count("*").alias("piece_size")
+    )
+    across_pieces = Window.partitionBy(*keys).orderBy("piece")
+    handovers = piece_ends.select(
+        *keys,
+        "piece",
+        F.lag("last_value").over(across_pieces).alias("handover"),
+        F.sum("piece_size").over(whole_partition(across_pieces)).alias("group_size"),
+    )
+    in_piece = Window.partitionBy(*keys, "piece").orderBy("position")
+    stitched = pieces.join(handovers, [*keys, "piece"]).withColumn(
+        "previous", F.coalesce(F.lag(value).over(in_piece), "handover")
+    )
+    return result.unionByName(stitched.select(result.columns))
+
+
+def whole_partition(window: WindowSpec) -> WindowSpec:
+    """The same window over all of its rows, so that it shares one sort with its ordered uses."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
+
+    The lookup is measured, so it should be cheap to read twice. It is broadcast if it fits in
+    ``BROADCAST_BYTES``. Otherwise both sides are shuffled, with the heaviest keys salted.
+    ``how`` is any join that keeps no unmatched lookup rows.
+    """
+    row_bytes = sum_of(_field_bytes(field) for field in lookup.schema)
+    if lookup.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(lookup), keys, how)
+    return _salted_join(rows, lookup, keys, how)
+
+
+def _field_bytes(field: StructField) -> Column:
+    if isinstance(field.dataType, StringType):
+        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, ArrayType):
+        return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
+    return F.lit(8)
+
+
+def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A key that is left unsalted is light, or holds under 1 / ``MAX_SALTED_KEYS`` of the rows."""
+    key_hash = F.xxhash64(*keys)
+    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > HEAVY_GROUP_ROWS)
+    heaviest = [row.key_hash for row in sizes.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = F.when(key_hash.isin(heaviest), n_partitions).otherwise(1)
+    salted_rows = rows.withColumn("salt", F.spark_partition_id() % n_salts)
+    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
+
+
+def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, numbered from 1 in ``rank``.
+
+    Spark applies a constant limit before the shuffle as well, so a large group never meets in one task.
+    """
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
