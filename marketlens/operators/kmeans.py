@@ -1,0 +1,144 @@
+"""Lloyd's k-means and the silhouette, for several models in the same passes over a ``vector`` column.
+
+MLlib's estimator can't start from given centres, and its result changes with the partitioning even
+under a fixed seed. Saved cluster numbers must mean the same on every run, hence this version. In a
+pass each task assigns its vectors and sends back one count and sum per cluster, so a cluster with
+most of the instruments costs no more than any other.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from marketlens.functions.geometry import (
+    TIE_TOLERANCE,
+    group_totals,
+    nearest_centre,
+    settle_centres,
+    squared_distances,
+    squared_norms,
+)
+from marketlens.operators.reductions import sum_over_batches
+
+MAX_ITERATIONS = 30
+SEEDING_TRIALS = 8
+STILL_TOLERANCE = 1e-12
+
+
+@dataclass(frozen=True)
+class Moments:
+    """One row per group: its number of members, the sum of their squared lengths, and their sum."""
+
+    table: np.ndarray
+
+    @staticmethod
+    def tabulate(points: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+        terms = np.column_stack([np.ones(len(points)), squared_norms(points), points])
+        return group_totals(terms, groups, n_groups)
+
+    @property
+    def counts(self) -> np.ndarray:
+        return self.table[:, 0]
+
+    @property
+    def means(self) -> np.ndarray:
+        return self.table[:, 2:] / np.maximum(self.counts, 1)[:, None]
+
+    @property
+    def spreads(self) -> np.ndarray:
+        """The members' mean squared distance from their mean."""
+        return self.table[:, 1] / np.maximum(self.counts, 1) - squared_norms(self.means)
+
+
+class KMeansFit(NamedTuple):
+    centres: np.ndarray
+    members: Moments
+
+
+def group_moments(members: DataFrame, n_groups: int, width: int) -> Moments:
+    """The moments of saved (vector, group) rows, whose groups are numbered from 0."""
+
+    def tabulate(points: np.ndarray, groups: np.ndarray) -> np.ndarray:
+        return Moments.tabulate(points, groups, n_groups)
+
+    return Moments(sum_over_batches(members.select("vector", "group"), tabulate, (n_groups, width + 2)))
+
+
+def starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Greedy k-means++ on a sample of distinct vectors, settled on that sample to save full passes."""
+    random = np.random.default_rng(seed)
+    chosen = [random.integers(len(sample))]
+    gaps = squared_distances(sample, sample[chosen])[:, 0]
+    while len(chosen) < k:
+        trials = random.choice(len(sample), SEEDING_TRIALS, p=gaps / gaps.sum())
+        outcomes = np.minimum(gaps[:, None], squared_distances(sample, sample[trials]))
+        best = outcomes.sum(axis=0).argmin()
+        chosen.append(trials[best])
+        gaps = outcomes[:, best]
+    return settle_centres(sample, sample[chosen], MAX_ITERATIONS)
+
+
+def fit_kmeans(
+    vectors: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
+) -> list[KMeansFit]:
+    """Improve each set of centres on the saved ``vectors`` until it is still. An unused centre stays put."""
+    points = vectors.select("vector")
+    moving = dict(enumerate(starts))
+    fits = {}
+    for iteration in range(max_iterations + 1):
+        if not moving:
+            break
+        for model, members in zip(list(moving), _assign(points, list(moving.values()))):
+            moved = np.where(members.counts[:, None] > 0, members.means, moving[model])
+            if iteration == max_iterations or np.abs(moved - moving[model]).max() <= STILL_TOLERANCE:
+                fits[model] = KMeansFit(moving.pop(model), members)
+            else:
+                moving[model] = moved
+    return [fits[model] for model in range(len(starts))]
+
+
+def _assign(vectors: DataFrame, models: list[np.ndarray]) -> list[Moments]:
+    def tabulate(points: np.ndarray) -> np.ndarray:
+        return np.vstack(
+            [Moments.tabulate(points, nearest_centre(points, centres), len(centres)) for centres in models]
+        )
+
+    *boundaries, n_rows = accumulate(map(len, models))
+    table = sum_over_batches(vectors, tabulate, (n_rows, models[0].shape[1] + 2))
+    return [Moments(rows) for rows in np.split(table, boundaries)]
+
+
+def mean_silhouettes(vectors: DataFrame, fits: Sequence[KMeansFit]) -> list[float]:
+    """The mean silhouette of each fit, in one pass."""
+
+    def totals(points: np.ndarray) -> np.ndarray:
+        return np.array(
+            [silhouettes(points, nearest_centre(points, fit.centres), fit.members).sum() for fit in fits]
+        )
+
+    sums = sum_over_batches(vectors.select("vector"), totals, (len(fits),))
+    return (sums / fits[0].members.counts.sum()).tolist()
+
+
+def silhouettes(points: np.ndarray, groups: np.ndarray, moments: Moments) -> np.ndarray:
+    """Each point's silhouette by squared Euclidean distance; 0 if it is alone or there is one group.
+
+    The mean squared distance to a group is the squared distance to its mean plus its spread, so no
+    two points are ever compared.
+    """
+    rows = np.arange(len(points))
+    to_groups = squared_distances(points, moments.means) + moments.spreads
+    to_groups[to_groups < TIE_TOLERANCE] = 0.0
+    size = moments.counts[groups]
+    own = to_groups[rows, groups] * size / np.maximum(size - 1, 1)
+
+    to_groups[:, moments.counts == 0] = np.inf
+    to_groups[rows, groups] = np.inf
+    other = to_groups.min(axis=1)
+    larger = np.maximum(own, other)
+    is_defined = (size > 1) & (larger > 0) & np.isfinite(other)
+    return np.divide(other - own, larger, out=np.zeros(len(points)), where=is_defined)

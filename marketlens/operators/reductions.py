@@ -1,0 +1,49 @@
+"""Bounded summaries of a table of vectors: all that a model fit ever collects."""
+
+from collections.abc import Callable, Iterator
+from math import prod
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.functions.arrays import to_numpy
+
+MAX_COLLECTED_VALUES = 1 << 20
+
+
+def sum_over_batches(
+    rows: DataFrame, summarise: Callable[..., np.ndarray], shape: tuple[int, ...]
+) -> np.ndarray:
+    """Add up ``summarise(*columns)``, an array of the given ``shape``, over all batches of saved ``rows``.
+
+    Each task sends one partial sum. Where these are too many to collect, a shuffle adds them first.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partial = sum((summarise(*map(to_numpy, batch.columns)) for batch in batches), np.zeros(shape))
+        yield pa.record_batch({"slot": np.arange(partial.size), "value": partial.ravel()})
+
+    partials = rows.mapInArrow(sum_partition, "slot bigint, value double")
+    if rows.rdd.getNumPartitions() * prod(shape) > MAX_COLLECTED_VALUES:
+        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
+    slots, values = map(to_numpy, partials.toArrow().columns)
+    return np.bincount(slots, values, prod(shape)).reshape(shape)
+
+
+def vector_sum(name: str) -> Column:
+    """An aggregate that adds equally long arrays element by element, partly before the shuffle."""
+    return vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
+
+
+def stable_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` hashes lowest: the same ones however ``rows`` is partitioned."""
+    return rows.orderBy(F.xxhash64(key), key).limit(size)
+
+
+def sample_distinct_vectors(rows: DataFrame, size: int) -> np.ndarray:
+    """At most ``size`` different values of ``vector``, as a matrix."""
+    return to_numpy(stable_sample(rows.select("vector").distinct(), "vector", size).toArrow()["vector"])
