@@ -1,0 +1,71 @@
+"""Connected components of a graph of any size and diameter."""
+
+from collections.abc import Iterator
+from itertools import count
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from marketlens.functions.arrays import to_numpy
+from marketlens.operators.skew import lookup_join
+from marketlens.scratch import materialize
+
+MAX_TASK_EDGES = 200_000
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For (left, right) pairs of strings, a (node, component) row per node. A component is named by any member.
+
+    While the graph is large, every node merges into its lowest neighbour in a fresh pseudo-random
+    order. That removes a constant share of the nodes each time, also along a chain (Bögeholz, Brand
+    and Todor, "In-database connected component analysis"). A remainder of checked size takes one task.
+    """
+    edges = materialize(edges)
+    merges = []
+    for seed in count():
+        if edges.count() <= MAX_TASK_EDGES:
+            break
+        merges.append(materialize(_lowest_neighbours(edges, seed)))
+        contracted = _relabel(_relabel(edges, "left", merges[-1]), "right", merges[-1])
+        ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
+        edges = materialize(contracted.where(F.col("left") != F.col("right")).select(*ends).distinct())
+
+    components = edges.coalesce(1).mapInArrow(_solve, "node string, component string")
+    for merge in reversed(merges):
+        components = _relabel(merge, "component", materialize(components))
+    return components
+
+
+def merge_components(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find on whole arrays. ``roots`` gives each numbered node's root; edges join their ends' trees."""
+    while True:
+        apart = roots[left] != roots[right]
+        if not apart.any():
+            return roots
+        left, right = roots[left[apart]], roots[right[apart]]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    lower_end = F.least(*[F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in ["left", "right"]])
+    ends = edges.select(F.explode(F.array("left", "right")).alias("node"), lower_end.alias("lower_end"))
+    return ends.groupBy("node").agg(F.min("lower_end")["end"].alias("component"))
+
+
+def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
+    labels = components.select(F.col("node").alias(column), F.col("component").alias("label"))
+    return lookup_join(rows, labels, [column], "left").withColumn(column, F.coalesce("label", column)).drop("label")
+
+
+def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    batches = list(batches)
+    ends = pa.chunked_array([batch[side] for side in ["left", "right"] for batch in batches], pa.string())
+    nodes = pc.unique(ends)
+    left, right = np.split(to_numpy(pc.index_in(ends, nodes)), 2)
+    roots = merge_components(np.arange(len(nodes)), left, right)
+    yield pa.record_batch({"node": nodes, "component": nodes.take(roots)})
