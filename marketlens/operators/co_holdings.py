@@ -13,7 +13,7 @@ from marketlens.functions.geometry import squared_norms, unit_vectors
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.recommend import TOP_N
 from marketlens.operators.reductions import sum_over_batches, vector_sum
-from marketlens.operators.skew import lookup_join
+from marketlens.operators.skew import lookup_join, numbered
 from marketlens.schemas import INSTRUMENT
 from marketlens.scratch import materialize
 from marketlens.search.cells import build_index
@@ -39,8 +39,9 @@ def recommend_from_co_holdings(holdings: DataFrame, listings: DataFrame, top_n:
         no_rows = held.select("portfolio_id", F.col("ticker").alias("etf_ticker"))
         return no_rows.withColumns({"etf_rank": F.lit(1), "affinity": F.lit(0.0), "is_personal": F.lit(False)})
 
-    user_factors, item_factors = _factorise(_interactions(held))
-    tastes = _portfolio_tastes(holdings, user_factors)
+    users = numbered(holdings.select("portfolio_id").distinct(), ["portfolio_id"], "user")
+    user_factors, item_factors = _factorise(_interactions(held, users))
+    tastes = _portfolio_tastes(users, user_factors)
     held_etfs = held.where(is_etf()).select(
         "portfolio_id", F.lit(True).alias("is_personal"), F.col("ticker").alias("excluded")
     )
@@ -57,24 +58,20 @@ def recommend_from_co_holdings(holdings: DataFrame, listings: DataFrame, top_n:
     )
 
 
-def _interactions(held: DataFrame) -> DataFrame:
+def _interactions(held: DataFrame, users: DataFrame) -> DataFrame:
     """Portfolios against what they hold: tickers, and also sectors, which connect rarely held tickers.
 
-    ALS wants 32-bit ids and solves an item in one task. So ids are hashes, and an item with more
-    than ``MAX_ITEM_HOLDERS`` holders is split into aliases that each have a share of them.
+    ALS solves an item in one task. So an item with more than ``MAX_ITEM_HOLDERS`` holders is split
+    into aliases that each have a share of them.
     """
     names = F.array_compact(F.array(_item_name("ticker"), _item_name("sector")))
-    counts = materialize(held.select("portfolio_id", F.explode(names).alias("name")).groupBy("portfolio_id", "name").count())
+    counts = materialize(held.withColumn("name", F.explode(names)).groupBy("portfolio_id", "name").count())
     aliases = counts.groupBy("name").agg(F.ceil(F.count("*") / MAX_ITEM_HOLDERS).alias("n_aliases"))
-    alias = F.pmod(F.xxhash64("portfolio_id"), F.col("n_aliases"))
-    return materialize(
-        lookup_join(counts, aliases, ["name"]).select(
-            F.hash("portfolio_id").alias("user"),
-            F.hash("name", alias).alias("item"),
-            F.col("count").cast("float").alias("rating"),
-            "name",
-        )
-    )
+    items = numbered(aliases.select("*", F.explode(F.sequence(F.lit(1), "n_aliases"))), ["name"], "item")
+    first_items = items.groupBy("name", "n_aliases").agg(F.min("item").alias("first_item"))
+    item = F.col("first_item") + F.pmod(F.xxhash64("portfolio_id"), F.col("n_aliases"))
+    identified = lookup_join(lookup_join(counts, first_items, ["name"]), users, ["portfolio_id"])
+    return materialize(identified.select("user", item.alias("item"), F.col("count").alias("rating"), "name"))
 
 
 def _item_name(kind: str) -> Column:
@@ -92,13 +89,12 @@ def _factorise(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     return materialize(users), materialize(named.groupBy("name").agg(vector_sum("vector").alias("vector")))
 
 
-def _portfolio_tastes(holdings: DataFrame, user_factors: DataFrame) -> DataFrame:
+def _portfolio_tastes(users: DataFrame, user_factors: DataFrame) -> DataFrame:
     rank = MODEL_SETTINGS["rank"]
     average = sum_over_batches(user_factors.select("vector"), lambda factors: factors.sum(axis=0), (rank,))
-    portfolios = holdings.select("portfolio_id").distinct().withColumn("user", F.hash("portfolio_id"))
     taste = F.array_append(F.coalesce("vector", array_literal(average, "double")), 0.0)
     return materialize(
-        portfolios.join(user_factors, "user", "left").select(
+        users.join(user_factors, "user", "left").select(
             "portfolio_id",
             F.col("vector").isNotNull().alias("is_personal"),
             numpy_udf(unit_vectors, "array<double>")(taste).alias("vector"),

@@ -1,7 +1,7 @@
 """Pick a few ETFs that together resemble all of a portfolio's holdings: a greedy set cover."""
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 from itertools import count
 
 import numpy as np
@@ -12,62 +12,86 @@ from pyspark.sql import functions as F
 from marketlens.functions.arrays import group_blocks, to_numpy
 from marketlens.functions.bits import either_bits, jaccard_distance, shared_bits
 from marketlens.operators.recommend import THRESHOLD, search_members
-from marketlens.operators.similarity import etf_targets
+from marketlens.operators.similarity import SimilarityIndex
 from marketlens.operators.skew import lookup_join, split_heavy_groups
 from marketlens.scratch import materialize
-from marketlens.search.cells import build_index, to_whole_scope
+from marketlens.search.cells import CellIndex, to_whole_scope
 from marketlens.search.metrics import Jaccard
 from marketlens.search.ranking import Exclusions, Scoring, best_targets, pack_members
 from marketlens.search.tiles import join_tiles, query_field
-from marketlens.sources.tables import constant_table
 
 MAX_TASK_ETFS = 250_000
+MAX_TASK_HOLDINGS = 8192
 MAX_TASK_DISTANCES = 1 << 23
 
 PICK_FIELDS = "pick_number int, etf_ticker string, n_covered bigint, worst_distance double, n_left bigint"
 WIDEST_COVER = Scoring("max", most_matches_first=True)
 
 
-def etf_cover(held: DataFrame, instruments: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+def etf_cover(held: DataFrame, index: SimilarityIndex, threshold: float = THRESHOLD) -> DataFrame:
     """Per portfolio, keep picking the ETF that matches the most uncovered holdings, until none does.
 
-    Ties go to the smallest worst distance among those matches, then to the first ticker. Where a
-    portfolio's distances to all ETFs fit in a task, it is finished there. All other portfolios
-    advance together, one pick per distributed search.
+    Ties go to the smallest worst distance among those matches, then to the first ticker. As soon as
+    the distances of a portfolio's uncovered holdings to all ETFs fit in a task, it is finished
+    there. Until then it advances with the other large ones, one pick per distributed search.
     """
     members = search_members(held, top_n=1, threshold=threshold)
-    etfs = etf_targets(instruments)
-    n_etfs = etfs.count()
-    if n_etfs > MAX_TASK_ETFS:
-        picks = _cover_by_searches(members, etfs)
-    else:
-        small, large = split_heavy_groups(members, ["query"], MAX_TASK_DISTANCES // max(n_etfs, 1000))
-        picks = _cover_in_tasks(small, etfs, threshold)
-        if large is not None:
-            picks = picks.unionByName(_cover_by_searches(large, etfs))
-    return picks.withColumnRenamed("query", "portfolio_id")
-
-
-def _cover_in_tasks(members: DataFrame, etfs: DataFrame, threshold: float) -> DataFrame:
-    portfolios = pack_members(members, ["query", "threshold"]).withColumn("scope", F.lit(0))
+    n_etfs = index.etfs.n_targets
+    max_uncovered = min(MAX_TASK_DISTANCES // max(n_etfs, 1), MAX_TASK_HOLDINGS) if n_etfs <= MAX_TASK_ETFS else 0
+
+    searched_picks, remainders = [], []
+    for number in count(1):
+        small, large = split_heavy_groups(members, ["query"], max_uncovered, members.dropna(subset="vector"))
+        remainders.append(small.withColumn("next_pick", F.lit(number)))
+        if large is None:
+            break
+        picks, members = _pick_by_search(large, index.etfs)
+        searched_picks.append(picks.withColumn("pick_number", F.lit(number)))
+    task_picks = _cover_in_tasks(reduce(DataFrame.unionByName, remainders), index.etfs, threshold)
+    return reduce(DataFrame.unionByName, searched_picks, task_picks).withColumnRenamed("query", "portfolio_id")
+
+
+def _pick_by_search(members: DataFrame, etfs: CellIndex) -> tuple[DataFrame, DataFrame]:
+    """Each portfolio's next pick, and the members that are left of the portfolios that had one.
+
+    A covered holding that is an ETF stays a member without a vector, since it must remain excluded.
+    """
+    best = materialize(best_targets(members, etfs, WIDEST_COVER).select("query", "name"))
+    chosen = lookup_join(best, etfs.targets.select("name", F.col("vector").alias("etf_vector")), ["name"])
+    distance = jaccard_distance(shared_bits("vector", "etf_vector"), either_bits("vector", "etf_vector"))
+    compared = materialize(lookup_join(members, chosen, ["query"]).withColumn("distance", distance))
+
+    is_covered = F.col("distance") < F.col("threshold")
+    picks = compared.groupBy("query", F.col("name").alias("etf_ticker")).agg(
+        F.count_if(is_covered).alias("n_covered"),
+        F.max(F.when(is_covered, F.col("distance"))).alias("worst_distance"),
+        F.count_if(~is_covered).alias("n_left"),
+    )
+    left = compared.withColumn("vector", F.when(~is_covered, F.col("vector"))).select(members.columns)
+    return picks, left.dropna(how="all", subset=["vector", "excluded"])
+
+
+def _cover_in_tasks(members: DataFrame, etfs: CellIndex, threshold: float) -> DataFrame:
+    portfolios = pack_members(members, ["query", "threshold", "next_pick"]).withColumn("scope", F.lit(0))
     return join_tiles(
         materialize(to_whole_scope(portfolios)),
-        etfs.withColumns({"cell": F.lit(0), "tag": F.col("name")}),
+        etfs.targets.withColumn("cell", F.lit(0)),
         partial(_cover_tile, threshold),
         f"{query_field(members)}, {PICK_FIELDS}",
-        shard_targets=MAX_TASK_ETFS,
+        shard_targets=max(etfs.n_targets, 1),
     )
 
 
 def _cover_tile(threshold: float, portfolios: pa.Table, etfs: pa.Table) -> Iterator[dict]:
     etfs = etfs.sort_by("name")
     etf_vectors, exclusions = to_numpy(etfs["vector"]), Exclusions(portfolios, etfs)
+    next_picks = to_numpy(portfolios["next_pick"]).tolist()
     picks = []
     for rows, vectors in group_blocks(portfolios["vectors"], len(etfs)):
         distances = Jaccard().distances(vectors, etf_vectors).reshape(len(rows), -1, len(etfs))
         matches = (distances < threshold) & ~exclusions.of(rows)[:, None]
         for row, *portfolio in zip(rows, distances, matches):
-            picks += [(row, number, *pick) for number, pick in enumerate(_greedy_picks(*portfolio), 1)]
+            picks += [(row, number, *pick) for number, pick in enumerate(_greedy_picks(*portfolio), next_picks[row])]
     if picks:
         rows, numbers, columns, n_covered, worst_distances, n_left = map(np.array, zip(*picks))
         yield {
@@ -93,28 +117,3 @@ def _greedy_picks(distances: np.ndarray, matches: np.ndarray) -> Iterator[tuple[
         matches[covered] = False
         n_left -= most
         yield column, most, worst.min(), n_left
-
-
-def _cover_by_searches(members: DataFrame, etfs: DataFrame) -> DataFrame:
-    """A covered holding loses its vector but stays a member, since a held ETF must remain excluded."""
-    index = build_index(etfs, Jaccard())
-    etf_vectors = etfs.withColumnRenamed("vector", "etf_vector")
-    distance = jaccard_distance(shared_bits("vector", "etf_vector"), either_bits("vector", "etf_vector"))
-    is_covered = F.col("distance") < F.col("threshold")
-
-    picks = constant_table(members.sparkSession, [], f"{query_field(members)}, {PICK_FIELDS}")
-    for number in count(1):
-        best = materialize(best_targets(members, index, WIDEST_COVER).select("query", "name"))
-        if best.isEmpty():
-            break
-        chosen = lookup_join(best, etf_vectors, ["name"])
-        compared = materialize(lookup_join(members, chosen, ["query"]).withColumn("distance", distance))
-        latest = compared.groupBy("query", F.col("name").alias("etf_ticker")).agg(
-            F.lit(number).alias("pick_number"),
-            F.count_if(is_covered).alias("n_covered"),
-            F.max(F.when(is_covered, F.col("distance"))).alias("worst_distance"),
-            F.count_if(~is_covered).alias("n_left"),
-        )
-        picks = picks.unionByName(latest)
-        members = compared.withColumn("vector", F.when(~is_covered, F.col("vector"))).select(members.columns)
-    return picks

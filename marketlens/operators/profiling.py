@@ -24,23 +24,17 @@ QUANTILE_ACCURACY = 10_000  # A rank error of one in 10,000.
 PERCENT_LEVELS = (1, 5, 25, 50, 75, 95, 99)
 
 
-def raw_overview(bars: DataFrame) -> DataFrame:
-    """One row: how many bars and distinct tickers there are, and over which dates."""
-    return bars.agg(
-        F.count("*").alias("total_rows"),
-        F.count_distinct("ticker").alias("total_tickers"),
-        F.min("trade_date").alias("earliest"),
-        F.max("trade_date").alias("latest"),
-    )
-
-
 def null_profile(rows: DataFrame) -> DataFrame:
     """One row with the number of nulls in each column. NaN is not null."""
     return rows.agg(*[(F.count("*") - F.count(name)).alias(name) for name in rows.columns])
 
 
 def ticker_statistics(bars: DataFrame) -> DataFrame:
-    """Length, volume, price level and date range of each instrument's uncleaned history."""
+    """Length, volume, price level and date range of each instrument's uncleaned history.
+
+    The reports that take ``statistics`` start from this table, so a job that saves it reads the bars
+    once for all of them. Unsaved, Spark works out only the columns that a report uses.
+    """
     return bars.groupBy(*INSTRUMENT).agg(
         F.count("*").alias("trading_days"),
         F.round(F.avg("volume")).alias("avg_volume"),
@@ -54,15 +48,24 @@ def ticker_statistics(bars: DataFrame) -> DataFrame:
     )
 
 
-def history_distribution(bars: DataFrame) -> DataFrame:
+def raw_overview(statistics: DataFrame) -> DataFrame:
+    """One row: how many bars and distinct tickers there are, and over which dates."""
+    return statistics.agg(
+        total("trading_days").alias("total_rows"),
+        F.count_distinct("ticker").alias("total_tickers"),
+        F.min("start_date").alias("earliest"),
+        F.max("end_date").alias("latest"),
+    )
+
+
+def history_distribution(statistics: DataFrame) -> DataFrame:
     """One row that summarises how many bars the instruments have."""
-    histories = bars.groupBy(*INSTRUMENT).agg(F.count("*").alias("days"))
-    return histories.agg(
+    return statistics.agg(
         F.count("*").alias("n_instruments"),
-        F.avg("days").alias("mean_days"),
-        F.stddev_samp("days").alias("stddev_days"),
-        F.min("days").alias("min_days"),
-        F.max("days").alias("max_days"),
+        F.avg("trading_days").alias("mean_days"),
+        F.stddev_samp("trading_days").alias("stddev_days"),
+        F.min("trading_days").alias("min_days"),
+        F.max("trading_days").alias("max_days"),
     )
 
 
@@ -79,14 +82,14 @@ def return_distribution(returns: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_report(bars: DataFrame, returns: DataFrame) -> DataFrame:
+def cleaning_report(statistics: DataFrame, returns: DataFrame) -> DataFrame:
     """One row that compares the bars with the returns that came of them."""
-    rows = bars.select(*INSTRUMENT, F.lit(False).alias("is_clean")).unionByName(
+    rows = statistics.select(*INSTRUMENT, "trading_days", F.lit(False).alias("is_clean")).unionByName(
         returns.select(*INSTRUMENT, F.lit(True).alias("is_clean"), "trade_date"), allowMissingColumns=True
     )
     is_clean = F.col("is_clean")
     tickers = rows.groupBy("ticker").agg(
-        F.count_if(~is_clean).alias("n_raw"),
+        total("trading_days").alias("n_raw"),
         F.count_if(is_clean).alias("n_clean"),
         F.bool_or(is_clean & is_stock()).alias("is_clean_stock"),
         F.bool_or(is_clean & is_etf()).alias("is_clean_etf"),

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import to_numpy
 
-MAX_COLLECTED_VALUES = 1 << 20
-
 
 def sum_over_batches(
     rows: DataFrame, summarise: Callable[..., np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up ``summarise(*columns)``, an array of the given ``shape``, over all batches of saved ``rows``.
+    """Add up ``summarise(*columns)``, an array of the given ``shape``, over all batches of ``rows``.
 
-    Each task sends one partial sum. Where these are too many to collect, a shuffle adds them first.
+    Each task emits one partial sum and a shuffle adds those, so only the one result is collected.
     """
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -28,9 +26,7 @@ def sum_over_batches(
         yield pa.record_batch({"slot": np.arange(partial.size), "value": partial.ravel()})
 
     partials = rows.mapInArrow(sum_partition, "slot bigint, value double")
-    if rows.rdd.getNumPartitions() * prod(shape) > MAX_COLLECTED_VALUES:
-        partials = partials.groupBy("slot").agg(F.sum("value").alias("value"))
-    slots, values = map(to_numpy, partials.toArrow().columns)
+    slots, values = map(to_numpy, partials.groupBy("slot").sum("value").toArrow().columns)
     return np.bincount(slots, values, prod(shape)).reshape(shape)
 
 

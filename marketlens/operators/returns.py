@@ -49,18 +49,20 @@ def log_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
     Bars are filtered first, so a return spans any days that were dropped. Repeated bars all stay.
     """
-    valid = bars.where(rules.is_valid()).select("trade_date", *INSTRUMENT, rules.price, "volume")
-    returns = with_log_return(valid, rules.price).where(F.col("group_size") >= rules.min_days)
-    return returns.select(*valid.columns, "log_return")
+    returns = valid_returns(bars, rules).where(F.col("group_size") >= rules.min_days)
+    return returns.select("trade_date", *INSTRUMENT, rules.price, "volume", "log_return")
 
 
-def with_log_return(bars: DataFrame, price: str) -> DataFrame:
-    """Keep the bars whose own and preceding ``price`` are both above 0, adding ``log_return``.
+def valid_returns(bars: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The valid bars whose own and ``previous`` price are both above 0, with their ``log_return``.
 
-    Bars of one day are ordered by price, then volume, so input order never matters. The columns of
-    ``with_previous`` are passed on.
+    No minimum history applies; ``group_size`` is the instrument's number of valid bars. Bars of one
+    day are ordered by price, then volume, so input order never matters. Overlong histories are looked
+    for before the filter, where that reads nothing but the two key columns.
     """
-    chained = with_previous(bars, INSTRUMENT, ["trade_date", price, "volume"], price)
+    price = rules.price
+    valid = bars.where(rules.is_valid())
+    chained = with_previous(valid, INSTRUMENT, ["trade_date", price, "volume"], price, measured=bars)
     both_positive = (F.col(price) > 0) & (F.col("previous") > 0)
     log_return = F.when(both_positive, F.log(F.try_divide(price, "previous")))
     return chained.withColumn("log_return", log_return).where(F.col("log_return").isNotNull())

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import numpy_udf
@@ -72,15 +72,14 @@ def sector_silhouette(universe: Universe, listings: DataFrame) -> DataFrame:
     sectors = SectorGroups.build(universe.vectors(), len(universe.space.features), listings)
     moments = sectors.moments
     value = numpy_udf(lambda points, groups: silhouettes(points, groups, moments), "double")("vector", "group")
-    scores = (
+    scores = materialize(
         sectors.instruments.where(F.col("sector").isNotNull() & F.lit(len(sectors.names) > 1))
         .select("sector", value.alias("value"))
         .groupBy("sector")
         .agg(F.count("*").alias("n_instruments"), F.avg("value").alias("silhouette"))
     )
-    all_sectors = Window.partitionBy(F.lit(0))
-    weighted = F.sum(F.col("silhouette") * F.col("n_instruments")).over(all_sectors)
-    return scores.withColumn("overall_silhouette", weighted / F.sum("n_instruments").over(all_sectors))
+    overall = scores.agg(F.sum(F.col("silhouette") * F.col("n_instruments")) / F.sum("n_instruments"))
+    return scores.withColumn("overall_silhouette", overall.scalar())
 
 
 def sector_seeded_kmeans(

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from marketlens.functions.columns import sum_of, total
+from marketlens.functions.columns import array_literal, sum_of, total
 from marketlens.scratch import materialize
 
 HEAVY_GROUP_ROWS = 100_000
@@ -13,21 +13,27 @@ KEY_BUCKETS = 1 << 16
 MAX_SALTED_KEYS = 1 << 10
 
 
-def split_heavy_groups(rows: DataFrame, keys: list[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
+def split_heavy_groups(
+    rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """Separate the groups of at most ``max_rows`` rows from the rest, which is None if there is none.
 
-    Heavy groups are remembered by hash bucket, so at most ``KEY_BUCKETS`` numbers are collected
-    however many there are. A light group that shares a bucket with one goes with it, whole.
+    The sizes are those of the groups in ``measured``, by default ``rows`` themselves. Heavy groups
+    are remembered by hash bucket, so at most ``KEY_BUCKETS`` numbers are collected however many
+    there are. A light group that shares a bucket with one goes with it, whole.
     """
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(KEY_BUCKETS))
-    heavy_keys = rows.groupBy(*keys).count().where(F.col("count") > max_rows)
-    heavy_buckets = heavy_keys.agg(F.collect_set(bucket)).first()[0]
+    heavy_keys = _heavy_keys(rows if measured is None else measured, keys, max_rows)
+    heavy_buckets = heavy_keys.agg(F.collect_set(F.pmod("key_hash", KEY_BUCKETS))).first()[0]
     if not heavy_buckets:
         return rows, None
-    is_heavy = bucket.isin(heavy_buckets)
+    is_heavy = F.pmod(F.xxhash64(*keys), KEY_BUCKETS).isin(heavy_buckets)
     return rows.where(~is_heavy), rows.where(is_heavy)
 
 
+def _heavy_keys(rows: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
+    return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > max_rows)
+
+
 def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataFrame:
     """Sort ``rows`` across the cluster and label runs of at most ``piece_rows`` neighbours.
 
@@ -36,20 +42,32 @@ def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataF
     are sampled, so the result is saved to make every later read see the same pieces.
     """
     ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
-    numbered = ordered.withColumn("position", F.monotonically_increasing_id())
-    return materialize(numbered).withColumn("piece", F.expr(f"position div {piece_rows}"))
+    placed = ordered.withColumn("position", F.monotonically_increasing_id())
+    return materialize(placed).withColumn("piece", F.expr(f"position div {piece_rows}"))
+
+
+def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Number ``rows`` from 0 without gaps and without gathering them. One count per partition is collected."""
+    places = {"part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*order).withColumns(places))
+    shifts, n_before = {}, 0
+    for part, size, first in sorted(placed.groupBy("part").agg(F.count("*"), F.min(name)).collect()):
+        shifts[part] = n_before - first
+        n_before += size
+    by_part = array_literal((shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)), "bigint")
+    return placed.withColumn(name, F.col(name) + by_part[F.col("part")]).drop("part")
 
 
 def with_previous(
-    rows: DataFrame, keys: list[str], order: list[str], value: str, max_rows: int | None = None
+    rows: DataFrame, keys: list[str], order: list[str], value: str, measured: DataFrame | None = None
 ) -> DataFrame:
     """Add ``previous``, the non-null ``value`` of the group's preceding row, and ``group_size``.
 
-    Ordinary groups take one window. Those above ``max_rows`` rows are cut into pieces that are
-    worked on separately, and each piece is handed the last value of the piece before it.
+    Ordinary groups take one window. Those above ``HEAVY_GROUP_ROWS`` rows are cut into pieces that
+    are worked on separately, and each piece is handed the last value of the piece before it.
+    ``measured`` may name a superset of ``rows`` whose groups are cheaper to count.
     """
-    max_rows = max_rows or HEAVY_GROUP_ROWS
-    light, heavy = split_heavy_groups(rows, keys, max_rows)
+    light, heavy = split_heavy_groups(rows, keys, HEAVY_GROUP_ROWS, measured)
     in_group = Window.partitionBy(*keys).orderBy(*order)
     result = light.withColumns(
         {"previous": F.lag(value).over(in_group), "group_size": F.count("*").over(whole_partition(in_group))}
@@ -57,7 +75,7 @@ def with_previous(
     if heavy is None:
         return result
 
-    pieces = cut_into_pieces(heavy, [*keys, *order], max_rows)
+    pieces = cut_into_pieces(heavy, [*keys, *order], HEAVY_GROUP_ROWS)
     piece_ends = pieces.groupBy(*keys, "piece").agg(
         F.max_by(value, "position").alias("last_value"), F.count("*").alias("piece_size")
     )
@@ -103,11 +121,10 @@ def _field_bytes(field: StructField) -> Column:
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A key that is left unsalted is light, or holds under 1 / ``MAX_SALTED_KEYS`` of the rows."""
-    key_hash = F.xxhash64(*keys)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") > HEAVY_GROUP_ROWS)
-    heaviest = [row.key_hash for row in sizes.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
+    heaviest = _heavy_keys(rows, keys, HEAVY_GROUP_ROWS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
+    is_salted = F.xxhash64(*keys).isin([row.key_hash for row in heaviest.collect()])
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(key_hash.isin(heaviest), n_partitions).otherwise(1)
+    n_salts = F.when(is_salted, n_partitions).otherwise(1)
     salted_rows = rows.withColumn("salt", F.spark_partition_id() % n_salts)
     salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")

@@ -1,17 +1,17 @@
 """Decide which bar updates win, and work out the least that must be recomputed after them."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.columns import any_of, month_start, year_month
-from marketlens.operators.returns import CleaningRules, with_log_return
+from marketlens.functions.columns import any_of, month_start, total, year_month
+from marketlens.operators.returns import CleaningRules, valid_returns
 from marketlens.operators.skew import lookup_join, top_per_group, whole_partition
 from marketlens.schemas import BAR_KEY, INSTRUMENT, MONTH_KEY, MONTHLY_VALUES
 from marketlens.scratch import materialize
 
+INSTRUMENT_MONTH = [*INSTRUMENT, "month"]
+BUSY_MONTH_INSTRUMENTS = 100_000
+
 
 def winning_updates(updates: DataFrame) -> DataFrame:
     """Per dated bar, the update that was published last; the highest id wins a tie."""
@@ -33,58 +33,64 @@ def newcomer_bars(bars: DataFrame, updates: DataFrame, known: DataFrame) -> Data
     return materialize(apply_updates(own_bars, own_updates))
 
 
-@dataclass(frozen=True)
-class Revision:
-    """The (ticker, source, year_month) keys whose returns may have changed, and all their returns now."""
-
-    months: DataFrame
-    returns: DataFrame
+def valid_bar_counts(bars: DataFrame, rules: CleaningRules) -> DataFrame:
+    """``n_valid`` per instrument and ``month`` with a valid bar: all that planning needs to know of the bars."""
+    months = bars.where(rules.is_valid()).groupBy(*INSTRUMENT, month_start("trade_date").alias("month"))
+    return months.agg(F.count("*").alias("n_valid"))
 
 
-def revise_returns(
-    bars: DataFrame, updates: DataFrame, rules: CleaningRules, carried: Sequence[str] = ()
-) -> Revision:
-    """Recompute what ``updates`` can have changed, given the ``bars`` with the updates already merged.
+def plan_revision(counts: DataFrame, updates: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The months of each instrument that must be read after ``updates``, from the ``counts`` before them.
 
-    That is each month an update names, and the instrument's next month with a valid bar, whose first
-    return depends on it. If the instrument's eligibility rests on named months, it is all its months.
-    The earlier state is not needed, so repeating a revision after a stop gives the same result.
-    The returns keep the ``carried`` columns of their bars.
+    A month ``is_stale`` if its returns can have changed. That is each month an update names, and the
+    instrument's next month with a valid bar, whose first return depends on it. If the updates may
+    decide the instrument's eligibility, it is all its months. The month before a stale one is read
+    for its last close. ``stays_eligible`` says that the unnamed months alone are history enough.
     """
-    month = month_start("trade_date").alias("month")
-    valid = bars.where(rules.is_valid()).select(*BAR_KEY, rules.price, "volume", month, *carried)
-    plan = materialize(_plan_months(valid, updates.where(rules.is_recent()), rules.min_days))
-    to_read = plan.where("is_read").select(*INSTRUMENT, "month", "year_month", "is_stale")
-    selected = materialize(lookup_join(valid, to_read, [*INSTRUMENT, "month"]))
-    return Revision(
-        months=plan.where("is_stale").select(*MONTH_KEY),
-        returns=with_log_return(selected, rules.price).where("is_stale").drop("month", "is_stale", "group_size"),
-    )
-
-
-def _plan_months(valid_bars: DataFrame, updates: DataFrame, min_days: int) -> DataFrame:
-    """Mark the months that are stale, and those to read: the stale ones and the one before each."""
-    counted = valid_bars.select(*INSTRUMENT, "month", F.lit(False).alias("is_named"))
-    named = updates.select(*INSTRUMENT, month_start("trade_date").alias("month"), F.lit(True).alias("is_named"))
-    is_named, is_stale = F.col("is_named"), F.col("is_stale")
+    named = updates.where(rules.is_recent()).select(*INSTRUMENT, month_start("trade_date").alias("month"))
     months = (
-        counted.unionByName(named)
-        .groupBy(*INSTRUMENT, "month")
-        .agg(F.count_if(~is_named).alias("n_valid"), F.bool_or(is_named).alias("is_named"))
+        counts.unionByName(named, allowMissingColumns=True)
+        .groupBy(*INSTRUMENT_MONTH)
+        .agg(total("n_valid").alias("n_valid"), F.count_if(F.isnull("n_valid")).alias("n_updates"))
     )
+    n_valid, is_named, is_stale = F.col("n_valid"), F.col("n_updates") > 0, F.col("is_stale")
     by_month = Window.partitionBy(*INSTRUMENT).orderBy("month")
     history = whole_partition(by_month)
-    is_eligible = F.sum("n_valid").over(history) >= min_days
-    stays_eligible = F.sum(F.when(is_named, 0).otherwise(F.col("n_valid"))).over(history) >= min_days
-    is_unsettled = F.bool_or(is_named).over(history) & ~stays_eligible
+    stays_eligible = F.sum(F.when(is_named, 0).otherwise(n_valid)).over(history) >= rules.min_days
+    may_be_eligible = F.sum(n_valid + F.col("n_updates")).over(history) >= rules.min_days
+    is_unsettled = F.bool_or(is_named).over(history) & may_be_eligible & ~stays_eligible
+    follows_named = F.lag(is_named, default=False).over(by_month)
     return (
-        months.withColumn("is_stale", is_named | F.lag(is_named, default=False).over(by_month) | is_unsettled)
-        .withColumn("is_read", is_eligible & (is_stale | F.lead(is_stale, default=False).over(by_month)))
-        .where(is_stale | F.col("is_read"))
-        .withColumn("year_month", year_month("month"))
+        months.withColumns({"is_stale": is_named | follows_named | is_unsettled, "stays_eligible": stays_eligible})
+        .withColumn("is_read", is_stale | F.lead(is_stale, default=False).over(by_month))
+        .where("is_read")
+        .select(*INSTRUMENT_MONTH, year_month("month").alias("year_month"), "is_stale", "stays_eligible")
     )
 
 
+def bars_in_months(bars: DataFrame, months: DataFrame) -> DataFrame:
+    """The bars of the saved (ticker, source, month) rows, with their ``month``.
+
+    A feed names its latest months for nearly every instrument, and older ones for a few. The busy
+    months are joined on their own, so that their size never forces a shuffle of the long history.
+    """
+    bars, months = bars.withColumn("month", month_start("trade_date")), months.select(*INSTRUMENT_MONTH)
+    sizes = months.groupBy("month").count()
+    busy = [row.month for row in sizes.where(F.col("count") > BUSY_MONTH_INSTRUMENTS).collect()]
+    is_busy = F.col("month").isin(busy)
+    selected = lookup_join(bars.where(~is_busy), months.where(~is_busy), INSTRUMENT_MONTH, "left_semi")
+    if not busy:
+        return selected
+    latest = bars.where(is_busy & (F.col("trade_date") >= min(busy)))
+    return selected.unionByName(lookup_join(latest, months.where(is_busy), INSTRUMENT_MONTH, "left_semi"))
+
+
+def revised_returns(bars: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:
+    """The returns of the plan's stale months from the updated ``bars`` of its months, with ``is_eligible``."""
+    returns = lookup_join(valid_returns(bars, rules), plan.where("is_stale"), INSTRUMENT_MONTH)
+    return returns.withColumn("is_eligible", F.col("stays_eligible") | (F.col("group_size") >= rules.min_days))
+
+
 def monthly_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that turn one monthly table into another, with the new values."""
     before = old.withColumnsRenamed({name: f"old_{name}" for name in MONTHLY_VALUES})

@@ -5,7 +5,13 @@ import logging
 from pyspark.sql import DataFrame
 
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules
-from marketlens.plans.prepare_returns import DEFAULT_DATA_DIR, DEFAULT_OUTPUT_DIR, RETURNS_FOLDER, prepare_returns, receipt_path
+from marketlens.plans.prepare_returns import (
+    DEFAULT_DATA_DIR,
+    DEFAULT_OUTPUT_DIR,
+    RETURNS_FOLDER,
+    prepare_returns,
+    receipt_path,
+)
 from marketlens.plans.recommend_etfs import DEFAULT_SETTINGS, RecommendationSettings, recommend_for_all_portfolios
 from marketlens.sources import filesystem
 

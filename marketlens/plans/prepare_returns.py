@@ -8,7 +8,7 @@ from marketlens import schemas
 from marketlens.operators import profiling
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, log_returns
 from marketlens.plans.reports import publish
-from marketlens.scratch import new_work_folder
+from marketlens.scratch import materialize, new_work_folder
 from marketlens.sources import filesystem
 from marketlens.sources.outputs import load_parquet, save_parquet
 from marketlens.sources.price_files import read_bars
@@ -26,20 +26,21 @@ def prepare_returns(
 ) -> DataFrame:
     """Profile and clean the files of ``data_dir``, replace the saved returns, and return those.
 
-    The text is parsed once, into Parquet. Each report then reads only the columns that it needs.
+    The text is parsed once, into Parquet. Each later pass reads only the columns that it needs.
     """
     bars = save_parquet(read_bars(spark, data_dir), new_work_folder(spark, "typed-bars"))
+    statistics = materialize(profiling.ticker_statistics(bars))
     publish(
         output_dir,
-        raw_overview=profiling.raw_overview(bars),
+        raw_overview=profiling.raw_overview(statistics),
         null_profile=profiling.null_profile(bars),
-        ticker_statistics=profiling.ticker_statistics(bars),
-        history_distribution=profiling.history_distribution(bars),
+        ticker_statistics=statistics,
+        history_distribution=profiling.history_distribution(statistics),
     )
     returns = save_returns(log_returns(bars, rules), output_dir)
     publish(
         output_dir,
-        cleaning_report=profiling.cleaning_report(bars, returns),
+        cleaning_report=profiling.cleaning_report(statistics, returns),
         return_distribution=profiling.return_distribution(returns),
     )
     filesystem.touch(spark, receipt_path(spark, data_dir, output_dir, rules))

@@ -1,26 +1,35 @@
 """The stored price history, and the tables derived from it, kept current under bar updates.
 
-Every method can be repeated with the same updates, after a stop or not, without changing the outcome.
-Merge a set of updates first, then pass the same set to the refreshes.
+Build the derived tables that are wanted; ``apply`` then keeps all of them up to date. It can be
+repeated with the same updates without changing the outcome, which is how a stopped call is finished.
 """
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.columns import year_month
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, log_returns, monthly_statistics
-from marketlens.operators.updates import monthly_changes, revise_returns, winning_updates
+from marketlens.operators.updates import (
+    INSTRUMENT_MONTH,
+    bars_in_months,
+    monthly_changes,
+    plan_revision,
+    revised_returns,
+    valid_bar_counts,
+    winning_updates,
+)
 from marketlens.schemas import BAR_COLUMNS, BAR_KEY, MONTH_KEY
 from marketlens.scratch import materialize
 from marketlens.sources.keyed_table import KeyedTable
 
+STORED_RETURNS = f"{schemas.RETURNS}, year_month string"
 FEED_RETURNS = (
     "ticker string, source string, trade_date date, close_price double, previous_close double, "
-    "log_return double"
+    "log_return double, year_month string"
 )
+VALID_BAR_COUNTS = "ticker string, source string, month date, n_valid bigint"
+REVISED_COLUMNS = ["trade_date", "close_price", "volume", "update_id"]
 
 
 class PriceStore:
@@ -30,62 +39,95 @@ class PriceStore:
         if rules.price != DEFAULT_RULES.price:
             raise ValueError(f"The stored returns are those of {DEFAULT_RULES.price}.")
         self.rules = rules
-        self.bar_table = KeyedTable(spark, f"{folder}/bars", schemas.BAR_UPDATES, BAR_KEY)
-        self.undated_table = KeyedTable(spark, f"{folder}/undated_updates", schemas.BAR_UPDATES, ["update_id"])
-        self.return_table = KeyedTable(spark, f"{folder}/returns", f"{schemas.RETURNS}, year_month string", MONTH_KEY)
-        self.feed_return_table = KeyedTable(spark, f"{folder}/feed_returns", f"{FEED_RETURNS}, year_month string", MONTH_KEY)
-        self.monthly_table = KeyedTable(spark, f"{folder}/monthly", schemas.MONTHLY_STATISTICS, MONTH_KEY)
+        self._bars = KeyedTable(spark, f"{folder}/bars", schemas.BAR_UPDATES, BAR_KEY)
+        self._undated = KeyedTable(spark, f"{folder}/undated_updates", schemas.BAR_UPDATES, ["update_id"])
+        self._counts = KeyedTable(spark, f"{folder}/valid_bar_counts", VALID_BAR_COUNTS, INSTRUMENT_MONTH)
+        self._returns = KeyedTable(spark, f"{folder}/returns", STORED_RETURNS, MONTH_KEY)
+        self._feed_returns = KeyedTable(spark, f"{folder}/feed_returns", FEED_RETURNS, MONTH_KEY)
+        self._monthly = KeyedTable(spark, f"{folder}/monthly", schemas.MONTHLY_STATISTICS, MONTH_KEY)
 
     def load_history(self, bars: DataFrame) -> None:
         """Start from ``bars``, as they are."""
+        if self._counts.exists():
+            raise ValueError("Tables have been derived from the present history; load a new one into a new store.")
         no_update = {"update_id": F.lit(None), "published_at": F.lit(None), "is_delete": F.lit(False)}
-        self.bar_table.overwrite(bars.withColumns(no_update))
+        self._bars.overwrite(bars.withColumns(no_update))
+
+    def build_returns(self) -> None:
+        returns = log_returns(self.bars(), self.rules)
+        self._build(self._returns, returns.withColumn("year_month", year_month("trade_date")))
+
+    def build_monthly_statistics(self) -> None:
+        self._build(self._monthly, monthly_statistics(log_returns(self.bars(), self.rules)))
+
+    def build_feed_returns(self) -> None:
+        """Keep the returns of the bars that the feed brings from now on, with no minimum history."""
+        self._build(self._feed_returns, self._feed_returns.read())
+
+    def apply(self, updates: DataFrame) -> DataFrame | None:
+        """Let the updates compete with earlier winners; a winner replaces or withdraws all bars of its day.
 
-    def merge(self, updates: DataFrame) -> None:
-        """Let the updates compete with earlier winners; the winner replaces all bars of its day."""
-        earlier = self.bar_table.read().dropna(subset="update_id").join(updates, BAR_KEY, "left_semi")
+        Returns the changes made to the monthly statistics, if those are kept.
+        """
+        named = updates.select(*BAR_KEY).distinct()
+        earlier = self._bars.read().where(F.isnotnull("update_id")).join(named, BAR_KEY, "left_semi")
         winners = materialize(winning_updates(earlier.unionByName(updates)))
-        self.bar_table.replace(winners, winners)
+        self._bars.replace(winners, winners)
+        return self._revise(winners) if self._counts.exists() else None
 
     def set_aside_undated(self, updates: DataFrame) -> None:
-        """Keep the updates that ``merge`` ignores because they name no day."""
+        """Keep the updates that ``apply`` ignores because they name no day."""
         undated = updates.where(F.isnull("trade_date")).distinct()
-        self.undated_table.replace(undated, undated)
+        self._undated.replace(undated, undated)
 
     def bars(self) -> DataFrame:
         """The current bars. ``update_id`` is null for those that no update has named."""
-        return self.bar_table.read().where(~F.col("is_delete")).select(*BAR_COLUMNS, "update_id")
+        return self._bars.read().where(~F.col("is_delete")).select(*BAR_COLUMNS, "update_id")
 
-    def build_returns(self) -> None:
-        returns = log_returns(self.bars(), self.rules)
-        self.return_table.overwrite(returns.withColumn("year_month", year_month("trade_date")))
-
-    def refresh_returns(self, updates: DataFrame) -> None:
-        revision = revise_returns(self.bars(), updates, self.rules)
-        self.return_table.replace(revision.months, revision.returns)
+    def undated_updates(self) -> DataFrame:
+        return self._undated.read()
 
     def returns(self) -> DataFrame:
-        return self.return_table.read().drop("year_month")
-
-    def refresh_feed_returns(self, updates: DataFrame) -> None:
-        """The returns of the bars that came from the feed, with no minimum history."""
-        revision = revise_returns(self.bars(), updates, replace(self.rules, min_days=0), carried=["update_id"])
-        from_feed = revision.returns.dropna(subset="update_id").withColumnRenamed("previous", "previous_close")
-        self.feed_return_table.replace(revision.months, from_feed)
+        return self._returns.read().drop("year_month")
 
     def feed_returns(self) -> DataFrame:
-        return self.feed_return_table.read().drop("year_month")
+        return self._feed_returns.read().drop("year_month")
 
-    def build_monthly_statistics(self) -> None:
-        self.monthly_table.overwrite(monthly_statistics(log_returns(self.bars(), self.rules)))
-
-    def refresh_monthly_statistics(self, updates: DataFrame) -> DataFrame:
-        """Write only the months whose statistics differ, and return those changes."""
-        revision = revise_returns(self.bars(), updates, self.rules)
-        old = self.monthly_statistics().join(revision.months, MONTH_KEY, "left_semi")
-        changes = materialize(monthly_changes(old, monthly_statistics(revision.returns)))
-        self.monthly_table.replace(changes, changes.where(F.col("change_type") != "delete"))
+    def monthly_statistics(self) -> DataFrame:
+        return self._monthly.read()
+
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader needs, for a retention job to remove."""
+        tables = [self._bars, self._undated, self._counts, self._returns, self._feed_returns, self._monthly]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
+    def _build(self, table: KeyedTable, rows: DataFrame) -> None:
+        if not self._counts.exists():
+            self._counts.overwrite(valid_bar_counts(self.bars(), self.rules))
+        table.overwrite(rows)
+
+    def _revise(self, winners: DataFrame) -> DataFrame | None:
+        """One pass over the bars serves every derived table.
+
+        The counts are written last, so a call that stopped halfway is planned in the same way again.
+        """
+        plan = materialize(plan_revision(self._counts.read(), winners, self.rules))
+        planned = self._bars.read(lambda rows: bars_in_months(rows, plan))
+        bars = materialize(planned.where(~F.col("is_delete")).select(*INSTRUMENT_MONTH, *REVISED_COLUMNS))
+        returns, stale = revised_returns(bars, plan, self.rules), plan.where("is_stale")
+
+        if self._returns.exists():
+            self._returns.replace(stale, returns.where("is_eligible"))
+        if self._feed_returns.exists():
+            from_feed = returns.where(F.isnotnull("update_id")).withColumnRenamed("previous", "previous_close")
+            self._feed_returns.replace(stale, from_feed)
+        changes = self._revise_monthly(stale, returns.where("is_eligible")) if self._monthly.exists() else None
+        self._counts.replace(plan, valid_bar_counts(bars, self.rules))
         return changes
 
-    def monthly_statistics(self) -> DataFrame:
-        return self.monthly_table.read()
+    def _revise_monthly(self, stale: DataFrame, returns: DataFrame) -> DataFrame:
+        """Only the months whose statistics differ are written."""
+        old = self._monthly.read(lambda rows: rows.join(stale, MONTH_KEY, "left_semi"))
+        changes = materialize(monthly_changes(old, monthly_statistics(returns)))
+        self._monthly.replace(changes, changes.where(F.col("change_type") != "delete"))
+        return changes

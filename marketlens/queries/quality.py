@@ -9,7 +9,7 @@ from marketlens.sources.tables import read_table
 
 def raw_overview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The size of the raw bars: rows, distinct tickers and date range."""
-    return profiling.raw_overview(stored_bars(spark, tables_dir))
+    return profiling.raw_overview(ticker_statistics(spark, tables_dir))
 
 
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -24,12 +24,12 @@ def ticker_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def history_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many raw bars the instruments have, as a check of completeness."""
-    return profiling.history_distribution(stored_bars(spark, tables_dir))
+    return profiling.history_distribution(ticker_statistics(spark, tables_dir))
 
 
 def cleaning_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, tickers, asset classes and dates before and after cleaning."""
-    return profiling.cleaning_report(stored_bars(spark, tables_dir), stored_returns(spark, tables_dir))
+    return profiling.cleaning_report(ticker_statistics(spark, tables_dir), stored_returns(spark, tables_dir))
 
 
 def return_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:

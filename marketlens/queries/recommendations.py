@@ -16,7 +16,7 @@ from marketlens.operators.returns import log_returns
 from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.plans.recommend_etfs import save_recommendations
 from marketlens.plans.saved_models import answer_from_saved_index, save_index
-from marketlens.queries.inputs import stored_bars, stored_index, stored_instruments, stored_returns, stored_universe
+from marketlens.queries.inputs import stored_bars, stored_index, stored_returns, stored_universe
 from marketlens.scratch import new_work_folder
 from marketlens.sources.tables import read_table
 
@@ -84,8 +84,8 @@ def recommend_by_return_sign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def etf_cover_per_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A few ETFs that together resemble all of a portfolio's holdings."""
-    instruments = stored_instruments(spark, tables_dir)
-    return etf_cover(_held(spark, tables_dir, instruments), instruments)
+    index = stored_index(spark, tables_dir)
+    return etf_cover(_held(spark, tables_dir, index.instruments), index)
 
 
 def recommend_from_co_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from marketlens.plans.saved_models import load_index, save_index
 from marketlens.queries.inputs import loaded_store, stored_universe, unpacked_download
 from marketlens.scratch import new_work_folder
 from marketlens.sources.tables import read_table
-from marketlens.streaming.bar_feed import keep_profile_current, keep_store_current, profile_table
+from marketlens.streaming.bar_feed import FeedProfile, keep_store_current
 from marketlens.streaming.file_loader import PriceFileLoader
 from marketlens.streaming.request_desk import RequestDesk
 from marketlens.streaming.runner import Schedule, replay
@@ -35,7 +35,8 @@ def stream_bar_upserts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's log returns, which continue the stored history and are revised by late bars."""
     store, updates = loaded_store(spark, tables_dir), _feed(spark, tables_dir, "bar_updates")
-    keep_store_current(updates, store, _catch_up(spark), [store.refresh_feed_returns]).awaitTermination()
+    store.build_feed_returns()
+    keep_store_current(updates, store, _catch_up(spark)).awaitTermination()
     return store.feed_returns()
 
 
@@ -43,15 +44,15 @@ def stream_monthly_statistics(spark: SparkSession, tables_dir: str) -> DataFrame
     """The monthly statistics, kept current while bars and corrections stream in."""
     store, updates = loaded_store(spark, tables_dir), _feed(spark, tables_dir, "bar_updates")
     store.build_monthly_statistics()
-    keep_store_current(updates, store, _catch_up(spark), [store.refresh_monthly_statistics]).awaitTermination()
+    keep_store_current(updates, store, _catch_up(spark)).awaitTermination()
     return store.monthly_statistics()
 
 
 def stream_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's volume, lateness and unusable bars per day of publication."""
-    table = profile_table(spark, new_work_folder(spark, "feed-profile"))
-    keep_profile_current(_feed(spark, tables_dir, "bar_updates"), table, _catch_up(spark)).awaitTermination()
-    return table.read()
+    profile = FeedProfile(spark, new_work_folder(spark, "feed-profile"))
+    profile.start(_feed(spark, tables_dir, "bar_updates"), _catch_up(spark)).awaitTermination()
+    return profile.read()
 
 
 def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:

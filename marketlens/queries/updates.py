@@ -17,7 +17,7 @@ def merge_bar_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored history after new, corrected and withdrawn bars have been merged into it."""
     store, updates = loaded_store(spark, tables_dir), read_table(spark, tables_dir, "bar_updates")
     store.set_aside_undated(updates)
-    store.merge(updates)
+    store.apply(updates)
     return store.bars()
 
 
@@ -25,8 +25,7 @@ def refresh_cleaned_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The saved returns after the updates, recomputing only the months that these can have changed."""
     store, updates = loaded_store(spark, tables_dir), read_table(spark, tables_dir, "bar_updates")
     store.build_returns()
-    store.merge(updates)
-    store.refresh_returns(updates)
+    store.apply(updates)
     return store.returns()
 
 
@@ -34,8 +33,7 @@ def refresh_monthly_statistics(spark: SparkSession, tables_dir: str) -> DataFram
     """The inserts, updates and deletes that bring the saved monthly statistics up to date."""
     store, updates = loaded_store(spark, tables_dir), read_table(spark, tables_dir, "bar_updates")
     store.build_monthly_statistics()
-    store.merge(updates)
-    return store.refresh_monthly_statistics(updates)
+    return store.apply(updates)
 
 
 def recommendation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

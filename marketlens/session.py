@@ -1,23 +1,14 @@
 """A Spark session for the command line. Library functions use whichever session they are given."""
 
-from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Applied only where the submit command and the cluster's own defaults are silent.
-DEFAULT_SETTINGS = {
+SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
 def build_session(app_name: str = "marketlens") -> SparkSession:
     """The master, memory and shared folder are left to ``spark-submit``."""
-    SparkContext._ensure_initialized()  # Without the JVM, SparkConf would not see the submitted settings.
-    settings = SparkConf()
-    for name, value in DEFAULT_SETTINGS.items():
-        settings.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=settings).appName(app_name).getOrCreate()
+    return SparkSession.builder.config(map=SETTINGS).appName(app_name).getOrCreate()

@@ -7,6 +7,7 @@ after, and running readers are not disturbed. A table has one writer at a time.
 """
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -44,13 +45,16 @@ class KeyedTable:
         if len(self._live_folders()) > MAX_CHANGE_FOLDERS:
             self.overwrite(self.read())
 
-    def read(self) -> DataFrame:
-        """The contents as of now; later writes don't change the returned rows."""
+    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The contents as of now; later writes don't change the returned rows.
+
+        ``narrow`` may filter the rows. It runs before the anti-join, which then sees only those.
+        """
         folders = [f"{self.path}/{name}" for name in self._live_folders()]
         changes = [folder for folder in folders if folder.endswith(CHANGES)]
         stored = read_folders(self.spark, [folder for folder in folders if folder.endswith(SNAPSHOT)], self.schema)
         if not changes:
-            return stored
+            return narrow(stored)
 
         def parts(name: str, schema: StructType) -> DataFrame:
             versions = [
@@ -59,7 +63,7 @@ class KeyedTable:
             ]
             return reduce(DataFrame.unionByName, versions)
 
-        rows = stored.withColumn("version", F.lit(0)).unionByName(parts("rows", stored.schema))
+        rows = narrow(stored.withColumn("version", F.lit(0)).unionByName(parts("rows", stored.schema)))
         keys = parts("keys", stored.select(*self.key).schema)
         is_replaced = [*(rows[name] == keys[name] for name in self.key), rows["version"] < keys["version"]]
         return rows.join(keys, is_replaced, "left_anti").drop("version")

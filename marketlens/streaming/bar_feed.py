@@ -4,8 +4,6 @@ A correction can reach back any distance, so nothing here has a watermark. The s
 is the stored table itself.
 """
 
-from collections.abc import Callable, Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,62 +15,51 @@ from marketlens.sources.keyed_table import KeyedTable
 from marketlens.streaming.runner import Schedule
 
 PROFILE_KEY = ["published_date", "source"]
-PROFILE_SCHEMA = (
-    "published_date date, source string, n_updates bigint, n_tickers bigint, n_deletes bigint, "
-    "n_late bigint, n_invalid bigint"
+TALLY_KEY = [*PROFILE_KEY, "ticker"]
+TALLY_SCHEMA = (
+    "published_date date, source string, ticker string, n_updates bigint, n_deletes bigint, n_late bigint, "
+    "n_invalid bigint"
 )
 
 
-def keep_store_current(
-    updates: DataFrame, store: PriceStore, schedule: Schedule, refreshes: Sequence[Callable[[DataFrame], object]] = ()
-) -> StreamingQuery:
-    """Merge each batch into the store's bars, then run ``refreshes``, such as ``store.refresh_returns``."""
-
-    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        store.merge(batch)
-        for refresh in refreshes:
-            refresh(batch)
-
-    return schedule.start(updates, handle_batch)
-
-
-def profile_table(spark: SparkSession, folder: str) -> KeyedTable:
-    return KeyedTable(spark, folder, PROFILE_SCHEMA, PROFILE_KEY)
-
-
-def keep_profile_current(updates: DataFrame, table: KeyedTable, schedule: Schedule) -> StreamingQuery:
-    """Upsert the rows of ``feed_profile`` that each batch changes."""
+def keep_store_current(updates: DataFrame, store: PriceStore, schedule: Schedule) -> StreamingQuery:
+    """Apply each batch to the store's bars and to the tables that have been built from them."""
+    return schedule.start(updates, lambda batch, _batch_id: store.apply(batch))
 
-    def handle_batch(batch: DataFrame, _batch_id: int) -> None:
-        changed = materialize(batch)
-        table.replace(changed, changed)
-
-    return schedule.start(feed_profile(updates), handle_batch, mode="update")
 
-
-def feed_profile(updates: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+class FeedProfile:
     """The feed's volume, lateness and unusable bars per day of publication and source.
 
-    A stream can't count distinct values directly. So one branch keeps each update's first delivery,
-    another each ticker's first message of the day, and a single aggregate counts both.
+    A stream can't count distinct tickers. So it keeps a tally per ticker and day, which also spreads
+    its state evenly, and ``read`` adds the tallies up.
     """
-    dated = updates.withColumn("published_date", F.col("published_at").cast("date"))
-    first_deliveries = dated.dropDuplicates(["update_id"]).select(
-        *PROFILE_KEY,
-        "update_id",
-        "is_delete",
-        (F.col("trade_date") < F.col("published_date")).alias("is_late"),
-        (~F.col("is_delete") & ~F.coalesce(rules.is_valid(), F.lit(False))).alias("is_invalid"),
-    )
-    first_mentions = dated.select(*PROFILE_KEY, "ticker").dropDuplicates()
-    return (
-        first_deliveries.unionByName(first_mentions, allowMissingColumns=True)
-        .groupBy(*PROFILE_KEY)
-        .agg(
-            F.count("update_id").alias("n_updates"),
-            F.count("ticker").alias("n_tickers"),
-            F.count_if("is_delete").alias("n_deletes"),
-            F.count_if("is_late").alias("n_late"),
-            F.count_if("is_invalid").alias("n_invalid"),
+
+    def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = DEFAULT_RULES):
+        self.rules = rules
+        self.tallies = KeyedTable(spark, folder, TALLY_SCHEMA, TALLY_KEY)
+
+    def start(self, updates: DataFrame, schedule: Schedule) -> StreamingQuery:
+        tallies = (
+            updates.dropDuplicates(["update_id"])
+            .withColumn("published_date", F.col("published_at").cast("date"))
+            .groupBy(*TALLY_KEY)
+            .agg(
+                F.count("*").alias("n_updates"),
+                F.count_if("is_delete").alias("n_deletes"),
+                F.count_if(F.col("trade_date") < F.col("published_date")).alias("n_late"),
+                F.count_if(~F.col("is_delete") & ~F.coalesce(self.rules.is_valid(), F.lit(False))).alias("n_invalid"),
+            )
         )
-    )
+        return schedule.start(tallies, self._save_batch, mode="update")
+
+    def read(self) -> DataFrame:
+        days = self.tallies.read().groupBy(*PROFILE_KEY)
+        return days.agg(
+            F.sum("n_updates").alias("n_updates"),
+            F.count("*").alias("n_tickers"),
+            *[F.sum(name).alias(name) for name in ["n_deletes", "n_late", "n_invalid"]],
+        )
+
+    def _save_batch(self, batch: DataFrame, _batch_id: int) -> None:
+        changed = materialize(batch)
+        self.tallies.replace(changed, changed)

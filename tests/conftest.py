@@ -3,10 +3,23 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from marketlens.operators import components, cover, skew
+from marketlens.operators import co_holdings, components, cover, skew, updates
 from marketlens.search import cells, ranking, tiles
+from marketlens.sources import keyed_table
 from tests.small_market import odd_tables, write_tables
 
+TIGHT_LIMITS = {
+    skew: {"HEAVY_GROUP_ROWS": 200, "BROADCAST_BYTES": -1},
+    cells: {"EXACT_CELL_TARGETS": 3, "APPROXIMATE_CELL_TARGETS": 3, "MIN_CENTRES": 2},
+    tiles: {"SHARD_TARGETS": 4, "LANE_VECTORS": 40},
+    ranking: {"MAX_PACKED_MEMBERS": 5},
+    components: {"MAX_TASK_EDGES": 6},
+    cover: {"MAX_TASK_HOLDINGS": 12},
+    co_holdings: {"MAX_ITEM_HOLDERS": 5},
+    updates: {"BUSY_MONTH_INSTRUMENTS": 5},
+    keyed_table: {"MAX_CHANGE_FOLDERS": 2},
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -14,7 +27,11 @@ def spark():
         SparkSession.builder.master("local[*]")
         .appName("marketlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.driver.memory", "6g")
+        .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1")
+        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=256m")
+        .config("spark.sql.codegen.cache.maxEntries", "4000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -25,26 +42,20 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def tables_dir():
+def sample_tables_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
-@pytest.fixture
-def tight_limits(monkeypatch):
-    """Shrink every size limit, so that small inputs take the paths meant for very large ones."""
-    limits = {
-        skew: {"HEAVY_GROUP_ROWS": 200, "BROADCAST_BYTES": -1},
-        cells: {"EXACT_CELL_TARGETS": 3, "APPROXIMATE_CELL_TARGETS": 3, "MIN_CENTRES": 2},
-        tiles: {"SHARD_TARGETS": 4, "LANE_VECTORS": 40},
-        ranking: {"MAX_PACKED_MEMBERS": 5},
-        components: {"MAX_TASK_EDGES": 6},
-        cover: {"MAX_TASK_ETFS": 0},
-    }
-    for module, values in limits.items():
-        for name, value in values.items():
-            monkeypatch.setattr(module, name, value)
-
-
 @pytest.fixture(scope="session")
 def odd_tables_dir(spark, tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd-tables"), odd_tables())
+
+
+@pytest.fixture(scope="class")
+def tight_limits():
+    """Shrink every size limit, so that small inputs take the paths meant for very large ones."""
+    with pytest.MonkeyPatch.context() as patch:
+        for module, values in TIGHT_LIMITS.items():
+            for name, value in values.items():
+                patch.setattr(module, name, value)
+        yield

@@ -73,7 +73,8 @@ def _sector_bars(instruments: list[tuple], random: np.random.Generator) -> list[
 
 
 def _special_bars(random: np.random.Generator) -> list[tuple]:
-    polls = [bar("HOT", DAYS[100], 50 + int(tick) / 100, 10.0 + poll, "ETF") for poll, tick in enumerate(random.integers(0, 9, 700))]
+    ticks = random.integers(0, 9, 700).tolist()
+    polls = [bar("HOT", DAYS[100], 50 + tick / 100, 10.0 + poll, "ETF") for poll, tick in enumerate(ticks)]
     split = [(*bar("SPLIT", day, 80.0 if day < DAYS[9] else 40.0)[:7], 40.0, 5.0) for day in DAYS[:20]]
     return [
         *polls,
@@ -135,7 +136,8 @@ def _updates(instruments: list[tuple], random: np.random.Generator) -> list[tupl
         ticker, source = [*instruments[::3], ("NEW", "STOCK")][random.integers(len(instruments) // 3 + 1)]
         day = CALENDAR[random.integers(535, 545)] if random.random() < 0.85 else DAYS[random.integers(len(DAYS))]
         close = [nan, 0.0, None][random.integers(3)] if random.random() < 0.1 else float(random.integers(30, 70))
-        messages.append((int(random.integers(0, 12)) * 20, bar(ticker, day, close, 7.0, source), bool(random.random() < 0.2)))
+        hour, is_delete = int(random.integers(0, 12)) * 20, bool(random.random() < 0.2)
+        messages.append((hour, bar(ticker, day, close, 7.0, source), is_delete))
     updates = [update(number, *message) for number, message in enumerate(messages)]
     updates += updates[::9]
     return [updates[position] for position in random.permutation(len(updates))]

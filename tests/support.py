@@ -1,52 +1,67 @@
-"""Comparing results, and running SQL over the input tables."""
+"""Running queries and SQL over the input tables, and comparing results."""
 
 import importlib
 import math
+from collections.abc import Callable, Hashable, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.queries.catalog import all_queries
 from marketlens.sources.tables import TABLE_SCHEMAS
 
 QUERIES = all_queries()
 
+Rows = DataFrame | pa.Table | list[tuple]
+
+
+def run_together(run: Callable, cases: Iterable[Hashable]) -> dict[Hashable, Future]:
+    """Small Spark jobs mostly wait, so several run at once. A failure is raised by its own case's result."""
+    with ThreadPoolExecutor(8) as pool:
+        return {case: pool.submit(run, case) for case in cases}
+
+
+def run_queries(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> dict[str, Future]:
+    return run_together(lambda name: QUERIES[name](spark, tables_dir).toArrow(), names)
+
 
 def sql_of(name: str) -> str | None:
     """The statement that stands beside a query, if it has one."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
 
 
-def run_sql(tables_dir: str, statement: str) -> pa.Table:
+def run_sql(tables_dir: str, statement: str, **more_tables: pa.Table) -> pa.Table:
+    tables = {name: pq.read_table(Path(tables_dir, f"{name}.parquet")) for name in TABLE_SCHEMAS if name in statement}
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            connection.from_arrow(pq.read_table(Path(tables_dir, f"{name}.parquet"))).create(name)
+        for name, table in (tables | more_tables).items():
+            connection.from_arrow(table).create(name)
         return pa.table(connection.sql(statement))
 
 
-def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
+def rows_of(result: Rows) -> list[tuple]:
+    if isinstance(result, list):
+        return result
     table = result.toArrow() if isinstance(result, DataFrame) else result
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def assert_same_rows(actual: DataFrame | list[tuple], expected: DataFrame | list[tuple]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """Equal as multisets. Doubles may differ in their last digits, and NaN equals NaN."""
-    left, right = (
-        sorted(rows if isinstance(rows, list) else rows_of(rows), key=_sort_key) for rows in [actual, expected]
-    )
+    left, right = (sorted(rows_of(rows), key=_sort_key) for rows in [actual, expected])
     different = [(a, b) for a, b in zip(left, right) if len(a) != len(b) or not all(map(_same_value, a, b))]
     assert not different, f"{len(different)} rows differ, first: {different[:3]}"
     assert len(left) == len(right)
 
 
-def assert_matches_sql(result: DataFrame, tables_dir: str, statement: str) -> None:
-    actual, expected = result.toArrow(), run_sql(tables_dir, statement)
+def assert_matches_sql(actual: pa.Table, tables_dir: str, statement: str, **more_tables: pa.Table) -> None:
+    expected = run_sql(tables_dir, statement, **more_tables)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
-    assert_same_rows(rows_of(actual), rows_of(expected))
+    assert_same_rows(actual, expected)
 
 
 def _same_value(a, b) -> bool:

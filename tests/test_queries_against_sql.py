@@ -2,41 +2,77 @@
 
 import pytest
 
-from tests.support import QUERIES, assert_matches_sql, sql_of
+from tests.small_market import write_tables
+from tests.support import QUERIES, assert_matches_sql, run_queries, sql_of
 
 STATED_QUERIES = [name for name in QUERIES if sql_of(name)]
 
 # Between them, these use every operator that has a second path for large inputs.
 SIZE_SENSITIVE_QUERIES = [
-    "ingest_price_files",
-    "clean_log_returns",
-    "return_outliers",
-    "refresh_cleaned_returns",
-    "holding_etf_neighbours",
-    "holding_etf_neighbours_minhash",
-    "minhash_recall_report",
-    "nearest_etfs_per_stock",
-    "nearest_etfs_by_cosine",
+    "recommendation_backtest",
     "etf_substitute_groups",
     "recommend_requests",
     "recommend_by_all_holdings",
     "threshold_coverage",
     "explain_recommendations",
-    "recommendation_backtest",
+    "refresh_cleaned_returns",
+    "stream_bar_upserts",
+    "nearest_etfs_per_stock",
+    "nearest_etfs_by_cosine",
+    "holding_etf_neighbours",
+    "holding_etf_neighbours_minhash",
+    "minhash_recall_report",
+    "ingest_price_files",
+    "clean_log_returns",
+    "return_outliers",
 ]
 
 
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_on_the_sample_tables(spark, tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, tables_dir), tables_dir, sql_of(name))
+class Comparison:
+    """Subclasses give the ``names`` to compare and a ``tables_dir`` fixture."""
+
+    names = STATED_QUERIES
+
+    def pytest_generate_tests(self, metafunc):
+        metafunc.parametrize("name", self.names)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, request, spark, tables_dir):
+        selected = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+        return run_queries(spark, tables_dir, selected)
+
+    def test_matches_its_statement(self, results, tables_dir, name):
+        assert_matches_sql(results[name].result(), tables_dir, sql_of(name))
+
+
+class TestOddRows(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables_dir(cls, odd_tables_dir):
+        return odd_tables_dir
+
+
+class TestSampleTables(Comparison):
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables_dir(cls, sample_tables_dir):
+        return sample_tables_dir
+
+
+class TestPathsForLargeInputs(Comparison):
+    names = SIZE_SENSITIVE_QUERIES
 
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables_dir(cls, odd_tables_dir, tight_limits):
+        return odd_tables_dir
 
-@pytest.mark.parametrize("name", STATED_QUERIES)
-def test_on_odd_rows(spark, odd_tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables_dir), odd_tables_dir, sql_of(name))
 
+class TestEmptyTables(Comparison):
+    names = [*SIZE_SENSITIVE_QUERIES, "raw_overview", "cleaning_report", "price_file_audit", "sector_silhouette"]
 
-@pytest.mark.usefixtures("tight_limits")
-@pytest.mark.parametrize("name", SIZE_SENSITIVE_QUERIES)
-def test_on_the_paths_for_large_inputs(spark, odd_tables_dir, name):
-    assert_matches_sql(QUERIES[name](spark, odd_tables_dir), odd_tables_dir, sql_of(name))
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables_dir(cls, spark, tmp_path_factory):
+        return write_tables(tmp_path_factory.mktemp("empty-tables"), {})
