@@ -39,6 +39,11 @@ def numpy_udf(function: Callable[..., np.ndarray], return_type: str) -> Callable
     return F.arrow_udf(on_batch, return_type)
 
 
+def true_places(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``np.nonzero`` for a matrix, by way of the flat version, which is many times faster."""
+    return np.divmod(np.flatnonzero(mask), mask.shape[1])
+
+
 def row_blocks(n_rows: int, row_width: int) -> Iterator[slice]:
     """Slices of ``n_rows`` rows that each span about ``BLOCK_ELEMENTS`` elements."""
     step = max(1, BLOCK_ELEMENTS // max(1, row_width))

@@ -1,6 +1,6 @@
 """Scalar and array expressions used across the library."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, or_
 
@@ -54,3 +54,9 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     text = ",".join(str(value) for value in values)
     elements = F.split(F.lit(text), ",") if text else F.array()
     return elements.cast(f"array<{element_type}>")
+
+
+def value_at(values: Mapping[int, int], position: Column) -> Column:
+    """Look up whole numbers by a small ``position`` from 0, without a join. One that is not given is 0."""
+    table = array_literal((values.get(key, 0) for key in range(max(values, default=0) + 1)), "bigint")
+    return F.coalesce(F.get(table, position), F.lit(0))

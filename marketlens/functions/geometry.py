@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from marketlens.functions.arrays import row_blocks
+from marketlens.functions.arrays import row_blocks, true_places
 
 TIE_TOLERANCE = 1e-10  # Squared distances this close differ only by the order of their additions.
 
@@ -21,7 +21,7 @@ def squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """By one matrix product. It loses its digits on nearly equal points, so those are redone directly."""
     scale = squared_norms(left)[:, None] + squared_norms(right)
     squares = scale - 2 * (left @ right.T)
-    rows, columns = np.nonzero(squares < 1e-6 * scale)
+    rows, columns = true_places(squares < 1e-6 * scale)
     squares[rows, columns] = squared_norms(left[rows] - right[columns])
     return squares
 

@@ -27,6 +27,7 @@ from marketlens.sources.tables import constant_table
 
 CLUSTER_COUNTS = (5, 10, 15, 20, 25)
 SEED = 42
+TOLERANCE = 1e-5
 SEEDING_VECTORS_PER_CLUSTER = 100
 
 
@@ -74,7 +75,7 @@ def sweep_clusters(
         raise ValueError(
             f"Cannot cluster {len(sample)} distinct vectors: k={min(cluster_counts)} needs more than that."
         )
-    fits = fit_kmeans(vectors, [starting_centres(sample, k, seed) for k in feasible], max_iterations)
+    fits = fit_kmeans(vectors, [starting_centres(sample, k, seed) for k in feasible], max_iterations, TOLERANCE)
     return Sweep(vectors, fits, mean_silhouettes(vectors, fits))
 
 

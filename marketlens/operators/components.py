@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = edges.coalesce(1).mapInArrow(_solve, "node string, component string")
     for merge in reversed(merges):
         components = _relabel(merge, "component", materialize(components))
-    return components
+    return components.select("node", "component")
 
 
 def merge_components(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -10,7 +10,6 @@ from marketlens.scratch import materialize
 from marketlens.sources.price_files import (
     FILE_SCHEMA,
     HEADER,
-    data_lines,
     field,
     is_price_file,
     source_of_file,
@@ -103,7 +102,7 @@ def _loaded_blocks(marks: DataFrame) -> DataFrame:
     )
 
 
-def column_types(lines: DataFrame) -> DataFrame:
+def column_types(data_lines: DataFrame) -> DataFrame:
     """Per source and column, how many fields are of each kind, and the narrowest type that holds them all."""
     cells = [
         F.struct(F.lit(column.heading).alias("column_name"), field(index).alias("text"))
@@ -117,7 +116,7 @@ def column_types(lines: DataFrame) -> DataFrame:
         .otherwise("text")
     )
     counts = (
-        with_fields(data_lines(lines))
+        with_fields(data_lines)
         .select(source_of_file().alias("source"), F.inline(F.array(*cells)))
         .withColumn("kind", kind)
         .groupBy("source", "column_name")

@@ -26,7 +26,7 @@ from marketlens.operators.reductions import sum_over_batches
 
 MAX_ITERATIONS = 30
 SEEDING_TRIALS = 8
-STILL_TOLERANCE = 1e-12
+ROUNDING_TOLERANCE = 1e-20
 
 
 @dataclass(frozen=True)
@@ -83,9 +83,16 @@ def starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
 
 
 def fit_kmeans(
-    vectors: DataFrame, starts: Sequence[np.ndarray], max_iterations: int = MAX_ITERATIONS
+    vectors: DataFrame,
+    starts: Sequence[np.ndarray],
+    max_iterations: int = MAX_ITERATIONS,
+    tolerance: float = ROUNDING_TOLERANCE,
 ) -> list[KMeansFit]:
-    """Improve each set of centres on the saved ``vectors`` until it is still. An unused centre stays put."""
+    """Improve each set of centres on the saved ``vectors``. An unused centre stays put.
+
+    A set is done once moving it would lower the sum of squared distances by less than the share
+    ``tolerance``. By default that means that no assignment has changed.
+    """
     points = vectors.select("vector")
     moving = dict(enumerate(starts))
     fits = {}
@@ -94,7 +101,8 @@ def fit_kmeans(
             break
         for model, members in zip(list(moving), _assign(points, list(moving.values()))):
             moved = np.where(members.counts[:, None] > 0, members.means, moving[model])
-            if iteration == max_iterations or np.abs(moved - moving[model]).max() <= STILL_TOLERANCE:
+            gain = members.counts @ squared_norms(moved - moving[model])
+            if iteration == max_iterations or gain <= tolerance * max(members.counts @ members.spreads, 1.0):
                 fits[model] = KMeansFit(moving.pop(model), members)
             else:
                 moving[model] = moved

@@ -16,7 +16,7 @@ from marketlens.functions.columns import (
     total,
     year_month,
 )
-from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, log_returns
+from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, bare_returns
 from marketlens.schemas import INSTRUMENT
 
 SKETCH_BITS = 14  # 2^14 registers: a standard error of 0.8%.
@@ -116,7 +116,7 @@ def cleaning_funnel(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
         F.count_if(rules.is_recent() & rules.has_price()).alias("n_priced"),
         F.count_if(rules.is_valid()).alias("n_valid"),
     )
-    returns = log_returns(bars, rules).groupBy(*INSTRUMENT).agg(F.count("*").alias("n_returns"))
+    returns = bare_returns(bars, rules).groupBy(*INSTRUMENT).agg(F.count("*").alias("n_returns"))
     n_valid = F.col("n_valid")
     n_kept = F.coalesce("n_returns", F.lit(0))
     is_eligible = n_valid >= rules.min_days

@@ -1,5 +1,6 @@
 """Clean daily bars into log returns, and reduce those to monthly statistics."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,20 +50,30 @@ def log_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
     Bars are filtered first, so a return spans any days that were dropped. Repeated bars all stay.
     """
-    returns = valid_returns(bars, rules).where(F.col("group_size") >= rules.min_days)
-    return returns.select("trade_date", *INSTRUMENT, rules.price, "volume", "log_return")
+    returns = valid_returns(bars.select("trade_date", *INSTRUMENT, rules.price, "volume"), rules)
+    return returns.where(F.col("group_size") >= rules.min_days).drop("previous", "group_size")
 
 
-def valid_returns(bars: DataFrame, rules: CleaningRules) -> DataFrame:
+def bare_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The rows of ``log_returns`` without price and volume.
+
+    Among bars with one day and price, volume only decides which of them carries which return. So it
+    isn't needed here, and the largest shuffle of most jobs is a third smaller.
+    """
+    returns = valid_returns(bars.select(*BAR_KEY, rules.price), rules, tie_breaks=())
+    return returns.where(F.col("group_size") >= rules.min_days).select(*BAR_KEY, "log_return")
+
+
+def valid_returns(bars: DataFrame, rules: CleaningRules, tie_breaks: Sequence[str] = ("volume",)) -> DataFrame:
     """The valid bars whose own and ``previous`` price are both above 0, with their ``log_return``.
 
     No minimum history applies; ``group_size`` is the instrument's number of valid bars. Bars of one
-    day are ordered by price, then volume, so input order never matters. Overlong histories are looked
-    for before the filter, where that reads nothing but the two key columns.
+    day are ordered by price, then ``tie_breaks``, so input order never matters. Overlong histories are
+    looked for before the filter, where that reads nothing but the two key columns.
     """
     price = rules.price
     valid = bars.where(rules.is_valid())
-    chained = with_previous(valid, INSTRUMENT, ["trade_date", price, "volume"], price, measured=bars)
+    chained = with_previous(valid, INSTRUMENT, ["trade_date", price, *tie_breaks], price, measured=bars)
     both_positive = (F.col(price) > 0) & (F.col("previous") > 0)
     log_return = F.when(both_positive, F.log(F.try_divide(price, "previous")))
     return chained.withColumn("log_return", log_return).where(F.col("log_return").isNotNull())
@@ -80,15 +91,15 @@ def monthly_statistics(returns: DataFrame) -> DataFrame:
     return months.select(*INSTRUMENT, year_month("month").alias("year_month"), *rounded)
 
 
-def final_daily_bars(bars: DataFrame) -> DataFrame:
-    """The most complete version of each dated bar, and in ``n_versions`` how many there were.
+def final_daily_bars(bars: DataFrame, values: Sequence[str] = BAR_VALUES) -> DataFrame:
+    """The ``values`` of the most complete version of each dated bar, and in ``n_versions`` how many there were.
 
     Volume accumulates through a day, so the highest wins. Any number beats NaN, and NaN beats null.
     """
     ranking = []
-    for name in VERSION_PRECEDENCE:
+    for name in VERSION_PRECEDENCE[: max(map(VERSION_PRECEDENCE.index, values)) + 1]:
         is_number = F.col(name).isNotNull() & ~F.isnan(name)
         ranking += [is_number.alias(f"has_{name}"), F.col(name)]
     days = bars.where(F.col("trade_date").isNotNull()).groupBy(*BAR_KEY)
     best = days.agg(F.max(F.struct(*ranking)).alias("best"), F.count("*").alias("n_versions"))
-    return best.select(*BAR_KEY, *[F.col("best")[name].alias(name) for name in BAR_VALUES], "n_versions")
+    return best.select(*BAR_KEY, *[F.col("best")[name].alias(name) for name in values], "n_versions")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
-from marketlens.functions.columns import array_literal, sum_of, total
+from marketlens.functions.columns import sum_of, total, value_at
 from marketlens.scratch import materialize
 
 HEAVY_GROUP_ROWS = 100_000
@@ -23,15 +23,17 @@ def split_heavy_groups(
     there are. A light group that shares a bucket with one goes with it, whole.
     """
     heavy_keys = _heavy_keys(rows if measured is None else measured, keys, max_rows)
-    heavy_buckets = heavy_keys.agg(F.collect_set(F.pmod("key_hash", KEY_BUCKETS))).first()[0]
-    if not heavy_buckets:
+    bucket, leading = F.pmod(F.xxhash64(*keys), KEY_BUCKETS), F.col(keys[0]).cast("string")
+    buckets, lowest, highest = heavy_keys.agg(F.collect_set(bucket), F.min(leading), F.max(leading)).first()
+    if not buckets:
         return rows, None
-    is_heavy = F.pmod(F.xxhash64(*keys), KEY_BUCKETS).isin(heavy_buckets)
-    return rows.where(~is_heavy), rows.where(is_heavy)
+    # Unlike the hash, the range reaches a Parquet scan, which can then skip most of the table.
+    is_heavy = leading.between(lowest, highest) & bucket.isin(buckets)
+    return rows.where(~F.coalesce(is_heavy, F.lit(False))), rows.where(is_heavy)
 
 
 def _heavy_keys(rows: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    return rows.groupBy(F.xxhash64(*keys).alias("key_hash")).count().where(F.col("count") > max_rows)
+    return rows.groupBy(*keys).count().where(F.col("count") > max_rows)
 
 
 def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataFrame:
@@ -54,8 +56,7 @@ def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
     for part, size, first in sorted(placed.groupBy("part").agg(F.count("*"), F.min(name)).collect()):
         shifts[part] = n_before - first
         n_before += size
-    by_part = array_literal((shifts.get(part, 0) for part in range(max(shifts, default=0) + 1)), "bigint")
-    return placed.withColumn(name, F.col(name) + by_part[F.col("part")]).drop("part")
+    return placed.withColumn(name, F.col(name) + value_at(shifts, F.col("part"))).drop("part")
 
 
 def with_previous(
@@ -122,7 +123,8 @@ def _field_bytes(field: StructField) -> Column:
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """A key that is left unsalted is light, or holds under 1 / ``MAX_SALTED_KEYS`` of the rows."""
     heaviest = _heavy_keys(rows, keys, HEAVY_GROUP_ROWS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
-    is_salted = F.xxhash64(*keys).isin([row.key_hash for row in heaviest.collect()])
+    key_hash = F.xxhash64(*keys)
+    is_salted = key_hash.isin([row[0] for row in heaviest.select(key_hash).collect()])
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(is_salted, n_partitions).otherwise(1)
     salted_rows = rows.withColumn("salt", F.spark_partition_id() % n_salts)

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.arrays import group_blocks, to_numpy
+from marketlens.functions.arrays import group_blocks, to_numpy, true_places
 from marketlens.operators.components import connected_components, merge_components
 from marketlens.operators.similarity import etf_targets
 from marketlens.operators.skew import lookup_join
@@ -58,7 +58,7 @@ def _spanning_forest(threshold: float, queries: pa.Table, targets: pa.Table) ->
     target_vectors, weights = to_numpy(targets["vector"]), to_numpy(targets["weight"])
     roots = np.arange(len(targets))
     for rows, vectors in group_blocks(queries["vectors"], len(targets)):
-        owners, close = np.nonzero(Jaccard().distances(vectors, target_vectors) < threshold)
+        owners, close = true_places(Jaccard().distances(vectors, target_vectors) < threshold)
         linked, starts, counts = np.unique(owners, return_index=True, return_counts=True)
         roots = merge_components(roots, np.repeat(close[starts], counts), close)
         yield {

@@ -11,12 +11,15 @@ from marketlens.scratch import materialize
 
 
 def repeated_bar_keys(bars: DataFrame) -> DataFrame:
-    """The days on which a ticker has more than one bar, and why."""
-    versions = bars.where(F.col("trade_date").isNotNull()).groupBy(*BAR_COLUMNS).count()
+    """The days on which a ticker has more than one bar, and why. Only those days' values are shuffled."""
+    ticker_day = ["ticker", "trade_date"]
+    sizes = bars.where(F.col("trade_date").isNotNull()).groupBy(*ticker_day).count()
+    repeated = materialize(sizes.where(F.col("count") > 1).select(*ticker_day))
+    versions = lookup_join(bars, repeated, ticker_day, "left_semi").groupBy(*BAR_COLUMNS).count()
     per_source = versions.groupBy(*BAR_KEY).agg(
         F.sum("count").alias("n_rows"), F.count("*").alias("n_versions")
     )
-    days = per_source.groupBy("ticker", "trade_date").agg(
+    days = per_source.groupBy(*ticker_day).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_sources"),
         F.sum("n_versions").alias("n_versions"),
@@ -26,7 +29,7 @@ def repeated_bar_keys(bars: DataFrame) -> DataFrame:
         .when(F.col("n_versions") > 1, "conflict")
         .otherwise("copy")
     )
-    return days.where(F.col("n_rows") > 1).withColumn("cause", cause)
+    return days.withColumn("cause", cause)
 
 
 def bar_rule_violations(bars: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -66,13 +69,15 @@ def trading_gaps(
 ) -> DataFrame:
     """Consecutive valid dates of an instrument with at least ``min_missed_days`` open days between.
 
-    Bars are reduced to distinct dates first, so the calendar bounds each instrument's window.
+    Time is cut into stretches too short to hold a gap, and only the first and last valid date of each
+    is shuffled. So the calendar bounds each instrument's window.
     """
-    dates = bars.where(rules.is_valid()).select(*INSTRUMENT, F.col("trade_date").alias("first_after"))
-    previous_date = F.lag("first_after").over(Window.partitionBy(*INSTRUMENT).orderBy("first_after"))
+    stretch = F.floor(F.unix_date("trade_date") / (min_missed_days + 1))
     pauses = (
-        dates.distinct()
-        .withColumn("last_before", previous_date)
+        bars.where(rules.is_valid())
+        .groupBy(*INSTRUMENT, stretch)
+        .agg(F.min("trade_date").alias("first_after"), F.max("trade_date").alias("last_date"))
+        .withColumn("last_before", F.lag("last_date").over(Window.partitionBy(*INSTRUMENT).orderBy("first_after")))
         .where(F.datediff("first_after", "last_before") > min_missed_days)
     )
 
@@ -100,8 +105,9 @@ def split_distorted_returns(
     ``implied_ratio`` is about 2 after a two-for-one split. Only each day's final bar is used, so the
     calendar bounds each instrument's window.
     """
-    daily = final_daily_bars(bars.where(rules.is_recent()))
-    for name in ["close_price", "adj_close", "volume"]:
+    values = ["close_price", "adj_close", "volume"]
+    daily = final_daily_bars(bars.where(rules.is_recent()), values)
+    for name in values:
         daily = daily.where(finite_or_null(name) > 0)
     by_date = Window.partitionBy(*INSTRUMENT).orderBy("trade_date")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.functions.columns import year_month
-from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, log_returns, monthly_statistics
+from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, bare_returns, log_returns, monthly_statistics
 from marketlens.operators.updates import (
     INSTRUMENT_MONTH,
     bars_in_months,
@@ -58,7 +58,7 @@ class PriceStore:
         self._build(self._returns, returns.withColumn("year_month", year_month("trade_date")))
 
     def build_monthly_statistics(self) -> None:
-        self._build(self._monthly, monthly_statistics(log_returns(self.bars(), self.rules)))
+        self._build(self._monthly, monthly_statistics(bare_returns(self.bars(), self.rules)))
 
     def build_feed_returns(self) -> None:
         """Keep the returns of the bars that the feed brings from now on, with no minimum history."""

@@ -13,7 +13,7 @@ GRID_MIN_DAYS = [126, 252, 504]
 
 def clean_log_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily log returns from 2010 on, of instruments with a year of traded bars: the base of all later jobs."""
-    return stored_returns(spark, tables_dir)
+    return returns.log_returns(stored_bars(spark, tables_dir))
 
 
 def cleaning_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:

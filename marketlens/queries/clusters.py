@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators import clusters, neighbours, sectors
 from marketlens.operators.clusters import ClusterModel, Sweep, sweep_clusters
-from marketlens.operators.returns import log_returns
+from marketlens.operators.returns import bare_returns
 from marketlens.operators.updates import newcomer_bars
 from marketlens.plans.recommend_etfs import save_clusters
 from marketlens.plans.reports import publish
@@ -59,7 +59,7 @@ def place_new_instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     updates = read_table(spark, tables_dir, "bar_updates")
     bars = newcomer_bars(stored_bars(spark, tables_dir), updates, known=universe.histories)
-    return load_cluster_model(spark, model_dir).place(log_returns(bars))
+    return load_cluster_model(spark, model_dir).place(bare_returns(bars))
 
 
 def sector_silhouette(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from marketlens.queries.inputs import stored_bars, unpacked_download
 from marketlens.scratch import new_work_folder
 from marketlens.sources.download import list_files
 from marketlens.sources.outputs import save_parquet
-from marketlens.sources.price_files import read_bars, read_lines
+from marketlens.sources.price_files import read_bars, read_data_lines, read_lines
 
 
 def ingest_price_files(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -29,7 +29,7 @@ def price_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_file_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each column's type per folder, inferred from all lines, and the values that force a wider one."""
-    return file_checks.column_types(read_lines(spark, unpacked_download(spark, tables_dir)))
+    return file_checks.column_types(read_data_lines(spark, unpacked_download(spark, tables_dir)))
 
 
 def reconcile_files_with_bars(spark: SparkSession, tables_dir: str) -> DataFrame:

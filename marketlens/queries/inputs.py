@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators.features import Universe
-from marketlens.operators.returns import log_returns
+from marketlens.operators.returns import bare_returns
 from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.plans.price_store import PriceStore
 from marketlens.scratch import new_work_folder
@@ -16,7 +16,7 @@ def stored_bars(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return log_returns(stored_bars(spark, tables_dir))
+    return bare_returns(stored_bars(spark, tables_dir))
 
 
 def stored_universe(spark: SparkSession, tables_dir: str) -> Universe:

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators.returns import log_returns
 from marketlens.operators.similarity import Search
 from marketlens.plans.files_to_recommendations import files_to_recommendations
 from marketlens.plans.prepare_returns import prepare_returns, save_returns
 from marketlens.plans.recommend_etfs import RecommendationSettings, recommend_for_named_portfolios
-from marketlens.queries.inputs import stored_returns, unpacked_download
+from marketlens.queries.inputs import stored_bars, unpacked_download
 from marketlens.scratch import new_work_folder
 from marketlens.sources.tables import read_table
 
@@ -25,7 +26,7 @@ def prepare_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_etfs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The second job: from saved returns to clusters and ETFs for three example portfolios, by MinHash."""
     output_dir = new_work_folder(spark, "output")
-    save_returns(stored_returns(spark, tables_dir), output_dir)
+    save_returns(log_returns(stored_bars(spark, tables_dir)), output_dir)
     settings = RecommendationSettings(search=Search.MINHASH)
     return recommend_for_named_portfolios(spark, EXAMPLE_PORTFOLIOS, output_dir, settings)
 

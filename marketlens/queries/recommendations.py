@@ -12,7 +12,7 @@ from marketlens.operators.clusters import sweep_clusters
 from marketlens.operators.cover import etf_cover
 from marketlens.operators.features import Universe
 from marketlens.operators.holdings import portfolio_holdings
-from marketlens.operators.returns import log_returns
+from marketlens.operators.returns import bare_returns
 from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.plans.recommend_etfs import save_recommendations
 from marketlens.plans.saved_models import answer_from_saved_index, save_index
@@ -122,7 +122,7 @@ def recommendation_sector_agreement(spark: SparkSession, tables_dir: str) -> Dat
 def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the ETFs recommended from the bars before 2013 went on to move with the portfolio."""
     is_later = F.col("trade_date") >= BACKTEST_START
-    past = Universe.from_returns(log_returns(stored_bars(spark, tables_dir).where(~is_later)))
+    past = Universe.from_returns(bare_returns(stored_bars(spark, tables_dir).where(~is_later)))
     held, ranked = _recommend(spark, tables_dir, SimilarityIndex.build(past.behaviour_bits()))
     return backtest(ranked, held, stored_returns(spark, tables_dir).where(is_later))
 

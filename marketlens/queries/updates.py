@@ -6,7 +6,7 @@ from marketlens.operators.features import Universe
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.insights import rank_changes
 from marketlens.operators.recommend import recommend
-from marketlens.operators.returns import log_returns
+from marketlens.operators.returns import bare_returns
 from marketlens.operators.similarity import SimilarityIndex
 from marketlens.operators.updates import apply_updates
 from marketlens.queries.inputs import loaded_store, stored_bars
@@ -43,7 +43,7 @@ def recommendation_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
 
     def recommendations(bars: DataFrame) -> DataFrame:
-        index = SimilarityIndex.build(Universe.from_returns(log_returns(bars)).behaviour_bits())
+        index = SimilarityIndex.build(Universe.from_returns(bare_returns(bars)).behaviour_bits())
         return recommend(portfolio_holdings(read_table(spark, tables_dir, "holdings"), index.instruments), index)
 
     before = stored_bars(spark, tables_dir)

@@ -10,6 +10,8 @@ import numpy as np
 
 from marketlens.functions.geometry import squared_distances, squared_norms, unit_vectors
 
+OUT_OF_REACH = np.finfo(float).max  # Unlike infinity, it can be masked by a multiplication.
+
 
 class Euclidean:
     """Straight-line distance between arrays of doubles."""
@@ -48,10 +50,11 @@ class Jaccard:
 
     def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         left, right = self.words(left), self.words(right)
-        shared = np.zeros((len(left), len(right)), np.int32)
+        counter = np.min_scalar_type(64 * left.shape[1])  # The narrower the counts, the faster each pass.
+        shared = np.zeros((len(left), len(right)), counter)
         for left_word, right_word in zip(left.T, np.ascontiguousarray(right.T)):
             shared += np.bitwise_count(left_word[:, None] & right_word)
-        either = count_bits(left)[:, None] + count_bits(right) - shared
+        either = count_bits(left).astype(counter)[:, None] - shared + count_bits(right).astype(counter)
         return (either - shared) / either
 
     def points(self, vectors: np.ndarray) -> np.ndarray:
@@ -73,7 +76,7 @@ class Jaccard:
 
 @dataclass(frozen=True)
 class MinHashJaccard(Jaccard):
-    """Jaccard distance between sets that agree in a MinHash table; all others are infinitely far apart.
+    """Jaccard distance between sets that agree in a MinHash table; all others are ``OUT_OF_REACH``.
 
     A vector holds the packed set followed by its signature of ``n_tables`` values.
     """
@@ -84,15 +87,16 @@ class MinHashJaccard(Jaccard):
         return super().words(vectors)[:, : -self.n_tables]
 
     def distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        is_candidate = self.tables_missed(left, right) < self.n_tables
-        return np.where(is_candidate, self.true_distances(left, right), np.inf)
+        distances = self.true_distances(left, right)
+        distances[self.tables_missed(left, right) == self.n_tables] = OUT_OF_REACH
+        return distances
 
     def true_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return super().distances(left, right)
 
     def tables_missed(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """In how many tables each pair disagrees before it first agrees."""
-        missed = np.zeros((len(left), len(right)), np.int16)
+        missed = np.zeros((len(left), len(right)), np.min_scalar_type(self.n_tables))
         unseen = np.ones(missed.shape, bool)
         for table in range(-self.n_tables, 0):
             unseen &= left[:, table, None].astype(np.int32) != right[:, table].astype(np.int32)
@@ -104,4 +108,4 @@ Metric = Euclidean | Jaccard
 
 
 def count_bits(words: np.ndarray) -> np.ndarray:
-    return np.bitwise_count(words).sum(axis=1, dtype=np.int32)
+    return sum(map(np.bitwise_count, words.T), np.zeros(len(words), np.int32))

@@ -3,12 +3,11 @@
 from collections.abc import Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.arrays import group_blocks, to_numpy
+from marketlens.functions.arrays import group_blocks, to_numpy, true_places
 from marketlens.functions.bits import jaccard_distance
 from marketlens.search.cells import CellIndex, Directory
 from marketlens.search.metrics import Jaccard, count_bits
@@ -41,7 +40,7 @@ def single_vector_queries(probes: DataFrame, reach: float) -> DataFrame:
 def _close_pairs(metric: Jaccard, threshold: float, queries: pa.Table, targets: pa.Table) -> Iterator[dict]:
     target_vectors = to_numpy(targets["vector"])
     for rows, vectors in group_blocks(queries["vectors"], len(target_vectors)):
-        left, right = np.nonzero(metric.distances(vectors, target_vectors) < threshold)
+        left, right = true_places(metric.distances(vectors, target_vectors) < threshold)
         left_words, right_words = metric.words(vectors)[left], metric.words(target_vectors)[right]
         yield {
             "query": queries["query"].take(rows[left]),

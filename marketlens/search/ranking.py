@@ -18,11 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions.arrays import group_blocks, numpy_udf, to_numpy
+from marketlens.functions.arrays import group_blocks, numpy_udf, to_numpy, true_places
 from marketlens.operators.skew import cut_into_pieces, split_heavy_groups, top_per_group
 from marketlens.scratch import materialize
 from marketlens.search.cells import CellIndex, Directory, with_defaults
-from marketlens.search.metrics import Metric
+from marketlens.search.metrics import OUT_OF_REACH, Metric
 from marketlens.search.tiles import join_tiles, query_field
 
 MAX_PACKED_MEMBERS = 1024
@@ -44,14 +44,18 @@ class Scoring:
     places: int | None = None
     most_matches_first: bool = False
 
-    def summarise(self, distances: np.ndarray, matches: np.ndarray, n_matched: np.ndarray) -> np.ndarray:
-        """Reduce arrays of shape (groups, members, targets) over the members."""
-        if distances.shape[1] == 1:
-            return distances[:, 0]
+    def summarise(self, distances: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The statistic and number of matches, from ``distances`` of shape (groups, members, targets)."""
+        n_members = distances.shape[1]
+        matches = distances < np.minimum(thresholds, OUT_OF_REACH)[:, None, None]
+        n_matched = matches.view(np.uint8).sum(axis=1, dtype=np.min_scalar_type(n_members))
+        if n_members == 1:
+            return distances[:, 0], n_matched
         if self.statistic == "min":
-            return distances.min(axis=1)
-        matching = np.where(matches, distances, 0.0)
-        return matching.max(axis=1) if self.statistic == "max" else matching.sum(axis=1) / np.maximum(n_matched, 1)
+            return distances.min(axis=1), n_matched
+        if self.statistic == "max":
+            return (distances * matches).max(axis=1), n_matched
+        return np.einsum("gmt,gmt->gt", distances, matches) / (n_matched + (n_matched == 0)), n_matched
 
     def finish(self, statistic: np.ndarray, n_matched: np.ndarray) -> np.ndarray:
         if self.places is not None:
@@ -155,24 +159,21 @@ def _best_in_tile(
     target_vectors = to_numpy(targets["vector"])
     thresholds, reaches, top_ns = (to_numpy(queries[name]) for name in ["threshold", "reach", "top_n"])
     exclusions = Exclusions(queries, targets)
+    found = []
     for rows, vectors in group_blocks(queries["vectors"], len(targets)):
         distances = metric.distances(vectors, target_vectors).reshape(len(rows), -1, len(targets))
-        matches = distances < thresholds[rows, None, None]
-        n_matched = matches.sum(axis=1, dtype=np.int32)
-        scores = scoring.finish(scoring.summarise(distances, matches, n_matched), n_matched)
+        statistics, n_matched = scoring.summarise(distances, thresholds[rows])
+        scores = scoring.finish(statistics * (n_matched > 0), n_matched)
         qualifies = (n_matched > 0) & (scores <= reaches[rows, None] + scoring.last_place) & ~exclusions.of(rows)
-        if keep_all:
-            groups, best = np.nonzero(qualifies)
-        else:
-            groups, best = _smallest_per_row(np.where(qualifies, scores, inf), top_ns[rows])
+        groups, best = true_places(qualifies) if keep_all else _smallest_per_row(scores, qualifies, top_ns[rows])
+        found.append((rows[groups], best, scores[groups, best], n_matched[groups, best]))
+    if found:
+        rows, best, scores, n_matched = map(np.concatenate, zip(*found))
         yield {
-            "query": queries["query"].take(rows[groups]),
-            "top_n": queries["top_n"].take(rows[groups]),
-            "name": targets["name"].take(best),
-            "tag": targets["tag"].take(best),
-            "score": scores[groups, best],
-            "n_matched": n_matched[groups, best],
-            "depth": queries["depth"].take(rows[groups]),
+            **{name: queries[name].take(rows) for name in ["query", "top_n", "depth"]},
+            **{name: targets[name].take(best) for name in ["name", "tag"]},
+            "score": scores,
+            "n_matched": n_matched,
         }
 
 
@@ -196,11 +197,12 @@ class Exclusions:
         return is_excluded.take(self._target_tags, axis=1)
 
 
-def _smallest_per_row(scores: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``limit`` smallest finite scores; earlier columns win ties."""
+def _smallest_per_row(scores: np.ndarray, qualifies: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and columns of each row's ``limit`` smallest qualifying scores; earlier columns win ties."""
     place = np.clip(limits.max(), 1, scores.shape[1]) - 1
-    cutoffs = np.minimum(np.partition(scores, place, axis=1)[:, place], np.finfo(float).max)
-    rows, columns = np.nonzero(scores <= cutoffs[:, None])
+    contenders = scores + ~qualifies * OUT_OF_REACH
+    contenders.partition(place, axis=1)
+    rows, columns = true_places(qualifies & (scores <= contenders[:, place, None]))
     columns = columns[np.lexsort((scores[rows, columns], rows))]
     kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < limits[rows]
     return rows[kept], columns[kept]

@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from marketlens.sources.tables import constant_table
+from marketlens.functions.columns import value_at
 
 SHARD_TARGETS = 4096
-LANE_VECTORS = 8192
-COMPARISONS_PER_TASK = 1 << 20
-TILES_PER_TASK = 64
+MIN_LANE_VECTORS = 256
+MAX_LANE_VECTORS = 2048
+COMPARISONS_PER_TASK = 1 << 18
+TILES_PER_TASK = 128
 MAX_TASKS = 100_000
 
 TILE = ["cell", "shard", "lane"]
@@ -37,16 +38,15 @@ def join_tiles(
     visits = queries.select("*", F.inline(F.arrays_zip("cells", "depths")).alias("cell", "depth"))
     visits = visits.drop("cells", "depths")
     loads = _cell_loads(visits, targets)
-    layout = [
-        (load.cell, ceil(load.n_targets / (shard_targets or SHARD_TARGETS)), ceil(load.n_vectors / LANE_VECTORS))
-        for load in loads
-    ]
-    salts = F.broadcast(constant_table(queries.sparkSession, layout, "cell int, n_shards int, n_lanes int"))
-    n_tasks = _count_tasks(queries, loads, sum(n_shards * n_lanes for _, n_shards, n_lanes in layout))
+    n_shards = {load.cell: ceil(load.n_targets / (shard_targets or SHARD_TARGETS)) for load in loads}
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_lanes = _count_lanes(n_cores, loads)
+    n_tasks = _count_tasks(n_cores, loads, sum(n_shards[cell] * n_lanes[cell] for cell in n_shards))
+    n_parts = {"shard": value_at(n_shards, F.col("cell")), "lane": value_at(n_lanes, F.col("cell"))}
 
     def spread(rows: DataFrame, salt_keys: list[str], own: str, other: str) -> GroupedData:
-        salted = rows.join(salts, "cell").withColumn(own, F.pmod(F.hash(*salt_keys), F.col(f"n_{own}s")))
-        copied = salted.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
+        salted = rows.where(n_parts[own] > 0).withColumn(own, F.pmod(F.hash(*salt_keys), n_parts[own]))
+        copied = salted.withColumn(other, F.explode(F.sequence(F.lit(0), n_parts[other] - 1)))
         # Fresh aliases, since a cogroup rejects two sides that take a column from the same table.
         renamed = copied.selectExpr(*[f"`{name}` AS `{name}`" for name in [*rows.columns, own, other]])
         return renamed.repartition(n_tasks, *TILE).groupBy(*TILE)
@@ -78,9 +78,15 @@ def _cell_loads(visits: DataFrame, targets: DataFrame) -> list[Row]:
     return totals.where((F.col("n_vectors") > 0) & (F.col("n_targets") > 0)).collect()
 
 
-def _count_tasks(queries: DataFrame, loads: list[Row], n_tiles: int) -> int:
+def _count_lanes(n_cores: int, loads: list[Row]) -> dict[int, int]:
+    """Each lane gets its own copy of the targets, so lanes are as long as keeping all cores busy allows."""
+    fair_share = sum(load.n_vectors for load in loads) // (4 * n_cores)
+    lane_vectors = min(max(fair_share, MIN_LANE_VECTORS), MAX_LANE_VECTORS)
+    return {load.cell: ceil(load.n_vectors / lane_vectors) for load in loads}
+
+
+def _count_tasks(n_cores: int, loads: list[Row], n_tiles: int) -> int:
     """Tasks follow the comparisons to be made. Spark would size them by bytes, and tiles have few."""
     n_comparisons = sum(load.n_vectors * load.n_targets for load in loads)
-    to_fill_cluster = 2 * queries.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(to_fill_cluster, ceil(n_comparisons / COMPARISONS_PER_TASK))
+    worthwhile = min(2 * n_cores, ceil(n_comparisons / COMPARISONS_PER_TASK))
     return min(MAX_TASKS, max(1, worthwhile, n_tiles // TILES_PER_TASK))

@@ -1,6 +1,6 @@
 """Read a download of per-ticker CSV files, ``stocks/NAME.csv`` and ``etfs/NAME.csv``, as typed bars.
 
-Files are read as lines and typed against the declared ``FILE_SCHEMA``. Spark's CSV reader would fail
+Files are read as text and typed against the declared ``FILE_SCHEMA``. Spark's CSV reader would fail
 the job on one wrong header, or bind its columns wrongly, and can't say which line was malformed.
 A large file is read in *blocks* by many tasks; what concerns a whole file is worked out from one
 summary row per block.
@@ -38,15 +38,31 @@ FILE_SCHEMA = [
 ]
 HEADER = ",".join(column.heading for column in FILE_SCHEMA)
 EXTENSION = ".csv"
+BYTE_ORDER_MARK = "\ufeff"
+MAX_WHOLE_FILE_BYTES = 4 << 20
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of all price files under ``data_dir``."""
-    return parse_bars(read_lines(spark, data_dir))
+    return parse_bars(read_data_lines(spark, data_dir))
+
+
+def read_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``data_lines`` of a download. A file of ordinary size is opened once and checked as a whole."""
+    is_small = F.col("file_size") <= MAX_WHOLE_FILE_BYTES
+    files = _scan(spark, spark.read.format("binaryFile"), data_dir).where(is_small)
+    text = F.concat(F.col("content").cast("string"), F.lit("\n"))
+    unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
+    body = F.when(F.get("lines", 0) == HEADER, F.slice("lines", 2, F.size("lines")))
+    of_small_files = files.withColumn("lines", lines).select("file_path", F.explode(body).alias("line"))
+
+    large = read_lines(spark, data_dir).where(~is_small)
+    return of_small_files if large.isEmpty() else of_small_files.unionByName(data_lines(large))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line of the price files as (file_path, block, line), in file order within a block."""
+    """Every line of the price files as (file_path, file_size, block, line), in file order within a block."""
     return _lines(spark, spark.read, data_dir)
 
 
@@ -58,7 +74,7 @@ def stream_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> Da
 def parse_bars(lines: DataFrame) -> DataFrame:
     """One bar per data line. A missing or unreadable field is null, and the line's other fields are kept."""
     file_name = F.substring_index("file_path", "/", -1)
-    return with_fields(data_lines(lines)).select(
+    return with_fields(lines).select(
         F.left(file_name, F.length(file_name) - len(EXTENSION)).alias("ticker"),
         source_of_file().alias("source"),
         *[column.parse(field(index)).alias(column.name) for index, column in enumerate(FILE_SCHEMA)],
@@ -122,16 +138,23 @@ def field(index: int) -> Column:
 
 
 def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    return _scan(spark, reader.format("text").option("lineSep", "\n"), data_dir).withColumn("line", line).drop("value")
+
+
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
+    """What ``reader`` makes of the price files, with each row's ``file_path``, ``file_size`` and ``block``."""
     folders = f"{filesystem.escape_glob(data_dir)}/{{{','.join(SOURCE_OF_FOLDER)}}}"
-    text = reader.text(folders, lineSep="\n", pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
+    rows = reader.load(folders, pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
 
     root_uri = filesystem.to_uri(spark, data_dir).rstrip("/") + "/"
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(root_uri) + 1))
     # In a path a plus sign is itself, while url_decode would make it a space.
     decoded = original_path(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
-    value = F.col("value")
-    return text.where(is_price_file(encoded)).select(
+    return rows.where(is_price_file(encoded)).select(
         F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
-        F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value).alias("line"),
+        *rows.columns,
     )

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens import schemas
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules
-from marketlens.sources.price_files import parse_bars, stream_lines
+from marketlens.sources.price_files import data_lines, parse_bars, stream_lines
 from marketlens.streaming.runner import AppendTable, Schedule
 
 FILES_PER_BATCH = 10_000
@@ -32,7 +32,7 @@ class PriceFileLoader:
         return schedule.start(stream_lines(self.spark, data_dir, files_per_batch), self._load_batch)
 
     def _load_batch(self, lines: DataFrame, batch_id: int) -> None:
-        bars = self.bars.append(parse_bars(lines), batch_id)
+        bars = self.bars.append(parse_bars(data_lines(lines)), batch_id)
         n_valid = F.count_if(self.rules.is_valid())
         instruments = bars.groupBy(*schemas.INSTRUMENT).agg(
             F.count("*").alias("n_bars"),
