@@ -336,7 +336,7 @@ class TestPathsForLargeInputs:
     @pytest.fixture(scope="class")
     @classmethod
     def tight_market(cls, spark, odd_tables_dir, tight_limits):
-        return Market(spark, odd_tables_dir, [check.__name__.removeprefix("test_") for check in self.CHECKS])
+        return Market(spark, odd_tables_dir, [check.__name__.removeprefix("test_") for check in cls.CHECKS])
 
     @pytest.mark.parametrize("check", CHECKS)
     def test_gives_the_same_answer(self, tight_market, check):
