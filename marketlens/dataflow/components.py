@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.arrays import to_numpy
-from marketlens.operators.skew import lookup_join
-from marketlens.scratch import materialize
 
 MAX_TASK_EDGES = 200_000
 

@@ -33,3 +33,10 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, into a reliable checkpoint, and return the saved rows."""
     shared_folder(frame.sparkSession)
     return frame.checkpoint()
+
+
+def stage(frame: DataFrame, purpose: str) -> DataFrame:
+    """``materialize`` for tables as long as the bars: as Parquet, which is compressed and read by column."""
+    folder = new_work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)

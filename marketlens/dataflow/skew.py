@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField
 
+from marketlens.dataflow.scratch import materialize, stage
 from marketlens.functions.columns import sum_of, total, value_at
-from marketlens.scratch import materialize
 
 HEAVY_GROUP_ROWS = 100_000
 BROADCAST_BYTES = 48 << 20
@@ -45,7 +45,7 @@ def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataF
     """
     ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
     placed = ordered.withColumn("position", F.monotonically_increasing_id())
-    return materialize(placed).withColumn("piece", F.expr(f"position div {piece_rows}"))
+    return stage(placed, "pieces").withColumn("piece", F.expr(f"position div {piece_rows}"))
 
 
 def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:

@@ -4,13 +4,13 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.reductions import vector_sum
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.columns import array_literal, is_etf, is_finite
 from marketlens.functions.geometry import squared_norms
-from marketlens.operators.reductions import vector_sum
-from marketlens.operators.skew import lookup_join
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 
 CONSTANT_TOLERANCE = 1e-14  # Relative to a series' size; averaging equal values can leave this much.
 

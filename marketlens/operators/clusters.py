@@ -8,6 +8,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.reductions import sample_distinct_vectors
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.bits import to_bit_string
 from marketlens.functions.columns import array_literal, total
@@ -20,9 +22,7 @@ from marketlens.operators.kmeans import (
     mean_silhouettes,
     starting_centres,
 )
-from marketlens.operators.reductions import sample_distinct_vectors
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.sources.tables import constant_table
 
 CLUSTER_COUNTS = (5, 10, 15, 20, 25)

@@ -7,15 +7,15 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.reductions import sum_over_batches, vector_sum
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join, numbered
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.columns import array_literal, is_etf
 from marketlens.functions.geometry import squared_norms, unit_vectors
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.recommend import TOP_N
-from marketlens.operators.reductions import sum_over_batches, vector_sum
-from marketlens.operators.skew import lookup_join, numbered
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.search.cells import build_index
 from marketlens.search.metrics import Cosine
 from marketlens.search.ranking import Scoring, best_targets

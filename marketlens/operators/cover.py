@@ -9,12 +9,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join, split_heavy_groups
 from marketlens.functions.arrays import group_blocks, to_numpy
 from marketlens.functions.bits import either_bits, jaccard_distance, shared_bits
 from marketlens.operators.recommend import THRESHOLD, search_members
 from marketlens.operators.similarity import SimilarityIndex
-from marketlens.operators.skew import lookup_join, split_heavy_groups
-from marketlens.scratch import materialize
 from marketlens.search.cells import CellIndex, to_whole_scope
 from marketlens.search.metrics import Jaccard
 from marketlens.search.ranking import Exclusions, Scoring, best_targets, pack_members

@@ -13,11 +13,11 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.bits import count_set_bits, to_bit_string
 from marketlens.functions.columns import array_literal
 from marketlens.operators.returns import MONTHLY_PLACES, monthly_statistics
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.sources.tables import constant_table
 
 MILLIONTHS = 10**MONTHLY_PLACES

@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import whole_partition
 from marketlens.functions.columns import any_of
 from marketlens.functions.parsing import is_integer, is_number, parse_date
-from marketlens.operators.skew import whole_partition
-from marketlens.scratch import materialize
 from marketlens.sources.price_files import (
     FILE_SCHEMA,
     HEADER,

@@ -7,8 +7,8 @@ that is both a stock and an ETF names both instruments.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.operators.skew import lookup_join
-from marketlens.scratch import materialize
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 
 
 def typed_tickers(holdings: DataFrame) -> DataFrame:

@@ -5,15 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.bits import either_bits, jaccard_distance, pack_bits, shared_bits
 from marketlens.functions.columns import is_etf, total
 from marketlens.operators.holdings import portfolio_holdings, typed_tickers
 from marketlens.operators.recommend import THRESHOLD, TOP_N, search_members
 from marketlens.operators.sectors import leading_sector
 from marketlens.operators.similarity import SimilarityIndex
-from marketlens.operators.skew import lookup_join
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.search.ranking import Scoring, best_targets
 
 RECOMMENDATION_KEY = ["portfolio_id", "etf_ticker"]

@@ -14,6 +14,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
+from marketlens.dataflow.reductions import sum_over_batches
 from marketlens.functions.geometry import (
     TIE_TOLERANCE,
     group_totals,
@@ -22,7 +23,6 @@ from marketlens.functions.geometry import (
     squared_distances,
     squared_norms,
 )
-from marketlens.operators.reductions import sum_over_batches
 
 MAX_ITERATIONS = 30
 SEEDING_TRIALS = 8

@@ -10,9 +10,9 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import group_blocks, to_numpy
 from marketlens.functions.columns import is_etf, is_stock, total
-from marketlens.scratch import materialize
 from marketlens.search.cells import to_whole_scope
 from marketlens.search.metrics import MinHashJaccard
 from marketlens.search.pairs import single_vector_queries

@@ -3,14 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import top_per_group
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.columns import is_stock
 from marketlens.functions.geometry import unit_vectors
 from marketlens.operators.holdings import held_instruments
 from marketlens.operators.similarity import SimilarityIndex, etf_targets
-from marketlens.operators.skew import top_per_group
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.search.cells import build_index, with_defaults
 from marketlens.search.metrics import Cosine, Euclidean, Jaccard, Metric
 from marketlens.search.pairs import pairs_within

@@ -1,47 +1,47 @@
 """Reduce behaviour vectors to their main directions."""
 
 import numpy as np
+from pyspark.ml.feature import PCA
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.arrays import numpy_udf
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.columns import array_literal
 from marketlens.operators.features import Universe
-from marketlens.operators.reductions import sum_over_batches
 from marketlens.schemas import INSTRUMENT
+from marketlens.sources.tables import constant_table
 
 MIN_VARIANCE = 1e-9
 SIZE_TOLERANCE = 1e-12
+SCORES_SCHEMA = "ticker string, source string, component int, score double, explained_share double"
 
 
 def principal_components(universe: Universe, n_components: int = 10) -> DataFrame:
     """Each instrument's score on the components of largest variance, numbered from 1.
 
-    The vectors are centred already, so the tasks only have to add up their outer products. What is
-    decomposed is that one features-by-features matrix.
+    A direction's sign is arbitrary, so each is turned to make its largest entry positive.
     """
-    vectors = universe.vectors()
-    width = len(universe.space.features)
-    products = sum_over_batches(vectors.select("vector"), lambda points: points.T @ points, (width, width))
-    covariance = products / max(universe.histories.count() - 1, 1)
-    variances, directions = _main_directions(covariance, n_components)
-
-    scores = numpy_udf(lambda points: points @ directions, "array<double>")("vector")
-    shares = array_literal(variances / np.trace(covariance), "double")
-    return vectors.select(*INSTRUMENT, F.posexplode(scores).alias("position", "score")).select(
+    total_variance = sum(feature.feature_std > 0 for feature in universe.space.features)
+    if not total_variance:
+        return constant_table(universe.histories.sparkSession, [], SCORES_SCHEMA)
+    vectors = materialize(universe.vectors()).withColumn("vector", array_to_vector(F.col("vector")))
+    model = PCA(k=min(n_components, total_variance), inputCol="vector", outputCol="scores").fit(vectors)
+
+    shares = model.explainedVariance.toArray()
+    n_kept = int((shares * total_variance >= MIN_VARIANCE).sum())
+    signs = map(_sign_of_largest_entry, model.pc.toArray().T)
+    scores = F.posexplode(F.slice(vector_to_array(F.col("scores")), 1, n_kept)).alias("position", "score")
+    position = F.col("position")
+    return model.transform(vectors).select(*INSTRUMENT, scores).select(
         *INSTRUMENT,
-        (F.col("position") + 1).alias("component"),
-        "score",
-        shares[F.col("position")].alias("explained_share"),
+        (position + 1).alias("component"),
+        (F.col("score") * array_literal(signs, "double")[position]).alias("score"),
+        array_literal(shares, "double")[position].alias("explained_share"),
     )
 
 
-def _main_directions(covariance: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Variances and directions (as columns), each signed so that its first largest entry is positive."""
-    variances, directions = np.linalg.eigh(covariance)
-    kept = np.flatnonzero(variances >= MIN_VARIANCE)[::-1][:limit]
-    for column in kept:
-        sizes = np.abs(directions[:, column])
-        leading = np.argmax(sizes >= sizes.max() - SIZE_TOLERANCE)
-        directions[:, column] *= np.sign(directions[leading, column])
-    return variances[kept], directions[:, kept]
+def _sign_of_largest_entry(direction: np.ndarray) -> float:
+    """The first one wins a tie."""
+    sizes = np.abs(direction)
+    return np.sign(direction[np.argmax(sizes >= sizes.max() - SIZE_TOLERANCE)])

@@ -14,11 +14,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.columns import is_etf
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.similarity import SimilarityIndex
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.search.cells import build_index
 from marketlens.search.metrics import Jaccard
 from marketlens.search.ranking import Scoring, best_targets

@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.skew import with_previous
 from marketlens.functions.columns import finite_or_null, month_start, year_month
-from marketlens.operators.skew import with_previous
 from marketlens.schemas import BAR_KEY, BAR_VALUES, INSTRUMENT, MONTHLY_VALUES
 
 MONTHLY_PLACES = 6

@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.columns import total
 from marketlens.functions.geometry import first_smallest, squared_distances, unit_vectors
@@ -14,7 +15,6 @@ from marketlens.operators.clusters import nearest_cluster
 from marketlens.operators.features import Universe
 from marketlens.operators.kmeans import MAX_ITERATIONS, Moments, fit_kmeans, group_moments, silhouettes
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 
 MAX_SECTORS = 10_000
 

@@ -7,11 +7,11 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.bits import pack_bits
 from marketlens.functions.columns import is_etf
 from marketlens.operators.minhash import HASH_TABLES, with_signed_vector
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.search.cells import CellIndex, build_index
 from marketlens.search.metrics import Jaccard, MinHashJaccard
 

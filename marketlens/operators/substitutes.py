@@ -8,11 +8,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.components import connected_components, merge_components
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.arrays import group_blocks, to_numpy, true_places
-from marketlens.operators.components import connected_components, merge_components
 from marketlens.operators.similarity import etf_targets
-from marketlens.operators.skew import lookup_join
-from marketlens.scratch import materialize
 from marketlens.search.cells import Directory, build_index
 from marketlens.search.metrics import Jaccard
 from marketlens.search.pairs import single_vector_queries

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join, top_per_group, whole_partition
 from marketlens.functions.columns import any_of, month_start, total, year_month
 from marketlens.operators.returns import CleaningRules, valid_returns
-from marketlens.operators.skew import lookup_join, top_per_group, whole_partition
 from marketlens.schemas import BAR_KEY, INSTRUMENT, MONTH_KEY, MONTHLY_VALUES
-from marketlens.scratch import materialize
 
 INSTRUMENT_MONTH = [*INSTRUMENT, "month"]
 BUSY_MONTH_INSTRUMENTS = 100_000

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize, stage
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.columns import any_of, finite_or_null, is_finite, month_start
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, final_daily_bars
-from marketlens.operators.skew import lookup_join
 from marketlens.schemas import BAR_COLUMNS, BAR_KEY, BAR_VALUES, INSTRUMENT, PRICES
-from marketlens.scratch import materialize
 
 
 def repeated_bar_keys(bars: DataFrame) -> DataFrame:
@@ -125,7 +125,7 @@ def split_distorted_returns(
 
 def return_outliers(returns: DataFrame, max_z_score: float = 6.0) -> DataFrame:
     """Finite returns more than ``max_z_score`` deviations from their instrument's mean."""
-    finite = materialize(returns.where(is_finite("log_return")).select(*BAR_KEY, "log_return"))
+    finite = stage(returns.where(is_finite("log_return")).select(*BAR_KEY, "log_return"), "finite-returns")
     spreads = finite.groupBy(*INSTRUMENT).agg(
         F.avg("log_return").alias("mean"),
         F.stddev_samp("log_return").alias("deviation"),
@@ -155,7 +155,7 @@ def reconcile_closes(downloaded: DataFrame, stored: DataFrame) -> DataFrame:
         priced = bars.dropna(subset=["trade_date", "close_price"])
         return priced.select(*BAR_KEY, "close_price", F.lit(in_file).alias("in_file"))
 
-    file_closes = materialize(closes(downloaded, True))
+    file_closes = stage(closes(downloaded, True), "file-closes")
     earliest, latest = file_closes.agg(F.min("trade_date"), F.max("trade_date")).first()
     stored_closes = closes(stored.where(F.col("trade_date").between(earliest, latest)), False)
 

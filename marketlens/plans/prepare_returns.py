@@ -5,10 +5,10 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens import schemas
+from marketlens.dataflow.scratch import materialize, stage
 from marketlens.operators import profiling
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, log_returns
 from marketlens.plans.reports import publish
-from marketlens.scratch import materialize, new_work_folder
 from marketlens.sources import filesystem
 from marketlens.sources.outputs import load_parquet, save_parquet
 from marketlens.sources.price_files import read_bars
@@ -28,7 +28,7 @@ def prepare_returns(
 
     The text is parsed once, into Parquet. Each later pass reads only the columns that it needs.
     """
-    bars = save_parquet(read_bars(spark, data_dir), new_work_folder(spark, "typed-bars"))
+    bars = stage(read_bars(spark, data_dir), "typed-bars")
     statistics = materialize(profiling.ticker_statistics(bars))
     publish(
         output_dir,

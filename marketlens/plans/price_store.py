@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.columns import year_month
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, bare_returns, log_returns, monthly_statistics
 from marketlens.operators.updates import (
@@ -20,7 +21,6 @@ from marketlens.operators.updates import (
     winning_updates,
 )
 from marketlens.schemas import BAR_COLUMNS, BAR_KEY, MONTH_KEY
-from marketlens.scratch import materialize
 from marketlens.sources.keyed_table import KeyedTable
 
 STORED_RETURNS = f"{schemas.RETURNS}, year_month string"

@@ -8,17 +8,17 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.columns import is_etf
 from marketlens.operators.clusters import CLUSTER_COUNTS, Sweep, cluster_composition, sweep_clusters
 from marketlens.operators.features import Universe
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.recommend import THRESHOLD, TOP_N, named_portfolios, recommend
 from marketlens.operators.similarity import Search, SimilarityIndex
-from marketlens.operators.skew import lookup_join
 from marketlens.plans.prepare_returns import DEFAULT_OUTPUT_DIR, load_returns
 from marketlens.plans.reports import publish
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from marketlens.sources.outputs import save_csv
 
 CLUSTERS_FOLDER = "ticker_clusters"
@@ -29,7 +29,7 @@ RECOMMENDATIONS_FOLDER = "recommendations"
 class RecommendationSettings:
     top_n: int = TOP_N
     threshold: float = THRESHOLD
-    search: Search = Search.APPROXIMATE
+    search: Search = Search.EXACT
     cluster_counts: Sequence[int] = CLUSTER_COUNTS
 
 

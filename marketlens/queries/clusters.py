@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize, new_work_folder
 from marketlens.operators import clusters, neighbours, sectors
 from marketlens.operators.clusters import ClusterModel, Sweep, sweep_clusters
 from marketlens.operators.returns import bare_returns
@@ -11,7 +12,6 @@ from marketlens.plans.recommend_etfs import save_clusters
 from marketlens.plans.reports import publish
 from marketlens.plans.saved_models import load_cluster_model, save_cluster_model
 from marketlens.queries.inputs import stored_bars, stored_universe
-from marketlens.scratch import materialize, new_work_folder
 from marketlens.sources.tables import read_table
 
 

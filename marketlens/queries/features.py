@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.operators import features, returns
 from marketlens.operators.minhash import with_signature
 from marketlens.operators.principal_components import principal_components
 from marketlens.queries.inputs import stored_instruments, stored_returns, stored_universe
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import new_work_folder
 from marketlens.sources.outputs import save_parquet
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.operators import file_checks, validation
 from marketlens.queries.inputs import stored_bars, unpacked_download
-from marketlens.scratch import new_work_folder
 from marketlens.sources.download import list_files
 from marketlens.sources.outputs import save_parquet
 from marketlens.sources.price_files import read_bars, read_data_lines, read_lines

@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.operators.features import Universe
 from marketlens.operators.returns import bare_returns
 from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.plans.price_store import PriceStore
-from marketlens.scratch import new_work_folder
 from marketlens.sources.download import unpack_archive
 from marketlens.sources.tables import read_table
 

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.operators.returns import log_returns
 from marketlens.operators.similarity import Search
 from marketlens.plans.files_to_recommendations import files_to_recommendations
 from marketlens.plans.prepare_returns import prepare_returns, save_returns
 from marketlens.plans.recommend_etfs import RecommendationSettings, recommend_for_named_portfolios
 from marketlens.queries.inputs import stored_bars, unpacked_download
-from marketlens.scratch import new_work_folder
 from marketlens.sources.tables import read_table
 
 EXAMPLE_PORTFOLIOS = {
@@ -24,14 +24,15 @@ def prepare_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recommend_etfs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The second job: from saved returns to clusters and ETFs for three example portfolios, by MinHash."""
+    """The second job: from saved returns to clusters and ETFs for three example portfolios."""
     output_dir = new_work_folder(spark, "output")
     save_returns(log_returns(stored_bars(spark, tables_dir)), output_dir)
-    settings = RecommendationSettings(search=Search.MINHASH)
-    return recommend_for_named_portfolios(spark, EXAMPLE_PORTFOLIOS, output_dir, settings)
+    return recommend_for_named_portfolios(spark, EXAMPLE_PORTFOLIOS, output_dir)
 
 
 def files_to_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Both jobs in order: from raw price files to saved recommendations for every portfolio."""
+    """Both jobs in order: from raw price files to saved recommendations for every portfolio, by approximate search."""
     holdings = read_table(spark, tables_dir, "holdings")
-    return files_to_recommendations(holdings, unpacked_download(spark, tables_dir), new_work_folder(spark, "output"))
+    data_dir, output_dir = unpacked_download(spark, tables_dir), new_work_folder(spark, "output")
+    settings = RecommendationSettings(search=Search.APPROXIMATE)
+    return files_to_recommendations(holdings, data_dir, output_dir, settings=settings)

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.operators import co_holdings, insights, recommend
 from marketlens.operators.backtest import backtest
 from marketlens.operators.clusters import sweep_clusters
@@ -17,7 +18,6 @@ from marketlens.operators.similarity import Search, SimilarityIndex, indexed_ins
 from marketlens.plans.recommend_etfs import save_recommendations
 from marketlens.plans.saved_models import answer_from_saved_index, save_index
 from marketlens.queries.inputs import stored_bars, stored_index, stored_returns, stored_universe
-from marketlens.scratch import new_work_folder
 from marketlens.sources.tables import read_table
 
 # As an investor might type them: in mixed case, one twice, and one unknown.

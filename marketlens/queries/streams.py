@@ -4,10 +4,10 @@ from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.plans.price_store import PriceStore
 from marketlens.plans.saved_models import load_index, save_index
 from marketlens.queries.inputs import loaded_store, stored_universe, unpacked_download
-from marketlens.scratch import new_work_folder
 from marketlens.sources.tables import read_table
 from marketlens.streaming.bar_feed import FeedProfile, keep_store_current
 from marketlens.streaming.file_loader import PriceFileLoader

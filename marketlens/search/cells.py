@@ -17,10 +17,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.reductions import sample_distinct_vectors, stable_sample
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import group_blocks, numpy_udf, row_blocks, to_lists, to_numpy
 from marketlens.functions.geometry import nearest_centre, settle_centres, squared_distances
-from marketlens.operators.reductions import sample_distinct_vectors, stable_sample
-from marketlens.scratch import materialize
 from marketlens.search.metrics import Metric
 
 # Sending a query to a cell costs as much as a few hundred comparisons. Exact searches visit most

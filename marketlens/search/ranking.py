@@ -18,9 +18,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import cut_into_pieces, split_heavy_groups, top_per_group
 from marketlens.functions.arrays import group_blocks, numpy_udf, to_numpy, true_places
-from marketlens.operators.skew import cut_into_pieces, split_heavy_groups, top_per_group
-from marketlens.scratch import materialize
 from marketlens.search.cells import CellIndex, Directory, with_defaults
 from marketlens.search.metrics import OUT_OF_REACH, Metric
 from marketlens.search.tiles import join_tiles, query_field

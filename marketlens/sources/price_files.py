@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.parsing import parse_date, parse_number
-from marketlens.operators.skew import lookup_join
-from marketlens.scratch import materialize
 from marketlens.sources import filesystem
 from marketlens.sources.download import SOURCE_OF_FOLDER, original_path
 from marketlens.sources.tables import landing_reader
@@ -40,6 +40,7 @@ HEADER = ",".join(column.heading for column in FILE_SCHEMA)
 EXTENSION = ".csv"
 BYTE_ORDER_MARK = "\ufeff"
 MAX_WHOLE_FILE_BYTES = 4 << 20
+HEADERS_PER_RUN = 10_000
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,9 +92,15 @@ def data_lines(lines: DataFrame) -> DataFrame:
     irregular = materialize(files.where(~F.col("has_header") | (F.col("n_headers") > 1)))
     rejected = irregular.where(~F.col("has_header")).select("file_path")
     body = lines.where(~F.col("line").isin("", HEADER)).select("file_path", "line")
-    repeats = F.array_repeat(F.lit(HEADER), (F.col("n_headers") - 1).cast("int"))
-    repeated_headers = irregular.where("has_header").select("file_path", F.explode(repeats).alias("line"))
-    return lookup_join(body, rejected, ["file_path"], "left_anti").unionByName(repeated_headers)
+    return lookup_join(body, rejected, ["file_path"], "left_anti").unionByName(_repeated_headers(irregular))
+
+
+def _repeated_headers(irregular: DataFrame) -> DataFrame:
+    """A line for each header but a loaded file's first. They are made in runs, so that no array grows with a file."""
+    starts = F.sequence(F.lit(1), F.col("n_headers") - 1, F.lit(HEADERS_PER_RUN))
+    runs = irregular.where("has_header").withColumn("start", F.explode(starts))
+    run_length = F.least(F.col("n_headers") - F.col("start"), F.lit(HEADERS_PER_RUN)).cast("int")
+    return runs.select("file_path", F.explode(F.array_repeat(F.lit(HEADER), run_length)).alias("line"))
 
 
 def summarise_files(lines: DataFrame, **measures: tuple[Callable[[Column], Column], Column]) -> DataFrame:
@@ -145,6 +152,8 @@ def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
     """What ``reader`` makes of the price files, with each row's ``file_path``, ``file_size`` and ``block``."""
+    if not any(filesystem.exists(spark, f"{data_dir}/{folder}") for folder in SOURCE_OF_FOLDER):
+        raise FileNotFoundError(f"{data_dir} has no folder named {' or '.join(SOURCE_OF_FOLDER)}.")
     folders = f"{filesystem.escape_glob(data_dir)}/{{{','.join(SOURCE_OF_FOLDER)}}}"
     rows = reader.load(folders, pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
 

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules
 from marketlens.plans.price_store import PriceStore
-from marketlens.scratch import materialize
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.streaming.runner import Schedule
 

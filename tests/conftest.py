@@ -3,11 +3,16 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from marketlens.operators import co_holdings, components, cover, skew, updates
+from marketlens.dataflow import components, skew
+from marketlens.operators import co_holdings, cover, updates
 from marketlens.search import cells, ranking, tiles
+from marketlens.session import SETTINGS
 from marketlens.sources import keyed_table, price_files
 from tests.small_market import odd_tables, write_tables
 
+# The tests' jobs are too short to repay the optimising compiler or a large young generation.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UseParallelGC -Xmn512m"
+
 TIGHT_LIMITS = {
     skew: {"HEAVY_GROUP_ROWS": 200, "BROADCAST_BYTES": -1},
     cells: {"EXACT_CELL_TARGETS": 3, "APPROXIMATE_CELL_TARGETS": 3, "MIN_CENTRES": 2},
@@ -27,13 +32,10 @@ def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .appName("marketlens-tests")
+        .config(map=SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1")
-        .config("spark.driver.defaultJavaOptions", "-XX:ReservedCodeCacheSize=256m")
-        .config("spark.sql.codegen.cache.maxEntries", "4000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -53,8 +53,8 @@ def test_a_resumed_run_writes_every_output(output_dir):
     assert {folder.name for folder in (output_dir / "reports").iterdir()} == REPORTS
     clusters = read_csv_folder(output_dir / "ticker_clusters").query("source == 'ETF'")
     recommendations = read_csv_folder(output_dir / "recommendations")
-    assert len(recommendations)
-    assert set(zip(recommendations.etf_ticker, recommendations.etf_cluster)) <= set(zip(clusters.ticker, clusters.cluster))
+    labels = set(zip(recommendations.etf_ticker, recommendations.etf_cluster))
+    assert labels and labels <= set(zip(clusters.ticker, clusters.cluster))
 
 
 def test_the_reports_agree_with_the_saved_returns(spark, output_dir):

@@ -8,13 +8,13 @@ from pyspark.ml.feature import Binarizer, MinHashLSH, StandardScaler, VectorAsse
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.scratch import materialize
 from marketlens.functions.columns import is_etf
 from marketlens.operators.clusters import sweep_clusters
 from marketlens.operators.neighbours import holding_neighbours
 from marketlens.operators.similarity import Search, SimilarityIndex
 from marketlens.queries.inputs import stored_universe
 from marketlens.schemas import INSTRUMENT
-from marketlens.scratch import materialize
 from tests.support import assert_same_rows, rows_of
 
 

@@ -5,9 +5,9 @@ from dataclasses import dataclass
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from marketlens.dataflow.scratch import new_work_folder
 from marketlens.plans.price_store import PriceStore
 from marketlens.queries.inputs import loaded_store, stored_index, unpacked_download
-from marketlens.scratch import new_work_folder
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.tables import read_table
 from marketlens.streaming.bar_feed import FeedProfile, keep_store_current

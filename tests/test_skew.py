@@ -1,11 +1,10 @@
 """The operators for hot keys give the plain result, and keep a hot key out of any single task."""
 
-import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from marketlens.operators import components, skew
+from marketlens.dataflow import components, skew
 from tests.support import assert_same_rows, rows_of
 
 
@@ -27,7 +26,8 @@ class TestHotKeys:
         assert_same_rows(skew.with_previous(rows, ["key"], ["value"], "value"), plain)
 
     def test_pieces_are_bounded_even_among_copies(self, rows):
-        sizes = [size for _, size in rows_of(skew.cut_into_pieces(rows, ["key", "value"], 200).groupBy("piece").count())]
+        pieces = skew.cut_into_pieces(rows, ["key", "value"], 200)
+        sizes = [size for _, size in rows_of(pieces.groupBy("piece").count())]
         assert max(sizes) <= 200 and sum(sizes) == 3000
 
     @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -50,4 +50,4 @@ def test_a_long_chain_and_a_star_are_one_component_each(spark, monkeypatch):
     nodes, labels = zip(*rows_of(components.connected_components(chain.union(star).coalesce(4))))
     assert len(nodes) == len(set(nodes)) == 602
     assert all(node[0] == label[0] for node, label in zip(nodes, labels))
-    assert len(np.unique(labels)) == 2
+    assert len(set(labels)) == 2

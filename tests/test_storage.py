@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from marketlens import schemas, scratch
+from marketlens import schemas
+from marketlens.dataflow import scratch
 from marketlens.sources.download import list_files, unpack_archive
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.outputs import save_csv
