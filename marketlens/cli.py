@@ -12,14 +12,26 @@ from marketlens import schemas
 from marketlens.operators.features import Universe
 from marketlens.operators.recommend import recommend_for_symbols
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules
-from marketlens.operators.similarity import Search, SimilarityIndex
+from marketlens.operators.similarity import Search
 from marketlens.plans.files_to_recommendations import files_to_recommendations
 from marketlens.plans.prepare_returns import DEFAULT_DATA_DIR, DEFAULT_OUTPUT_DIR, load_returns, prepare_returns
+from marketlens.plans.price_store import PriceStore
 from marketlens.plans.recommend_etfs import DEFAULT_SETTINGS, RecommendationSettings, recommend_for_named_portfolios
+from marketlens.plans.saved_models import INDEX_FOLDER, load_index, save_index
 from marketlens.queries.catalog import all_queries
 from marketlens.queries.jobs import EXAMPLE_PORTFOLIOS
 from marketlens.session import build_session
 from marketlens.sources.outputs import read_folders
+from marketlens.sources.price_files import read_bars
+from marketlens.streaming.bar_feed import keep_store_current
+from marketlens.streaming.file_loader import PriceFileLoader
+from marketlens.streaming.request_desk import RequestDesk
+from marketlens.streaming.runner import FILES_PER_BATCH, Schedule, read_feed
+
+STORE_FOLDER = "price_store"
+LOADED_FILES_FOLDER = "loaded_files"
+REQUESTS_FOLDER = "requests"
+PROGRESS_FOLDER = "progress"
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
@@ -52,15 +64,52 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     files_to_recommendations(holdings, options.data_dir, options.output_dir, _rules(options), _settings(options))
 
 
+def _save_index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """From the saved returns, save the similarity index that questions and requests are answered from."""
+    save_index(Universe.from_returns(load_returns(spark, options.output_dir)), f"{options.output_dir}/{INDEX_FOLDER}")
+
+
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
-    """From the saved returns, print the ETFs that behaved most like some holdings."""
-    bits = Universe.from_returns(load_returns(spark, options.output_dir)).behaviour_bits()
-    index = SimilarityIndex.build(bits, options.search)
+    """From the saved index, print the ETFs that behaved most like some holdings."""
+    index = load_index(spark, f"{options.output_dir}/{INDEX_FOLDER}", options.search)
     advice = recommend_for_symbols(options.symbols, index, options.top_n, options.threshold)
     print("Symbols found:", ", ".join(advice.found) or "none")
     advice.recommendations.show(options.top_n, truncate=False)
 
 
+def _answer_requests(spark: SparkSession, options: argparse.Namespace) -> None:
+    """From the saved index, answer each request that lands in a folder, once."""
+    folder = f"{options.output_dir}/{REQUESTS_FOLDER}"
+    desk = RequestDesk(load_index(spark, f"{options.output_dir}/{INDEX_FOLDER}"), folder)
+    requests = read_feed(spark, options.landing_dir, schemas.ETF_REQUESTS, options.files_per_batch)
+    desk.start(requests, _schedule(folder, options)).awaitTermination()
+
+
+def _load_files(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Append the bars of each price file that has not been loaded yet, and profile its instrument."""
+    folder = f"{options.output_dir}/{LOADED_FILES_FOLDER}"
+    loader = PriceFileLoader(spark, folder, _rules(options))
+    loader.start(options.data_dir, _schedule(folder, options), options.files_per_batch).awaitTermination()
+
+
+def _create_store(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the bars of the price files with their returns and monthly statistics, ready for updates."""
+    store = PriceStore(spark, f"{options.output_dir}/{STORE_FOLDER}")
+    if store.exists():
+        print("The store keeps the bars that it has; only its derived tables are built anew.")
+    else:
+        store.load_history(read_bars(spark, options.data_dir))
+    store.build_returns()
+    store.build_monthly_statistics()
+
+
+def _follow_updates(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Keep the store current with the bar updates that land in a folder."""
+    folder = f"{options.output_dir}/{STORE_FOLDER}"
+    updates = read_feed(spark, options.landing_dir, schemas.BAR_UPDATES, options.files_per_batch)
+    keep_store_current(updates, PriceStore(spark, folder), _schedule(folder, options)).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = all_queries()[options.name](spark, options.tables_dir)
@@ -71,18 +120,17 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output-dir", default=DEFAULT_OUTPUT_DIR, help="where results and reports are kept")
-
-    cleaning = argparse.ArgumentParser(add_help=False)
-    cleaning.add_argument("--data-dir", default=DEFAULT_DATA_DIR, help="the folder of stocks/ and etfs/")
-    cleaning.add_argument("--min-date", type=date.fromisoformat, default=DEFAULT_RULES.min_date)
-    cleaning.add_argument("--min-days", type=int, default=DEFAULT_RULES.min_days)
-
-    ranking = argparse.ArgumentParser(add_help=False)
-    ranking.add_argument("--top-n", type=int, default=DEFAULT_SETTINGS.top_n)
-    ranking.add_argument("--threshold", type=float, default=DEFAULT_SETTINGS.threshold)
+    data, output, cleaning, ranking, stream, feed = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data.add_argument("--data-dir", type=_folder, default=DEFAULT_DATA_DIR, help="the folder of stocks/ and etfs/")
+    output.add_argument("--output-dir", type=_folder, default=DEFAULT_OUTPUT_DIR, help="where results are kept")
+    cleaning.add_argument("--min-date", type=date.fromisoformat, default=DEFAULT_RULES.min_date, help="first day kept")
+    cleaning.add_argument("--min-days", type=int, default=DEFAULT_RULES.min_days, help="valid bars an instrument needs")
+    ranking.add_argument("--top-n", type=_positive, default=DEFAULT_SETTINGS.top_n, help="ETFs per portfolio")
+    ranking.add_argument("--threshold", type=_distance, default=DEFAULT_SETTINGS.threshold, help="matches lie below it")
     ranking.add_argument("--search", type=Search, choices=list(Search), default=DEFAULT_SETTINGS.search)
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running and look this often, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=_positive, default=FILES_PER_BATCH)
+    feed.add_argument("landing_dir", metavar="LANDING_DIR", help="the folder in which Parquet files arrive")
 
     parser = argparse.ArgumentParser(prog="marketlens")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -92,14 +140,19 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    add("prepare-returns", _prepare_returns, cleaning, output)
+    add("prepare-returns", _prepare_returns, data, cleaning, output)
     add("recommend-etfs", _recommend_etfs, ranking, output).add_argument(
         "--portfolio", type=_portfolio, action="append", metavar="NAME=SYMBOL,...", help="may be repeated"
     )
-    add("run-all", _run_all, cleaning, ranking, output).add_argument(
+    add("run-all", _run_all, data, cleaning, ranking, output).add_argument(
         "--holdings", required=True, help="a Parquet table of portfolio_id and symbol"
     )
+    add("save-index", _save_index, output)
     add("ask", _ask, ranking, output).add_argument("symbols", nargs="+", metavar="SYMBOL")
+    add("answer-requests", _answer_requests, feed, stream, output)
+    add("load-files", _load_files, data, cleaning, stream, output)
+    add("create-store", _create_store, data, output)
+    add("follow-updates", _follow_updates, feed, stream, output)
 
     query = add("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="NAME")
@@ -112,6 +165,22 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _folder(text: str) -> str:
+    return text.removesuffix("/")
+
+
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("expected a whole number above 0")
+    return int(text)
+
+
+def _distance(text: str) -> float:
+    if not 0 <= float(text) <= 1:
+        raise argparse.ArgumentTypeError("expected a distance between 0 and 1")
+    return float(text)
+
+
 def _portfolio(text: str) -> tuple[str, list[str]]:
     name, separator, symbols = text.partition("=")
     if not separator:
@@ -125,3 +194,7 @@ def _rules(options: argparse.Namespace) -> CleaningRules:
 
 def _settings(options: argparse.Namespace) -> RecommendationSettings:
     return RecommendationSettings(options.top_n, options.threshold, options.search)
+
+
+def _schedule(folder: str, options: argparse.Namespace) -> Schedule:
+    return Schedule(f"{folder}/{PROGRESS_FOLDER}", options.every)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField
+from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StringType, StructType
 
 from marketlens.dataflow.scratch import materialize, stage
 from marketlens.functions.columns import sum_of, total, value_at
@@ -12,6 +12,9 @@ BROADCAST_BYTES = 48 << 20
 KEY_BUCKETS = 1 << 16
 MAX_SALTED_KEYS = 1 << 10
 
+ROW_BYTES = 32  # What a broadcast hash table spends on a row besides its values.
+FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType)
+
 
 def split_heavy_groups(
     rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None
@@ -106,18 +109,24 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     ``BROADCAST_BYTES``. Otherwise both sides are shuffled, with the heaviest keys salted.
     ``how`` is any join that keeps no unmatched lookup rows.
     """
-    row_bytes = sum_of(_field_bytes(field) for field in lookup.schema)
+    row_bytes = ROW_BYTES + sum_of(_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema)
     if lookup.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
-def _field_bytes(field: StructField) -> Column:
-    if isinstance(field.dataType, StringType):
-        return 16 + F.coalesce(F.octet_length(field.name), F.lit(0))
-    if isinstance(field.dataType, ArrayType):
-        return 24 + 8 * F.coalesce(F.array_size(field.name), F.lit(0))
-    return F.lit(8)
+def _bytes_of(value: Column, data_type: DataType) -> Column:
+    """The size of a value in memory. Types that can't be measured are refused rather than guessed at."""
+    match data_type:
+        case StringType():
+            return 16 + F.coalesce(F.octet_length(value), F.lit(0))
+        case ArrayType() if isinstance(data_type.elementType, FIXED_WIDTH_TYPES):
+            return 24 + 8 * F.coalesce(F.array_size(value), F.lit(0))
+        case StructType():
+            return 16 + sum_of(_bytes_of(value[field.name], field.dataType) for field in data_type)
+        case _ if isinstance(data_type, FIXED_WIDTH_TYPES):
+            return F.lit(8)
+    raise TypeError(f"Cannot measure a lookup column of type {data_type.simpleString()}.")
 
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:

@@ -46,10 +46,13 @@ class PriceStore:
         self._feed_returns = KeyedTable(spark, f"{folder}/feed_returns", FEED_RETURNS, MONTH_KEY)
         self._monthly = KeyedTable(spark, f"{folder}/monthly", schemas.MONTHLY_STATISTICS, MONTH_KEY)
 
+    def exists(self) -> bool:
+        return self._bars.exists() or self._counts.exists()
+
     def load_history(self, bars: DataFrame) -> None:
-        """Start from ``bars``, as they are."""
-        if self._counts.exists():
-            raise ValueError("Tables have been derived from the present history; load a new one into a new store.")
+        """Start a new store from ``bars``, as they are."""
+        if self.exists():
+            raise FileExistsError(f"{self._bars.path} is in use already; load a new history into a new store.")
         no_update = {"update_id": F.lit(None), "published_at": F.lit(None), "is_delete": F.lit(False)}
         self._bars.overwrite(bars.withColumns(no_update))
 

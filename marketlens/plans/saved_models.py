@@ -16,6 +16,7 @@ from marketlens.sources.tables import constant_table
 
 BITS_SCHEMA = "ticker string, source string, bit_string string"
 MEANS_SCHEMA = "cluster int, mean_vector array<double>"
+INDEX_FOLDER = "similarity_index"
 REJECTED_FOLDER = "rejected_requests"
 
 

@@ -16,7 +16,7 @@ from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.returns import bare_returns
 from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.plans.recommend_etfs import save_recommendations
-from marketlens.plans.saved_models import answer_from_saved_index, save_index
+from marketlens.plans.saved_models import INDEX_FOLDER, answer_from_saved_index, save_index
 from marketlens.queries.inputs import stored_bars, stored_index, stored_returns, stored_universe
 from marketlens.sources.tables import read_table
 
@@ -55,7 +55,7 @@ def recommend_portfolios_minhash(spark: SparkSession, tables_dir: str) -> DataFr
 def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A batch of requests with their own symbols, list length and threshold, answered from a saved index."""
     output_dir = new_work_folder(spark, "output")
-    index_dir = f"{output_dir}/index"
+    index_dir = f"{output_dir}/{INDEX_FOLDER}"
     save_index(stored_universe(spark, tables_dir), index_dir)
     return answer_from_saved_index(read_table(spark, tables_dir, "etf_requests"), index_dir, output_dir)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.dataflow.scratch import new_work_folder
 from marketlens.plans.price_store import PriceStore
-from marketlens.plans.saved_models import load_index, save_index
+from marketlens.plans.saved_models import INDEX_FOLDER, load_index, save_index
 from marketlens.queries.inputs import loaded_store, stored_universe, unpacked_download
 from marketlens.sources.tables import read_table
 from marketlens.streaming.bar_feed import FeedProfile, keep_store_current
@@ -58,7 +58,7 @@ def stream_feed_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One answer per request from a saved index, with the reason where there is no ETF to offer."""
     output_dir = new_work_folder(spark, "output")
-    index_dir = f"{output_dir}/index"
+    index_dir = f"{output_dir}/{INDEX_FOLDER}"
     save_index(stored_universe(spark, tables_dir), index_dir)
     desk = RequestDesk(load_index(spark, index_dir), output_dir)
     desk.start(_feed(spark, tables_dir, "etf_requests"), _catch_up(spark)).awaitTermination()

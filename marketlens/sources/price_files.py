@@ -152,9 +152,14 @@ def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
     """What ``reader`` makes of the price files, with each row's ``file_path``, ``file_size`` and ``block``."""
-    if not any(filesystem.exists(spark, f"{data_dir}/{folder}") for folder in SOURCE_OF_FOLDER):
+    present = [folder for folder in SOURCE_OF_FOLDER if filesystem.exists(spark, f"{data_dir}/{folder}")]
+    if not present:
         raise FileNotFoundError(f"{data_dir} has no folder named {' or '.join(SOURCE_OF_FOLDER)}.")
-    folders = f"{filesystem.escape_glob(data_dir)}/{{{','.join(SOURCE_OF_FOLDER)}}}"
+    root = filesystem.escape_glob(data_dir)
+    if isinstance(reader, DataStreamReader):
+        folders = f"{root}/{{{','.join(SOURCE_OF_FOLDER)}}}"  # A stream takes one path, so it gets a pattern.
+    else:
+        folders = [f"{root}/{folder}" for folder in present]
     rows = reader.load(folders, pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
 
     root_uri = filesystem.to_uri(spark, data_dir).rstrip("/") + "/"

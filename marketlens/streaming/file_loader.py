@@ -7,9 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from marketlens import schemas
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules
 from marketlens.sources.price_files import data_lines, parse_bars, stream_lines
-from marketlens.streaming.runner import AppendTable, Schedule
+from marketlens.streaming.runner import FILES_PER_BATCH, AppendTable, Schedule
 
-FILES_PER_BATCH = 10_000
 PROFILE_SCHEMA = (
     "ticker string, source string, n_bars bigint, n_valid bigint, start_date date, end_date date, "
     "is_eligible boolean"

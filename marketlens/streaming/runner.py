@@ -12,6 +12,8 @@ from marketlens.sources import filesystem
 from marketlens.sources.outputs import read_folders, save_parquet
 from marketlens.sources.tables import landing_reader
 
+FILES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -52,6 +54,8 @@ class AppendTable:
 
 def read_feed(spark: SparkSession, landing_dir: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in a folder, as a stream."""
+    if not filesystem.exists(spark, landing_dir):
+        raise FileNotFoundError(f"The landing folder {landing_dir} doesn't exist.")
     return landing_reader(spark, files_per_batch).schema(schema).parquet(filesystem.escape_glob(landing_dir))
 
 

@@ -81,6 +81,7 @@ def test_a_portfolio_without_matches_keeps_nothing_of_an_earlier_run(output_dir)
 
 
 def test_asking_reports_the_symbols_found(output_dir, capsys):
+    cli.main(["save-index", "--output-dir", str(output_dir)])
     cli.main(["ask", "--output-dir", str(output_dir), "tkazqv", "NOSUCH"])
     assert "Symbols found: TKAZQV\n" in capsys.readouterr().out
 
@@ -91,3 +92,16 @@ def test_the_second_job_refuses_unfinished_returns(tmp_path, folder):
     (tmp_path / folder).mkdir()
     with pytest.raises(SystemExit, match="missing or half-written"):
         cli.main(["recommend-etfs", "--output-dir", str(tmp_path)])
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_first_job_refuses_a_folder_without_price_files(tmp_path):
+    with pytest.raises(SystemExit, match="has no folder named stocks or etfs"):
+        cli.main(["prepare-returns", "--data-dir", str(tmp_path), "--output-dir", str(tmp_path)])
+
+
+@pytest.mark.parametrize("option", ["--top-n=0", "--threshold=60", "--threshold=nan", "--portfolio=AAA"])
+def test_senseless_options_are_refused(option, capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["recommend-etfs", option])
+    assert "expected" in capsys.readouterr().err

@@ -124,7 +124,7 @@ def test_feature_principal_components(market):
 
 def test_kmeans_sweep(market):
     sweep = market.per_instrument("kmeans_sweep")
-    assert set(sweep.k) == {5, 10, 15, 20, 25}
+    assert set(sweep.k) == {k for k in [5, 10, 15, 20, 25] if k < len(np.unique(market.vectors, axis=0))}
     for k, rows in sweep.groupby("k"):
         clusters = rows.cluster.to_numpy()
         assert set(clusters) <= set(range(k)) and len(set(clusters)) > k / 2
