@@ -13,7 +13,7 @@ from marketlens.dataflow.scratch import materialize
 from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.arrays import group_blocks, to_numpy, true_places
 from marketlens.operators.similarity import etf_targets
-from marketlens.search.cells import Directory, build_index
+from marketlens.search.cells import build_index
 from marketlens.search.metrics import Jaccard
 from marketlens.search.pairs import single_vector_queries
 from marketlens.search.tiles import join_tiles
@@ -35,7 +35,7 @@ def substitute_groups(instruments: DataFrame, threshold: float = LINK_THRESHOLD)
     queries = single_vector_queries(sets.select(F.col("name").alias("query"), "vector"), threshold)
     forest = materialize(
         join_tiles(
-            index.route_within_reach(queries, Directory.expected_distances),
+            index.route_within_reach(queries),
             index.targets,
             partial(_spanning_forest, threshold),
             "left string, right string, n_close bigint",

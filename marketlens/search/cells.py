@@ -1,80 +1,33 @@
-"""Group targets into cells of similar vectors, and route queries to the cells that they need.
+"""An index of targets in cells of similar vectors, through which queries find the cells that they need."""
 
-Only the *directory* is shared with all tasks: a centre, a size and a range of sketches for each of
-at most ``MAX_CENTRES`` cells per scope. An exact search skips a cell when the metric's lower bound
-proves it useless. An approximate search also skips cells beyond some *depth*, a measure of how
-unpromising a cell is, and sets that depth from exact results for a sample of the queries.
-"""
-
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import inf, isqrt
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.reductions import sample_distinct_vectors, stable_sample
+from marketlens.dataflow.reductions import stable_sample
 from marketlens.dataflow.scratch import materialize
-from marketlens.functions.arrays import group_blocks, numpy_udf, row_blocks, to_lists, to_numpy
-from marketlens.functions.geometry import nearest_centre, settle_centres, squared_distances
+from marketlens.search.directory import Directory, place_in_cells
 from marketlens.search.metrics import Metric
+from marketlens.search.routing import Choice, Depth, choose_home, choose_within_reach, route_batches
 
 # Sending a query to a cell costs as much as a few hundred comparisons. Exact searches visit most
 # cells of a small index and so need large ones; approximate searches visit few.
 EXACT_CELL_TARGETS = 1024
 APPROXIMATE_CELL_TARGETS = 128
 MIN_CENTRES = 4
-MAX_CENTRES = 8192
-SAMPLE_VECTORS_PER_CENTRE = 24
-SETTLING_STEPS = 8
-CENTRE_GRID = 1024  # On this grid, sums over bits are exact, so equal queries are routed alike.
-BOUND_TOLERANCE = 1e-6
 CALIBRATION_QUERIES = 1000
 
 
-@dataclass(frozen=True)
-class Directory:
-    """``sizes`` has shape (scopes, centres); ``lows`` and ``highs`` hold two such arrays, for the sketches.
-
-    The measures below take points and their scopes, and give one value per point and centre.
-    """
-
-    metric: Metric
-    centres: np.ndarray
-    sizes: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
-
-    def lower_bounds(self, points: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        sketches = self.metric.sketches(points, self.centres)
-        closest_possible = np.clip(sketches, self.lows[:, scopes], self.highs[:, scopes])
-        return np.where(self.sizes[scopes] > 0, self.metric.sketch_distances(sketches, closest_possible), inf)
-
-    def centre_distances(self, points: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        return np.where(self.sizes[scopes] > 0, squared_distances(points, self.centres), inf)
-
-    def cells_nearer(self, points: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        """The depth for finding the nearest targets: how many other cells are nearer."""
-        return self.centre_distances(points, scopes).argsort(kind="stable").argsort().astype(float)
-
-    def expected_distances(self, points: np.ndarray, scopes: np.ndarray) -> np.ndarray:
-        """The depth for finding all targets within a threshold."""
-        return np.where(self.sizes[scopes] > 0, self.metric.expected_distances(points, self.centres).round(3), inf)
-
-
-Measure = Callable[[Directory, np.ndarray, np.ndarray], np.ndarray]
-
-
 @dataclass(frozen=True)
 class CellIndex:
     """Saved targets with their ``cell``. Without a directory, each scope is one cell.
 
-    Routing takes queries with ``vectors`` and a ``scope``, sets their ``cells`` and ``depths``, and
-    saves the result. A query with several vectors needs a cell if any of them does.
+    Routing takes rows with a ``query`` id, ``vectors`` and a ``scope``, sets their ``cells`` and
+    ``depths``, and saves the result.
     """
 
     metric: Metric
@@ -84,36 +37,40 @@ class CellIndex:
     recall: float | None = None
 
     def route_home(self, queries: DataFrame) -> DataFrame:
-        """To the nearest cells that together hold ``top_n`` targets beyond the ``excluded`` ones."""
-        return self._route(queries, _choose_home)
-
-    def route_within_reach(self, queries: DataFrame, depth: Measure, max_depth: float = inf) -> DataFrame:
-        """To the cells that may hold a target within the query's ``reach``, except its present ``cells``."""
-        return self._route(queries, partial(_choose_within_reach, depth, max_depth))
-
-    def depth_for_recall(
-        self, queries: DataFrame, depth: Measure, search: Callable[[DataFrame], DataFrame]
-    ) -> float:
-        """The depth within which the share ``recall`` of the exact results of ``search`` lies."""
-        if self.recall is None or self.directory is None:
-            return inf
+        """To the nearest cells that can fill each query's list."""
+        return self._route(queries, choose_home)
+
+    def route_within_reach(self, queries: DataFrame) -> DataFrame:
+        """To every cell not yet visited that may hold a target within the query's ``reach``."""
+        return self._route(queries, partial(choose_within_reach, None, inf))
+
+    def route_for_recall(self, queries: DataFrame, depth: Depth, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same, but in an approximate index only as deep as the share ``recall`` of the results lies.
+
+        That depth is read off the exact results of ``search`` for a sample of the queries.
+        """
+        if self.recall is None:
+            return self.route_within_reach(queries)
         sample = stable_sample(queries.drop("cells", "depths"), "query", CALIBRATION_QUERIES)
-        results = search(self.route_within_reach(sample, depth))
-        return results.agg(F.coalesce(F.percentile("depth", self.recall), F.lit(inf))).first()[0]
+        results = search(self._route(sample, partial(choose_within_reach, depth, inf)))
+        max_depth = results.agg(F.coalesce(F.percentile("depth", self.recall), F.lit(inf))).first()[0]
+        return self._route(queries, partial(choose_within_reach, depth, max_depth))
 
-    def _route(self, queries: DataFrame, choose: Callable) -> DataFrame:
+    def _route(self, queries: DataFrame, choose: Choice) -> DataFrame:
         unpruned = to_whole_scope(queries.drop("cells", "depths"))
         if self.directory is None:
             return materialize(unpruned)
-        in_scope = queries.where(F.col("scope") < len(self.directory.sizes))
-        return materialize(in_scope.mapInArrow(partial(_route_batches, self.directory, choose), unpruned.schema))
+        # Routing is much work per byte, so Spark's own choice of partitions would leave cores idle.
+        n_tasks = queries.sparkSession.sparkContext.defaultParallelism
+        spread = queries.where(F.col("scope") < len(self.directory.sizes)).repartition(n_tasks, "query", "vectors")
+        return materialize(spread.mapInArrow(partial(route_batches, self.directory, choose), unpruned.schema))
 
 
 def to_whole_scope(queries: DataFrame) -> DataFrame:
     return queries.withColumns({"cells": F.array("scope"), "depths": F.array(F.lit(0.0))})
 
 
-def with_defaults(rows: DataFrame, **defaults) -> DataFrame:
+def with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
@@ -126,86 +83,8 @@ def build_index(targets: DataFrame, metric: Metric, recall: float | None = None)
     targets = with_defaults(targets, scope=F.lit(0), tag=F.col("name"))
     n_targets = targets.count()
     cell_targets = EXACT_CELL_TARGETS if recall is None else APPROXIMATE_CELL_TARGETS
-    n_centres = min(n_targets // cell_targets, isqrt(n_targets), MAX_CENTRES)
+    n_centres = min(n_targets // cell_targets, isqrt(n_targets))
     if n_centres < MIN_CENTRES:
         return CellIndex(metric, targets.withColumn("cell", F.col("scope")), n_targets)
-
-    sample = metric.points(sample_distinct_vectors(targets, n_centres * SAMPLE_VECTORS_PER_CENTRE))
-    centres = np.rint(settle_centres(sample, sample[:n_centres], SETTLING_STEPS) * CENTRE_GRID) / CENTRE_GRID
-    place = numpy_udf(partial(_place, metric, centres), "array<double>")
-    placed = materialize(targets.withColumn("place", place("vector")))
-    placed = placed.withColumn("cell", F.col("scope") * len(centres) + F.col("place")[0].cast("int"))
-    return CellIndex(metric, placed.drop("place"), n_targets, _summarise_cells(placed, metric, centres), recall)
-
-
-def _place(metric: Metric, centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Each vector's nearest centre, followed by its sketch against that centre."""
-    points = metric.points(vectors)
-    nearest = nearest_centre(points, centres)
-    sketches = [
-        np.take_along_axis(metric.sketches(points[block], centres), nearest[None, block, None], axis=2)
-        for block in row_blocks(len(points), len(centres))
-    ]
-    return np.column_stack([nearest, *np.concatenate(sketches, axis=1)])
-
-
-def _summarise_cells(placed: DataFrame, metric: Metric, centres: np.ndarray) -> Directory:
-    sketch = [F.col("place")[1], F.col("place")[2]]
-    summaries = placed.groupBy("cell").agg(F.count("*"), *map(F.min, sketch), *map(F.max, sketch))
-    cells, *columns = map(to_numpy, summaries.toArrow().columns)
-    table = np.zeros((len(columns), cells.max() // len(centres) + 1, len(centres)))
-    table.reshape(len(columns), -1)[:, cells] = columns
-    return Directory(metric, centres, sizes=table[0], lows=table[1:3], highs=table[3:5])
-
-
-def _route_batches(
-    directory: Directory, choose: Callable, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    n_centres = len(directory.centres)
-    for batch in batches:
-        kept = [name for name in batch.schema.names if name not in ("cells", "depths")]
-        for rows, vectors in group_blocks(batch["vectors"], n_centres):
-            block = _QueryBlock(directory, batch.take(rows), directory.metric.points(vectors))
-            chosen, depths = choose(block)
-            owners, centres = np.nonzero(chosen)
-            cells = (block.column("scope")[owners] * n_centres + centres).astype(np.int32)
-            routed = block.queries.select(kept).append_column("cells", to_lists(chosen.sum(axis=1), cells))
-            yield routed.append_column("depths", to_lists(chosen.sum(axis=1), depths[chosen]))
-
-
-@dataclass(frozen=True)
-class _QueryBlock:
-    """Queries with equally many vectors, and those vectors as ``points``."""
-
-    directory: Directory
-    queries: pa.RecordBatch
-    points: np.ndarray
-
-    def column(self, name: str) -> np.ndarray:
-        return to_numpy(self.queries[name])
-
-    def smallest(self, measure: Measure) -> np.ndarray:
-        """The least value of ``measure`` over each query's vectors, per centre."""
-        size = len(self.points) // len(self.queries)
-        values = measure(self.directory, self.points, np.repeat(self.column("scope"), size))
-        return values.reshape(len(self.queries), size, -1).min(axis=1)
-
-
-def _choose_home(block: _QueryBlock) -> tuple[np.ndarray, np.ndarray]:
-    order = block.smallest(Directory.centre_distances).argsort(kind="stable")
-    sizes = np.take_along_axis(block.directory.sizes[block.column("scope")], order, axis=1)
-    wanted = block.column("top_n").astype(float) + to_numpy(pc.list_value_length(block.queries["excluded"]))
-    chosen = np.zeros(order.shape, bool)
-    np.put_along_axis(chosen, order, (sizes > 0) & (sizes.cumsum(axis=1) - sizes < wanted[:, None]), axis=1)
-    return chosen, np.zeros(order.shape)
-
-
-def _choose_within_reach(depth: Measure, max_depth: float, block: _QueryBlock) -> tuple[np.ndarray, np.ndarray]:
-    depths = block.smallest(depth)
-    is_reachable = block.smallest(Directory.lower_bounds) < block.column("reach")[:, None] + BOUND_TOLERANCE
-    chosen = is_reachable & (depths <= max_depth)
-    if "cells" in block.queries.schema.names:
-        visited = block.queries["cells"]
-        centres = to_numpy(pc.list_flatten(visited)) % len(block.directory.centres)
-        chosen[to_numpy(pc.list_parent_indices(visited)), centres] = False
-    return chosen, depths
+    placed, directory = place_in_cells(targets, metric, n_centres)
+    return CellIndex(metric, placed, n_targets, directory, recall)

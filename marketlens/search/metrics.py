@@ -31,6 +31,10 @@ class Euclidean:
     def sketch_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.hypot(*(left - right))
 
+    def expected_distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+        """Roughly the distance to a typical member of each cell."""
+        return self.distances(points, centres)
+
 
 class Cosine(Euclidean):
     """One minus the cosine between arrays of length 1, which is half their squared distance."""
@@ -69,7 +73,6 @@ class Jaccard:
         return 1 - np.minimum(left, right).sum(axis=0) / np.maximum(left, right).sum(axis=0)
 
     def expected_distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        """The distance to a typical member of each cell."""
         shared = points @ centres.T
         return 1 - shared / (points.sum(axis=1, keepdims=True) + centres.sum(axis=1) - shared)
 

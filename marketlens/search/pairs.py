@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import group_blocks, to_numpy, true_places
 from marketlens.functions.bits import jaccard_distance
-from marketlens.search.cells import CellIndex, Directory
+from marketlens.search.cells import CellIndex
 from marketlens.search.metrics import Jaccard, count_bits
+from marketlens.search.routing import match_depth
 from marketlens.search.tiles import join_tiles, query_field
 
 
@@ -26,8 +27,7 @@ def pairs_within(probes: DataFrame, index: CellIndex, threshold: float) -> DataF
     def search(routed: DataFrame) -> DataFrame:
         return join_tiles(routed, index.targets, partial(_close_pairs, index.metric, threshold), schema)
 
-    max_depth = index.depth_for_recall(queries, Directory.expected_distances, search)
-    pairs = search(index.route_within_reach(queries, Directory.expected_distances, max_depth))
+    pairs = search(index.route_for_recall(queries, match_depth, search))
     return pairs.drop("depth").withColumn("distance", jaccard_distance(F.col("n_shared"), F.col("n_either")))
 
 

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from marketlens.dataflow.scratch import materialize
 from marketlens.dataflow.skew import cut_into_pieces, split_heavy_groups, top_per_group
 from marketlens.functions.arrays import group_blocks, numpy_udf, to_numpy, true_places
-from marketlens.search.cells import CellIndex, Directory, with_defaults
+from marketlens.search.cells import CellIndex, with_defaults
 from marketlens.search.metrics import OUT_OF_REACH, Metric
+from marketlens.search.routing import ranking_depth
 from marketlens.search.tiles import join_tiles, query_field
 
 MAX_PACKED_MEMBERS = 1024
@@ -99,8 +100,8 @@ def nearest_targets(probes: DataFrame, index: CellIndex, k: int, places: int | N
 
 
 def pack_members(members: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per group, for groups whose size has been checked."""
-    lists = [F.collect_list("vector").alias("vectors"), F.collect_set("excluded").alias("excluded")]
+    """One row per group, for groups whose size has been checked. Sorted, so that a rerun task gives the same row."""
+    lists = [F.sort_array(F.collect_list("vector")).alias("vectors"), F.collect_set("excluded").alias("excluded")]
     return members.groupBy(*keys).agg(*lists).withColumn("reach", F.col("threshold"))
 
 
@@ -109,21 +110,20 @@ def _search_whole_groups(groups: DataFrame, index: CellIndex, scoring: Scoring)
         return _score_tiles(routed, index, scoring)
 
     if index.directory is None or scoring.most_matches_first:
-        return score(index.route_within_reach(groups, Directory.cells_nearer))
+        return score(index.route_within_reach(groups))
 
     at_home = index.route_home(groups)
     found = materialize(_keep_best(score(at_home)))
     last_scores = found.where(F.col("rank") == F.col("top_n")).select("query", "score")
     reach = F.least("threshold", F.col("score") + scoring.last_place)
     onward = at_home.join(last_scores, "query", "left").withColumn("reach", reach).drop("score")
-    max_depth = index.depth_for_recall(onward, Directory.cells_nearer, lambda routed: _keep_best(score(routed)))
-    elsewhere = score(index.route_within_reach(onward, Directory.cells_nearer, max_depth))
+    elsewhere = score(index.route_for_recall(onward, ranking_depth, lambda routed: _keep_best(score(routed))))
     return found.drop("rank").unionByName(elsewhere)
 
 
 def _search_pieces(pieces: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
     """No piece can tell which targets are best, so each scores all its matches and Spark merges them."""
-    routed = index.route_within_reach(pieces, Directory.cells_nearer)
+    routed = index.route_within_reach(pieces)
     partial_scores = _score_tiles(routed, index, Scoring(scoring.statistic), keep_all=True)
 
     merge = {

@@ -41,7 +41,10 @@ def join_tiles(
     n_shards = {load.cell: ceil(load.n_targets / (shard_targets or SHARD_TARGETS)) for load in loads}
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
     n_lanes = _count_lanes(n_cores, loads)
-    n_tasks = _count_tasks(n_cores, loads, sum(n_shards[cell] * n_lanes[cell] for cell in n_shards))
+    n_tiles = sum(n_shards[cell] * n_lanes[cell] for cell in n_shards)
+    n_tasks = _count_tasks(n_cores, loads, n_tiles)
+    if n_tiles > TILES_PER_TASK:
+        targets = targets.repartition(n_tasks, "name")  # Copying them to so many lanes is work worth sharing.
     n_parts = {"shard": value_at(n_shards, F.col("cell")), "lane": value_at(n_lanes, F.col("cell"))}
 
     def spread(rows: DataFrame, salt_keys: list[str], own: str, other: str) -> GroupedData:

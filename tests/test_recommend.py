@@ -1,6 +1,7 @@
 """The ranking rules on hand-made bit sets, and the searches on a universe large enough to have cells."""
 
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -12,8 +13,7 @@ from marketlens.operators.co_holdings import recommend_from_co_holdings
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.recommend import named_portfolios, recommend, recommend_for_symbols
 from marketlens.operators.similarity import Search, SimilarityIndex
-from marketlens.search.cells import Directory
-from marketlens.search.pairs import single_vector_queries
+from marketlens.search import ranking
 from marketlens.sources.tables import constant_table
 from tests import brute_force
 from tests.support import rows_of, run_together
@@ -83,9 +83,13 @@ class TestApproximateSearch:
 
     @pytest.fixture(scope="class")
     @classmethod
-    def results(cls, spark, index):
+    def holdings(cls, spark):
         rows = [(number // 3, f"{number:04d}") for number in range(cls.N_STOCKS)]
-        holdings = constant_table(spark, rows, schemas.HOLDINGS)
+        return constant_table(spark, rows, schemas.HOLDINGS)
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def results(cls, holdings, index):
         searches = {
             "pairs": lambda: neighbours.holding_neighbours(holdings, index, 0.6),
             "nearest": lambda: neighbours.nearest_instruments(index.instruments, recall=0.96),
@@ -121,10 +125,12 @@ class TestApproximateSearch:
         found = {(portfolio, etf, score) for portfolio, etf, _, score, _ in results["lists"].result()}
         assert len(found & exact) >= 0.97 * len(exact)
 
-    def test_a_query_visits_few_cells(self, index):
-        probes = single_vector_queries(index.instruments.withColumnRenamed("ticker", "query"), 0.6)
-        routed = index.etfs.route_within_reach(probes, Directory.expected_distances, max_depth=0.6)
-        assert routed.agg(F.avg(F.size("cells"))).first()[0] < len(index.etfs.directory.centres) / 4
+    def test_a_holding_visits_few_cells(self, holdings, index, monkeypatch):
+        monkeypatch.setattr(ranking, "join_tiles", Mock(wraps=ranking.join_tiles))
+        recommend(portfolio_holdings(holdings.withColumn("portfolio_id", F.col("symbol")), index.instruments), index)
+        at_home, _calibration, onward = (call.args[0] for call in ranking.join_tiles.call_args_list)
+        n_visits = sum(routed.agg(F.avg(F.size("cells"))).first()[0] for routed in [at_home, onward])
+        assert n_visits < len(index.etfs.directory.centres) / 4
 
 
 def test_collaborative_filtering_finds_held_out_etfs_better_than_popularity(spark):
