@@ -14,6 +14,7 @@ from marketlens.plans.prepare_returns import (
 )
 from marketlens.plans.recommend_etfs import DEFAULT_SETTINGS, RecommendationSettings, recommend_for_all_portfolios
 from marketlens.sources import filesystem
+from marketlens.sources.price_files import download_fingerprint
 
 log = logging.getLogger(__name__)
 
@@ -27,17 +28,22 @@ def files_to_recommendations(
 ) -> DataFrame:
     """From the price files of ``data_dir`` to saved recommendations for every portfolio, read back.
 
-    A run that stopped after its returns were prepared goes on from them, without reading the price
-    files again. Once a run has finished, the next starts anew, so a fresh download is never missed.
+    A run that stopped after its returns were prepared goes on from them, whatever has happened to the
+    price files. After a finished run, the files are only read again if they have changed.
     """
     spark = holdings.sparkSession
     prepared = receipt_path(spark, data_dir, output_dir, rules)
     finished = f"{prepared}_USED"
-    has_returns = filesystem.is_complete(spark, f"{output_dir}/{RETURNS_FOLDER}")
-    if has_returns and filesystem.exists(spark, prepared) and not filesystem.exists(spark, finished):
+    has_returns = filesystem.is_complete(spark, f"{output_dir}/{RETURNS_FOLDER}") and filesystem.exists(spark, prepared)
+    if has_returns and not filesystem.exists(spark, finished):
         log.info("Resuming from the returns saved in %s", output_dir)
     else:
-        prepare_returns(spark, data_dir, output_dir, rules)
+        from_these_files = f"{prepared}_FROM_{download_fingerprint(spark, data_dir)}"
+        if has_returns and filesystem.exists(spark, from_these_files):
+            log.info("The price files haven't changed since the returns in %s were saved", output_dir)
+        else:
+            prepare_returns(spark, data_dir, output_dir, rules)
+            filesystem.touch(spark, from_these_files)
     recommendations = recommend_for_all_portfolios(holdings, output_dir, settings)
     filesystem.touch(spark, finished)
     return recommendations

@@ -40,6 +40,11 @@ def count_files(spark: SparkSession, folder: str) -> int:
     return filesystem.getContentSummary(location).getFileCount()
 
 
+def count_bytes(spark: SparkSession, folder: str) -> int:
+    filesystem, location = _locate(spark, folder)
+    return filesystem.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     filesystem, location = _locate(spark, folder)
     filesystem.mkdirs(location)

@@ -6,6 +6,7 @@ has finished and is never touched again: a stop at any point leaves the table as
 after, and running readers are not disturbed. A table has one writer at a time.
 """
 
+import posixpath
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -20,7 +21,15 @@ from marketlens.sources.outputs import load_bundle_part, read_folders, save_bund
 
 SNAPSHOT = "snapshot"
 CHANGES = "changes"
+FOLDED = "folded"  # A change folder that stands for all earlier ones since the snapshot.
 MAX_CHANGE_FOLDERS = 16
+MAX_CHANGE_SHARE = 0.1
+
+Narrowing = Callable[[DataFrame], DataFrame]
+
+
+def _all_rows(rows: DataFrame) -> DataFrame:
+    return rows
 
 
 @dataclass(frozen=True)
@@ -41,48 +50,71 @@ class KeyedTable:
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows of the distinct ``keys`` and add ``rows``, in one step. Repeating it changes nothing."""
-        save_bundle({"keys": keys.select(*self.key), "rows": self._conform(rows)}, self._next_folder(CHANGES))
-        if len(self._live_folders()) > MAX_CHANGE_FOLDERS:
-            self.overwrite(self.read())
+        self._write_changes(keys, rows, CHANGES)
+        snapshot, changes = self._live_folders()
+        if len(changes) > MAX_CHANGE_FOLDERS:
+            self._compact(snapshot, changes)
 
-    def read(self, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
         """The contents as of now; later writes don't change the returned rows.
 
         ``narrow`` may filter the rows. It runs before the anti-join, which then sees only those.
         """
-        folders = [f"{self.path}/{name}" for name in self._live_folders()]
-        changes = [folder for folder in folders if folder.endswith(CHANGES)]
-        stored = read_folders(self.spark, [folder for folder in folders if folder.endswith(SNAPSHOT)], self.schema)
+        return self._combine(*self._live_folders(), narrow)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs. The table never removes them; that is left to retention."""
+        folders, (snapshot, changes) = self._folders(), self._live_folders()
+        return [folder for folder in folders if folder not in snapshot + changes]
+
+    def _compact(self, snapshot: list[str], changes: list[str]) -> None:
+        """Fold the changes into one folder. The snapshot is only rewritten once they are a fair share of it."""
+        if self._bytes(changes) > MAX_CHANGE_SHARE * self._bytes(snapshot):
+            self.overwrite(self._combine(snapshot, changes))
+        else:
+            keys = self._versions(changes, "keys").select(*self.key).distinct()
+            self._write_changes(keys, self._combine([], changes), FOLDED)
+
+    def _combine(self, snapshot: list[str], changes: list[str], narrow: Narrowing = _all_rows) -> DataFrame:
+        stored = read_folders(self.spark, snapshot, self.schema)
         if not changes:
             return narrow(stored)
-
-        def parts(name: str, schema: StructType) -> DataFrame:
-            versions = [
-                load_bundle_part(self.spark, folder, name, schema).withColumn("version", F.lit(version))
-                for version, folder in enumerate(changes, 1)
-            ]
-            return reduce(DataFrame.unionByName, versions)
-
-        rows = narrow(stored.withColumn("version", F.lit(0)).unionByName(parts("rows", stored.schema)))
-        keys = parts("keys", stored.select(*self.key).schema)
+        rows = narrow(stored.withColumn("version", F.lit(0)).unionByName(self._versions(changes, "rows")))
+        keys = self._versions(changes, "keys")
         is_replaced = [*(rows[name] == keys[name] for name in self.key), rows["version"] < keys["version"]]
         return rows.join(keys, is_replaced, "left_anti").drop("version")
 
-    def superseded_folders(self) -> list[str]:
-        """Folders that no new reader needs. The table never removes them; that is left to retention."""
-        return [f"{self.path}/{name}" for name in self._folders()[: -len(self._live_folders())]]
+    def _versions(self, changes: list[str], part: str) -> DataFrame:
+        """The ``keys`` or ``rows`` of the change folders, numbered from 1 in ``version``."""
+        fields = [field for field in StructType.fromDDL(self.schema) if part == "rows" or field.name in self.key]
+        versions = [
+            load_bundle_part(self.spark, folder, part, StructType(fields)).withColumn("version", F.lit(version))
+            for version, folder in enumerate(changes, 1)
+        ]
+        return reduce(DataFrame.unionByName, versions)
+
+    def _write_changes(self, keys: DataFrame, rows: DataFrame, kind: str) -> None:
+        save_bundle({"keys": keys.select(*self.key), "rows": self._conform(rows)}, self._next_folder(kind))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.schema))
 
-    def _folders(self) -> list[str]:
-        return filesystem.complete_subfolders(self.spark, self.path)
+    def _bytes(self, folders: list[str]) -> int:
+        return sum(filesystem.count_bytes(self.spark, folder) for folder in folders)
 
-    def _live_folders(self) -> list[str]:
-        folders = self._folders()
-        snapshots = [position for position, name in enumerate(folders) if name.endswith(SNAPSHOT)]
-        return folders[max(snapshots, default=0) :]
+    def _folders(self) -> list[str]:
+        return [f"{self.path}/{name}" for name in filesystem.complete_subfolders(self.spark, self.path)]
+
+    def _live_folders(self) -> tuple[list[str], list[str]]:
+        """The snapshot, if there is one, and the changes to it in order."""
+        snapshot, changes = [], []
+        for folder in self._folders():
+            if folder.endswith(SNAPSHOT):
+                snapshot, changes = [folder], []
+            else:
+                changes = [folder] if folder.endswith(FOLDED) else [*changes, folder]
+        return snapshot, changes
 
     def _next_folder(self, kind: str) -> str:
-        last = max((int(name.partition("-")[0]) for name in self._folders()), default=0)
+        last = max((int(posixpath.basename(folder).partition("-")[0]) for folder in self._folders()), default=0)
         return f"{self.path}/{last + 1:010d}-{uuid.uuid4().hex[:8]}-{kind}"

@@ -67,6 +67,12 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _lines(spark, spark.read, data_dir)
 
 
+def download_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A word that changes when a non-empty price file is added, removed or rewritten. No file is opened."""
+    files = _scan(spark, spark.read.format("binaryFile"), data_dir)
+    return str(files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "modificationTime"))).first()[0])
+
+
 def stream_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
     """``read_lines`` as a stream that delivers each file once and whole."""
     return _lines(spark, landing_reader(spark, files_per_batch), data_dir)

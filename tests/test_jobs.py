@@ -8,7 +8,8 @@ import pytest
 from marketlens import cli
 from marketlens.plans import files_to_recommendations as both_jobs
 from marketlens.plans.prepare_returns import load_returns
-from marketlens.queries.inputs import unpacked_download
+from marketlens.sources.download import unpack_archive
+from marketlens.sources.price_files import HEADER
 from marketlens.sources.tables import read_table
 
 REPORTS = {
@@ -30,8 +31,10 @@ def read_csv_folder(folder: Path) -> pd.DataFrame:
 
 
 @pytest.fixture(scope="module")
-def data_dir(spark, odd_tables_dir):
-    return unpacked_download(spark, odd_tables_dir)
+def data_dir(spark, odd_tables_dir, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("data"))
+    unpack_archive(read_table(spark, odd_tables_dir, "price_files"), folder)
+    return folder
 
 
 @pytest.fixture(scope="module")
@@ -63,10 +66,15 @@ def test_the_reports_agree_with_the_saved_returns(spark, output_dir):
     assert cleaning.raw_rows == read_csv_folder(output_dir / "reports" / "ticker_statistics").trading_days.sum()
 
 
-def test_after_a_finished_run_the_next_reads_the_files_again(spark, odd_tables_dir, data_dir, output_dir, monkeypatch):
+def test_after_a_finished_run_only_changed_files_are_read(spark, odd_tables_dir, data_dir, output_dir, monkeypatch):
     monkeypatch.setattr(both_jobs, "prepare_returns", stop)
+    monkeypatch.setattr(both_jobs, "recommend_for_all_portfolios", lambda holdings, *_: holdings)
+    holdings = read_table(spark, odd_tables_dir, "holdings")
+    both_jobs.files_to_recommendations(holdings, data_dir, str(output_dir))
+
+    Path(data_dir, "stocks", "FRESH.csv").write_text(f"{HEADER}\n2012-01-03,1,1,1,1,1,1\n")
     with pytest.raises(Stopped):
-        both_jobs.files_to_recommendations(read_table(spark, odd_tables_dir, "holdings"), data_dir, str(output_dir))
+        both_jobs.files_to_recommendations(holdings, data_dir, str(output_dir))
 
 
 def test_a_portfolio_without_matches_keeps_nothing_of_an_earlier_run(output_dir):

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.dataflow import scratch
+from marketlens.sources import keyed_table
 from marketlens.sources.download import list_files, unpack_archive
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.outputs import save_csv
@@ -31,10 +32,12 @@ def test_an_archive_never_writes_outside_its_folder(spark, tmp_path):
     assert_same_rows(list_files(spark, f"{tmp_path}/data"), [(path, False) for path in paths])
 
 
-def test_a_keyed_table_changes_whole_or_not_at_all(spark, tmp_path):
-    def pairs(*rows):
-        return constant_table(spark, rows, PAIRS)
+@pytest.fixture
+def pairs(spark):
+    return lambda *rows: constant_table(spark, rows, PAIRS)
 
+
+def test_a_keyed_table_changes_whole_or_not_at_all(spark, tmp_path, pairs):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.overwrite(pairs(("kept", 1), ("kept", 1), (None, 2), ("replaced", 3), ("replaced", 4), ("removed", 5)))
     before = table.read()
@@ -54,6 +57,20 @@ def test_a_keyed_table_changes_whole_or_not_at_all(spark, tmp_path):
     assert len(table.superseded_folders()) == 3
 
 
+@pytest.mark.parametrize(("share", "n_superseded"), [(1000, 2), (0, 3)], ids=["folded", "rewritten"])
+def test_compaction_changes_no_row(spark, tmp_path, pairs, monkeypatch, share, n_superseded):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
+    table.overwrite(pairs(("kept", 1), ("removed", 2), ("twice", 3), ("later", 4)))
+    with monkeypatch.context() as patch:
+        patch.setattr(keyed_table, "MAX_CHANGE_FOLDERS", 1)
+        patch.setattr(keyed_table, "MAX_CHANGE_SHARE", share)
+        table.replace(pairs(("removed", 0), ("twice", 0), ("later", 0)), pairs(("twice", 5), ("later", 6)))
+        table.replace(pairs(("twice", 0)), pairs(("twice", 7)))
+    table.replace(pairs(("later", 0)), pairs(("later", 8)))
+    assert_same_rows(table.read(), [("kept", 1), ("twice", 7), ("later", 8)])
+    assert len(table.superseded_folders()) == n_superseded
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     folders = {Path(scratch.new_work_folder(spark, "test")) for _ in range(2)}
     assert len(folders) == 2 and {folder.parent for folder in folders} == {Path(scratch.shared_folder(spark))}
