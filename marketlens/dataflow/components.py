@@ -17,7 +17,7 @@ MAX_TASK_EDGES = 200_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For (left, right) pairs of strings, a (node, component) row per node. A component is named by any member.
+    """For (left, right) pairs of ids, a (node, component) row per node. A component is named by any member.
 
     While the graph is large, every node merges into its lowest neighbour in a fresh pseudo-random
     order. That removes a constant share of the nodes each time, also along a chain (Bögeholz, Brand
@@ -33,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ends = [F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")]
         edges = materialize(contracted.where(F.col("left") != F.col("right")).select(*ends).distinct())
 
-    components = edges.coalesce(1).mapInArrow(_solve, "node string, component string")
+    id_type = edges.schema["left"].dataType.simpleString()
+    components = edges.coalesce(1).mapInArrow(_solve, f"node {id_type}, component {id_type}")
     for merge in reversed(merges):
         components = _relabel(merge, "component", materialize(components))
     return components.select("node", "component")
@@ -64,7 +65,9 @@ def _relabel(rows: DataFrame, column: str, components: DataFrame) -> DataFrame:
 
 def _solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     batches = list(batches)
-    ends = pa.chunked_array([batch[side] for side in ["left", "right"] for batch in batches], pa.string())
+    if not batches:
+        return
+    ends = pa.chunked_array([batch[side] for side in ["left", "right"] for batch in batches])
     nodes = pc.unique(ends)
     left, right = np.split(to_numpy(pc.index_in(ends, nodes)), 2)
     roots = merge_components(np.arange(len(nodes)), left, right)

@@ -5,10 +5,13 @@ They are kept in the shared folder that the cluster names in ``spark.checkpoint.
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,5 +39,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 def stage(frame: DataFrame, purpose: str) -> DataFrame:
     """``materialize`` for tables as long as the bars: as Parquet, which is compressed and read by column."""
     folder = new_work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
+    with _shuffle_files_released(frame.sparkSession):
+        frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+@contextmanager
+def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads a saved result's shuffles again, so Spark need not keep them until it collects its garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StringType, StructType
 
 from marketlens.dataflow.scratch import materialize, stage
-from marketlens.functions.columns import sum_of, total, value_at
+from marketlens.functions.columns import sum_of, total, unused_name, value_at
 
 HEAVY_GROUP_ROWS = 100_000
 BROADCAST_BYTES = 48 << 20
@@ -25,7 +25,7 @@ def split_heavy_groups(
     are remembered by hash bucket, so at most ``KEY_BUCKETS`` numbers are collected however many
     there are. A light group that shares a bucket with one goes with it, whole.
     """
-    heavy_keys = _heavy_keys(rows if measured is None else measured, keys, max_rows)
+    heavy_keys = _group_sizes(rows if measured is None else measured, keys).where(F.col("group_size") > max_rows)
     bucket, leading = F.pmod(F.xxhash64(*keys), KEY_BUCKETS), F.col(keys[0]).cast("string")
     buckets, lowest, highest = heavy_keys.agg(F.collect_set(bucket), F.min(leading), F.max(leading)).first()
     if not buckets:
@@ -35,8 +35,8 @@ def split_heavy_groups(
     return rows.where(~F.coalesce(is_heavy, F.lit(False))), rows.where(is_heavy)
 
 
-def _heavy_keys(rows: DataFrame, keys: list[str], max_rows: int) -> DataFrame:
-    return rows.groupBy(*keys).count().where(F.col("count") > max_rows)
+def _group_sizes(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
+    return rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *more)
 
 
 def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataFrame:
@@ -51,7 +51,7 @@ def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataF
     return stage(placed, "pieces").withColumn("piece", F.expr(f"position div {piece_rows}"))
 
 
-def numbered(rows: DataFrame, order: list[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame:
     """Number ``rows`` from 0 without gaps and without gathering them. One count per partition is collected."""
     places = {"part": F.spark_partition_id(), name: F.monotonically_increasing_id()}
     placed = materialize(rows.orderBy(*order).withColumns(places))
@@ -112,7 +112,7 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     row_bytes = ROW_BYTES + sum_of(_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema)
     if lookup.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
-    return _salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how)
 
 
 def _bytes_of(value: Column, data_type: DataType) -> Column:
@@ -129,16 +129,34 @@ def _bytes_of(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"Cannot measure a lookup column of type {data_type.simpleString()}.")
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A key that is left unsalted is light, or holds under 1 / ``MAX_SALTED_KEYS`` of the rows."""
-    heaviest = _heavy_keys(rows, keys, HEAVY_GROUP_ROWS).orderBy(F.desc("count")).limit(MAX_SALTED_KEYS)
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """``lookup_join`` for a lookup that grows with ``rows``: always a shuffle, with the heaviest keys salted.
+
+    A key that is left unsalted is light, or holds under 1 / ``MAX_SALTED_KEYS`` of the rows. ``sizes``
+    may give the keys' ``group_size`` in ``rows``, which saves counting them.
+    """
+    sizes = _group_sizes(rows, keys) if sizes is None else sizes
+    heaviest = sizes.where(F.col("group_size") > HEAVY_GROUP_ROWS).orderBy(F.desc("group_size")).limit(MAX_SALTED_KEYS)
     key_hash = F.xxhash64(*keys)
     is_salted = key_hash.isin([row[0] for row in heaviest.select(key_hash).collect()])
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_salts = F.when(is_salted, n_partitions).otherwise(1)
-    salted_rows = rows.withColumn("salt", F.spark_partition_id() % n_salts)
-    salted_lookup = lookup.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_lookup.hint("merge"), [*keys, "salt"], how).drop("salt")
+    salt = unused_name("salt", rows, lookup)
+    salted_rows = rows.withColumn(salt, F.spark_partition_id() % n_salts)
+    salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    return salted_rows.join(salted_lookup.hint("merge"), [*keys, salt], how).drop(salt)
+
+
+def with_group_values(rows: DataFrame, keys: list[str], having: Column | None = None, **values: Column) -> DataFrame:
+    """Add ``group_size`` and the named aggregates of each row's group, as a window would, but without gathering it.
+
+    Only groups that satisfy ``having`` stay. ``rows`` is read twice, and its keys must not be null.
+    """
+    groups = _group_sizes(rows, keys, *(value.alias(name) for name, value in values.items()))
+    groups = stage(groups if having is None else groups.where(having), "groups")
+    return salted_join(rows.drop("group_size", *values), groups, keys, sizes=groups)
 
 
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], limit: int) -> DataFrame:

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping
 from functools import reduce
 from operator import add, or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.schemas import ETF, STOCK
@@ -60,3 +60,11 @@ def value_at(values: Mapping[int, int], position: Column) -> Column:
     """Look up whole numbers by a small ``position`` from 0, without a join. One that is not given is 0."""
     table = array_literal((values.get(key, 0) for key in range(max(values, default=0) + 1)), "bigint")
     return F.coalesce(F.get(table, position), F.lit(0))
+
+
+def unused_name(name: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the ``frames`` has already."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
