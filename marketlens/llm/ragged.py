@@ -1,0 +1,74 @@
+"""Array helpers for tasks that hold many sequences end to end, described by their ``sizes``."""
+
+from collections.abc import Iterator
+
+import numpy as np
+
+# The multipliers of the SplitMix64 generator.
+GOLDEN, FIRST_MIX, SECOND_MIX = map(np.uint64, [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
+
+
+def starts_of(sizes: np.ndarray) -> np.ndarray:
+    return np.cumsum(sizes) - sizes
+
+
+def owners_of(sizes: np.ndarray) -> np.ndarray:
+    """For every element, the number of its sequence."""
+    return np.repeat(np.arange(len(sizes)), sizes)
+
+
+def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
+    """``sizes[i]`` consecutive numbers from each ``starts[i]``. From 0, they are the elements' positions."""
+    return np.repeat(starts - starts_of(sizes), sizes) + np.arange(sizes.sum())
+
+
+def opens_run(values: np.ndarray) -> np.ndarray:
+    """Whether each value differs from the one before it."""
+    opens = np.ones(len(values), bool)
+    opens[1:] = values[1:] != values[:-1]
+    return opens
+
+
+def distinct(values: np.ndarray) -> np.ndarray:
+    """``np.unique`` by sorting, which for whole numbers is several times faster than its hash table."""
+    values = np.sort(values)
+    return values[opens_run(values)]
+
+
+def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The distinct keys in order, and the sum of each whole-number column per key."""
+    order = np.argsort(keys)
+    keys = keys[order]
+    firsts = np.flatnonzero(opens_run(keys))
+    return [keys[firsts], *(np.add.reduceat(column[order], firsts, dtype=np.int64) for column in columns)]
+
+
+def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The first place of each wanted value in ``ordered``, or -1."""
+    if not len(ordered):
+        return np.full(len(wanted), -1)
+    places = np.minimum(np.searchsorted(ordered, wanted), len(ordered) - 1)
+    return np.where(ordered[places] == wanted, places, -1)
+
+
+def scramble(values: np.ndarray) -> np.ndarray:
+    """A one-to-one mix of 64-bit numbers, after which every bit depends on every other."""
+    values = values.astype(np.uint64) + GOLDEN
+    values = (values ^ (values >> 30)) * FIRST_MIX
+    values = (values ^ (values >> 27)) * SECOND_MIX
+    return values ^ (values >> 31)
+
+
+def ngram_hashes(hashes: np.ndarray, sizes: np.ndarray, max_order: int) -> Iterator[np.ndarray]:
+    """For n from 1 to ``max_order``, a hash of the n elements that end at each element.
+
+    Near the start of a sequence the hash covers the fewer elements that there are.
+    """
+    firsts = starts_of(sizes)[sizes > 0]
+    current = hashes
+    yield current
+    for _ in range(1, max_order):
+        before = np.roll(current, 1)
+        before[firsts] = 0
+        current = (before ^ (before >> 29)) * GOLDEN + hashes
+        yield current
