@@ -13,7 +13,8 @@ import xxhash
 from pyspark.sql import Column, SparkSession
 
 from marketlens.functions.arrays import to_arrow, to_lists
-from marketlens.llm.ragged import distinct, ngram_hashes, scramble, starts_of
+from marketlens.functions.ragged import starts_of
+from marketlens.llm.keys import distinct, ngram_hashes, scramble
 from marketlens.llm.words import hash_words, lower_case_words, text_udf
 
 GATHERED_SHINGLES = 512  # Their rows of the shifted permutation fit in the processor's cache.

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import to_lists, to_numpy
 from marketlens.functions.columns import total
-from marketlens.llm.ragged import GOLDEN, distinct, owners_of, ranges, starts_of
+from marketlens.functions.ragged import owners_of, ranges, starts_of
+from marketlens.llm.keys import GOLDEN, distinct
 from marketlens.llm.rows import document_key, join_decisions
 from marketlens.llm.words import Words, lower_case_words, text_udf, valid_text
 

@@ -1,34 +1,15 @@
-"""Array helpers for tasks that hold many sequences end to end, described by their ``sizes``."""
+"""Make, group and look up 64-bit keys inside a task."""
 
 from collections.abc import Iterator
 
 import numpy as np
 
+from marketlens.functions.ragged import opens_run, starts_of
+
 # The multipliers of the SplitMix64 generator.
 GOLDEN, FIRST_MIX, SECOND_MIX = map(np.uint64, [0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB])
 
 
-def starts_of(sizes: np.ndarray) -> np.ndarray:
-    return np.cumsum(sizes) - sizes
-
-
-def owners_of(sizes: np.ndarray) -> np.ndarray:
-    """For every element, the number of its sequence."""
-    return np.repeat(np.arange(len(sizes)), sizes)
-
-
-def ranges(starts: np.ndarray | int, sizes: np.ndarray) -> np.ndarray:
-    """``sizes[i]`` consecutive numbers from each ``starts[i]``. From 0, they are the elements' positions."""
-    return np.repeat(starts - starts_of(sizes), sizes) + np.arange(sizes.sum())
-
-
-def opens_run(values: np.ndarray) -> np.ndarray:
-    """Whether each value differs from the one before it."""
-    opens = np.ones(len(values), bool)
-    opens[1:] = values[1:] != values[:-1]
-    return opens
-
-
 def distinct(values: np.ndarray) -> np.ndarray:
     """``np.unique`` by sorting, which for whole numbers is several times faster than its hash table."""
     values = np.sort(values)

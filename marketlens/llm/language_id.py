@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from marketlens.dataflow.scratch import stage
 from marketlens.dataflow.skew import lookup_join, whole_partition
 from marketlens.functions.arrays import to_numpy
-from marketlens.llm.ragged import ngram_hashes, owners_of, ranges, scramble, starts_of, sum_by_key
+from marketlens.functions.ragged import owners_of, ranges, starts_of
+from marketlens.llm.keys import ngram_hashes, scramble, sum_by_key
 from marketlens.llm.words import (
     Words,
     code_points,

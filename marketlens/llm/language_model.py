@@ -27,8 +27,9 @@ from pyspark.sql import functions as F
 from marketlens.dataflow.scratch import stage
 from marketlens.functions.arrays import to_numpy
 from marketlens.functions.columns import total
+from marketlens.functions.ragged import owners_of, starts_of
+from marketlens.llm.keys import find, scramble, sum_by_key
 from marketlens.llm.parcels import PARCELS, WORD_END, Records, address_records, deliver, pack
-from marketlens.llm.ragged import find, owners_of, scramble, starts_of, sum_by_key
 from marketlens.llm.seating import Sampler, Seating
 from marketlens.llm.words import hash_words, lower_case_words, text_slices
 

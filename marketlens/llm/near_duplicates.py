@@ -22,8 +22,8 @@ from marketlens.dataflow.components import connected_components
 from marketlens.dataflow.scratch import stage
 from marketlens.dataflow.skew import salted_join, with_group_values
 from marketlens.functions.arrays import to_numpy
+from marketlens.functions.ragged import ranges, starts_of
 from marketlens.llm.circulant_minhash import CirculantMinHash
-from marketlens.llm.ragged import ranges, starts_of
 from marketlens.llm.rows import document_key, join_decisions
 
 MIN_PERCENT = 75

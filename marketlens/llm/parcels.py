@@ -15,7 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.llm.ragged import opens_run
+from marketlens.functions.ragged import opens_run
 from marketlens.llm.words import cut_bytes, text_bytes
 
 PARCELS = "address long, payload binary"

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from marketlens.dataflow.scratch import stage
 from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.arrays import to_lists, to_numpy
-from marketlens.llm.ragged import distinct, ngram_hashes, opens_run, owners_of, ranges, scramble
+from marketlens.functions.ragged import opens_run, owners_of, ranges
+from marketlens.llm.keys import distinct, ngram_hashes, scramble
 from marketlens.llm.words import hash_words, split_words, text_udf
 
 FEATURE_BITS = 20

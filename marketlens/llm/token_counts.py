@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from sentencepiece import SentencePieceProcessor
 
 from marketlens.functions.arrays import to_numpy
-from marketlens.llm.ragged import find, opens_run, owners_of, ranges, starts_of
+from marketlens.functions.ragged import opens_run, owners_of, ranges, starts_of
+from marketlens.llm.keys import find
 from marketlens.llm.words import Words, code_points, cut_bytes, encode_words, text_bytes, text_udf
 
 MAX_PRE_TOKEN_CHARS = 1024

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import to_numpy
-from marketlens.llm.ragged import opens_run, starts_of
+from marketlens.functions.ragged import opens_run, starts_of
 
 SLICE_BYTES = 2 << 20  # A task's working arrays cover this much text at a time, or one longer text.
 

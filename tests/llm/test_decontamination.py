@@ -65,7 +65,8 @@ def test_overlapping_windows_of_every_length(spark, shard_bytes):
 
 def test_odd_rows(spark):
     passage = prose(12, "item").split()
-    items = [(1, " ".join(passage)), (10, " ".join(passage)), (2, "É x"), (2, "É x"), (3, None), (4, "?!"), (None, "q1")]
+    items = [(1, " ".join(passage)), (10, " ".join(passage)), (2, "É x"), (2, "É x")]
+    items += [(3, None), (4, "?!"), (None, "q1")]
     docs = [
         (1, None),
         (2, ""),

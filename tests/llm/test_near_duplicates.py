@@ -51,7 +51,7 @@ def test_chains_hubless_crowds_and_odd_texts_across_many_blocks(spark, monkeypat
     texts = [" ".join(road[start : start + 100]) for start in range(0, 800, 10)]
     texts += [edited(prose(100, "absent original"), 2, seed) for seed in range(120)]
     texts += [f"{prose(60, 'passage')} {prose(1 + seed % 30, seed)}" for seed in range(120)]
-    texts += [" ".join(edge), " ".join(edge[:7]), " ".join(edge[:6]), long, edited(long, 500, 0), long[: len(long) // 2]]
+    texts += [*(" ".join(edge[:n]) for n in [6, 7, 8]), long, edited(long, 500, 0), long[: len(long) // 2]]
     texts += [None, None, "", " \n", "a b", "A\tB", "b a", "É", "é", "x " * 5, "x " * 9, "x " * 4]
     docs = shuffled_ids(texts)
     assert_same_rows(find_near_duplicates(with_clashing_columns(documents(spark, docs))).drop("key"), brute_force(docs))
