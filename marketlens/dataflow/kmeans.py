@@ -6,28 +6,28 @@ pass each task assigns its vectors and sends back one count and sum per cluster,
 most of the instruments costs no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from marketlens.dataflow.reductions import sum_over_batches
-from marketlens.functions.geometry import (
-    TIE_TOLERANCE,
-    group_totals,
-    nearest_centre,
-    settle_centres,
-    squared_distances,
-    squared_norms,
-)
+from marketlens.functions.arrays import numpy_udf, to_numpy
+from marketlens.functions.geometry import TIE_TOLERANCE, group_totals, nearest_centre, squared_distances, squared_norms
 
 MAX_ITERATIONS = 30
+SEEDING_DRAWS = 3
+CANDIDATES_PER_CENTRE = 2  # In each draw.
 SEEDING_TRIALS = 8
 ROUNDING_TOLERANCE = 1e-20
 
+Coordinates = Callable[[np.ndarray], np.ndarray]  # Turns a batch of stored vectors into points.
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -68,18 +68,45 @@ def group_moments(members: DataFrame, n_groups: int, width: int) -> Moments:
     return Moments(sum_over_batches(members.select("vector", "group"), tabulate, (n_groups, width + 2)))
 
 
-def starting_centres(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Greedy k-means++ on a sample of distinct vectors, settled on that sample to save full passes."""
+def starting_centres(distinct: DataFrame, cluster_counts: Sequence[int], seed: int) -> list[np.ndarray]:
+    """K-means|| (Bahmani et al., 2012) over saved rows of a distinct ``vector`` and its ``count``, for several k.
+
+    In each draw all vectors race, at a speed that is their weight times their squared distance to the
+    candidates so far. Only the winners are collected, and k of those are then picked by k-means++.
+    The luck of a race comes from a hash, so the partitioning plays no part.
+    """
+    candidates = None
+    for draw in range(SEEDING_DRAWS):
+        gap = F.lit(1.0) if candidates is None else numpy_udf(partial(_gaps, candidates), "double")("vector")
+        luck = (F.pmod(F.xxhash64("vector", F.lit(seed), F.lit(draw)), 1 << 52) + 0.5) / (1 << 52)
+        racing = distinct.select("vector", (F.col("count") * gap / -F.log(luck)).alias("pace"))
+        fastest = racing.orderBy(F.desc("pace"), "vector").limit(CANDIDATES_PER_CENTRE * max(cluster_counts)).toArrow()
+        winners = to_numpy(fastest["vector"])[to_numpy(fastest["pace"]) > 0]
+        candidates = winners if candidates is None else np.vstack([candidates, winners])
+
+    def weigh(points: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return np.bincount(nearest_centre(points, candidates), counts, len(candidates))
+
+    weights = np.maximum(sum_over_batches(distinct.select("vector", "count"), weigh, (len(candidates),)), 1)
+    return [_pick_far_apart(candidates, weights, k, seed) for k in cluster_counts]
+
+
+def _gaps(centres: np.ndarray, points: np.ndarray) -> np.ndarray:
+    return squared_norms(points - centres[squared_distances(points, centres).argmin(axis=1)])
+
+
+def _pick_far_apart(candidates: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
+    """Greedy k-means++: of a few weighted trials, each pick is the one that leaves the least cost."""
     random = np.random.default_rng(seed)
-    chosen = [random.integers(len(sample))]
-    gaps = squared_distances(sample, sample[chosen])[:, 0]
+    chosen = [random.choice(len(candidates), p=weights / weights.sum())]
+    gaps = squared_distances(candidates, candidates[chosen])[:, 0]
     while len(chosen) < k:
-        trials = random.choice(len(sample), SEEDING_TRIALS, p=gaps / gaps.sum())
-        outcomes = np.minimum(gaps[:, None], squared_distances(sample, sample[trials]))
-        best = outcomes.sum(axis=0).argmin()
+        trials = random.choice(len(candidates), SEEDING_TRIALS, p=weights * gaps / (weights @ gaps))
+        outcomes = np.minimum(gaps[:, None], squared_distances(candidates, candidates[trials]))
+        best = (weights @ outcomes).argmin()
         chosen.append(trials[best])
         gaps = outcomes[:, best]
-    return settle_centres(sample, sample[chosen], MAX_ITERATIONS)
+    return candidates[chosen]
 
 
 def fit_kmeans(
@@ -87,6 +114,7 @@ def fit_kmeans(
     starts: Sequence[np.ndarray],
     max_iterations: int = MAX_ITERATIONS,
     tolerance: float = ROUNDING_TOLERANCE,
+    coordinates: Coordinates = np.asarray,
 ) -> list[KMeansFit]:
     """Improve each set of centres on the saved ``vectors``. An unused centre stays put.
 
@@ -99,7 +127,7 @@ def fit_kmeans(
     for iteration in range(max_iterations + 1):
         if not moving:
             break
-        for model, members in zip(list(moving), _assign(points, list(moving.values()))):
+        for model, members in zip(list(moving), _assign(points, list(moving.values()), coordinates)):
             moved = np.where(members.counts[:, None] > 0, members.means, moving[model])
             gain = members.counts @ squared_norms(moved - moving[model])
             if iteration == max_iterations or gain <= tolerance * max(members.counts @ members.spreads, 1.0):
@@ -109,8 +137,9 @@ def fit_kmeans(
     return [fits[model] for model in range(len(starts))]
 
 
-def _assign(vectors: DataFrame, models: list[np.ndarray]) -> list[Moments]:
-    def tabulate(points: np.ndarray) -> np.ndarray:
+def _assign(vectors: DataFrame, models: list[np.ndarray], coordinates: Coordinates) -> list[Moments]:
+    def tabulate(stored: np.ndarray) -> np.ndarray:
+        points = coordinates(stored)
         return np.vstack(
             [Moments.tabulate(points, nearest_centre(points, centres), len(centres)) for centres in models]
         )

@@ -23,23 +23,14 @@ def sum_over_batches(
 
     def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partial = sum((summarise(*map(to_numpy, batch.columns)) for batch in batches), np.zeros(shape))
-        yield pa.record_batch({"slot": np.arange(partial.size), "value": partial.ravel()})
+        slots = np.flatnonzero(partial)
+        yield pa.record_batch({"slot": slots, "value": partial.ravel()[slots]})
 
     partials = rows.mapInArrow(sum_partition, "slot bigint, value double")
     slots, values = map(to_numpy, partials.groupBy("slot").sum("value").toArrow().columns)
-    return np.bincount(slots, values, prod(shape)).reshape(shape)
+    return np.bincount(slots, values, prod(shape)).astype(float).reshape(shape)
 
 
 def vector_sum(name: str) -> Column:
     """An aggregate that adds equally long arrays element by element, partly before the shuffle."""
     return vector_to_array(Summarizer.sum(array_to_vector(F.col(name))))
-
-
-def stable_sample(rows: DataFrame, key: str, size: int) -> DataFrame:
-    """The ``size`` rows whose unique ``key`` hashes lowest: the same ones however ``rows`` is partitioned."""
-    return rows.orderBy(F.xxhash64(key), key).limit(size)
-
-
-def sample_distinct_vectors(rows: DataFrame, size: int) -> np.ndarray:
-    """At most ``size`` different values of ``vector``, as a matrix."""
-    return to_numpy(stable_sample(rows.select("vector").distinct(), "vector", size).toArrow()["vector"])

@@ -43,16 +43,3 @@ def group_totals(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.nd
     width = values.shape[1]
     slots = groups[:, None] * width + np.arange(width)
     return np.bincount(slots.ravel(), values.ravel(), n_groups * width).reshape(n_groups, width)
-
-
-def settle_centres(sample: np.ndarray, centres: np.ndarray, max_steps: int) -> np.ndarray:
-    """Move each centre to the mean of its nearest sample points until none moves."""
-    for _ in range(max_steps):
-        nearest = nearest_centre(sample, centres)
-        counts = np.bincount(nearest, minlength=len(centres))[:, None]
-        means = group_totals(sample, nearest, len(centres)) / np.maximum(counts, 1)
-        moved = np.where(counts > 0, means, centres)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return centres

@@ -8,27 +8,19 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.reductions import sample_distinct_vectors
+from marketlens.dataflow.kmeans import MAX_ITERATIONS, KMeansFit, fit_kmeans, mean_silhouettes, starting_centres
 from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.bits import to_bit_string
 from marketlens.functions.columns import array_literal, total
 from marketlens.functions.geometry import nearest_centre
 from marketlens.operators.features import MILLIONTHS, STATISTICS, FeatureSpace, Universe, monthly_histories
-from marketlens.operators.kmeans import (
-    MAX_ITERATIONS,
-    KMeansFit,
-    fit_kmeans,
-    mean_silhouettes,
-    starting_centres,
-)
 from marketlens.schemas import INSTRUMENT
 from marketlens.sources.tables import constant_table
 
 CLUSTER_COUNTS = (5, 10, 15, 20, 25)
 SEED = 42
 TOLERANCE = 1e-5
-SEEDING_VECTORS_PER_CLUSTER = 100
 
 
 @dataclass(frozen=True)
@@ -69,13 +61,12 @@ def sweep_clusters(
 ) -> Sweep:
     """Fit k-means for each k that is below the number of distinct vectors. Equal input gives equal output."""
     vectors = materialize(vectors)
-    sample = sample_distinct_vectors(vectors, SEEDING_VECTORS_PER_CLUSTER * max(cluster_counts))
-    feasible = sorted({k for k in cluster_counts if k < len(sample)})
+    distinct = materialize(vectors.groupBy("vector").count())
+    n_distinct = distinct.count()
+    feasible = sorted({k for k in cluster_counts if k < n_distinct})
     if not feasible:
-        raise ValueError(
-            f"Cannot cluster {len(sample)} distinct vectors: k={min(cluster_counts)} needs more than that."
-        )
-    fits = fit_kmeans(vectors, [starting_centres(sample, k, seed) for k in feasible], max_iterations, TOLERANCE)
+        raise ValueError(f"Cannot cluster {n_distinct} distinct vectors: k={min(cluster_counts)} needs more than that.")
+    fits = fit_kmeans(vectors, starting_centres(distinct, feasible, seed), max_iterations, TOLERANCE)
     return Sweep(vectors, fits, mean_silhouettes(vectors, fits))
 
 

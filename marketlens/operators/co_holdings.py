@@ -1,15 +1,12 @@
 """Collaborative filtering: learn from all portfolios which ETFs suit each investor. Prices play no part."""
 
-from math import ceil
-
 import numpy as np
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.reductions import sum_over_batches, vector_sum
+from marketlens.dataflow.factorisation import ImplicitFactorisation
+from marketlens.dataflow.reductions import sum_over_batches
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import lookup_join, numbered
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.columns import array_literal, is_etf
 from marketlens.functions.geometry import squared_norms, unit_vectors
@@ -21,10 +18,7 @@ from marketlens.search.metrics import Cosine
 from marketlens.search.ranking import Scoring, best_targets
 
 # Portfolios are short, so the model is small and strongly regularised.
-MODEL_SETTINGS = {"rank": 12, "alpha": 40.0, "regParam": 5.0, "maxIter": 10, "seed": 42}
-MAX_ITEM_HOLDERS = 500_000
-INTERACTIONS_PER_BLOCK = 250_000
-MAX_BLOCKS = 4096
+MODEL = ImplicitFactorisation(rank=12, confidence=40.0, ridge=5.0, n_sweeps=6, seed=42)
 
 
 def recommend_from_co_holdings(holdings: DataFrame, listings: DataFrame, top_n: int = TOP_N) -> DataFrame:
@@ -39,9 +33,8 @@ def recommend_from_co_holdings(holdings: DataFrame, listings: DataFrame, top_n:
         no_rows = held.select("portfolio_id", F.col("ticker").alias("etf_ticker"))
         return no_rows.withColumns({"etf_rank": F.lit(1), "affinity": F.lit(0.0), "is_personal": F.lit(False)})
 
-    users = numbered(holdings.select("portfolio_id").distinct(), ["portfolio_id"], "user")
-    user_factors, item_factors = _factorise(_interactions(held, users))
-    tastes = _portfolio_tastes(users, user_factors)
+    user_factors, item_factors = MODEL.fit(_interactions(held), "portfolio_id", "name")
+    tastes = _portfolio_tastes(holdings.select("portfolio_id").distinct(), user_factors)
     held_etfs = held.where(is_etf()).select(
         "portfolio_id", F.lit(True).alias("is_personal"), F.col("ticker").alias("excluded")
     )
@@ -58,43 +51,21 @@ def recommend_from_co_holdings(holdings: DataFrame, listings: DataFrame, top_n:
     )
 
 
-def _interactions(held: DataFrame, users: DataFrame) -> DataFrame:
-    """Portfolios against what they hold: tickers, and also sectors, which connect rarely held tickers.
-
-    ALS solves an item in one task. So an item with more than ``MAX_ITEM_HOLDERS`` holders is split
-    into aliases that each have a share of them.
-    """
+def _interactions(held: DataFrame) -> DataFrame:
+    """Portfolios against what they hold: tickers, and also sectors, which connect rarely held tickers."""
     names = F.array_compact(F.array(_item_name("ticker"), _item_name("sector")))
-    counts = materialize(held.withColumn("name", F.explode(names)).groupBy("portfolio_id", "name").count())
-    aliases = counts.groupBy("name").agg(F.ceil(F.count("*") / MAX_ITEM_HOLDERS).alias("n_aliases"))
-    items = numbered(aliases.select("*", F.explode(F.sequence(F.lit(1), "n_aliases"))), ["name"], "item")
-    first_items = items.groupBy("name", "n_aliases").agg(F.min("item").alias("first_item"))
-    item = F.col("first_item") + F.pmod(F.xxhash64("portfolio_id"), F.col("n_aliases"))
-    identified = lookup_join(lookup_join(counts, first_items, ["name"]), users, ["portfolio_id"])
-    return materialize(identified.select("user", item.alias("item"), F.col("count").alias("rating"), "name"))
+    return materialize(held.withColumn("name", F.explode(names)).groupBy("portfolio_id", "name").count())
 
 
 def _item_name(kind: str) -> Column:
     return F.concat(F.lit(f"{kind}:"), kind)
 
 
-def _factorise(interactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Factors per ``user`` id and per item ``name``, by implicit-feedback alternating least squares."""
-    n_blocks = min(ceil(interactions.count() / INTERACTIONS_PER_BLOCK), MAX_BLOCKS)
-    model = ALS(implicitPrefs=True, numUserBlocks=n_blocks, numItemBlocks=n_blocks, **MODEL_SETTINGS).fit(interactions)
-    vector = F.col("features").cast("array<double>").alias("vector")
-    users = model.userFactors.select(F.col("id").alias("user"), vector)
-    aliases = model.itemFactors.select(F.col("id").alias("item"), vector)
-    named = interactions.select("item", "name").distinct().join(aliases, "item")
-    return materialize(users), materialize(named.groupBy("name").agg(vector_sum("vector").alias("vector")))
-
-
 def _portfolio_tastes(users: DataFrame, user_factors: DataFrame) -> DataFrame:
-    rank = MODEL_SETTINGS["rank"]
-    average = sum_over_batches(user_factors.select("vector"), lambda factors: factors.sum(axis=0), (rank,))
+    average = sum_over_batches(user_factors.select("vector"), lambda factors: factors.sum(axis=0), (MODEL.rank,))
     taste = F.array_append(F.coalesce("vector", array_literal(average, "double")), 0.0)
     return materialize(
-        users.join(user_factors, "user", "left").select(
+        users.join(user_factors, "portfolio_id", "left").select(
             "portfolio_id",
             F.col("vector").isNotNull().alias("is_personal"),
             numpy_udf(unit_vectors, "array<double>")(taste).alias("vector"),
@@ -104,7 +75,7 @@ def _portfolio_tastes(users: DataFrame, user_factors: DataFrame) -> DataFrame:
 
 def _etf_directions(listings: DataFrame, item_factors: DataFrame) -> DataFrame:
     """One more coordinate makes all factors equally long. The largest dot product is then the nearest direction."""
-    unseen = array_literal(np.zeros(MODEL_SETTINGS["rank"]), "double")
+    unseen = array_literal(np.zeros(MODEL.rank), "double")
     factors = materialize(
         listings.where(is_etf())
         .select("ticker", _item_name("ticker").alias("name"))

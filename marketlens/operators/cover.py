@@ -1,54 +1,35 @@
 """Pick a few ETFs that together resemble all of a portfolio's holdings: a greedy set cover."""
 
-from collections.abc import Iterator
-from functools import partial, reduce
+from functools import reduce
 from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import lookup_join, split_heavy_groups
-from marketlens.functions.arrays import group_blocks, to_numpy
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.bits import either_bits, jaccard_distance, shared_bits
 from marketlens.operators.recommend import THRESHOLD, search_members
 from marketlens.operators.similarity import SimilarityIndex
-from marketlens.search.cells import CellIndex, to_whole_scope
-from marketlens.search.metrics import Jaccard
-from marketlens.search.ranking import Exclusions, Scoring, best_targets, pack_members
-from marketlens.search.tiles import join_tiles, query_field
+from marketlens.search.cells import CellIndex
+from marketlens.search.ranking import Scoring, best_targets
 
-MAX_TASK_ETFS = 250_000
-MAX_TASK_HOLDINGS = 8192
-MAX_TASK_DISTANCES = 1 << 23
-
-PICK_FIELDS = "pick_number int, etf_ticker string, n_covered bigint, worst_distance double, n_left bigint"
+PICK_COLUMNS = ["pick_number", "etf_ticker", "n_covered", "worst_distance", "n_left"]
 WIDEST_COVER = Scoring("max", most_matches_first=True)
 
 
 def etf_cover(held: DataFrame, index: SimilarityIndex, threshold: float = THRESHOLD) -> DataFrame:
     """Per portfolio, keep picking the ETF that matches the most uncovered holdings, until none does.
 
-    Ties go to the smallest worst distance among those matches, then to the first ticker. As soon as
-    the distances of a portfolio's uncovered holdings to all ETFs fit in a task, it is finished
-    there. Until then it advances with the other large ones, one pick per distributed search.
+    Ties go to the smallest worst distance among those matches, then to the first ticker. All portfolios
+    advance together, one pick per search, and each search has only the holdings that are still uncovered.
     """
-    members = search_members(held, top_n=1, threshold=threshold)
-    n_etfs = index.etfs.n_targets
-    max_uncovered = min(MAX_TASK_DISTANCES // max(n_etfs, 1), MAX_TASK_HOLDINGS) if n_etfs <= MAX_TASK_ETFS else 0
-
-    searched_picks, remainders = [], []
+    members, all_picks = search_members(held, top_n=1, threshold=threshold), []
     for number in count(1):
-        small, large = split_heavy_groups(members, ["query"], max_uncovered, members.dropna(subset="vector"))
-        remainders.append(small.withColumn("next_pick", F.lit(number)))
-        if large is None:
-            break
-        picks, members = _pick_by_search(large, index.etfs)
-        searched_picks.append(picks.withColumn("pick_number", F.lit(number)))
-    task_picks = _cover_in_tasks(reduce(DataFrame.unionByName, remainders), index.etfs, threshold)
-    return reduce(DataFrame.unionByName, searched_picks, task_picks).withColumnRenamed("query", "portfolio_id")
+        picks, members = _pick_by_search(members, index.etfs)
+        all_picks.append(picks.withColumn("pick_number", F.lit(number)))
+        if members.dropna(subset="vector").isEmpty():
+            return reduce(DataFrame.union, all_picks).select(F.col("query").alias("portfolio_id"), *PICK_COLUMNS)
 
 
 def _pick_by_search(members: DataFrame, etfs: CellIndex) -> tuple[DataFrame, DataFrame]:
@@ -69,51 +50,3 @@ def _pick_by_search(members: DataFrame, etfs: CellIndex) -> tuple[DataFrame, Dat
     )
     left = compared.withColumn("vector", F.when(~is_covered, F.col("vector"))).select(members.columns)
     return picks, left.dropna(how="all", subset=["vector", "excluded"])
-
-
-def _cover_in_tasks(members: DataFrame, etfs: CellIndex, threshold: float) -> DataFrame:
-    portfolios = pack_members(members, ["query", "threshold", "next_pick"]).withColumn("scope", F.lit(0))
-    return join_tiles(
-        materialize(to_whole_scope(portfolios)),
-        etfs.targets.withColumn("cell", F.lit(0)),
-        partial(_cover_tile, threshold),
-        f"{query_field(members)}, {PICK_FIELDS}",
-        shard_targets=max(etfs.n_targets, 1),
-    )
-
-
-def _cover_tile(threshold: float, portfolios: pa.Table, etfs: pa.Table) -> Iterator[dict]:
-    etfs = etfs.sort_by("name")
-    etf_vectors, exclusions = to_numpy(etfs["vector"]), Exclusions(portfolios, etfs)
-    next_picks = to_numpy(portfolios["next_pick"]).tolist()
-    picks = []
-    for rows, vectors in group_blocks(portfolios["vectors"], len(etfs)):
-        distances = Jaccard().distances(vectors, etf_vectors).reshape(len(rows), -1, len(etfs))
-        matches = (distances < threshold) & ~exclusions.of(rows)[:, None]
-        for row, *portfolio in zip(rows, distances, matches):
-            picks += [(row, number, *pick) for number, pick in enumerate(_greedy_picks(*portfolio), next_picks[row])]
-    if picks:
-        rows, numbers, columns, n_covered, worst_distances, n_left = map(np.array, zip(*picks))
-        yield {
-            "query": portfolios["query"].take(rows),
-            "pick_number": numbers,
-            "etf_ticker": etfs["name"].take(columns),
-            "n_covered": n_covered,
-            "worst_distance": worst_distances,
-            "n_left": n_left,
-        }
-
-
-def _greedy_picks(distances: np.ndarray, matches: np.ndarray) -> Iterator[tuple[int, int, float, int]]:
-    """For holdings-by-ETFs matrices, each pick's column, holdings covered, worst distance and holdings left."""
-    counts = matches.sum(axis=0, dtype=np.int32)
-    n_left = len(matches)
-    while (most := counts.max()) > 0:
-        widest = np.flatnonzero(counts == most)
-        worst = (distances[:, widest] * matches[:, widest]).max(axis=0)
-        column = widest[worst.argmin()]
-        covered = np.flatnonzero(matches[:, column])
-        counts -= matches[covered].sum(axis=0, dtype=np.int32)
-        matches[covered] = False
-        n_left -= most
-        yield column, most, worst.min(), n_left

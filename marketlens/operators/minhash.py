@@ -4,7 +4,6 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.feature import MinHashLSH
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -13,10 +12,9 @@ from pyspark.sql import functions as F
 from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import group_blocks, to_numpy
 from marketlens.functions.columns import is_etf, is_stock, total
-from marketlens.search.cells import to_whole_scope
 from marketlens.search.metrics import MinHashJaccard
 from marketlens.search.pairs import single_vector_queries
-from marketlens.search.tiles import join_tiles
+from marketlens.search.tiles import Tile, join_tiles
 
 HASH_TABLES = 10
 SEED = 42
@@ -51,8 +49,8 @@ def minhash_recall(instruments: DataFrame, threshold: float, n_tables: int = HAS
     )
     stocks = single_vector_queries(sets.where(is_stock()).withColumnRenamed("name", "query"), threshold)
     counters = join_tiles(
-        to_whole_scope(stocks),
-        sets.where(is_etf()).withColumn("cell", F.lit(0)),
+        stocks.withColumn("visits", F.array(F.struct(F.lit(0).alias("shelf")))),
+        sets.where(is_etf()).withColumn("shelf", F.lit(0)),
         partial(_count_pairs, MinHashJaccard(n_tables), threshold),
         "tables_missed int, n_pairs bigint, n_true bigint",
     )
@@ -70,7 +68,8 @@ def minhash_recall(instruments: DataFrame, threshold: float, n_tables: int = HAS
     return report.withColumn("recall", F.try_divide("n_found", "n_true"))
 
 
-def _count_pairs(metric: MinHashJaccard, threshold: float, stocks: pa.Table, etfs: pa.Table) -> Iterator[dict]:
+def _count_pairs(metric: MinHashJaccard, threshold: float, tile: Tile) -> Iterator[dict]:
+    stocks, etfs = tile.queries, tile.targets
     etf_vectors, etf_weights = to_numpy(etfs["vector"]), to_numpy(etfs["weight"]).astype(float)
     stock_weights = to_numpy(stocks["weight"]).astype(float)
     counts = np.zeros((2, metric.n_tables + 1), np.int64)

@@ -47,11 +47,11 @@ def nearest_etfs_by_cosine(vectors: DataFrame, k: int = NEIGHBOURS) -> DataFrame
     return _nearest_etfs(usable, Cosine(), k, DISTANCE_PLACES).withColumnRenamed("distance", "cosine_distance")
 
 
-def nearest_instruments(instruments: DataFrame, k: int = NEIGHBOURS, recall: float | None = None) -> DataFrame:
-    """``k`` look-alikes of any source for every indexed instrument; about ``recall`` of them the true nearest."""
+def nearest_instruments(instruments: DataFrame, k: int = NEIGHBOURS, depth: float | None = None) -> DataFrame:
+    """``k`` look-alikes of any source for every indexed instrument; exactly the nearest unless a ``depth`` is given."""
     named = instruments.select(_joined_name().alias("name"), "vector")
     probes = named.select(F.col("name").alias("query"), "vector", F.col("name").alias("excluded"))
-    return _nearest(probes, named, Jaccard(), k, recall=recall).select(
+    return _nearest(probes, named, Jaccard(), k, depth=depth).select(
         *_split_name("query"),
         *_split_name("name", "neighbour_"),
         F.col("rank").alias("neighbour_rank"),
@@ -93,11 +93,11 @@ def _nearest(
     metric: Metric,
     k: int,
     places: int | None = None,
-    recall: float | None = None,
+    depth: float | None = None,
 ) -> DataFrame:
     """Ties go by name and a probe excludes one target, so of equal targets only the first k + 1 can be listed."""
     contenders = top_per_group(with_defaults(targets, scope=F.lit(0)), ["scope", "vector"], ["name"], k + 1)
-    index = build_index(materialize(contenders.drop("rank")), metric, recall)
+    index = build_index(materialize(contenders.drop("rank")), metric, depth)
     return nearest_targets(probes, index, k, places)
 
 

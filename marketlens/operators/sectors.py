@@ -7,17 +7,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.kmeans import MAX_ITERATIONS, Moments, fit_kmeans, group_moments, silhouettes
 from marketlens.dataflow.scratch import materialize
 from marketlens.functions.arrays import numpy_udf
 from marketlens.functions.columns import total
 from marketlens.functions.geometry import first_smallest, squared_distances, unit_vectors
 from marketlens.operators.clusters import nearest_cluster
 from marketlens.operators.features import Universe
-from marketlens.operators.kmeans import MAX_ITERATIONS, Moments, fit_kmeans, group_moments, silhouettes
 from marketlens.schemas import INSTRUMENT
 
-MAX_SECTORS = 10_000
-
 
 def with_sector(instruments: DataFrame, listings: DataFrame) -> DataFrame:
     """Add the listed ``sector``, which is null if unknown, to rows with one instrument each."""
@@ -55,10 +53,7 @@ class SectorGroups:
     @classmethod
     def build(cls, vectors: DataFrame, width: int, listings: DataFrame) -> Self:
         labelled = materialize(with_sector(vectors, listings))
-        sectors = labelled.select("sector").dropna().distinct().orderBy("sector")
-        names = [row.sector for row in sectors.limit(MAX_SECTORS + 1).collect()]
-        if len(names) > MAX_SECTORS:
-            raise ValueError(f"The listings name more than {MAX_SECTORS} sectors; that is no classification.")
+        names = sorted(row.sector for row in labelled.select("sector").dropna().distinct().collect())
         number = F.array_position(F.lit(names).cast("array<string>"), F.col("sector")) - 1
         instruments = labelled.withColumn("group", F.coalesce(number, F.lit(-1)))
         return cls(instruments, names, group_moments(instruments.dropna(subset="sector"), len(names), width))

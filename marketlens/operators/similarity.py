@@ -15,13 +15,13 @@ from marketlens.schemas import INSTRUMENT
 from marketlens.search.cells import CellIndex, build_index
 from marketlens.search.metrics import Jaccard, MinHashJaccard
 
-APPROXIMATE_RECALL = 0.99
+APPROXIMATE_DEPTH = 3.0  # In standard deviations; see ``CellIndex``. It finds about 99 matches in 100.
 
 
 class Search(StrEnum):
     """How matches are found. All three report true distances; the last two may miss a few matches.
 
-    ``APPROXIMATE`` skips unpromising parts of a large index to save work. ``MINHASH`` keeps only the
+    ``APPROXIMATE`` skips unpromising cells to save work. ``MINHASH`` keeps only the
     pairs that agree in a hash table, and so gives the very results of MLlib's similarity join.
     """
 
@@ -29,6 +29,14 @@ class Search(StrEnum):
     APPROXIMATE = "approximate"
     MINHASH = "minhash"
 
+    @property
+    def metric(self) -> Jaccard:
+        return MinHashJaccard(HASH_TABLES) if self is Search.MINHASH else Jaccard()
+
+    @property
+    def depth(self) -> float | None:
+        return APPROXIMATE_DEPTH if self is Search.APPROXIMATE else None
+
 
 def indexed_instruments(bits: DataFrame) -> DataFrame:
     """Save the instruments' ``bit_string`` and its packed ``vector``. An empty set has no distance and is left out."""
@@ -50,8 +58,7 @@ class SimilarityIndex:
     @classmethod
     def build(cls, bits: DataFrame, search: Search = Search.EXACT) -> Self:
         """Index (ticker, source, bit_string) rows."""
-        instruments, metric = indexed_instruments(bits), Jaccard()
-        if Search(search) is Search.MINHASH:
-            instruments, metric = with_signed_vector(instruments), MinHashJaccard(HASH_TABLES)
-        recall = APPROXIMATE_RECALL if search == Search.APPROXIMATE else None
-        return cls(instruments, build_index(etf_targets(instruments), metric, recall))
+        instruments, search = indexed_instruments(bits), Search(search)
+        if search is Search.MINHASH:
+            instruments = with_signed_vector(instruments)
+        return cls(instruments, build_index(etf_targets(instruments), search.metric, search.depth))

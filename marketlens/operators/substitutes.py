@@ -4,19 +4,18 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.components import connected_components, merge_components
 from marketlens.dataflow.scratch import materialize
 from marketlens.dataflow.skew import lookup_join
-from marketlens.functions.arrays import group_blocks, to_numpy, true_places
+from marketlens.functions.arrays import to_numpy, true_places
 from marketlens.operators.similarity import etf_targets
 from marketlens.search.cells import build_index
 from marketlens.search.metrics import Jaccard
 from marketlens.search.pairs import single_vector_queries
-from marketlens.search.tiles import join_tiles
+from marketlens.search.tiles import Tile, join_tiles
 
 LINK_THRESHOLD = 0.25
 
@@ -53,19 +52,23 @@ def substitute_groups(instruments: DataFrame, threshold: float = LINK_THRESHOLD)
     )
 
 
-def _spanning_forest(threshold: float, queries: pa.Table, targets: pa.Table) -> Iterator[dict]:
-    """An edge from each query to its first close target, and from each target to the root of its tree."""
-    target_vectors, weights = to_numpy(targets["vector"]), to_numpy(targets["weight"])
-    roots = np.arange(len(targets))
-    for rows, vectors in group_blocks(queries["vectors"], len(targets)):
-        owners, close = true_places(Jaccard().distances(vectors, target_vectors) < threshold)
-        linked, starts, counts = np.unique(owners, return_index=True, return_counts=True)
-        roots = merge_components(roots, np.repeat(close[starts], counts), close)
-        yield {
-            "left": queries["query"].take(rows[linked]),
-            "right": targets["name"].take(close[starts]),
-            "n_close": np.add.reduceat(weights[close], starts),
-        }
+def _spanning_forest(threshold: float, tile: Tile) -> Iterator[dict]:
+    """An edge from each query to one of its close targets, and from each target to the root of its tree."""
+    queries, targets = tile.queries, tile.targets
+    weights, roots = to_numpy(targets["weight"]), np.arange(len(targets))
+    anchors, n_close = np.full(len(queries), -1), np.zeros(len(queries), np.int64)
+    for block in tile.blocks(Jaccard()):
+        owners, close = true_places(block.distances < threshold)
+        rows, close = block.rows[owners], block.columns[close]
+        anchors[rows] = np.where(anchors[rows] < 0, close, anchors[rows])
+        roots = merge_components(roots, anchors[rows], close)
+        np.add.at(n_close, rows, weights[close])
+    linked = np.flatnonzero(n_close)
+    yield {
+        "left": queries["query"].take(linked),
+        "right": targets["name"].take(anchors[linked]),
+        "n_close": n_close[linked],
+    }
     joined = np.flatnonzero(roots != np.arange(len(targets)))
     yield {
         "left": targets["name"].take(joined),

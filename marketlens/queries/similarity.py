@@ -6,13 +6,11 @@ from marketlens.operators import neighbours
 from marketlens.operators.holdings import resolve_symbols
 from marketlens.operators.minhash import minhash_recall
 from marketlens.operators.recommend import THRESHOLD
-from marketlens.operators.similarity import Search
+from marketlens.operators.similarity import APPROXIMATE_DEPTH, Search
 from marketlens.operators.substitutes import substitute_groups
 from marketlens.queries.inputs import stored_bars, stored_index, stored_instruments, stored_universe
 from marketlens.sources.tables import read_table
 
-LOOK_ALIKE_RECALL = 0.96
-
 
 def resolve_holdings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The symbols that investors typed, matched to the index, with the reason where one is left out."""
@@ -52,7 +50,7 @@ def nearest_etfs_by_cosine(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_instruments_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ten look-alikes for every stock and ETF, from the few cells of the universe that are nearest to it."""
-    return neighbours.nearest_instruments(stored_instruments(spark, tables_dir), recall=LOOK_ALIKE_RECALL)
+    return neighbours.nearest_instruments(stored_instruments(spark, tables_dir), depth=APPROXIMATE_DEPTH)
 
 
 def etf_substitute_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

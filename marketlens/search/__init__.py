@@ -1,7 +1,7 @@
 """Similarity joins between *queries* and named *targets*, in which no table of candidate pairs exists.
 
-``cells`` groups similar targets. From their ``directory``, ``routing`` picks the cells that can hold a
-query's results. ``tiles`` joins the two sides on the cell, in pieces of bounded size. ``pairs`` and
-``ranking`` compare the vectors of a piece in NumPy and emit only what qualifies. Neither side is
-broadcast or collected.
+``cells`` groups similar targets into small cells, and neighbouring cells into shelves. From their
+``directory``, ``routing`` picks the cells that can hold a query's results. ``tiles`` joins the two
+sides on the shelf, in pieces of bounded size, and compares a query with the picked cells alone.
+``pairs`` and ``ranking`` emit only what qualifies. Neither side is broadcast or collected.
 """

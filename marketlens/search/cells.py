@@ -1,40 +1,34 @@
 """An index of targets in cells of similar vectors, through which queries find the cells that they need."""
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
-from math import inf, isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.reductions import stable_sample
 from marketlens.dataflow.scratch import materialize
 from marketlens.search.directory import Directory, place_in_cells
 from marketlens.search.metrics import Metric
-from marketlens.search.routing import Choice, Depth, choose_home, choose_within_reach, route_batches
-
-# Sending a query to a cell costs as much as a few hundred comparisons. Exact searches visit most
-# cells of a small index and so need large ones; approximate searches visit few.
-EXACT_CELL_TARGETS = 1024
-APPROXIMATE_CELL_TARGETS = 128
-MIN_CENTRES = 4
-CALIBRATION_QUERIES = 1000
+from marketlens.search.routing import VISITS_TYPE, Choice, choose_home, choose_within_reach, route_batches
 
 
 @dataclass(frozen=True)
 class CellIndex:
-    """Saved targets with their ``cell``. Without a directory, each scope is one cell.
+    """Saved targets with their ``cell`` and ``shelf``.
+
+    Without a ``depth``, searches are exact. With one, they also skip a cell whose mean distance is more
+    than that many standard deviations out of reach. The rule is the same for every query and size.
 
-    Routing takes rows with a ``query`` id, ``vectors`` and a ``scope``, sets their ``cells`` and
-    ``depths``, and saves the result.
+    Routing takes rows with a ``query`` id, ``vectors`` and a ``scope``, sets their ``visits``, and saves them.
     """
 
-    metric: Metric
     targets: DataFrame
-    n_targets: int
-    directory: Directory | None = None
-    recall: float | None = None
+    directory: Directory
+    depth: float | None = None
+
+    @property
+    def metric(self) -> Metric:
+        return self.directory.metric
 
     def route_home(self, queries: DataFrame) -> DataFrame:
         """To the nearest cells that can fill each query's list."""
@@ -42,49 +36,24 @@ class CellIndex:
 
     def route_within_reach(self, queries: DataFrame) -> DataFrame:
         """To every cell not yet visited that may hold a target within the query's ``reach``."""
-        return self._route(queries, partial(choose_within_reach, None, inf))
-
-    def route_for_recall(self, queries: DataFrame, depth: Depth, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The same, but in an approximate index only as deep as the share ``recall`` of the results lies.
-
-        That depth is read off the exact results of ``search`` for a sample of the queries.
-        """
-        if self.recall is None:
-            return self.route_within_reach(queries)
-        sample = stable_sample(queries.drop("cells", "depths"), "query", CALIBRATION_QUERIES)
-        results = search(self._route(sample, partial(choose_within_reach, depth, inf)))
-        max_depth = results.agg(F.coalesce(F.percentile("depth", self.recall), F.lit(inf))).first()[0]
-        return self._route(queries, partial(choose_within_reach, depth, max_depth))
+        return self._route(queries, partial(choose_within_reach, self.depth))
 
     def _route(self, queries: DataFrame, choose: Choice) -> DataFrame:
-        unpruned = to_whole_scope(queries.drop("cells", "depths"))
-        if self.directory is None:
-            return materialize(unpruned)
+        schema = queries.drop("visits").withColumn("visits", F.lit(None).cast(VISITS_TYPE)).schema
         # Routing is much work per byte, so Spark's own choice of partitions would leave cores idle.
         n_tasks = queries.sparkSession.sparkContext.defaultParallelism
         spread = queries.where(F.col("scope") < len(self.directory.sizes)).repartition(n_tasks, "query", "vectors")
-        return materialize(spread.mapInArrow(partial(route_batches, self.directory, choose), unpruned.schema))
-
-
-def to_whole_scope(queries: DataFrame) -> DataFrame:
-    return queries.withColumns({"cells": F.array("scope"), "depths": F.array(F.lit(0.0))})
+        return materialize(spread.mapInArrow(partial(route_batches, self.directory, choose), schema))
 
 
 def with_defaults(rows: DataFrame, **defaults: Column) -> DataFrame:
     return rows.withColumns({name: value for name, value in defaults.items() if name not in rows.columns})
 
 
-def build_index(targets: DataFrame, metric: Metric, recall: float | None = None) -> CellIndex:
-    """Index rows with a unique ``name`` and a ``vector``, for exact searches unless a ``recall`` is given.
+def build_index(targets: DataFrame, metric: Metric, depth: float | None = None) -> CellIndex:
+    """Index saved rows with a unique ``name`` and a ``vector``. Only an index of bit sets can have a ``depth``.
 
     Two columns are optional. A query only sees the targets of its own ``scope``, a small number from
     0. It can also exclude targets by ``tag``, which defaults to the name.
     """
-    targets = with_defaults(targets, scope=F.lit(0), tag=F.col("name"))
-    n_targets = targets.count()
-    cell_targets = EXACT_CELL_TARGETS if recall is None else APPROXIMATE_CELL_TARGETS
-    n_centres = min(n_targets // cell_targets, isqrt(n_targets))
-    if n_centres < MIN_CENTRES:
-        return CellIndex(metric, targets.withColumn("cell", F.col("scope")), n_targets)
-    placed, directory = place_in_cells(targets, metric, n_centres)
-    return CellIndex(metric, placed, n_targets, directory, recall)
+    return CellIndex(*place_in_cells(with_defaults(targets, scope=F.lit(0), tag=F.col("name")), metric), depth)

@@ -1,81 +1,124 @@
 """The directory of a cell index: the only part of it that is shared with all tasks.
 
-It holds at most ``MAX_CENTRES`` centres, found on a sample of the targets, and a few numbers about
-the members of each cell. That is enough to bound and to estimate how near a cell is to any point.
+It holds the mean of each cell and a few numbers about its members, which is enough to bound how near
+the cell is to any point. For n targets there are ``CELLS_PER_ROOT`` * sqrt(n) cells, so the directory
+of a billion bit sets of 108 bits takes under 100 MB.
 """
 
 from dataclasses import dataclass
 from functools import partial
-from math import inf
+from math import ceil, inf, sqrt
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.reductions import sample_distinct_vectors
+from marketlens.dataflow.kmeans import fit_kmeans
 from marketlens.dataflow.scratch import materialize
-from marketlens.functions.arrays import numpy_udf, to_numpy
-from marketlens.functions.geometry import nearest_centre, settle_centres, squared_distances
+from marketlens.functions.arrays import numpy_udf, to_arrow, to_numpy
+from marketlens.functions.geometry import nearest_centre, squared_distances, squared_norms
 from marketlens.search.metrics import Metric
 
-MAX_CENTRES = 8192
-SAMPLE_VECTORS_PER_CENTRE = 24
-SETTLING_STEPS = 8
+CELLS_PER_ROOT = 3
+SHELF_TARGETS = 1024  # Sending a query somewhere costs as much as a few hundred comparisons.
+LLOYD_STEPS = 1
 CENTRE_GRID = 1024  # On this grid, sums over bits are exact, so equal queries are routed alike.
 
+DIRECTORY_SCHEMA = "number bigint, centre array<double>, facts array<double>"
+N_FACTS = 5
+
 
 @dataclass(frozen=True)
 class Directory:
-    """``sizes`` and ``spreads`` have shape (scopes, centres); ``lows`` and ``highs`` hold two such arrays.
+    """``facts`` has shape (5, scopes, centres): a cell's size, and the two lows and two highs of its sketches.
 
-    A spread is the expected distance between two members; lows and highs enclose the members' sketches.
-    The methods take points and their scopes, and give one value per point and centre.
+    The measuring methods take points and their scopes, and give one value per point and centre.
     """
 
     metric: Metric
     centres: np.ndarray
-    sizes: np.ndarray
-    spreads: np.ndarray
-    lows: np.ndarray
-    highs: np.ndarray
+    facts: np.ndarray
+
+    @classmethod
+    def from_frame(cls, metric: Metric, rows: DataFrame) -> Self:
+        table = rows.toArrow().sort_by("number")
+        facts = to_numpy(table["facts"]).T
+        return cls(metric, to_numpy(table["centre"]), facts.reshape(N_FACTS, len(facts) // N_FACTS, len(table)))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        columns = {"number": np.arange(len(self.centres)), "centre": self.centres, "facts": np.vstack(self.facts).T}
+        return spark.createDataFrame(pa.table({name: to_arrow(values) for name, values in columns.items()}))
+
+    @property
+    def sizes(self) -> np.ndarray:
+        return self.facts[0]
 
-    def lower_bounds(self, points: np.ndarray, scopes: np.ndarray) -> np.ndarray:
+    @property
+    def cells_per_shelf(self) -> int:
+        return max(1, int(SHELF_TARGETS * self.sizes.size / max(self.sizes.sum(), 1)))
+
+    def lower_bounds(self, points: np.ndarray, scopes: np.ndarray, depth: float | None = None) -> np.ndarray:
+        """No member of the cell is nearer than this. With a ``depth``, hardly any is."""
         sketches = self.metric.sketches(points, self.centres)
-        closest_possible = np.clip(sketches, self.lows[:, scopes], self.highs[:, scopes])
-        return np.where(self.sizes[scopes] > 0, self.metric.sketch_distances(sketches, closest_possible), inf)
+        closest_possible = np.clip(sketches, self.facts[1:3, scopes], self.facts[3:5, scopes])
+        bounds = self.metric.sketch_distances(sketches, closest_possible)
+        if depth is not None:
+            bounds = np.maximum(bounds, self.metric.likely_bounds(points, self.centres, depth))
+        return np.where(self.sizes[scopes] > 0, bounds, inf)
 
     def centre_distances(self, points: np.ndarray, scopes: np.ndarray) -> np.ndarray:
         return np.where(self.sizes[scopes] > 0, squared_distances(points, self.centres), inf)
 
-    def expected_distances(self, points: np.ndarray, _scopes: np.ndarray) -> np.ndarray:
-        return self.metric.expected_distances(points, self.centres)
-
 
-def place_in_cells(targets: DataFrame, metric: Metric, n_centres: int) -> tuple[DataFrame, Directory]:
-    """Save the targets with the ``cell`` of their scope and nearest centre, and describe the cells."""
-    n_centres = min(n_centres, MAX_CENTRES)
-    sample = metric.points(sample_distinct_vectors(targets, n_centres * SAMPLE_VECTORS_PER_CENTRE))
-    centres = np.rint(settle_centres(sample, sample[:n_centres], SETTLING_STEPS) * CENTRE_GRID) / CENTRE_GRID
+def place_in_cells(targets: DataFrame, metric: Metric) -> tuple[DataFrame, Directory]:
+    """Save the targets with the ``cell`` of their scope and nearest centre, and its ``shelf``; describe the cells."""
+    n_centres = ceil(CELLS_PER_ROOT * sqrt(targets.count()))
+    if not n_centres:
+        nothing = Directory(metric, np.empty((0, 0)), np.empty((N_FACTS, 0, 0)))
+        return targets.withColumns({"cell": F.lit(0), "shelf": F.lit(0)}), nothing
+    centres, means = _fit_centres(targets, metric, n_centres)
 
-    place = numpy_udf(partial(_place, metric, centres), "array<double>")
-    centre, spread, *sketch = (F.col("place")[position] for position in range(4))
+    place = numpy_udf(partial(_place, metric, centres, means), "array<double>")
+    centre, *sketch = (F.col("place")[position] for position in range(3))
     placed = materialize(targets.withColumn("place", place("vector")))
     placed = placed.withColumn("cell", F.col("scope") * len(centres) + centre.cast("int"))
 
-    facts = [F.count("*"), F.round(F.avg(spread), 6), *map(F.min, sketch), *map(F.max, sketch)]
-    cells, *columns = map(to_numpy, placed.groupBy("cell").agg(*facts).toArrow().columns)
-    table = np.zeros((len(facts), cells.max() // len(centres) + 1, len(centres)))
-    table.reshape(len(facts), -1)[:, cells] = columns
-    return placed.drop("place"), Directory(metric, centres, table[0], table[1], lows=table[2:4], highs=table[4:6])
-
-
-def _place(metric: Metric, centres: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Per vector: its nearest centre, its expected distance to that cell's members, and its sketch there."""
+    facts = placed.groupBy("cell").agg(F.count("*"), *map(F.min, sketch), *map(F.max, sketch))
+    cells, *columns = map(to_numpy, facts.toArrow().columns)
+    table = np.zeros((N_FACTS, cells.max() // len(centres) + 1, len(centres)))
+    table.reshape(N_FACTS, -1)[:, cells] = columns
+    directory = Directory(metric, means, table)
+    return placed.withColumn("shelf", (F.col("cell") / directory.cells_per_shelf).cast("int")).drop("place"), directory
+
+
+def _fit_centres(targets: DataFrame, metric: Metric, n_centres: int) -> tuple[np.ndarray, np.ndarray]:
+    """K-means over all targets, from those that hash lowest: the used centres, and the means of their members."""
+    starts = targets.select("vector").distinct().orderBy(F.xxhash64("vector"), "vector").limit(n_centres)
+    starts = metric.points(to_numpy(starts.toArrow()["vector"]))
+    ((centres, members),) = fit_kmeans(targets, [starts], LLOYD_STEPS, coordinates=metric.points)
+    means = np.rint(members.means * CENTRE_GRID) / CENTRE_GRID
+    order = _neighbours_together(means, np.flatnonzero(members.counts))
+    return centres[order], means[order]
+
+
+def _neighbours_together(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Order ``rows`` by halving them again and again along their widest direction."""
+    if len(rows) <= 2:
+        return rows
+    own = points[rows]
+    one_end = own[squared_norms(own - own[0]).argmax()]
+    other_end = own[squared_norms(own - one_end).argmax()]
+    halves = np.array_split(rows[np.argsort(own @ (other_end - one_end), kind="stable")], 2)
+    return np.concatenate([_neighbours_together(points, half) for half in halves])
+
+
+def _place(metric: Metric, centres: np.ndarray, means: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Per vector: its nearest centre, and its sketch along that cell's mean."""
     points = metric.points(vectors)
     nearest = nearest_centre(points, centres)
-    places = np.empty((len(points), 3))
+    sketches = np.empty((len(points), 2))
     for number in np.unique(nearest):
-        members, centre = points[nearest == number], centres[[number]]
-        facts = [metric.expected_distances(members, centre), *metric.sketches(members, centre)]
-        places[nearest == number] = np.hstack(facts)
-    return np.column_stack([nearest, places])
+        sketches[nearest == number] = np.hstack(metric.sketches(points[nearest == number], means[[number]]))
+    return np.column_stack([nearest, sketches])

@@ -31,10 +31,6 @@ class Euclidean:
     def sketch_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return np.hypot(*(left - right))
 
-    def expected_distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        """Roughly the distance to a typical member of each cell."""
-        return self.distances(points, centres)
-
 
 class Cosine(Euclidean):
     """One minus the cosine between arrays of length 1, which is half their squared distance."""
@@ -72,9 +68,12 @@ class Jaccard:
     def sketch_distances(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         return 1 - np.minimum(left, right).sum(axis=0) / np.maximum(left, right).sum(axis=0)
 
-    def expected_distances(self, points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-        shared = points @ centres.T
-        return 1 - shared / (points.sum(axis=1, keepdims=True) + centres.sum(axis=1) - shared)
+    def likely_bounds(self, points: np.ndarray, means: np.ndarray, depth: float) -> np.ndarray:
+        """The mean distance to each cell's members less ``depth`` standard deviations, were their bits independent."""
+        shared, variances = points @ means.T, means * (1 - means)
+        either = points.sum(axis=1, keepdims=True) + means.sum(axis=1) - shared
+        variance = points @ variances.T + (shared / either) ** 2 * ((1 - points) @ variances.T)
+        return 1 - (shared + depth * np.sqrt(variance)) / either
 
 
 @dataclass(frozen=True)

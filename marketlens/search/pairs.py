@@ -3,16 +3,14 @@
 from collections.abc import Iterator
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.arrays import group_blocks, to_numpy, true_places
+from marketlens.functions.arrays import true_places
 from marketlens.functions.bits import jaccard_distance
 from marketlens.search.cells import CellIndex
 from marketlens.search.metrics import Jaccard, count_bits
-from marketlens.search.routing import match_depth
-from marketlens.search.tiles import join_tiles, query_field
+from marketlens.search.tiles import Tile, join_tiles, query_field
 
 
 def pairs_within(probes: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
@@ -21,14 +19,10 @@ def pairs_within(probes: DataFrame, index: CellIndex, threshold: float) -> DataF
     Returns (query, name, n_shared, n_either, distance). An approximate index misses some pairs, but
     those it finds are true ones with their true distance.
     """
-    queries = single_vector_queries(probes, threshold)
-    schema = f"{query_field(queries)}, name string, n_shared int, n_either int, depth double"
-
-    def search(routed: DataFrame) -> DataFrame:
-        return join_tiles(routed, index.targets, partial(_close_pairs, index.metric, threshold), schema)
-
-    pairs = search(index.route_for_recall(queries, match_depth, search))
-    return pairs.drop("depth").withColumn("distance", jaccard_distance(F.col("n_shared"), F.col("n_either")))
+    routed = index.route_within_reach(single_vector_queries(probes, threshold))
+    schema = f"{query_field(routed)}, name string, n_shared int, n_either int"
+    pairs = join_tiles(routed, index.targets, partial(_close_pairs, index.metric, threshold), schema)
+    return pairs.withColumn("distance", jaccard_distance(F.col("n_shared"), F.col("n_either")))
 
 
 def single_vector_queries(probes: DataFrame, reach: float) -> DataFrame:
@@ -37,15 +31,14 @@ def single_vector_queries(probes: DataFrame, reach: float) -> DataFrame:
     return probes.withColumns(columns).drop("vector")
 
 
-def _close_pairs(metric: Jaccard, threshold: float, queries: pa.Table, targets: pa.Table) -> Iterator[dict]:
-    target_vectors = to_numpy(targets["vector"])
-    for rows, vectors in group_blocks(queries["vectors"], len(target_vectors)):
-        left, right = true_places(metric.distances(vectors, target_vectors) < threshold)
-        left_words, right_words = metric.words(vectors)[left], metric.words(target_vectors)[right]
+def _close_pairs(metric: Jaccard, threshold: float, tile: Tile) -> Iterator[dict]:
+    query_words, target_words = metric.words(tile.vectors), metric.words(tile.target_vectors)
+    for block in tile.blocks(metric):
+        left, right = true_places(block.distances < threshold)
+        left_words, right_words = query_words[block.vector_numbers[left]], target_words[block.columns[right]]
         yield {
-            "query": queries["query"].take(rows[left]),
-            "name": targets["name"].take(right),
+            "query": tile.queries["query"].take(block.rows[left]),
+            "name": tile.targets["name"].take(block.columns[right]),
             "n_shared": count_bits(left_words & right_words),
             "n_either": count_bits(left_words | right_words),
-            "depth": queries["depth"].take(rows[left]),
         }

@@ -13,24 +13,24 @@ from math import inf
 from typing import Literal
 
 import numpy as np
-import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import cut_into_pieces, split_heavy_groups, top_per_group
-from marketlens.functions.arrays import group_blocks, numpy_udf, to_numpy, true_places
+from marketlens.dataflow.skew import cut_into_pieces, salted_join, split_heavy_groups, top_per_group
+from marketlens.functions.arrays import numpy_udf, to_numpy, true_places
+from marketlens.functions.ragged import ranges
 from marketlens.search.cells import CellIndex, with_defaults
 from marketlens.search.metrics import OUT_OF_REACH, Metric
-from marketlens.search.routing import ranking_depth
-from marketlens.search.tiles import join_tiles, query_field
+from marketlens.search.tiles import Tile, join_tiles, query_field
 
 MAX_PACKED_MEMBERS = 1024
+PENDING_CANDIDATES = 1 << 16  # A tile cuts its lists back to length whenever it has gathered this many more.
 HALF_TOLERANCE = 1e-8  # In units of the last place: a mean that is exactly a half on paper goes up.
 
 GROUP_COLUMNS = ["query", "top_n", "threshold", "scope"]
-CANDIDATE_FIELDS = "top_n int, name string, tag string, score double, n_matched bigint, depth double"
+CANDIDATE_FIELDS = "top_n int, name string, tag string, score double, n_matched bigint"
 
 
 @dataclass(frozen=True)
@@ -45,18 +45,17 @@ class Scoring:
     places: int | None = None
     most_matches_first: bool = False
 
-    def summarise(self, distances: np.ndarray, thresholds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The statistic and number of matches, from ``distances`` of shape (groups, members, targets)."""
-        n_members = distances.shape[1]
-        matches = distances < np.minimum(thresholds, OUT_OF_REACH)[:, None, None]
-        n_matched = matches.view(np.uint8).sum(axis=1, dtype=np.min_scalar_type(n_members))
-        if n_members == 1:
-            return distances[:, 0], n_matched
-        if self.statistic == "min":
-            return distances.min(axis=1), n_matched
-        if self.statistic == "max":
-            return (distances * matches).max(axis=1), n_matched
-        return np.einsum("gmt,gmt->gt", distances, matches) / (n_matched + (n_matched == 0)), n_matched
+    def summarise(self, slots: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """From matches, each with the slot of its group and target: the used slots, their scores and their matches."""
+        counts = np.bincount(slots)
+        used = np.flatnonzero(counts)
+        if self.statistic == "mean":
+            statistics = np.bincount(slots, distances)[used] / counts[used]
+        else:
+            extremes = np.full(len(counts), inf if self.statistic == "min" else -inf)
+            (np.minimum if self.statistic == "min" else np.maximum).at(extremes, slots, distances)
+            statistics = extremes[used]
+        return used, self.finish(statistics, counts[used]), counts[used]
 
     def finish(self, statistic: np.ndarray, n_matched: np.ndarray) -> np.ndarray:
         if self.places is not None:
@@ -77,11 +76,11 @@ def best_targets(members: DataFrame, index: CellIndex, scoring: Scoring) -> Data
     """
     members = with_defaults(members, threshold=F.lit(inf), scope=F.lit(0), excluded=F.lit(None).cast("string"))
     small, large = split_heavy_groups(members, ["query"], MAX_PACKED_MEMBERS)
-    candidates = _search_whole_groups(pack_members(small, GROUP_COLUMNS), index, scoring)
+    best = _search_distinct_groups(_pack_members(small, GROUP_COLUMNS), index, scoring)
     if large is not None:
-        pieces = pack_members(cut_into_pieces(large, ["query"], MAX_PACKED_MEMBERS), [*GROUP_COLUMNS, "piece"])
-        candidates = candidates.unionByName(_search_pieces(pieces, index, scoring), allowMissingColumns=True)
-    return _keep_best(candidates).select("query", "name", "tag", "rank", "score", "n_matched")
+        pieces = _pack_members(cut_into_pieces(large, ["query"], MAX_PACKED_MEMBERS), [*GROUP_COLUMNS, "piece"])
+        best = best.unionByName(_search_pieces(pieces, index, scoring))
+    return best.select("query", "name", "tag", "rank", "score", "n_matched")
 
 
 def nearest_targets(probes: DataFrame, index: CellIndex, k: int, places: int | None = None) -> DataFrame:
@@ -95,30 +94,35 @@ def nearest_targets(probes: DataFrame, index: CellIndex, k: int, places: int | N
         F.lit(inf).alias("threshold"),
         F.lit(inf).alias("reach"),
     )
-    candidates = _search_whole_groups(groups, index, Scoring("min", places))
-    return _keep_best(candidates).select("query", "name", "rank", "score")
+    return _search_whole_groups(groups, index, Scoring("min", places)).select("query", "name", "rank", "score")
 
 
-def pack_members(members: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per group, for groups whose size has been checked. Sorted, so that a rerun task gives the same row."""
-    lists = [F.sort_array(F.collect_list("vector")).alias("vectors"), F.collect_set("excluded").alias("excluded")]
-    return members.groupBy(*keys).agg(*lists).withColumn("reach", F.col("threshold"))
+def _pack_members(members: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per group, for groups whose size has been checked. Sorted, so that equal groups give equal rows."""
+    lists = {"vectors": F.collect_list("vector"), "excluded": F.collect_set("excluded")}
+    groups = members.groupBy(*keys).agg(*(F.sort_array(values).alias(name) for name, values in lists.items()))
+    return groups.withColumn("reach", F.col("threshold"))
 
 
-def _search_whole_groups(groups: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
-    def score(routed: DataFrame) -> DataFrame:
-        return _score_tiles(routed, index, scoring)
+def _search_distinct_groups(groups: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
+    """Groups that differ in nothing but their id are searched once, under a digest of what they hold."""
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*groups.drop("query").columns)), 256))
+    groups = materialize(groups.withColumns({"asker": F.col("query"), "query": digest}))
+    best = _search_whole_groups(groups.drop("asker").distinct(), index, scoring)
+    answered = salted_join(groups.select("asker", "query"), best, ["query"])
+    return answered.drop("query").withColumnRenamed("asker", "query")
+
 
-    if index.directory is None or scoring.most_matches_first:
-        return score(index.route_within_reach(groups))
+def _search_whole_groups(groups: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
+    if scoring.most_matches_first:
+        return _keep_best(_score_tiles(index.route_within_reach(groups), index, scoring))
 
     at_home = index.route_home(groups)
-    found = materialize(_keep_best(score(at_home)))
+    found = materialize(_keep_best(_score_tiles(at_home, index, scoring)))
     last_scores = found.where(F.col("rank") == F.col("top_n")).select("query", "score")
     reach = F.least("threshold", F.col("score") + scoring.last_place)
     onward = at_home.join(last_scores, "query", "left").withColumn("reach", reach).drop("score")
-    elsewhere = score(index.route_for_recall(onward, ranking_depth, lambda routed: _keep_best(score(routed))))
-    return found.drop("rank").unionByName(elsewhere)
+    return _keep_best(found.drop("rank").unionByName(_score_tiles(index.route_within_reach(onward), index, scoring)))
 
 
 def _search_pieces(pieces: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
@@ -139,7 +143,7 @@ def _search_pieces(pieces: DataFrame, index: CellIndex, scoring: Scoring) -> Dat
         .withColumn("score", numpy_udf(scoring.finish, "double")("score", "n_matched"))
     )
     longest_list = pieces.agg(F.max("top_n")).first()[0]
-    return top_per_group(candidates, ["query"], ["score", "name"], longest_list).drop("rank")
+    return top_per_group(candidates, ["query"], ["score", "name"], longest_list).where("rank <= top_n")
 
 
 def _keep_best(candidates: DataFrame) -> DataFrame:
@@ -152,57 +156,58 @@ def _score_tiles(routed: DataFrame, index: CellIndex, scoring: Scoring, keep_all
     return join_tiles(routed, index.targets, compare, f"{query_field(routed)}, {CANDIDATE_FIELDS}")
 
 
-def _best_in_tile(
-    metric: Metric, scoring: Scoring, keep_all: bool, queries: pa.Table, targets: pa.Table
-) -> Iterator[dict]:
-    targets = targets.sort_by("name")
-    target_vectors = to_numpy(targets["vector"])
-    thresholds, reaches, top_ns = (to_numpy(queries[name]) for name in ["threshold", "reach", "top_n"])
-    exclusions = Exclusions(queries, targets)
-    found = []
-    for rows, vectors in group_blocks(queries["vectors"], len(targets)):
-        distances = metric.distances(vectors, target_vectors).reshape(len(rows), -1, len(targets))
-        statistics, n_matched = scoring.summarise(distances, thresholds[rows])
-        scores = scoring.finish(statistics * (n_matched > 0), n_matched)
-        qualifies = (n_matched > 0) & (scores <= reaches[rows, None] + scoring.last_place) & ~exclusions.of(rows)
-        groups, best = true_places(qualifies) if keep_all else _smallest_per_row(scores, qualifies, top_ns[rows])
-        found.append((rows[groups], best, scores[groups, best], n_matched[groups, best]))
-    if found:
-        rows, best, scores, n_matched = map(np.concatenate, zip(*found))
-        yield {
-            **{name: queries[name].take(rows) for name in ["query", "top_n", "depth"]},
-            **{name: targets[name].take(best) for name in ["name", "tag"]},
-            "score": scores,
-            "n_matched": n_matched,
-        }
-
-
-class Exclusions:
+def _best_in_tile(metric: Metric, scoring: Scoring, keep_all: bool, tile: Tile) -> Iterator[dict]:
+    thresholds, reaches, top_ns = (to_numpy(tile.queries[name]) for name in ["threshold", "reach", "top_n"])
+    thresholds, exclusions = np.minimum(thresholds, OUT_OF_REACH), _Exclusions(tile)
+    lists = _Lists(np.full(len(top_ns), len(tile.targets)) if keep_all else top_ns, reaches + scoring.last_place)
+    for block in tile.blocks(metric):
+        members, places = true_places(block.distances < thresholds[block.rows[block.owners], None])
+        slots = block.owners[members] * len(block.columns) + places
+        slots, scores, n_matched = scoring.summarise(slots, block.distances[members, places])
+        owners, places = np.divmod(slots, len(block.columns))
+        rows, columns = block.rows[owners], block.columns[places]
+        qualifies = np.flatnonzero((scores <= lists.reaches[rows]) & ~exclusions.of(rows, columns))
+        lists.add(*(values[qualifies] for values in [rows, columns, scores, n_matched]))
+    rows, columns, scores, n_matched = lists.best()
+    yield {
+        **{name: tile.queries[name].take(rows) for name in ["query", "top_n"]},
+        **{name: tile.targets[name].take(columns) for name in ["name", "tag"]},
+        "score": scores,
+        "n_matched": n_matched,
+    }
+
+
+class _Exclusions:
     """Which of a tile's targets its queries must not get."""
 
-    def __init__(self, queries: pa.Table, targets: pa.Table):
-        tags = pc.unique(targets["tag"])
-        self._n_tags = len(tags)
-        self._target_tags = to_numpy(pc.index_in(targets["tag"], tags))
-        self._excluded_tags = to_numpy(pc.index_in(pc.list_flatten(queries["excluded"]), tags).fill_null(len(tags)))
-        self._counts = to_numpy(pc.list_value_length(queries["excluded"]))
-        self._ends = np.cumsum(self._counts)
-
-    def of(self, rows: np.ndarray) -> np.ndarray:
-        """A mask of shape (rows, targets)."""
-        counts = self._counts[rows]
-        entries = np.arange(counts.sum()) + np.repeat(self._ends[rows] - np.cumsum(counts), counts)
-        is_excluded = np.zeros((len(rows), self._n_tags + 1), bool)
-        is_excluded[np.repeat(np.arange(len(rows)), counts), self._excluded_tags[entries]] = True
-        return is_excluded.take(self._target_tags, axis=1)
-
-
-def _smallest_per_row(scores: np.ndarray, qualifies: np.ndarray, limits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows and columns of each row's ``limit`` smallest qualifying scores; earlier columns win ties."""
-    place = np.clip(limits.max(), 1, scores.shape[1]) - 1
-    contenders = scores + ~qualifies * OUT_OF_REACH
-    contenders.partition(place, axis=1)
-    rows, columns = true_places(qualifies & (scores <= contenders[:, place, None]))
-    columns = columns[np.lexsort((scores[rows, columns], rows))]
-    kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < limits[rows]
-    return rows[kept], columns[kept]
+    def __init__(self, tile: Tile):
+        excluded, tags = tile.queries["excluded"], pc.unique(tile.targets["tag"])
+        self._target_tags = to_numpy(pc.index_in(tile.targets["tag"], tags))
+        self._is_excluded = np.zeros((len(excluded), len(tags) + 1), bool)
+        excluded_tags = pc.index_in(pc.list_flatten(excluded), tags).fill_null(len(tags))
+        self._is_excluded[to_numpy(pc.list_parent_indices(excluded)), to_numpy(excluded_tags)] = True
+
+    def of(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        return self._is_excluded[rows, self._target_tags[columns]]
+
+
+class _Lists:
+    """The best (row, column, score, n_matched) entries of each query row. Earlier columns win ties."""
+
+    def __init__(self, lengths: np.ndarray, reaches: np.ndarray):
+        self.lengths, self.reaches = lengths, reaches
+        self._entries, self._n_pending = [[np.empty(0, kind) for kind in [int, int, float, int]]], 0
+
+    def add(self, *entries: np.ndarray) -> None:
+        self._entries.append(entries)
+        self._n_pending += len(entries[0])
+        if self._n_pending > max(PENDING_CANDIDATES, len(self._entries[0][0])):
+            self._entries, self._n_pending = [self.best()], 0
+
+    def best(self) -> list[np.ndarray]:
+        """Also lowers the reach of every full list to its last score."""
+        rows, columns, scores, _ = entries = [np.concatenate(parts) for parts in zip(*self._entries)]
+        order = np.lexsort((columns, scores, rows))
+        room = self.lengths[rows[order]] - ranges(0, np.bincount(rows))
+        self.reaches[rows[order[room == 1]]] = scores[order[room == 1]]
+        return [values[order[room > 0]] for values in entries]

@@ -1,23 +1,20 @@
-"""Choose the cells that each query visits.
-
-An exact search skips a cell only if the directory's lower bound proves it useless. An approximate
-search also skips the cells beyond some *depth*, a measure of how unpromising a cell is for the query.
-"""
+"""Choose the cells that each query visits. A cell is skipped if the directory's lower bound puts it out of reach."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from math import inf
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from marketlens.functions.arrays import group_blocks, to_lists, to_numpy, true_places
+from marketlens.functions.ragged import opens_run
 from marketlens.search.directory import Directory
 
+VISITS_TYPE = "array<struct<shelf int, cells array<int>>>"
 BOUND_TOLERANCE = 1e-6
-DEPTH_PLACES = 3
-MATCH_MARGIN = 0.16  # A vector that is expected this far inside the threshold is taken to match for sure.
+HOME_LISTS = 3  # Home cells hold enough targets for this many lists, so that their best make a good one.
 
 
 @dataclass(frozen=True)
@@ -31,67 +28,50 @@ class QueryBlock:
     def column(self, name: str) -> np.ndarray:
         return to_numpy(self.queries[name])
 
-    def measure(self, method: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-        """The result of one of the directory's methods, in the shape (queries, vectors, centres)."""
+    def least(self, method: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """Per query and centre, the least that one of the directory's methods gives any of the query's vectors."""
         size = len(self.points) // len(self.queries)
-        return method(self.points, np.repeat(self.column("scope"), size)).reshape(len(self.queries), size, -1)
-
-
-# Both give one value per query and centre. A choice is whether to visit the cell, and its depth.
-Depth = Callable[[QueryBlock], np.ndarray]
-Choice = Callable[[QueryBlock], tuple[np.ndarray, np.ndarray]]
-
-
-def match_depth(block: QueryBlock) -> np.ndarray:
-    """For finding all targets within a threshold: the distance to a typical member of the cell."""
-    return block.measure(block.directory.expected_distances).min(axis=1)
-
+        values = method(self.points, np.repeat(self.column("scope"), size))
+        return values.reshape(len(self.queries), size, -1).min(axis=1)
 
-def ranking_depth(block: QueryBlock) -> np.ndarray:
-    """For finding the best targets: how much worse a score the cell promises than the most promising one.
 
-    The query's nearest vector counts in full, and the others as far as they are likely to match too.
-    The best members of a wide cell are nearer than its typical ones.
-    """
-    directory, scopes = block.directory, block.column("scope")
-    expected = block.measure(directory.expected_distances)
-    chances = np.clip((block.column("threshold")[:, None, None] - expected) / MATCH_MARGIN, 0, 1)
-    weights = np.maximum(chances, expected == expected.min(axis=1, keepdims=True))
-    promised = np.average(expected, axis=1, weights=weights) - directory.spreads[scopes] / 2
-    return promised - promised.min(axis=1, keepdims=True, where=directory.sizes[scopes] > 0, initial=inf)
+Choice = Callable[[QueryBlock], np.ndarray]  # Per query and centre, whether to visit the cell.
 
 
-def choose_home(block: QueryBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The nearest cells that together hold ``top_n`` targets beyond the ``excluded`` ones."""
-    order = block.measure(block.directory.centre_distances).min(axis=1).argsort(kind="stable")
+def choose_home(block: QueryBlock) -> np.ndarray:
+    """The nearest cells that together hold a few times ``top_n`` targets beyond the ``excluded`` ones."""
+    order = block.least(block.directory.centre_distances).argsort(kind="stable")
     sizes = np.take_along_axis(block.directory.sizes[block.column("scope")], order, axis=1)
-    wanted = block.column("top_n").astype(float) + to_numpy(pc.list_value_length(block.queries["excluded"]))
+    n_excluded = to_numpy(pc.list_value_length(block.queries["excluded"]))
+    wanted = HOME_LISTS * block.column("top_n").astype(float) + n_excluded
     chosen = np.zeros(order.shape, bool)
     np.put_along_axis(chosen, order, (sizes > 0) & (sizes.cumsum(axis=1) - sizes < wanted[:, None]), axis=1)
-    return chosen, np.zeros(order.shape)
+    return chosen
 
 
-def choose_within_reach(depth: Depth | None, max_depth: float, block: QueryBlock) -> tuple[np.ndarray, np.ndarray]:
-    """The cells that may hold a target within ``reach`` of one of the vectors, except the present ``cells``."""
-    bounds = block.measure(block.directory.lower_bounds).min(axis=1)
-    depths = depth(block).round(DEPTH_PLACES) if depth else np.zeros(bounds.shape)
-    chosen = (bounds < block.column("reach")[:, None] + BOUND_TOLERANCE) & (depths <= max_depth)
-    if "cells" in block.queries.schema.names:
-        visited = block.queries["cells"]
-        centres = to_numpy(pc.list_flatten(visited)) % len(block.directory.centres)
-        chosen[to_numpy(pc.list_parent_indices(visited)), centres] = False
-    return chosen, depths
+def choose_within_reach(depth: float | None, block: QueryBlock) -> np.ndarray:
+    """The cells that may hold a target within ``reach`` of one of the vectors, except those of earlier ``visits``."""
+    bounds = block.least(partial(block.directory.lower_bounds, depth=depth))
+    chosen = bounds < block.column("reach")[:, None] + BOUND_TOLERANCE
+    if "visits" in block.queries.schema.names:
+        visits = block.queries["visits"]
+        cells = pc.list_flatten(visits).field("cells")
+        owners = pc.list_parent_indices(visits).take(pc.list_parent_indices(cells))
+        chosen[to_numpy(owners), to_numpy(pc.list_flatten(cells)) % len(block.directory.centres)] = False
+    return chosen
 
 
 def route_batches(directory: Directory, choose: Choice, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Set the ``cells`` and ``depths`` of each query."""
-    n_centres = len(directory.centres)
+    """Set each query's ``visits``: its chosen cells, shelf by shelf."""
+    n_centres, cells_per_shelf = len(directory.centres), directory.cells_per_shelf
     for batch in batches:
-        kept = [name for name in batch.schema.names if name not in ("cells", "depths")]
+        kept = [name for name in batch.schema.names if name != "visits"]
         for rows, vectors in group_blocks(batch["vectors"], n_centres):
             block = QueryBlock(directory, batch.take(rows), directory.metric.points(vectors))
-            chosen, depths = choose(block)
-            owners, centres = true_places(chosen)
+            owners, centres = true_places(choose(block))
             cells = (block.column("scope")[owners] * n_centres + centres).astype(np.int32)
-            routed = block.queries.select(kept).append_column("cells", to_lists(chosen.sum(axis=1), cells))
-            yield routed.append_column("depths", to_lists(chosen.sum(axis=1), depths[chosen]))
+            firsts = np.flatnonzero(opens_run(owners) | opens_run(cells // cells_per_shelf))
+            fields = [cells[firsts] // cells_per_shelf, to_lists(np.diff(firsts, append=len(cells)), cells)]
+            visits = pa.StructArray.from_arrays(fields, ["shelf", "cells"])
+            n_visits = np.bincount(owners[firsts], minlength=len(rows))
+            yield block.queries.select(kept).append_column("visits", to_lists(n_visits, visits))

@@ -1,19 +1,25 @@
-"""An equi-join of queries and targets on ``cell`` whose groups have a bounded size on both sides.
+"""An equi-join of queries and targets on ``shelf`` whose groups have a bounded size on both sides.
 
-A crowded cell's targets are salted into *shards* and its queries into *lanes*. One shard with one
-lane is a *tile*, the unit of work, so even a cell with most of the data spreads over the cluster.
+A crowded shelf's targets are salted into *shards* and its queries into *lanes*. One shard with one
+lane is a *tile*, the unit of work, so even a shelf with most of the data spreads over the cluster.
 """
 
 from collections.abc import Callable, Iterator
 from math import ceil
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from marketlens.functions.arrays import row_blocks, to_numpy
 from marketlens.functions.columns import value_at
+from marketlens.functions.ragged import owners_of, ranges, starts_of
+from marketlens.search.metrics import Metric
 
 SHARD_TARGETS = 4096
 MIN_LANE_VECTORS = 256
@@ -22,30 +28,63 @@ COMPARISONS_PER_TASK = 1 << 18
 TILES_PER_TASK = 128
 MAX_TASKS = 100_000
 
-TILE = ["cell", "shard", "lane"]
+TILE = ["shelf", "shard", "lane"]
 
-Comparison = Callable[[pa.Table, pa.Table], Iterator[dict]]
+
+class Block(NamedTuple):
+    """The query ``rows`` that visit a cell, against some of the cell's target ``columns``.
+
+    Each of their vectors has a row of ``distances``, a number in the tile and an owner, which is a place in ``rows``.
+    """
+
+    rows: np.ndarray
+    columns: np.ndarray
+    owners: np.ndarray
+    vector_numbers: np.ndarray
+    distances: np.ndarray
+
+
+class Tile:
+    """The queries of a lane with their distinct ``vectors``, and the targets of a shard in order of name."""
+
+    def __init__(self, queries: pa.Table, targets: pa.Table):
+        self.queries, self.targets = queries.combine_chunks(), targets.sort_by("name").combine_chunks()
+        self.target_vectors = to_numpy(self.targets["vector"])
+        members = to_numpy(pc.list_flatten(self.queries["vectors"]))
+        self.vectors, self._numbers = np.unique(members, axis=0, return_inverse=True)
+        self._sizes = to_numpy(pc.list_value_length(self.queries["vectors"]))
+
+    def blocks(self, metric: Metric) -> Iterator[Block]:
+        """Compare the queries with the cells that they visit. A vector that several have is compared once."""
+        starts, visitors = starts_of(self._sizes), to_numpy(pc.list_parent_indices(self.queries["cells"]))
+        visited, stocked = to_numpy(pc.list_flatten(self.queries["cells"])), to_numpy(self.targets["cell"])
+        for cell in np.intersect1d(visited, stocked):
+            rows, columns = visitors[visited == cell], np.flatnonzero(stocked == cell)
+            numbers, owners = self._numbers[ranges(starts[rows], self._sizes[rows])], owners_of(self._sizes[rows])
+            needed, places = np.unique(numbers, return_inverse=True)
+            for part in row_blocks(len(columns), len(numbers)):
+                distances = metric.distances(self.vectors[needed], self.target_vectors[columns[part]])
+                yield Block(rows, columns[part], owners, numbers, distances[places])
 
 
 def join_tiles(
-    queries: DataFrame, targets: DataFrame, compare: Comparison, schema: str, shard_targets: int | None = None
+    queries: DataFrame, targets: DataFrame, compare: Callable[[Tile], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Call ``compare(queries, targets)`` on every tile; it yields batches of result columns.
+    """Call ``compare`` on every tile; it yields batches of result columns.
 
-    Queries have a ``query`` id, their ``vectors``, the ``cells`` to visit and the ``depths`` of
-    those. Targets have a ``name`` and a ``cell``. Both are read twice, so they should be saved.
+    Queries have a ``query`` id, their ``vectors`` and the ``visits`` that routing gave them. Targets
+    are those of a cell index. Both are read twice, so they should be saved.
     """
-    visits = queries.select("*", F.inline(F.arrays_zip("cells", "depths")).alias("cell", "depth"))
-    visits = visits.drop("cells", "depths")
-    loads = _cell_loads(visits, targets)
-    n_shards = {load.cell: ceil(load.n_targets / (shard_targets or SHARD_TARGETS)) for load in loads}
+    visits = queries.select("*", F.inline("visits")).drop("visits")
+    loads = _shelf_loads(visits, targets)
+    n_shards = {load.shelf: ceil(load.n_targets / SHARD_TARGETS) for load in loads}
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
     n_lanes = _count_lanes(n_cores, loads)
-    n_tiles = sum(n_shards[cell] * n_lanes[cell] for cell in n_shards)
+    n_tiles = sum(n_shards[shelf] * n_lanes[shelf] for shelf in n_shards)
     n_tasks = _count_tasks(n_cores, loads, n_tiles)
     if n_tiles > TILES_PER_TASK:
         targets = targets.repartition(n_tasks, "name")  # Copying them to so many lanes is work worth sharing.
-    n_parts = {"shard": value_at(n_shards, F.col("cell")), "lane": value_at(n_lanes, F.col("cell"))}
+    n_parts = {"shard": value_at(n_shards, F.col("shelf")), "lane": value_at(n_lanes, F.col("shelf"))}
 
     def spread(rows: DataFrame, salt_keys: list[str], own: str, other: str) -> GroupedData:
         salted = rows.where(n_parts[own] > 0).withColumn(own, F.pmod(F.hash(*salt_keys), n_parts[own]))
@@ -59,8 +98,9 @@ def join_tiles(
 
     def compare_tile(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
         has_both = tile_queries.num_rows and tile_targets.num_rows
-        results = compare(tile_queries.combine_chunks(), tile_targets.combine_chunks()) if has_both else []
-        return pa.concat_tables([arrow_schema.empty_table(), *(pa.table(part, arrow_schema) for part in results)])
+        results = compare(Tile(tile_queries, tile_targets)) if has_both else []
+        parts = [arrow_schema.empty_table(), *(pa.table(part, arrow_schema) for part in results)]
+        return pa.concat_tables(parts).combine_chunks()
 
     lanes = spread(visits, ["query", "vectors"], "lane", "shard")
     shards = spread(targets, ["name"], "shard", "lane")
@@ -72,11 +112,11 @@ def query_field(queries: DataFrame) -> str:
     return f"query {queries.schema['query'].dataType.simpleString()}"
 
 
-def _cell_loads(visits: DataFrame, targets: DataFrame) -> list[Row]:
-    """One row per cell that has both sides. The index bounds the number of cells."""
-    demand = visits.select("cell", F.size("vectors").alias("n_vectors"))
-    supply = targets.select("cell", F.lit(1).alias("n_targets"))
-    loads = demand.unionByName(supply, allowMissingColumns=True).groupBy("cell")
+def _shelf_loads(visits: DataFrame, targets: DataFrame) -> list[Row]:
+    """One row per shelf that has both sides. The index bounds the number of shelves."""
+    demand = visits.select("shelf", F.size("vectors").alias("n_vectors"))
+    supply = targets.select("shelf", F.lit(1).alias("n_targets"))
+    loads = demand.unionByName(supply, allowMissingColumns=True).groupBy("shelf")
     totals = loads.agg(F.sum("n_vectors").alias("n_vectors"), F.sum("n_targets").alias("n_targets"))
     return totals.where((F.col("n_vectors") > 0) & (F.col("n_targets") > 0)).collect()
 
@@ -85,7 +125,7 @@ def _count_lanes(n_cores: int, loads: list[Row]) -> dict[int, int]:
     """Each lane gets its own copy of the targets, so lanes are as long as keeping all cores busy allows."""
     fair_share = sum(load.n_vectors for load in loads) // (4 * n_cores)
     lane_vectors = min(max(fair_share, MIN_LANE_VECTORS), MAX_LANE_VECTORS)
-    return {load.cell: ceil(load.n_vectors / lane_vectors) for load in loads}
+    return {load.shelf: ceil(load.n_vectors / lane_vectors) for load in loads}
 
 
 def _count_tasks(n_cores: int, loads: list[Row], n_tiles: int) -> int:

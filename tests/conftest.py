@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from marketlens.dataflow import components, skew
-from marketlens.operators import co_holdings, cover, updates
-from marketlens.search import cells, ranking, tiles
+from marketlens.search import directory, ranking, tiles
 from marketlens.session import SETTINGS
 from marketlens.sources import keyed_table, price_files
 from tests.small_market import odd_tables, write_tables
@@ -15,13 +14,10 @@ JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m -XX:+UsePa
 
 TIGHT_LIMITS = {
     skew: {"HEAVY_GROUP_ROWS": 200, "BROADCAST_BYTES": -1},
-    cells: {"EXACT_CELL_TARGETS": 3, "APPROXIMATE_CELL_TARGETS": 3, "MIN_CENTRES": 2},
+    directory: {"SHELF_TARGETS": 8, "CELLS_PER_ROOT": 1.5},
     tiles: {"SHARD_TARGETS": 4, "MAX_LANE_VECTORS": 40},
-    ranking: {"MAX_PACKED_MEMBERS": 5},
+    ranking: {"MAX_PACKED_MEMBERS": 5, "PENDING_CANDIDATES": 3},
     components: {"MAX_TASK_EDGES": 6},
-    cover: {"MAX_TASK_HOLDINGS": 12},
-    co_holdings: {"MAX_ITEM_HOLDERS": 5},
-    updates: {"BUSY_MONTH_INSTRUMENTS": 5},
     keyed_table: {"MAX_CHANGE_FOLDERS": 2},
     price_files: {"MAX_WHOLE_FILE_BYTES": 50},
 }

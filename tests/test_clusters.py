@@ -1,11 +1,15 @@
-"""K-means on planted groups, with more vectors than its seeding sample holds."""
+"""K-means on planted groups and on vectors without any."""
+
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
+from marketlens.dataflow import kmeans
+from marketlens.dataflow.kmeans import Moments, silhouettes
 from marketlens.operators.clusters import sweep_clusters
-from marketlens.operators.kmeans import Moments, silhouettes
 from marketlens.sources.tables import constant_table
+from tests import brute_force
 from tests.support import rows_of, run_together
 
 
@@ -30,6 +34,17 @@ def test_planted_groups_are_found_however_the_rows_are_partitioned(spark):
     assert len(set(zip(groups, one))) == len(set(one)) == 5
 
 
+@pytest.mark.parametrize(("max_iterations", "settled_share"), [(2, 0.8), (30, 0.95)])
+def test_every_step_is_a_pass_over_all_vectors_within_the_budget(spark, monkeypatch, max_iterations, settled_share):
+    monkeypatch.setattr(kmeans, "_assign", Mock(wraps=kmeans._assign))
+    points = np.random.default_rng(4).normal(size=(6000, 12))
+    sweep = sweep_clusters(vector_table(spark, points).coalesce(2), [10, 25], max_iterations=max_iterations)
+    assert kmeans._assign.call_count == max_iterations + 1  # The last pass moves nothing.
+    assert [fit.members.counts.sum() for fit in sweep.fits] == [6000, 6000]
+    clusters = np.array([cluster for _, cluster in sorted(rows_of(sweep.clustered().select("ticker", "cluster")))])
+    assert (brute_force.nearest_group(points, points, clusters) == clusters).mean() >= settled_share
+
+
 def test_too_few_distinct_vectors_fail_clearly(spark):
     with pytest.raises(ValueError, match="Cannot cluster 5 distinct vectors"):
         sweep_clusters(vector_table(spark, np.tile(np.eye(5), (4, 1))))

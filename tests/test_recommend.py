@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.dataflow import skew
+from marketlens.dataflow.factorisation import ImplicitFactorisation
 from marketlens.operators import neighbours
 from marketlens.operators.co_holdings import recommend_from_co_holdings
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.recommend import named_portfolios, recommend, recommend_for_symbols
-from marketlens.operators.similarity import Search, SimilarityIndex
+from marketlens.operators.similarity import APPROXIMATE_DEPTH, Search, SimilarityIndex
 from marketlens.search import ranking
 from marketlens.sources.tables import constant_table
 from tests import brute_force
@@ -92,7 +94,7 @@ class TestApproximateSearch:
     def results(cls, holdings, index):
         searches = {
             "pairs": lambda: neighbours.holding_neighbours(holdings, index, 0.6),
-            "nearest": lambda: neighbours.nearest_instruments(index.instruments, recall=0.96),
+            "nearest": lambda: neighbours.nearest_instruments(index.instruments, depth=APPROXIMATE_DEPTH),
             "lists": lambda: recommend(portfolio_holdings(holdings, index.instruments), index),
         }
         return run_together(lambda name: rows_of(searches[name]()), searches)
@@ -128,8 +130,9 @@ class TestApproximateSearch:
     def test_a_holding_visits_few_cells(self, holdings, index, monkeypatch):
         monkeypatch.setattr(ranking, "join_tiles", Mock(wraps=ranking.join_tiles))
         recommend(portfolio_holdings(holdings.withColumn("portfolio_id", F.col("symbol")), index.instruments), index)
-        at_home, _calibration, onward = (call.args[0] for call in ranking.join_tiles.call_args_list)
-        n_visits = sum(routed.agg(F.avg(F.size("cells"))).first()[0] for routed in [at_home, onward])
+        at_home, onward = (call.args[0] for call in ranking.join_tiles.call_args_list)
+        n_cells = F.avg(F.size(F.flatten("visits.cells")))
+        n_visits = sum(routed.agg(n_cells).first()[0] for routed in [at_home, onward])
         assert n_visits < len(index.etfs.directory.centres) / 4
 
 
@@ -148,3 +151,22 @@ def test_collaborative_filtering_finds_held_out_etfs_better_than_popularity(spar
     n_hits = len(hidden & {row[:2] for row in rows_of(lists)})
     n_popular_hits = sum(count for _, count in Counter(ticker for _, ticker in hidden).most_common(10))
     assert n_hits >= 0.9 * len(hidden) > 4 * n_popular_hits
+
+
+def test_an_item_that_everyone_holds_gets_the_same_factors_whole_or_split(spark, monkeypatch):
+    rows = [(user, item, 1) for user in range(90) for item in ["hot", f"a{user % 7}", f"b{user % 5}"]]
+    interactions = constant_table(spark, rows, "user int, item string, count int")
+    model = ImplicitFactorisation(rank=3, confidence=10.0, ridge=0.5, n_sweeps=1, seed=1)
+
+    def factors(n_partitions: int) -> list[np.ndarray]:
+        sides = model.fit(interactions.repartition(n_partitions), "user", "item")
+        return [np.array([vector for _, vector in sorted(rows_of(side))]) for side in sides]
+
+    users, items = factors(1)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 20)
+    np.testing.assert_allclose(np.vstack(factors(6)), np.vstack([users, items]), rtol=1e-8)
+
+    own = items[[0, 7, 12]]  # Those of the first user.
+    normal_matrix = items.T @ items + 10 * own.T @ own + 0.5 * len(own) * np.eye(3)
+    np.testing.assert_allclose(normal_matrix @ users[0], 11 * own.sum(axis=0))
