@@ -1,5 +1,7 @@
 """Windows, joins and rankings that stay balanced when one key holds much of the data."""
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, DateType, NumericType, StringType, StructType
@@ -109,12 +111,30 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str =
     ``BROADCAST_BYTES``. Otherwise both sides are shuffled, with the heaviest keys salted.
     ``how`` is any join that keeps no unmatched lookup rows.
     """
-    row_bytes = ROW_BYTES + sum_of(_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema)
-    if lookup.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES:
+    if lookup.agg(_broadcast_bytes(lookup)).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
     return salted_join(rows, lookup, keys, how)
 
 
+def lookup_join_by_period(rows: DataFrame, lookup: DataFrame, keys: list[str], period: str, how: str) -> DataFrame:
+    """``lookup_join`` on ``keys`` and a ``period`` that is never null and has few values, such as a month.
+
+    A feed names its latest periods for nearly every key, and older ones for a few. As many quiet
+    periods as fit are broadcast together, so the busy ones never force a shuffle of the long history.
+    """
+    sizes = lookup.groupBy(period).agg(_broadcast_bytes(lookup).alias("size")).collect()
+    sizes.sort(key=lambda row: row.size)
+    totals = accumulate(row.size for row in sizes)
+    busy = [row[period] for row, so_far in zip(sizes, totals) if so_far > BROADCAST_BYTES]
+    keys, is_busy = [*keys, period], F.col(period).isin(busy)
+    joined = rows.where(~is_busy).join(F.broadcast(lookup.where(~is_busy)), keys, how)
+    return joined.unionByName(salted_join(rows.where(is_busy), lookup.where(is_busy), keys, how)) if busy else joined
+
+
+def _broadcast_bytes(lookup: DataFrame) -> Column:
+    return total(ROW_BYTES + sum_of(_bytes_of(F.col(field.name), field.dataType) for field in lookup.schema))
+
+
 def _bytes_of(value: Column, data_type: DataType) -> Column:
     """The size of a value in memory. Types that can't be measured are refused rather than guessed at."""
     match data_type:

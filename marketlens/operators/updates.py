@@ -4,13 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import lookup_join, top_per_group, whole_partition
+from marketlens.dataflow.skew import lookup_join, lookup_join_by_period, top_per_group, whole_partition
 from marketlens.functions.columns import any_of, month_start, total, year_month
 from marketlens.operators.returns import CleaningRules, valid_returns
 from marketlens.schemas import BAR_KEY, INSTRUMENT, MONTH_KEY, MONTHLY_VALUES
 
 INSTRUMENT_MONTH = [*INSTRUMENT, "month"]
-BUSY_MONTH_INSTRUMENTS = 100_000
 
 
 def winning_updates(updates: DataFrame) -> DataFrame:
@@ -69,20 +68,9 @@ def plan_revision(counts: DataFrame, updates: DataFrame, rules: CleaningRules) -
 
 
 def bars_in_months(bars: DataFrame, months: DataFrame) -> DataFrame:
-    """The bars of the saved (ticker, source, month) rows, with their ``month``.
-
-    A feed names its latest months for nearly every instrument, and older ones for a few. The busy
-    months are joined on their own, so that their size never forces a shuffle of the long history.
-    """
-    bars, months = bars.withColumn("month", month_start("trade_date")), months.select(*INSTRUMENT_MONTH)
-    sizes = months.groupBy("month").count()
-    busy = [row.month for row in sizes.where(F.col("count") > BUSY_MONTH_INSTRUMENTS).collect()]
-    is_busy = F.col("month").isin(busy)
-    selected = lookup_join(bars.where(~is_busy), months.where(~is_busy), INSTRUMENT_MONTH, "left_semi")
-    if not busy:
-        return selected
-    latest = bars.where(is_busy & (F.col("trade_date") >= min(busy)))
-    return selected.unionByName(lookup_join(latest, months.where(is_busy), INSTRUMENT_MONTH, "left_semi"))
+    """The bars of the saved (ticker, source, month) rows, with their ``month``."""
+    dated = bars.withColumn("month", month_start("trade_date"))
+    return lookup_join_by_period(dated, months.select(*INSTRUMENT_MONTH), INSTRUMENT, "month", "left_semi")
 
 
 def revised_returns(bars: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:

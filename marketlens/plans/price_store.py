@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join_by_period
 from marketlens.functions.columns import year_month
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, bare_returns, log_returns, monthly_statistics
 from marketlens.operators.updates import (
@@ -20,7 +21,7 @@ from marketlens.operators.updates import (
     valid_bar_counts,
     winning_updates,
 )
-from marketlens.schemas import BAR_COLUMNS, BAR_KEY, MONTH_KEY
+from marketlens.schemas import BAR_COLUMNS, BAR_KEY, INSTRUMENT, MONTH_KEY
 from marketlens.sources.keyed_table import KeyedTable
 
 STORED_RETURNS = f"{schemas.RETURNS}, year_month string"
@@ -39,10 +40,10 @@ class PriceStore:
         if rules.price != DEFAULT_RULES.price:
             raise ValueError(f"The stored returns are those of {DEFAULT_RULES.price}.")
         self.rules = rules
-        self._bars = KeyedTable(spark, f"{folder}/bars", schemas.BAR_UPDATES, BAR_KEY)
+        self._bars = KeyedTable(spark, f"{folder}/bars", schemas.BAR_UPDATES, BAR_KEY, year_month("trade_date"))
         self._undated = KeyedTable(spark, f"{folder}/undated_updates", schemas.BAR_UPDATES, ["update_id"])
         self._counts = KeyedTable(spark, f"{folder}/valid_bar_counts", VALID_BAR_COUNTS, INSTRUMENT_MONTH)
-        self._returns = KeyedTable(spark, f"{folder}/returns", STORED_RETURNS, MONTH_KEY)
+        self._returns = KeyedTable(spark, f"{folder}/returns", STORED_RETURNS, MONTH_KEY, F.col("year_month"))
         self._feed_returns = KeyedTable(spark, f"{folder}/feed_returns", FEED_RETURNS, MONTH_KEY)
         self._monthly = KeyedTable(spark, f"{folder}/monthly", schemas.MONTHLY_STATISTICS, MONTH_KEY)
 
@@ -110,12 +111,13 @@ class PriceStore:
         table.overwrite(rows)
 
     def _revise(self, winners: DataFrame) -> DataFrame | None:
-        """One pass over the bars serves every derived table.
+        """One pass over the bars of the affected months serves every derived table.
 
         The counts are written last, so a call that stopped halfway is planned in the same way again.
         """
         plan = materialize(plan_revision(self._counts.read(), winners, self.rules))
-        planned = self._bars.read(lambda rows: bars_in_months(rows, plan))
+        months = [row.year_month for row in plan.select("year_month").distinct().collect()]
+        planned = bars_in_months(self._bars.read(months), plan)
         bars = materialize(planned.where(~F.col("is_delete")).select(*INSTRUMENT_MONTH, *REVISED_COLUMNS))
         returns, stale = revised_returns(bars, plan, self.rules), plan.where("is_stale")
 
@@ -130,7 +132,7 @@ class PriceStore:
 
     def _revise_monthly(self, stale: DataFrame, returns: DataFrame) -> DataFrame:
         """Only the months whose statistics differ are written."""
-        old = self._monthly.read(lambda rows: rows.join(stale, MONTH_KEY, "left_semi"))
+        old = lookup_join_by_period(self._monthly.read(), stale[MONTH_KEY], INSTRUMENT, "year_month", "left_semi")
         changes = materialize(monthly_changes(old, monthly_statistics(returns)))
         self._monthly.replace(changes, changes.where(F.col("change_type") != "delete"))
         return changes

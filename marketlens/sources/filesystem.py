@@ -1,6 +1,7 @@
 """The few file-system calls that jobs need, on any storage that Spark can reach. None removes anything."""
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -30,8 +31,17 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def complete_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of the fully written folders directly inside ``folder``."""
-    filesystem, pattern = _locate(spark, f"{escape_glob(folder)}/*/{COMPLETION_MARKER}")
-    return sorted(marker.getPath().getParent().getName() for marker in filesystem.globStatus(pattern) or [])
+    return sorted(marker.getPath().getParent().getName() for marker in _glob(spark, folder, f"*/{COMPLETION_MARKER}"))
+
+
+def has_match(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_glob(spark, folder, pattern)) > 0
+
+
+def matching_files(spark: SparkSession, folder: str, pattern: str) -> list[tuple[str, int, int]]:
+    """The name, size and time of change of the files in ``folder`` that fit the glob ``pattern``."""
+    files = (found for found in _glob(spark, folder, pattern) if found.isFile())
+    return [(file.getPath().getName(), file.getLen(), file.getModificationTime()) for file in files]
 
 
 def count_files(spark: SparkSession, folder: str) -> int:
@@ -61,6 +71,11 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def _glob(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    filesystem, location = _locate(spark, f"{escape_glob(folder)}/{pattern}")
+    return filesystem.globStatus(location) or []
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -8,14 +8,14 @@ after, and running readers are not disturbed. A table has one writer at a time.
 
 import posixpath
 import uuid
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from marketlens.dataflow.skew import lookup_join, lookup_join_by_period
 from marketlens.sources import filesystem
 from marketlens.sources.outputs import load_bundle_part, read_folders, save_bundle
 
@@ -24,29 +24,32 @@ CHANGES = "changes"
 FOLDED = "folded"  # A change folder that stands for all earlier ones since the snapshot.
 MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.1
-
-Narrowing = Callable[[DataFrame], DataFrame]
-
-
-def _all_rows(rows: DataFrame) -> DataFrame:
-    return rows
+PERIOD = "period"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in which all rows of a ``key`` are replaced or removed together. It starts empty."""
+    """A table in which all rows of a ``key`` are replaced or removed together. It starts empty.
+
+    A long table names a ``period``: a text made from its key, such as the month. Its snapshot then has a
+    folder per period, and a period with few changes is read without a shuffle, however many others have.
+    """
 
     spark: SparkSession
     path: str
     schema: str
     key: list[str]
+    period: Column | None = None
 
     def exists(self) -> bool:
         return bool(self._folders())
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole contents."""
-        self._conform(rows).write.parquet(self._next_folder(SNAPSHOT))
+        rows = self._with_period(self._conform(rows))
+        if self.period is not None:
+            rows = rows.hint("rebalance", PERIOD).sortWithinPartitions(PERIOD, *self.key)
+        rows.write.partitionBy(PERIOD).parquet(self._next_folder(SNAPSHOT))
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the rows of the distinct ``keys`` and add ``rows``, in one step. Repeating it changes nothing."""
@@ -55,12 +58,10 @@ class KeyedTable:
         if len(changes) > MAX_CHANGE_FOLDERS:
             self._compact(snapshot, changes)
 
-    def read(self, narrow: Narrowing = _all_rows) -> DataFrame:
-        """The contents as of now; later writes don't change the returned rows.
-
-        ``narrow`` may filter the rows. It runs before the anti-join, which then sees only those.
-        """
-        return self._combine(*self._live_folders(), narrow)
+    def read(self, periods: list[str] | None = None) -> DataFrame:
+        """The contents as of now, or only those of some ``periods``. Later writes don't change the returned rows."""
+        rows = self._combine(*self._live_folders())
+        return (rows if periods is None else rows.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. The table never removes them; that is left to retention."""
@@ -73,16 +74,31 @@ class KeyedTable:
             self.overwrite(self._combine(snapshot, changes))
         else:
             keys = self._versions(changes, "keys").select(*self.key).distinct()
-            self._write_changes(keys, self._combine([], changes), FOLDED)
+            self._write_changes(keys, self._changed_rows(changes), FOLDED)
 
-    def _combine(self, snapshot: list[str], changes: list[str], narrow: Narrowing = _all_rows) -> DataFrame:
-        stored = read_folders(self.spark, snapshot, self.schema)
+    def _combine(self, snapshot: list[str], changes: list[str]) -> DataFrame:
+        stored = read_folders(self.spark, snapshot, f"{self.schema}, {PERIOD} string")
+        if snapshot and not filesystem.has_match(self.spark, snapshot[0], f"{PERIOD}=*"):
+            stored = self._with_period(stored)  # A snapshot without period folders.
         if not changes:
-            return narrow(stored)
-        rows = narrow(stored.withColumn("version", F.lit(0)).unionByName(self._versions(changes, "rows")))
-        keys = self._versions(changes, "keys")
-        is_replaced = [*(rows[name] == keys[name] for name in self.key), rows["version"] < keys["version"]]
-        return rows.join(keys, is_replaced, "left_anti").drop("version")
+            return stored
+        changed = self._with_period(self._changed_rows(changes))
+        if not snapshot:
+            return changed
+        keys = self._with_period(self._versions(changes, "keys").drop("version"))
+        return changed.unionByName(lookup_join_by_period(stored, keys, self.key, PERIOD, "left_anti"))
+
+    def _changed_rows(self, changes: list[str]) -> DataFrame:
+        """The rows of the change folders that no later one replaces."""
+        rows = self._versions(changes, "rows")
+        if len(changes) > 1:
+            latest = self._versions(changes, "keys").groupBy(*self.key).agg(F.max("version").alias("latest"))
+            rows = lookup_join(rows, latest, self.key, "left").where(F.col("version") >= F.coalesce("latest", F.lit(0)))
+        return self._conform(rows)
+
+    def _with_period(self, rows: DataFrame) -> DataFrame:
+        other = F.lit("other")
+        return rows.withColumn(PERIOD, other if self.period is None else F.coalesce(self.period, other))
 
     def _versions(self, changes: list[str], part: str) -> DataFrame:
         """The ``keys`` or ``rows`` of the change folders, numbered from 1 in ``version``."""
