@@ -32,7 +32,7 @@ def audit_files(files: DataFrame, lines: DataFrame) -> DataFrame:
         last_date=(F.max, trade_date),
     )
     status = (
-        F.when(F.col("is_hidden") | ~is_price_file(F.col("file_path")), "ignored")
+        F.when(~is_price_file(F.col("file_path")), "ignored")
         .when(F.col("has_header").isNull(), "empty")
         .when(~F.col("has_header"), "bad_header")
         .otherwise("loaded")

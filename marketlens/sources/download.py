@@ -1,17 +1,23 @@
 """A download folder: unpack one from an archive table, and list what it holds.
 
-Spark cannot read a file whose name starts with ``.`` or ``_`` or holds a colon. Such characters are
-therefore stored percent-escaped (``.DJI.csv`` as ``%2EDJI.csv``), and the readers restore them.
+Spark's readers skip a file whose name starts with ``.`` or ``_``, and fail on a colon. So that streams
+see every file of an archive, it is unpacked with such characters percent-escaped (``.DJI.csv`` as
+``%2EDJI.csv``), and the folder is marked. In any other folder, names mean what they say.
 """
 
+import io
+import os
 import posixpath
 import re
 import uuid
+from codecs import BOM_UTF8
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 
+import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +27,8 @@ from marketlens.sources import filesystem
 
 SOURCE_OF_FOLDER = {"stocks": STOCK, "etfs": ETF}
 STAGING_FOLDER = "_staging"
+ESCAPES_MARKER = f"{STAGING_FOLDER}/_NAMES_ARE_ESCAPED"
+LISTING_BATCH = 10_000
 
 # The percent sign is escaped only where it could be mistaken for an escape, and is restored last.
 NAME_ESCAPES = {".": "%2E", "_": "%5F", ":": "%3A", "%": "%25"}
@@ -34,8 +42,10 @@ def stored_path(file_path: str) -> str:
     return re.sub(NEEDS_ESCAPE, lambda found: NAME_ESCAPES[found.group()], file_path)
 
 
-def original_path(stored: Column) -> Column:
-    """The inverse of ``stored_path``."""
+def original_path(spark: SparkSession, data_dir: str, stored: Column) -> Column:
+    """The inverse of ``stored_path`` in a folder that ``unpack_archive`` wrote; in any other, the path itself."""
+    if not filesystem.exists(spark, f"{data_dir}/{ESCAPES_MARKER}"):
+        return stored
     for character, escape in NAME_ESCAPES.items():
         stored = F.replace(stored, F.lit(escape), F.lit(character))
     return stored
@@ -50,6 +60,7 @@ def unpack_archive(archive: DataFrame, data_dir: str) -> int:
     spark = archive.sparkSession
     for folder in [*SOURCE_OF_FOLDER, STAGING_FOLDER]:
         filesystem.make_folder(spark, f"{data_dir}/{folder}")
+    filesystem.touch(spark, f"{data_dir}/{ESCAPES_MARKER}")
     contents = archive.select("file_path", F.col("file_text").cast("binary"))
     written = contents.mapInArrow(partial(_write_files, filesystem.to_uri(spark, data_dir)), "n_files bigint")
     return written.agg(total("n_files")).first()[0]
@@ -62,10 +73,34 @@ def list_files(spark: SparkSession, data_dir: str) -> DataFrame:
     top_level = root.mapInArrow(partial(list_folders, False), root.schema)
     spread = top_level.where(F.col("path") != STAGING_FOLDER).repartition(len(SOURCE_OF_FOLDER))
     entries = spread.mapInArrow(partial(list_folders, True), root.schema)
-    return entries.where("is_file").select(
-        original_path(F.col("path")).alias("file_path"),
-        F.col("path").rlike(r"(^|/)[._]").alias("is_hidden"),
-    )
+    return entries.where("is_file").select(original_path(spark, data_dir, F.col("path")).alias("file_path"))
+
+
+def read_blocks(blocks: DataFrame, data_dir: str, block_bytes: int) -> DataFrame:
+    """Add a row per line, as ``value``, to (file_path, file_size, block) rows. Tasks open the files themselves.
+
+    A block has the lines that start in the ``block_bytes`` from its offset on, as with Spark's text reader.
+    """
+    read = partial(_read_blocks, filesystem.to_uri(blocks.sparkSession, data_dir), block_bytes)
+    lines = blocks.mapInArrow(read, blocks.withColumn("value", F.lit(b"")).schema)
+    return lines.withColumn("value", F.col("value").cast("string"))
+
+
+def _read_blocks(root_uri: str, block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    storage, root = _open_storage(root_uri)
+    for batch in batches:
+        for row, entry in enumerate(batch.to_pylist()):
+            start, lines = entry["block"], []
+            with io.BufferedReader(storage.open_input_file(f"{root}/{entry['file_path']}")) as file:
+                if start:
+                    file.seek(start - 1)
+                    file.readline()
+                elif file.read(len(BOM_UTF8)) != BOM_UTF8:
+                    file.seek(0)
+                if (n_left := start + block_bytes - file.tell()) > 0:
+                    text = file.read(n_left - 1) + file.readline()
+                    lines = text.removesuffix(b"\n").split(b"\n") if text else []
+            yield batch.take(np.full(len(lines), row)).append_column("value", pa.array(lines, pa.binary()))
 
 
 def _write_files(root_uri: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,9 +124,22 @@ def _list_folders(root_uri: str, recursive: bool, batches: Iterator[pa.RecordBat
         yield batch.filter(batch["is_file"])
         for entry in batch.to_pylist():
             if not entry["is_file"]:
-                found = storage.get_file_info(FileSelector(f"{root}/{entry['path']}", recursive=recursive))
-                rows = [{"path": posixpath.relpath(info.path, root), "is_file": info.is_file} for info in found]
-                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+                found = _entries(storage, f"{root}/{entry['path']}", recursive)
+                rows = ({"path": posixpath.relpath(path, root), "is_file": is_file} for path, is_file in found)
+                while some_rows := list(islice(rows, LISTING_BATCH)):
+                    yield pa.RecordBatch.from_pylist(some_rows, batch.schema)
+
+
+def _entries(storage: FileSystem, folder: str, recursive: bool) -> Iterator[tuple[str, bool]]:
+    """Paths, and whether each is a file. A mounted folder is streamed; remote storage answers a folder at a time."""
+    if isinstance(storage, LocalFileSystem):
+        entries = ((entry.path, not entry.is_dir()) for entry in os.scandir(folder))
+    else:
+        entries = ((info.path, info.type != FileType.Directory) for info in storage.get_file_info(FileSelector(folder)))
+    for path, is_file in entries:
+        yield path, is_file
+        if recursive and not is_file:
+            yield from _entries(storage, path, recursive)
 
 
 def _open_storage(uri: str) -> tuple[FileSystem, str]:

@@ -3,10 +3,12 @@
 Files are read as text and typed against the declared ``FILE_SCHEMA``. Spark's CSV reader would fail
 the job on one wrong header, or bind its columns wrongly, and can't say which line was malformed.
 A large file is read in *blocks* by many tasks; what concerns a whole file is worked out from one
-summary row per block.
+summary row per block. The few files that Spark takes for hidden, such as ``.DJI.csv``, are read too.
 """
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
@@ -17,8 +19,8 @@ from marketlens.dataflow.scratch import materialize
 from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.parsing import parse_date, parse_number
 from marketlens.sources import filesystem
-from marketlens.sources.download import SOURCE_OF_FOLDER, original_path
-from marketlens.sources.tables import landing_reader
+from marketlens.sources.download import SOURCE_OF_FOLDER, original_path, read_blocks
+from marketlens.sources.tables import constant_table, landing_reader
 
 
 class FileColumn(NamedTuple):
@@ -41,6 +43,11 @@ EXTENSION = ".csv"
 BYTE_ORDER_MARK = "\ufeff"
 MAX_WHOLE_FILE_BYTES = 4 << 20
 HEADERS_PER_RUN = 10_000
+FILE_FACTS = "file_path string, file_size bigint, changed_at bigint"
+
+Reader = DataFrameReader | DataStreamReader
+
+log = logging.getLogger(__name__)
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,30 +58,48 @@ def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``data_lines`` of a download. A file of ordinary size is opened once and checked as a whole."""
     is_small = F.col("file_size") <= MAX_WHOLE_FILE_BYTES
-    files = _scan(spark, spark.read.format("binaryFile"), data_dir).where(is_small)
+    files = _scan(spark, spark.read.format("binaryFile"), data_dir)
     text = F.concat(F.col("content").cast("string"), F.lit("\n"))
     unmarked = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.array_remove(F.split(F.replace(unmarked, F.lit("\r\n"), F.lit("\n")), "\n"), "")
     body = F.when(F.get("lines", 0) == HEADER, F.slice("lines", 2, F.size("lines")))
-    of_small_files = files.withColumn("lines", lines).select("file_path", F.explode(body).alias("line"))
+    parts = [files.where(is_small).withColumn("lines", lines).select("file_path", F.explode(body).alias("line"))]
 
-    large = read_lines(spark, data_dir).where(~is_small)
-    return of_small_files if large.isEmpty() else of_small_files.unionByName(data_lines(large))
+    # Naming the large files spares a second listing. The session holds their paths already.
+    if large := [row.path for row in files.where(~is_small).select("path").collect()]:
+        parts.append(data_lines(_lines(spark, spark.read, data_dir, large)))
+    if hidden := hidden_files(spark, data_dir):
+        parts.append(data_lines(_hidden_lines(spark, data_dir, hidden)))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the price files as (file_path, file_size, block, line), in file order within a block."""
-    return _lines(spark, spark.read, data_dir)
+    lines, hidden = _lines(spark, spark.read, data_dir), hidden_files(spark, data_dir)
+    return lines.unionByName(_hidden_lines(spark, data_dir, hidden)) if hidden else lines
+
+
+def hidden_files(spark: SparkSession, data_dir: str) -> list[tuple[str, int, int]]:
+    """The path, size and time of change of the price files that Spark's readers skip for their first character."""
+    return [
+        (f"{folder}/{name}", size, time)
+        for folder in SOURCE_OF_FOLDER
+        for name, size, time in filesystem.matching_files(spark, f"{data_dir}/{folder}", f"[._]*{EXTENSION}")
+    ]
 
 
 def download_fingerprint(spark: SparkSession, data_dir: str) -> str:
     """A word that changes when a non-empty price file is added, removed or rewritten. No file is opened."""
-    files = _scan(spark, spark.read.format("binaryFile"), data_dir)
-    return str(files.agg(F.bit_xor(F.xxhash64("file_path", "file_size", "modificationTime"))).first()[0])
+    hidden = constant_table(spark, hidden_files(spark, data_dir), FILE_FACTS)
+    others = _scan(spark, spark.read.format("binaryFile"), data_dir)
+    files = hidden.union(others.select("file_path", "file_size", F.unix_millis("modificationTime")))
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])
 
 
 def stream_lines(spark: SparkSession, data_dir: str, files_per_batch: int) -> DataFrame:
-    """``read_lines`` as a stream that delivers each file once and whole."""
+    """``read_lines`` as a stream that delivers each file once and whole. It can't see ``hidden_files``, and says so."""
+    for file_path, *_ in hidden_files(spark, data_dir):
+        log.warning("%s is left out: a stream can't read a file whose name starts with . or _", file_path)
     return _lines(spark, landing_reader(spark, files_per_batch), data_dir)
 
 
@@ -150,14 +175,25 @@ def field(index: int) -> Column:
     return F.get("fields", index)
 
 
-def _lines(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
+def _lines(spark: SparkSession, reader: Reader, data_dir: str, paths: Sequence[str] = ()) -> DataFrame:
+    return _without_line_end(_scan(spark, reader.format("text").option("lineSep", "\n"), data_dir, paths))
+
+
+def _hidden_lines(spark: SparkSession, data_dir: str, hidden: list[tuple]) -> DataFrame:
+    offsets = F.sequence(F.lit(0), F.col("file_size"), F.lit(MAX_WHOLE_FILE_BYTES))
+    blocks = constant_table(spark, hidden, FILE_FACTS).withColumn("block", F.explode(offsets)).drop("changed_at")
+    spread = blocks.repartition(spark.sparkContext.defaultParallelism, "file_path", "block")
+    return _without_line_end(read_blocks(spread, data_dir, MAX_WHOLE_FILE_BYTES))
+
+
+def _without_line_end(rows: DataFrame) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    return _scan(spark, reader.format("text").option("lineSep", "\n"), data_dir).withColumn("line", line).drop("value")
+    return rows.withColumn("line", line).drop("value")
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_dir: str) -> DataFrame:
-    """What ``reader`` makes of the price files, with each row's ``file_path``, ``file_size`` and ``block``."""
+def _scan(spark: SparkSession, reader: Reader, data_dir: str, paths: Sequence[str] = ()) -> DataFrame:
+    """What ``reader`` makes of the price files, or of ``paths``, with ``file_path``, ``file_size`` and ``block``."""
     present = [folder for folder in SOURCE_OF_FOLDER if filesystem.exists(spark, f"{data_dir}/{folder}")]
     if not present:
         raise FileNotFoundError(f"{data_dir} has no folder named {' or '.join(SOURCE_OF_FOLDER)}.")
@@ -165,13 +201,13 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, data_
     if isinstance(reader, DataStreamReader):
         folders = f"{root}/{{{','.join(SOURCE_OF_FOLDER)}}}"  # A stream takes one path, so it gets a pattern.
     else:
-        folders = [f"{root}/{folder}" for folder in present]
+        folders = [*map(filesystem.escape_glob, paths)] or [f"{root}/{folder}" for folder in present]
     rows = reader.load(folders, pathGlobFilter=f"*{EXTENSION}", recursiveFileLookup=True)
 
     root_uri = filesystem.to_uri(spark, data_dir).rstrip("/") + "/"
     encoded = F.substr(F.col("_metadata.file_path"), F.lit(len(root_uri) + 1))
     # In a path a plus sign is itself, while url_decode would make it a space.
-    decoded = original_path(F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
+    decoded = original_path(spark, data_dir, F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))))
     return rows.where(is_price_file(encoded)).select(
         F.when(encoded.contains("%"), decoded).otherwise(encoded).alias("file_path"),
         "_metadata.file_size",

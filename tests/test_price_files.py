@@ -2,7 +2,8 @@
 
 import pytest
 
-from marketlens.sources import price_files
+from marketlens.operators import file_checks
+from marketlens.sources import download, price_files
 from marketlens.sources.price_files import HEADER
 from tests.small_market import DAYS, write_tables
 from tests.support import assert_matches_sql, run_queries, sql_of
@@ -41,3 +42,24 @@ def results(spark, tables_dir):
 @pytest.mark.parametrize("name", FILE_QUERIES)
 def test_block_boundaries_change_nothing(results, tables_dir, name):
     assert_matches_sql(results[name].result(), tables_dir, sql_of(name))
+
+
+@pytest.mark.parametrize("block_bytes", [64, 1 << 20])
+def test_a_folder_written_by_hand_is_loaded_under_its_own_names(spark, tmp_path, monkeypatch, block_bytes):
+    monkeypatch.setattr(price_files, "MAX_WHOLE_FILE_BYTES", block_bytes)
+    monkeypatch.setattr(download, "LISTING_BATCH", 2)
+    files = [(path.replace("/", f"/{start}"), text) for path, text in long_files() for start in ["_", ".", "A%2E [x]"]]
+    files += [("stocks/_EMPTY.csv", ""), ("stocks/.csv", HEADER), ("stocks/_old/A.csv", HEADER), ("etfs/_A.txt", "")]
+    for path, text in files:
+        (tmp_path / "data" / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "data" / path).write_bytes(text.encode())
+
+    data_dir, tables_dir = f"{tmp_path}/data", write_tables(tmp_path, {"price_files": files})
+    lines = price_files.read_lines(spark, data_dir)
+    results = {
+        "ingest_price_files": price_files.read_bars(spark, data_dir),
+        "price_file_audit": file_checks.audit_files(download.list_files(spark, data_dir), lines),
+        "price_line_quarantine": file_checks.malformed_lines(lines),
+    }
+    for name, result in results.items():
+        assert_matches_sql(result.toArrow(), tables_dir, sql_of(name))

@@ -1,5 +1,6 @@
 """Round trips through files, and what is left after a write that stopped halfway."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.dataflow import scratch
+from marketlens.dataflow import scratch, skew
 from marketlens.sources import keyed_table
 from marketlens.sources.download import list_files, unpack_archive
 from marketlens.sources.keyed_table import KeyedTable
@@ -29,7 +30,7 @@ def test_an_archive_never_writes_outside_its_folder(spark, tmp_path):
     archive = constant_table(spark, [(path, "") for path in paths], schemas.PRICE_FILES)
     assert unpack_archive(archive, f"{tmp_path}/data") == len(paths)
     assert [entry.name for entry in tmp_path.iterdir()] == ["data"]
-    assert_same_rows(list_files(spark, f"{tmp_path}/data"), [(path, False) for path in paths])
+    assert_same_rows(list_files(spark, f"{tmp_path}/data"), [(path,) for path in paths])
 
 
 @pytest.fixture
@@ -71,6 +72,27 @@ def test_compaction_changes_no_row(spark, tmp_path, pairs, monkeypatch, share, n
     assert len(table.superseded_folders()) == n_superseded
 
 
+def test_only_the_busy_period_of_a_long_table_is_shuffled(spark, tmp_path, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", 500)
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 50)
+    table = KeyedTable(session, str(tmp_path), PAIRS, ["key"], period=F.substring("key", 1, 3))
+    stored = [(f"{period}{n}", 0) for period in ["old", "mid", "new"] for n in range(60)] + [("new0", 0)] * 100
+    changed = [("old7", 1), *((f"new{n}", 1) for n in range(50))]
+    table.overwrite(constant_table(session, stored, PAIRS))
+    table.replace(*[constant_table(session, changed, PAIRS)] * 2)
+
+    plan = table.read()._jdf.queryExecution().executedPlan().toString()
+    passed_through, shuffled = plan.split("SortMergeJoin")
+    assert "Exchange hashpartitioning" not in passed_through
+    assert re.search(r"PartitionFilters: \[.*NOT \(period#\d+ = new\)", passed_through)
+    assert re.search(r"PartitionFilters: \[.*, \(period#\d+ = new\)", shuffled) and "salt" in shuffled
+    assert_same_rows(table.read(), list((dict(stored) | dict(changed)).items()))
+    assert_same_rows(table.read(["old"]), [(f"old{n}", int(n == 7)) for n in range(60)])
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     folders = {Path(scratch.new_work_folder(spark, "test")) for _ in range(2)}
     assert len(folders) == 2 and {folder.parent for folder in folders} == {Path(scratch.shared_folder(spark))}
