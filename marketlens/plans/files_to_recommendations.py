@@ -29,13 +29,14 @@ def files_to_recommendations(
     """From the price files of ``data_dir`` to saved recommendations for every portfolio, read back.
 
     A run that stopped after its returns were prepared goes on from them, whatever has happened to the
-    price files. After a finished run, the files are only read again if they have changed.
+    price files. After a finished run, the files are only read again if they have changed. Returns
+    that this job did not prepare itself are never taken for those of a stopped run.
     """
     spark = holdings.sparkSession
     prepared = receipt_path(spark, data_dir, output_dir, rules)
-    finished = f"{prepared}_USED"
+    started, finished = f"{prepared}_TAKEN_UP", f"{prepared}_USED"
     has_returns = filesystem.is_complete(spark, f"{output_dir}/{RETURNS_FOLDER}") and filesystem.exists(spark, prepared)
-    if has_returns and not filesystem.exists(spark, finished):
+    if has_returns and filesystem.exists(spark, started) and not filesystem.exists(spark, finished):
         log.info("Resuming from the returns saved in %s", output_dir)
     else:
         from_these_files = f"{prepared}_FROM_{download_fingerprint(spark, data_dir)}"
@@ -44,6 +45,7 @@ def files_to_recommendations(
         else:
             prepare_returns(spark, data_dir, output_dir, rules)
             filesystem.touch(spark, from_these_files)
+        filesystem.touch(spark, started)
     recommendations = recommend_for_all_portfolios(holdings, output_dir, settings)
     filesystem.touch(spark, finished)
     return recommendations
