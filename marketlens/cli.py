@@ -9,15 +9,14 @@ from datetime import date
 from pyspark.sql import SparkSession
 
 from marketlens import schemas
-from marketlens.operators.features import Universe
 from marketlens.operators.recommend import recommend_for_symbols
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules
 from marketlens.operators.similarity import Search
 from marketlens.plans.files_to_recommendations import files_to_recommendations
-from marketlens.plans.prepare_returns import DEFAULT_DATA_DIR, DEFAULT_OUTPUT_DIR, load_returns, prepare_returns
+from marketlens.plans.prepare_returns import DEFAULT_DATA_DIR, DEFAULT_OUTPUT_DIR, RETURNS_FOLDER, prepare_returns
 from marketlens.plans.price_store import PriceStore
 from marketlens.plans.recommend_etfs import DEFAULT_SETTINGS, RecommendationSettings, recommend_for_named_portfolios
-from marketlens.plans.saved_models import INDEX_FOLDER, load_index, save_index
+from marketlens.plans.saved_models import INDEX_FOLDER, build_saved_index, load_index
 from marketlens.queries.catalog import all_queries
 from marketlens.queries.jobs import EXAMPLE_PORTFOLIOS
 from marketlens.session import build_session
@@ -66,12 +65,12 @@ def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _save_index(spark: SparkSession, options: argparse.Namespace) -> None:
     """From the saved returns, save the similarity index that questions and requests are answered from."""
-    save_index(Universe.from_returns(load_returns(spark, options.output_dir)), f"{options.output_dir}/{INDEX_FOLDER}")
+    build_saved_index(spark, options.returns_dir or f"{options.output_dir}/{RETURNS_FOLDER}", _index_dir(options))
 
 
 def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
     """From the saved index, print the ETFs that behaved most like some holdings."""
-    index = load_index(spark, f"{options.output_dir}/{INDEX_FOLDER}", options.search)
+    index = load_index(spark, _index_dir(options), options.search)
     advice = recommend_for_symbols(options.symbols, index, options.top_n, options.threshold)
     print("Symbols found:", ", ".join(advice.found) or "none")
     advice.recommendations.show(options.top_n, truncate=False)
@@ -80,7 +79,7 @@ def _ask(spark: SparkSession, options: argparse.Namespace) -> None:
 def _answer_requests(spark: SparkSession, options: argparse.Namespace) -> None:
     """From the saved index, answer each request that lands in a folder, once."""
     folder = f"{options.output_dir}/{REQUESTS_FOLDER}"
-    desk = RequestDesk(load_index(spark, f"{options.output_dir}/{INDEX_FOLDER}"), folder)
+    desk = RequestDesk(load_index(spark, _index_dir(options)), folder)
     requests = read_feed(spark, options.landing_dir, schemas.ETF_REQUESTS, options.files_per_batch)
     desk.start(requests, _schedule(folder, options)).awaitTermination()
 
@@ -112,7 +111,9 @@ def _follow_updates(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of input tables."""
-    result = all_queries()[options.name](spark, options.tables_dir)
+    query = all_queries()[options.name]
+    folders = {"output_dir": options.output_dir} if "output_dir" in inspect.signature(query).parameters else {}
+    result = query(spark, options.tables_dir, **folders)
     if options.save_to:
         result.write.parquet(options.save_to)
     else:
@@ -120,9 +121,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    data, output, cleaning, ranking, stream, feed = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    data, output, index, cleaning, ranking, stream, feed = (argparse.ArgumentParser(add_help=False) for _ in range(7))
     data.add_argument("--data-dir", type=_folder, default=DEFAULT_DATA_DIR, help="the folder of stocks/ and etfs/")
     output.add_argument("--output-dir", type=_folder, default=DEFAULT_OUTPUT_DIR, help="where results are kept")
+    index.add_argument("--index-dir", type=_folder, help="where the index is kept, if not under the output folder")
     cleaning.add_argument("--min-date", type=date.fromisoformat, default=DEFAULT_RULES.min_date, help="first day kept")
     cleaning.add_argument("--min-days", type=int, default=DEFAULT_RULES.min_days, help="valid bars an instrument needs")
     ranking.add_argument("--top-n", type=_positive, default=DEFAULT_SETTINGS.top_n, help="ETFs per portfolio")
@@ -147,9 +149,11 @@ def _parser() -> argparse.ArgumentParser:
     add("run-all", _run_all, data, cleaning, ranking, output).add_argument(
         "--holdings", required=True, help="a Parquet table of portfolio_id and symbol"
     )
-    add("save-index", _save_index, output)
-    add("ask", _ask, ranking, output).add_argument("symbols", nargs="+", metavar="SYMBOL")
-    add("answer-requests", _answer_requests, feed, stream, output)
+    add("save-index", _save_index, output, index).add_argument(
+        "--returns-dir", type=_folder, help="where the returns are, if not under the output folder"
+    )
+    add("ask", _ask, ranking, output, index).add_argument("symbols", nargs="+", metavar="SYMBOL")
+    add("answer-requests", _answer_requests, feed, stream, output, index)
     add("load-files", _load_files, data, cleaning, stream, output)
     add("create-store", _create_store, data, output)
     add("follow-updates", _follow_updates, feed, stream, output)
@@ -158,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=all_queries(), metavar="NAME")
     query.add_argument("tables_dir", metavar="TABLES_DIR")
     query.add_argument("--save-to", metavar="FOLDER", help="write the whole result to this new Parquet folder")
+    query.add_argument("--output-dir", type=_folder, help="where a query keeps what it writes beside its result")
     query.formatter_class = argparse.RawDescriptionHelpFormatter
     query.epilog = "\n".join(
         f"{name}\n    {inspect.getdoc(function).splitlines()[0]}" for name, function in all_queries().items()
@@ -188,6 +193,10 @@ def _portfolio(text: str) -> tuple[str, list[str]]:
     return name, symbols.split(",")
 
 
+def _index_dir(options: argparse.Namespace) -> str:
+    return options.index_dir or f"{options.output_dir}/{INDEX_FOLDER}"
+
+
 def _rules(options: argparse.Namespace) -> CleaningRules:
     return CleaningRules(options.min_date, options.min_days)
 

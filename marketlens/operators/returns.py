@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.skew import with_previous
+from marketlens.dataflow.scratch import materialize, stage
+from marketlens.dataflow.skew import lookup_join, with_previous
 from marketlens.functions.columns import finite_or_null, month_start, year_month
 from marketlens.schemas import BAR_KEY, BAR_VALUES, INSTRUMENT, MONTHLY_VALUES
 
@@ -64,6 +65,24 @@ def bare_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return returns.where(F.col("group_size") >= rules.min_days).select(*BAR_KEY, "log_return")
 
 
+class ReturnHistory:
+    """Returns that are derived once, and can then be seen as they were on any date.
+
+    A return never depends on a later bar. Only an instrument's eligibility does.
+    """
+
+    def __init__(self, bars: DataFrame, rules: CleaningRules = DEFAULT_RULES):
+        self._valid_bars, self._min_days = bars.where(rules.is_valid()), rules.min_days
+        self.returns = stage(bare_returns(bars, rules), "returns")
+
+    def before(self, day: date) -> DataFrame:
+        """What ``bare_returns`` gives for only the bars dated before ``day``."""
+        is_past = F.col("trade_date") < day
+        counts = self._valid_bars.where(is_past).groupBy(*INSTRUMENT).count()
+        eligible = materialize(counts.where(F.col("count") >= self._min_days).select(*INSTRUMENT))
+        return lookup_join(self.returns.where(is_past), eligible, INSTRUMENT, "left_semi")
+
+
 def valid_returns(bars: DataFrame, rules: CleaningRules, tie_breaks: Sequence[str] = ("volume",)) -> DataFrame:
     """The valid bars whose own and ``previous`` price are both above 0, with their ``log_return``.
 

@@ -5,28 +5,73 @@ are always saved in the same write as the index or the cluster means.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.operators.clusters import ClusterModel
+from marketlens import schemas
+from marketlens.dataflow.scratch import materialize
+from marketlens.functions.columns import is_etf
+from marketlens.operators.clusters import ClusterModel, sweep_clusters
 from marketlens.operators.features import FEATURE_SCHEMA, FeatureSpace, Universe
+from marketlens.operators.minhash import with_signature
 from marketlens.operators.requests import is_rejected, recommend_for_requests
-from marketlens.operators.similarity import Search, SimilarityIndex
+from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.schemas import INSTRUMENT
-from marketlens.sources.outputs import load_bundle_part, save_bundle, save_parquet
+from marketlens.search.cells import CellIndex, build_index
+from marketlens.search.directory import DIRECTORY_SCHEMA, Directory
+from marketlens.sources import filesystem
+from marketlens.sources.outputs import load_bundle_part, load_parquet, save_bundle, save_parquet
 from marketlens.sources.tables import constant_table
 
-BITS_SCHEMA = "ticker string, source string, bit_string string"
+SETS = "vector array<bigint>, signature array<bigint>"
+INSTRUMENTS_SCHEMA = f"ticker string, source string, cluster int, bit_string string, {SETS}"
+ETFS_SCHEMA = f"name string, tag string, scope int, cell int, shelf int, {SETS}"
 MEANS_SCHEMA = "cluster int, mean_vector array<double>"
 INDEX_FOLDER = "similarity_index"
 REJECTED_FOLDER = "rejected_requests"
 
 
-def save_index(universe: Universe, folder: str) -> None:
+def build_saved_index(spark: SparkSession, returns_dir: str, index_dir: str) -> None:
+    """From a folder of saved returns, replace the index in ``index_dir``, clusters included."""
+    universe = Universe.from_returns(load_parquet(spark, returns_dir, schemas.RETURNS))
+    save_index(universe, index_dir, sweep_clusters(universe.vectors()).clustered())
+
+
+def save_index(universe: Universe, folder: str, clusters: DataFrame | None = None) -> None:
+    """Save, in one write, all that any kind of search prepares. No search needs the instruments' ``clusters``."""
     bits = universe.behaviour_bits().select(*INSTRUMENT, "bit_string")
-    save_bundle({"bits": bits, "features": universe.space.to_frame(bits.sparkSession).coalesce(1)}, folder)
+    signed = materialize(with_signature(indexed_instruments(bits)).drop("bit_string"))
+    etfs = build_index(signed.where(is_etf()).withColumnRenamed("ticker", "name"), Search.EXACT.metric)
+    instruments = bits.join(signed, INSTRUMENT, "left")
+    if clusters is not None:
+        instruments = instruments.join(clusters.select(*INSTRUMENT, "cluster"), INSTRUMENT)
+    models = {"features": universe.space, "directory": etfs.directory}
+    models = {name: model.to_frame(bits.sparkSession).coalesce(1) for name, model in models.items()}
+    save_bundle({"instruments": instruments, "etfs": etfs.targets, **models}, folder)
 
 
 def load_index(spark: SparkSession, folder: str, search: Search = Search.EXACT) -> SimilarityIndex:
-    return SimilarityIndex.build(load_bundle_part(spark, folder, "bits", BITS_SCHEMA), search)
+    """Open a saved index where it lies. Only its directory is read now; nothing is fitted or copied."""
+    search = Search(search)
+    if filesystem.exists(spark, f"{folder}/part=bits"):
+        raise FileNotFoundError(f"{folder} holds only bit strings; save the index again.")
+    vector = F.concat("vector", "signature") if search is Search.MINHASH else F.col("vector")
+    instruments, etfs = (
+        load_bundle_part(spark, folder, name, schema).withColumn("vector", vector).drop("signature", "cluster")
+        for name, schema in [("instruments", INSTRUMENTS_SCHEMA), ("etfs", ETFS_SCHEMA)]
+    )
+    directory = Directory.from_frame(search.metric, load_bundle_part(spark, folder, "directory", DIRECTORY_SCHEMA))
+    return SimilarityIndex(instruments.dropna(subset="vector"), CellIndex(etfs, directory, search.depth))
+
+
+def index_contents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every instrument of a saved index with its cluster, bits and hash values, and the months that they cover."""
+    months = load_feature_space(spark, folder).months
+    return load_bundle_part(spark, folder, "instruments", INSTRUMENTS_SCHEMA).select(
+        *[*INSTRUMENT, "cluster", "bit_string"],
+        F.array_join(F.col("signature").cast("array<string>"), ",").alias("hash_values"),
+        F.lit(min(months, default=None)).cast("string").alias("first_month"),
+        F.lit(max(months, default=None)).cast("string").alias("last_month"),
+    )
 
 
 def save_cluster_model(spark: SparkSession, model: ClusterModel, folder: str) -> None:

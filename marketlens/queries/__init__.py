@@ -1,5 +1,6 @@
 """Ready-made queries. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-Those that write do so in a new folder under ``spark.checkpoint.dir``; call the job in ``plans`` or
-``streaming`` to choose the place. Beside each module, ``*_sql`` states its results in DuckDB's SQL.
+Those that write do so in a new folder under ``spark.checkpoint.dir``. To choose the place, call the
+job in ``plans`` or ``streaming``, or give an ``output_dir`` to a query that writes more than it
+returns. Beside each module, ``*_sql`` states its results in DuckDB's SQL.
 """

@@ -73,11 +73,11 @@ def sector_seeded_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sectors.sector_seeded_kmeans(stored_universe(spark, tables_dir), listings)
 
 
-def predict_missing_sectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_missing_sectors(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The sector that each instrument acts like, with a report of the accuracy on held-out labels."""
     listings = read_table(spark, tables_dir, "listings")
     predictions = materialize(sectors.predict_sectors(stored_universe(spark, tables_dir), listings))
-    publish(new_work_folder(spark, "output"), sector_accuracy=sectors.prediction_accuracy(predictions))
+    publish(output_dir or new_work_folder(spark, "output"), sector_accuracy=sectors.prediction_accuracy(predictions))
     return predictions
 
 

@@ -17,10 +17,10 @@ def monthly_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.monthly_statistics(stored_returns(spark, tables_dir))
 
 
-def feature_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+def feature_matrix(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every feature of every instrument, with missing months as 0. The wide form is saved as Parquet too."""
     universe = stored_universe(spark, tables_dir)
-    save_parquet(universe.wide_features(), new_work_folder(spark, "wide-feature-matrix"))
+    save_parquet(universe.wide_features(), f"{output_dir or new_work_folder(spark, 'output')}/wide_feature_matrix")
     return universe.long_features()
 
 

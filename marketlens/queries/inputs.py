@@ -38,8 +38,8 @@ def unpacked_download(spark: SparkSession, tables_dir: str) -> str:
     return data_dir
 
 
-def loaded_store(spark: SparkSession, tables_dir: str) -> PriceStore:
+def loaded_store(spark: SparkSession, tables_dir: str, folder: str | None = None) -> PriceStore:
     """A new store that holds the stored bars."""
-    store = PriceStore(spark, new_work_folder(spark, "store"))
+    store = PriceStore(spark, folder or new_work_folder(spark, "store"))
     store.load_history(stored_bars(spark, tables_dir))
     return store

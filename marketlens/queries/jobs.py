@@ -1,13 +1,17 @@
 """Queries that run a whole batch job and return what it wrote."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.dataflow.scratch import new_work_folder
+from marketlens.operators.replay import replay_purchases
 from marketlens.operators.returns import log_returns
 from marketlens.operators.similarity import Search
 from marketlens.plans.files_to_recommendations import files_to_recommendations
-from marketlens.plans.prepare_returns import prepare_returns, save_returns
+from marketlens.plans.prepare_returns import RETURNS_FOLDER, prepare_returns, save_returns
 from marketlens.plans.recommend_etfs import RecommendationSettings, recommend_for_named_portfolios
+from marketlens.plans.saved_models import INDEX_FOLDER, build_saved_index, index_contents
 from marketlens.queries.inputs import stored_bars, unpacked_download
 from marketlens.sources.tables import read_table
 
@@ -16,6 +20,7 @@ EXAMPLE_PORTFOLIOS = {
     "diversified": ["HLAZQM", "STUZKB", "STIZVD", "FNEZJR"],
     "energy": ["NRAZXC", "NROZWG"],
 }
+REPLAY_DATES = [date(2012, 1, 1), date(2013, 1, 1), date(2014, 1, 1)]
 
 
 def prepare_returns_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,3 +41,17 @@ def files_to_recommendations_job(spark: SparkSession, tables_dir: str) -> DataFr
     data_dir, output_dir = unpacked_download(spark, tables_dir), new_work_folder(spark, "output")
     settings = RecommendationSettings(search=Search.APPROXIMATE)
     return files_to_recommendations(holdings, data_dir, output_dir, settings=settings)
+
+
+def build_index_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Save the whole similarity index from saved returns, and list its instruments from the saved index alone."""
+    output_dir = new_work_folder(spark, "output")
+    save_returns(log_returns(stored_bars(spark, tables_dir)), output_dir)
+    build_saved_index(spark, f"{output_dir}/{RETURNS_FOLDER}", f"{output_dir}/{INDEX_FOLDER}")
+    return index_contents(spark, f"{output_dir}/{INDEX_FOLDER}")
+
+
+def purchase_replay_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often investors went on to buy the ETFs recommended at three past dates, and how often the most held."""
+    entries = read_table(spark, tables_dir, "holding_entries")
+    return replay_purchases(stored_bars(spark, tables_dir), entries, REPLAY_DATES)

@@ -1,5 +1,38 @@
-"""What the first job saves, in DuckDB's SQL. The other jobs' rows carry fitted clusters."""
+"""What the first job saves and what the replay finds, in DuckDB's SQL. The other jobs' rows carry fitted clusters."""
 
-from marketlens.queries.inputs_sql import FILES, RETURN_COLUMNS, returns_of
+from marketlens.queries.inputs_sql import FILES, RETURN_COLUMNS, features_of, recommendations_of, returns_of
 
 PREPARE_RETURNS_JOB = f"WITH {FILES} SELECT {RETURN_COLUMNS} FROM ({returns_of('file_bars')})"
+
+
+def _replay_of(year: int) -> str:
+    cut = f"DATE '{year}-01-01'"
+    entered = f"(SELECT *, 10 AS top_n, 0.6::DOUBLE AS threshold FROM holding_entries WHERE entry_date < {cut})"
+    return f"""(
+    WITH {features_of(f"(FROM price_bars WHERE trade_date < {cut})")}, {recommendations_of(entered)},
+    candidates AS (SELECT DISTINCT portfolio_id, etf_ticker FROM compared),
+    holders AS (SELECT ticker AS etf_ticker, count(*) AS n_holders FROM symbols GROUP BY ALL),
+    lists AS (
+        SELECT portfolio_id, etf_ticker, 'similar' AS method, etf_rank FROM recommendations
+        UNION ALL
+        SELECT portfolio_id, etf_ticker, 'popular',
+               row_number() OVER (PARTITION BY portfolio_id ORDER BY coalesce(n_holders, 0) DESC, etf_ticker)
+        FROM candidates LEFT JOIN holders USING (etf_ticker)
+    ),
+    purchases AS (
+        FROM candidates
+        INTERSECT SELECT portfolio_id, upper(symbol) FROM holding_entries WHERE year(entry_date) = {year}
+    ),
+    settings AS (FROM unnest(['similar', 'popular']) a(method), unnest([1, 5, 10]) b(list_length)),
+    judged AS (
+        SELECT method, list_length, portfolio_id, count(*) AS n_purchases,
+               count(*) FILTER (etf_rank <= list_length) AS n_hits,
+               coalesce(1 / min(etf_rank) FILTER (etf_rank <= list_length), 0) AS reciprocal_rank
+        FROM purchases JOIN settings ON true LEFT JOIN lists USING (portfolio_id, etf_ticker, method) GROUP BY ALL
+    )
+    SELECT {cut} AS cut_date, method, list_length, count(portfolio_id) AS n_judged, avg((n_hits > 0)::INT) AS hit_rate,
+           avg(n_hits / n_purchases) AS mean_recall, avg(reciprocal_rank) AS mean_reciprocal_rank
+    FROM settings LEFT JOIN judged USING (method, list_length) GROUP BY ALL)"""
+
+
+PURCHASE_REPLAY_JOB = " UNION ALL ".join(map(_replay_of, [2012, 2013, 2014]))

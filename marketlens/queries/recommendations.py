@@ -13,11 +13,11 @@ from marketlens.operators.clusters import sweep_clusters
 from marketlens.operators.cover import etf_cover
 from marketlens.operators.features import Universe
 from marketlens.operators.holdings import portfolio_holdings
-from marketlens.operators.returns import bare_returns
+from marketlens.operators.returns import ReturnHistory
 from marketlens.operators.similarity import Search, SimilarityIndex, indexed_instruments
 from marketlens.plans.recommend_etfs import save_recommendations
 from marketlens.plans.saved_models import INDEX_FOLDER, answer_from_saved_index, save_index
-from marketlens.queries.inputs import stored_bars, stored_index, stored_returns, stored_universe
+from marketlens.queries.inputs import stored_bars, stored_index, stored_universe
 from marketlens.sources.tables import read_table
 
 # As an investor might type them: in mixed case, one twice, and one unknown.
@@ -52,9 +52,9 @@ def recommend_portfolios_minhash(spark: SparkSession, tables_dir: str) -> DataFr
     return ranked
 
 
-def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+def recommend_requests(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """A batch of requests with their own symbols, list length and threshold, answered from a saved index."""
-    output_dir = new_work_folder(spark, "output")
+    output_dir = output_dir or new_work_folder(spark, "output")
     index_dir = f"{output_dir}/{INDEX_FOLDER}"
     save_index(stored_universe(spark, tables_dir), index_dir)
     return answer_from_saved_index(read_table(spark, tables_dir, "etf_requests"), index_dir, output_dir)
@@ -121,10 +121,10 @@ def recommendation_sector_agreement(spark: SparkSession, tables_dir: str) -> Dat
 
 def recommendation_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether the ETFs recommended from the bars before 2013 went on to move with the portfolio."""
-    is_later = F.col("trade_date") >= BACKTEST_START
-    past = Universe.from_returns(bare_returns(stored_bars(spark, tables_dir).where(~is_later)))
+    history = ReturnHistory(stored_bars(spark, tables_dir))
+    past = Universe.from_returns(history.before(BACKTEST_START))
     held, ranked = _recommend(spark, tables_dir, SimilarityIndex.build(past.behaviour_bits()))
-    return backtest(ranked, held, stored_returns(spark, tables_dir).where(is_later))
+    return backtest(ranked, held, history.returns.where(F.col("trade_date") >= BACKTEST_START))
 
 
 def _held(spark: SparkSession, tables_dir: str, instruments: DataFrame) -> DataFrame:

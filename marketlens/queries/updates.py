@@ -13,9 +13,9 @@ from marketlens.queries.inputs import loaded_store, stored_bars
 from marketlens.sources.tables import read_table
 
 
-def merge_bar_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+def merge_bar_updates(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """The stored history after new, corrected and withdrawn bars have been merged into it."""
-    store, updates = loaded_store(spark, tables_dir), read_table(spark, tables_dir, "bar_updates")
+    store, updates = loaded_store(spark, tables_dir, output_dir), read_table(spark, tables_dir, "bar_updates")
     store.set_aside_undated(updates)
     store.apply(updates)
     return store.bars()

@@ -28,6 +28,7 @@ MONTHLY_STATISTICS = (
 )
 PRICE_FILES = "file_path string, file_text string"
 HOLDINGS = "portfolio_id bigint, symbol string"
+HOLDING_ENTRIES = f"{HOLDINGS}, entry_date date"
 ETF_REQUESTS = (
     "request_id bigint, requested_at timestamp_ntz, user_tickers array<string>, top_n int, "
     "distance_threshold double"

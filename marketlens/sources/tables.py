@@ -15,6 +15,7 @@ TABLE_SCHEMAS = {
     "price_files": schemas.PRICE_FILES,
     "bar_updates": schemas.BAR_UPDATES,
     "holdings": schemas.HOLDINGS,
+    "holding_entries": schemas.HOLDING_ENTRIES,
     "etf_requests": schemas.ETF_REQUESTS,
     "listings": schemas.LISTINGS,
     "market_calendar": schemas.MARKET_CALENDAR,

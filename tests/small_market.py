@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from math import inf, nan
+from itertools import cycle
 from pathlib import Path
 
 import numpy as np
@@ -19,6 +20,7 @@ CALENDAR = [date(2011, 10, 1) + timedelta(days) for days in range(560)]
 DAYS = [day for day in CALENDAR if day.weekday() < 5][:380]
 STOCKS = [*sum(EXAMPLE_PORTFOLIOS.values(), []), "BOTH", "lower", "A.B", "C+D#", "É 1%", '"Q",R', ".DOT", "_U:V"]
 ETFS = ["BOTH", "HOT", "[X]*", "%2E", "Ｚ", "😀", *(f"E{number:02d}" for number in range(16))]
+ENTRY_DATES = [date(2011, 5, 2), date(2013, 1, 1), date(2012, 12, 31), None, date(2014, 2, 3), date(2013, 12, 31)]
 
 
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
@@ -50,7 +52,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         "price_bars": [bars[position] for position in random.permutation(len(bars))],
         "price_files": _files(bars),
         "bar_updates": _updates(instruments, random),
-        "holdings": _holdings(random),
+        "holdings": (holdings := _holdings(random)),
+        "holding_entries": [(*row, day) for row, day in zip(holdings + holdings[:40], cycle(ENTRY_DATES))],
         "etf_requests": _requests(),
         "listings": [*listings, ("FLAT", "STOCK", "Alone", "utilities"), ("UNTRADED", "ETF", "No bars", "energy")],
         "market_calendar": [(day, day.weekday() < 5 and day.day != 13) for day in CALENDAR[10:]],

@@ -1,16 +1,20 @@
 """The batch jobs as an operator sees them: their folders, reruns, stops and the command line."""
 
+import shutil
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from marketlens import cli
+from marketlens.operators.returns import CleaningRules
 from marketlens.plans import files_to_recommendations as both_jobs
-from marketlens.plans.prepare_returns import load_returns
+from marketlens.plans.prepare_returns import load_returns, prepare_returns
+from marketlens.plans.price_store import PriceStore
 from marketlens.sources.download import unpack_archive
 from marketlens.sources.price_files import HEADER
 from marketlens.sources.tables import read_table
+from tests.support import QUERIES, assert_matches_sql, assert_same_rows, run_sql, run_together, sql_of
 
 REPORTS = {
     *["raw_overview", "null_profile", "ticker_statistics", "history_distribution", "cleaning_report"],
@@ -77,6 +81,78 @@ def test_after_a_finished_run_only_changed_files_are_read(spark, odd_tables_dir,
         both_jobs.files_to_recommendations(holdings, data_dir, str(output_dir))
 
 
+def test_returns_of_the_first_job_alone_are_not_taken_for_a_stopped_run(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(both_jobs, "recommend_for_all_portfolios", lambda holdings, *_: holdings)
+    folders, rules = (str(tmp_path), f"{tmp_path}/output"), CleaningRules(min_days=2)
+    two_bars = f"{HEADER}\n2012-01-03,1,1,1,1,1,1\n2012-01-04,1,1,1,2,1,1\n"
+    (tmp_path / "stocks").mkdir()
+    (tmp_path / "stocks" / "OLD.csv").write_text(two_bars)
+    prepare_returns(spark, *folders, rules)
+    (tmp_path / "stocks" / "FRESH.csv").write_text(two_bars)
+    both_jobs.files_to_recommendations(spark.range(0), *folders, rules)
+    assert {row.ticker for row in load_returns(spark, folders[1]).collect()} == {"OLD", "FRESH"}
+
+
+def test_the_stream_commands_work_through_what_has_landed(spark, odd_tables_dir, output_dir, tmp_path):
+    unpack_archive(read_table(spark, odd_tables_dir, "price_files"), f"{tmp_path}/data")
+    for name in ["etf_requests", "bar_updates"]:
+        (tmp_path / name).mkdir()
+        shutil.copy(f"{odd_tables_dir}/{name}.parquet", tmp_path / name)
+    sessions = [
+        (f"load-files --data-dir {tmp_path}/data",),
+        (f"create-store --data-dir {tmp_path}/data", f"follow-updates {tmp_path}/bar_updates"),
+        (f"save-index --returns-dir {output_dir}/cleaned_stocks", f"answer-requests {tmp_path}/etf_requests"),
+    ]
+
+    def run(commands: tuple[str, ...]) -> None:
+        for command in commands:
+            cli.main([*command.split(), "--output-dir", str(tmp_path)])
+
+    for outcome in run_together(run, sessions).values():
+        outcome.result()
+    loaded = spark.read.parquet(f"{tmp_path}/loaded_files/profile/*")
+    assert_matches_sql(loaded.toArrow(), odd_tables_dir, sql_of("stream_price_files"))
+    updated = PriceStore(spark, f"{tmp_path}/price_store").bars().dropna(subset="update_id")
+    assert_matches_sql(updated.toArrow(), odd_tables_dir, sql_of("stream_bar_upserts"))
+    answered = spark.read.parquet(f"{tmp_path}/requests/answers/*").select("request_id")
+    assert_same_rows(answered, run_sql(odd_tables_dir, "SELECT DISTINCT request_id FROM etf_requests"))
+
+
+class TestOutputsBesideAResult:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def folder(cls, tmp_path_factory):
+        return tmp_path_factory.mktemp("beside")
+
+    @pytest.fixture(scope="class", autouse=True)
+    @classmethod
+    def results(cls, spark, odd_tables_dir, folder):
+        names = ["recommend_requests", "merge_bar_updates", "predict_missing_sectors", "feature_matrix"]
+        outcomes = run_together(lambda name: QUERIES[name](spark, odd_tables_dir, str(folder)).toPandas(), names)
+        return {name: outcome.result() for name, outcome in outcomes.items()}
+
+    def test_rejected_requests_are_set_aside(self, spark, odd_tables_dir, folder):
+        is_senseless = "top_n < 1 OR distance_threshold NOT BETWEEN 0 AND 1"
+        expected = run_sql(odd_tables_dir, f"SELECT DISTINCT request_id FROM etf_requests WHERE {is_senseless}")
+        assert expected.num_rows
+        assert_same_rows(spark.read.parquet(f"{folder}/rejected_requests").select("request_id"), expected)
+
+    def test_undated_updates_are_set_aside(self, spark, odd_tables_dir, folder):
+        expected = run_sql(odd_tables_dir, "SELECT DISTINCT * FROM bar_updates WHERE trade_date IS NULL")
+        assert expected.num_rows
+        assert_same_rows(PriceStore(spark, str(folder)).undated_updates(), expected)
+
+    def test_the_held_out_accuracy_is_reported(self, folder, results):
+        labelled = results["predict_missing_sectors"].dropna(subset="listed_sector")
+        reported = read_csv_folder(folder / "reports" / "sector_accuracy").accuracy.item()
+        assert reported == pytest.approx((labelled.listed_sector == labelled.predicted_sector).mean())
+
+    def test_the_feature_matrix_is_also_delivered_wide(self, folder, results):
+        wide = pd.read_parquet(folder / "wide_feature_matrix").melt(["ticker", "source"])
+        long = results["feature_matrix"].drop(columns="feature_index")
+        assert sorted(wide.values.tolist()) == sorted(long.values.tolist())
+
+
 def test_a_portfolio_without_matches_keeps_nothing_of_an_earlier_run(output_dir):
     (output_dir / "recommendations_unknown").mkdir()
     (output_dir / "recommendations_unknown" / "earlier.csv").write_text("etf_ticker\nOLD\n")

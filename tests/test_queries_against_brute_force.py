@@ -17,6 +17,7 @@ from marketlens.queries.inputs_sql import (
     MERGED,
     RECOMMENDATIONS,
     RETURNS,
+    SIGNATURES,
     features_of,
     holdings_with,
     monthly_of,
@@ -132,6 +133,8 @@ def test_kmeans_sweep(market):
         assert rows.silhouette.to_numpy() == pytest.approx(brute_force.silhouette(market.vectors, clusters))
     best_k = sweep.k[sweep.silhouette == sweep.silhouette.max()].min()
     assert list(sweep.is_best) == list(sweep.k == best_k)
+    saved = market.per_instrument("ticker_clusters")
+    assert sweep[sweep.is_best][saved.columns].values.tolist() == saved.values.tolist()
 
 
 def test_ticker_clusters(market):
@@ -243,14 +246,17 @@ def test_sector_seeded_kmeans(market):
 
 
 def test_predict_missing_sectors(market):
-    """A prediction is what a model without the instrument gives, and far better than guessing."""
+    """A prediction is what a model without the instrument gives, and about as good as the nearest mean vector."""
     sectors, returns = market.sectors, np.hsplit(market.vectors, 2)[0]
     patterns = returns / np.linalg.norm(returns, axis=1, keepdims=True)
     predicted = market.per_instrument("predict_missing_sectors").predicted_sector.to_numpy()
+    yardstick = np.empty_like(sectors)
     for row, prediction in enumerate(predicted):
         others = (sectors != "") & (np.arange(len(sectors)) != row)
         assert prediction == brute_force.nearest_group(patterns[[row]], patterns[others], sectors[others])[0]
-    assert (predicted == sectors)[sectors != ""].mean() > 0.7
+        (yardstick[row],) = brute_force.nearest_group(market.vectors[[row]], market.vectors[others], sectors[others])
+    accuracy, yardstick_accuracy = ((guess == sectors)[sectors != ""].mean() for guess in [predicted, yardstick])
+    assert accuracy > 0.7 and accuracy >= yardstick_accuracy - 0.1
 
 
 def test_holding_etf_neighbours_approx(market):
@@ -281,7 +287,7 @@ def test_recommend_portfolios_approx(market):
 def test_recommend_etfs_job(market):
     rows = [(name, symbol) for name, symbols in EXAMPLE_PORTFOLIOS.items() for symbol in symbols]
     examples = pa.table(list(zip(*rows)), names=["portfolio_id", "symbol"])
-    exact = market.sql(sql_of("recommend_portfolios_minhash"), holdings=examples)
+    exact = market.sql(sql_of("recommend_portfolios"), holdings=examples)
     saved = market.result("recommend_etfs_job")
     assert exact and saved["etf_cluster"].null_count == 0
     assert_same_rows(saved.drop_columns("etf_cluster"), [(name, etf, score) for name, etf, _, score, _ in exact])
@@ -296,6 +302,19 @@ def test_files_to_recommendations_job(market):
     assert_matches_sql(saved.drop_columns("etf_cluster"), market.tables_dir, statement)
 
 
+def test_build_index_job(market):
+    statement = f"""
+        WITH {FEATURES}, {SIGNATURES},
+        hashes AS (
+            SELECT ticker, source, string_agg(hash_value, ',' ORDER BY hash_table) AS hash_values
+            FROM signatures GROUP BY ALL
+        )
+        SELECT ticker, source, cluster, bit_string, hash_values,
+               (SELECT min(year_month) FROM monthly) AS first_month, (SELECT max(year_month) FROM monthly) AS last_month
+        FROM bit_sets JOIN clusters USING (ticker, source) LEFT JOIN hashes USING (ticker, source)"""
+    market.assert_given_the_clusters("build_index_job", statement)
+
+
 def test_etf_cover_per_portfolio(market):
     bits = {
         (ticker, source): brute_force.positions(bit_string)
