@@ -4,6 +4,9 @@
 
 Each stage takes all the documents that the one before it kept. Its result is written as Parquet to
 the shared folder in ``spark.checkpoint.dir``, so a lost executor never sets back more than one stage.
+
+In every stage, texts of any length are judged whole, no rows give no rows, and columns that it doesn't
+read pass through unchanged, whatever their names. The one exception is ``epoch``, which the last sets.
 """
 
 import argparse
@@ -19,27 +22,46 @@ from marketlens.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` teaches."""
+    """Drop texts that are null, empty, without a letter, or not at least 0.5 likely in a learned language.
+
+    Rows with a null ``lang`` or ``doc_id`` teach nothing but are judged; if no row teaches, all go.
+    Repeated rows stay or go together. A text on which languages tie goes, unless there are only two.
+    """
     return learn_languages(docs).keep_identified(docs)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that resemble those labelled poor. If none of the documents has a label, all stay."""
+    """Drop texts whose chance of being labelled good is below 0.3. If no document has a label, all stay.
+
+    Null and empty texts get the score of no evidence, and a null ``doc_id`` has no label. Equal texts tie,
+    so repeated rows stay or go together.
+    """
     return learn_quality(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of copies and near copies."""
+    """Keep the document with the smallest id of each group of copies and near copies.
+
+    Of repeated rows one stays. Null and empty texts, and rows without an id, are nobody's near copy.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one."""
+    """Drop documents that hold ten consecutive words of a benchmark item, or all of a shorter one.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Each row is judged by its
+    own text, also if its id is null or repeated.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents until each source has its share of the words. Adds ``epoch``."""
+    """Leave out or repeat whole documents until each source has its share of words. ``epoch`` numbers the copies.
+
+    Null is a source and an id like any other, and null and empty texts are left out. Repeated rows are
+    taken equally often. Ties are settled by a hash of the id, so reruns agree.
+    """
     return mix_sources(docs, **MIX)
 
 
