@@ -4,7 +4,7 @@ Each context word is a restaurant, and the tokens that follow it are its custome
 tables is in turn a customer of one parent restaurant, whose base is uniform. The seating is sampled
 by Gibbs, and a token's probability is the mean over several samples.
 
-Nothing is pruned, broadcast or collected. Words are hashed into n blocks, and the pairs of two blocks
+No word or pair is pruned or collected. Words are hashed into n blocks, and the pairs of two blocks
 form one of n x n tiles, so even the commonest word is spread over n tasks. A tile needs the counts of
 only its two blocks, and as n and the vocabulary both grow with about the root of the corpus, blocks
 and tiles keep their size. The tiles sweep side by side and exchange their table counts after each
