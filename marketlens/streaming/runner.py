@@ -13,6 +13,8 @@ from marketlens.sources.outputs import read_folders, save_parquet
 from marketlens.sources.tables import landing_reader
 
 FILES_PER_BATCH = 10_000
+BATCHES_PER_FOLD = 100
+FOLDS_FOLDER = "_folds"
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,10 @@ class Schedule:
 
 @dataclass(frozen=True)
 class AppendTable:
-    """One Parquet folder per batch. A replayed batch replaces its own folder, so no row is appended twice."""
+    """One Parquet folder per batch. A replayed batch replaces its own folder, so no row is appended twice.
+
+    Each run of ``BATCHES_PER_FOLD`` batches is then copied into one folder, which readers take instead.
+    """
 
     spark: SparkSession
     path: str
@@ -45,11 +50,31 @@ class AppendTable:
         """Save a batch, and return it as read back in the table's own session."""
         folder = f"{self.path}/batch-{batch_id:010d}"
         save_parquet(rows, folder)
+        fold, place = divmod(batch_id, BATCHES_PER_FOLD)
+        if place == BATCHES_PER_FOLD - 1 and fold not in self._folds():
+            folded = read_folders(self.spark, self._batches(lambda own: own == fold), self.schema)
+            save_parquet(folded.hint("rebalance"), f"{self.path}/{FOLDS_FOLDER}/{fold:010d}")
         return read_folders(self.spark, [folder], self.schema)
 
     def read(self) -> DataFrame:
-        folders = [f"{self.path}/{name}" for name in filesystem.complete_subfolders(self.spark, self.path)]
-        return read_folders(self.spark, folders, self.schema)
+        folds = self._folds()
+        return read_folders(self.spark, [*folds.values(), *self._batches(lambda own: own not in folds)], self.schema)
+
+    def superseded_folders(self) -> list[str]:
+        """Folders that no new reader needs. The table never removes them; that is left to retention."""
+        folds = self._folds()
+        return self._batches(lambda own: own in folds)
+
+    def _folds(self) -> dict[int, str]:
+        parent = f"{self.path}/{FOLDS_FOLDER}"
+        return {int(name): f"{parent}/{name}" for name in filesystem.complete_subfolders(self.spark, parent)}
+
+    def _batches(self, is_wanted_fold: Callable[[int], bool]) -> list[str]:
+        return [
+            f"{self.path}/{name}"
+            for name in filesystem.complete_subfolders(self.spark, self.path)
+            if is_wanted_fold(int(name.removeprefix("batch-")) // BATCHES_PER_FOLD)
+        ]
 
 
 def read_feed(spark: SparkSession, landing_dir: str, schema: StructType | str, files_per_batch: int) -> DataFrame:

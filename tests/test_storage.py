@@ -14,6 +14,7 @@ from marketlens.sources.download import list_files, unpack_archive
 from marketlens.sources.keyed_table import KeyedTable
 from marketlens.sources.outputs import save_csv
 from marketlens.sources.tables import constant_table
+from marketlens.streaming import runner
 from tests.support import assert_same_rows
 
 PAIRS = "key string, value int"
@@ -93,6 +94,15 @@ def test_only_the_busy_period_of_a_long_table_is_shuffled(spark, tmp_path, monke
     assert_same_rows(table.read(["old"]), [(f"old{n}", int(n == 7)) for n in range(60)])
 
 
+def test_appended_batches_are_folded_without_losing_or_doubling_a_row(spark, tmp_path, pairs, monkeypatch):
+    monkeypatch.setattr(runner, "BATCHES_PER_FOLD", 2)
+    table = runner.AppendTable(spark, str(tmp_path), PAIRS)
+    for batch_id in [0, 1, 1, 2]:
+        table.append(pairs(("batch", batch_id)), batch_id)
+    assert_same_rows(table.read(), [("batch", 0), ("batch", 1), ("batch", 2)])
+    assert len(table.read().inputFiles()) == len(table.superseded_folders()) == 2
+
+
 def test_work_folders_lie_in_the_shared_folder(spark):
     folders = {Path(scratch.new_work_folder(spark, "test")) for _ in range(2)}
     assert len(folders) == 2 and {folder.parent for folder in folders} == {Path(scratch.shared_folder(spark))}
