@@ -1,13 +1,15 @@
 """Test whether recommended ETFs went on to move with the portfolio."""
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.reductions import vector_sum
 from marketlens.dataflow.scratch import materialize
 from marketlens.dataflow.skew import lookup_join
-from marketlens.functions.arrays import numpy_udf
+from marketlens.functions.arrays import to_arrow, to_lists, to_numpy
 from marketlens.functions.columns import array_literal, is_etf, is_finite
 from marketlens.functions.geometry import squared_norms
 from marketlens.schemas import INSTRUMENT
@@ -28,10 +30,10 @@ def backtest(recommendations: DataFrame, held: DataFrame, later_returns: DataFra
     )
     etfs = series.where(is_etf()).select(F.col("ticker").alias("etf_ticker"), "series")
     offered = materialize(recommendations.select("portfolio_id", "etf_ticker", "etf_rank"))
-    compare = numpy_udf(_days_and_correlation, "array<double>")
-    outcomes = lookup_join(offered.join(portfolios, "portfolio_id"), etfs, ["etf_ticker"]).select(
-        "portfolio_id", "etf_ticker", compare("portfolio_series", "series").alias("outcome")
-    )
+    lists = lookup_join(offered.repartition("portfolio_id"), etfs, ["etf_ticker"]).groupBy("portfolio_id")
+    lists = lists.agg(F.collect_list(F.struct("etf_ticker", "series")).alias("etfs")).join(portfolios, "portfolio_id")
+    compared = F.arrow_udf(_compare_with_each, "array<array<double>>")("portfolio_series", "etfs.series")
+    outcomes = lists.select("portfolio_id", F.inline(F.arrays_zip("etfs.etf_ticker", compared.alias("outcome"))))
     return offered.join(outcomes, ["portfolio_id", "etf_ticker"], "left").select(
         *offered.columns,
         F.coalesce(F.col("outcome")[0].cast("bigint"), F.lit(0)).alias("n_days"),
@@ -60,6 +62,13 @@ def _day_series(returns: DataFrame) -> DataFrame:
     return materialize(aligned.select(*INSTRUMENT, series.alias("series")))
 
 
+def _compare_with_each(portfolio_series: pa.Array, etf_series: pa.Array) -> pa.Array:
+    """A portfolio's series arrives once, beside the list of its ETFs' series."""
+    n_etfs = to_numpy(pc.list_value_length(etf_series))
+    sides = np.repeat(to_numpy(portfolio_series), n_etfs, axis=0), to_numpy(pc.list_flatten(etf_series))
+    return to_lists(n_etfs, to_arrow(_days_and_correlation(*sides)))
+
+
 def _days_and_correlation(*sides: np.ndarray) -> np.ndarray:
     """Per row, the days that both series have and their correlation, which is NaN if one is constant."""
     halves = [np.hsplit(series, 2) for series in sides]
