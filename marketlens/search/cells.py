@@ -40,9 +40,7 @@ class CellIndex:
 
     def _route(self, queries: DataFrame, choose: Choice) -> DataFrame:
         schema = queries.drop("visits").withColumn("visits", F.lit(None).cast(VISITS_TYPE)).schema
-        # Routing is much work per byte, so Spark's own choice of partitions would leave cores idle.
-        n_tasks = queries.sparkSession.sparkContext.defaultParallelism
-        spread = queries.where(F.col("scope") < len(self.directory.sizes)).repartition(n_tasks, "query", "vectors")
+        spread = queries.where(F.col("scope") < len(self.directory.sizes)).hint("rebalance", "query", "vectors")
         return materialize(spread.mapInArrow(partial(route_batches, self.directory, choose), schema))
 
 

@@ -22,8 +22,8 @@ from marketlens.functions.ragged import owners_of, ranges, starts_of
 from marketlens.search.metrics import Metric
 
 SHARD_TARGETS = 4096
-MIN_LANE_VECTORS = 256
-MAX_LANE_VECTORS = 2048
+MIN_LANE_VECTORS = 2048
+MAX_LANE_VECTORS = 8192
 COMPARISONS_PER_TASK = 1 << 18
 TILES_PER_TASK = 128
 MAX_TASKS = 100_000

@@ -5,15 +5,17 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark import Accumulator
 
 from marketlens import schemas
 from marketlens.dataflow.scratch import shared_folder
+from marketlens.operators import neighbours
 from marketlens.operators.holdings import portfolio_holdings
 from marketlens.operators.neighbours import holding_neighbours
 from marketlens.operators.recommend import recommend
 from marketlens.operators.similarity import APPROXIMATE_DEPTH, Search, SimilarityIndex
 from marketlens.plans.saved_models import load_index, save_index
-from marketlens.queries.inputs import stored_universe
+from marketlens.queries.inputs import stored_index, stored_universe
 from marketlens.search import directory
 from marketlens.search.metrics import Jaccard
 from marketlens.sources.tables import constant_table, read_table
@@ -45,8 +47,7 @@ def index(spark, bits):
     return SimilarityIndex.build(constant_table(spark, rows, "ticker string, source string, bit_string string"))
 
 
-def counted(spark, index: SimilarityIndex, search, depth: float | None = None) -> tuple[list[tuple], int]:
-    """The rows of ``search(index)``, and how many distances it took."""
+def counting_metric(spark) -> tuple[Jaccard, Accumulator]:
     n_compared = spark.sparkContext.accumulator(0)
 
     class CountingJaccard(Jaccard):
@@ -54,7 +55,13 @@ def counted(spark, index: SimilarityIndex, search, depth: float | None = None) -
             n_compared.add(len(left) * len(right))
             return super().distances(left, right)
 
-    etfs = replace(index.etfs, directory=replace(index.etfs.directory, metric=CountingJaccard()), depth=depth)
+    return CountingJaccard(), n_compared
+
+
+def counted(spark, index: SimilarityIndex, search, depth: float | None = None) -> tuple[list[tuple], int]:
+    """The rows of ``search(index)``, and how many distances it took."""
+    metric, n_compared = counting_metric(spark)
+    etfs = replace(index.etfs, directory=replace(index.etfs.directory, metric=metric), depth=depth)
     return rows_of(search(replace(index, etfs=etfs))), n_compared.value
 
 
@@ -91,6 +98,40 @@ def test_threshold_joins_prune(spark, index, distances, threshold, depth, recall
     assert n_compared < 0.35 * ALL_PAIRS
 
 
+class TestApproximateSearchOnTheLargerSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def tables_dir(cls, sample_tables_dir):
+        return str(Path(sample_tables_dir).with_name("sf0.1"))
+
+    @pytest.fixture(scope="class")
+    @classmethod
+    def market(cls, spark, tables_dir):
+        return stored_index(spark, tables_dir)
+
+    @pytest.mark.parametrize(("result", "recall"), [("pairs", 0.97), ("lists", 0.95)])
+    def test_little_is_missed_for_fewer_comparisons(self, spark, tables_dir, market, result, recall):
+        holdings = read_table(spark, tables_dir, "holdings")
+
+        def search(index: SimilarityIndex):
+            if result == "pairs":
+                return holding_neighbours(holdings, index, 0.6)
+            return recommend(portfolio_holdings(holdings, index.instruments), index).drop("etf_rank")
+
+        (exact, n_exact), (found, n_found) = (counted(spark, market, search, d) for d in [None, APPROXIMATE_DEPTH])
+        assert len(set(found) & set(exact)) >= recall * len(exact)
+        assert n_found < 0.8 * n_exact
+
+    def test_look_alikes_take_a_fraction_of_all_pairs(self, spark, market, monkeypatch):
+        exact = rows_of(neighbours.nearest_instruments(market.instruments))
+        tenth = {row[:2]: row[-1] for row in exact if row[-2] == 10}
+        metric, n_compared = counting_metric(spark)
+        monkeypatch.setattr(neighbours, "Jaccard", lambda: metric)
+        found = rows_of(neighbours.nearest_instruments(market.instruments, depth=APPROXIMATE_DEPTH))
+        assert len(found) == len(exact) and np.mean([row[-1] <= tenth[row[:2]] for row in found]) >= 0.9
+        assert n_compared.value < 0.3 * len(tenth) ** 2
+
+
 def test_a_saved_index_opens_without_fitting_or_writing_anything(spark, odd_tables_dir, tmp_path, monkeypatch):
     with pytest.raises(FileNotFoundError, match="missing or half-written"):
         load_index(spark, str(tmp_path))
