@@ -126,6 +126,8 @@ def lookup_join_by_period(rows: DataFrame, lookup: DataFrame, keys: list[str], p
     sizes.sort(key=lambda row: row.size)
     totals = accumulate(row.size for row in sizes)
     busy = [row[period] for row, so_far in zip(sizes, totals) if so_far > BROADCAST_BYTES]
+    if how in ("inner", "left_semi"):
+        rows = rows.where(F.col(period).isin([row[period] for row in sizes]))
     keys, is_busy = [*keys, period], F.col(period).isin(busy)
     joined = rows.where(~is_busy).join(F.broadcast(lookup.where(~is_busy)), keys, how)
     return joined.unionByName(salted_join(rows.where(is_busy), lookup.where(is_busy), keys, how)) if busy else joined

@@ -73,8 +73,7 @@ class PriceStore:
 
         Returns the changes made to the monthly statistics, if those are kept.
         """
-        named = updates.select(*BAR_KEY).distinct()
-        earlier = self._bars.read().where(F.isnotnull("update_id")).join(named, BAR_KEY, "left_semi")
+        earlier = self._bars.rows_of(updates.select(*BAR_KEY).distinct()).where(F.isnotnull("update_id"))
         winners = materialize(winning_updates(earlier.unionByName(updates)))
         self._bars.replace(winners, winners)
         return self._revise(winners) if self._counts.exists() else None

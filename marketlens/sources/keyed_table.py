@@ -63,6 +63,12 @@ class KeyedTable:
         rows = self._combine(*self._live_folders())
         return (rows if periods is None else rows.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """The present rows of the distinct ``keys``, which are read twice. Other periods than theirs are not read."""
+        wanted = self._with_period(keys.select(*self.key))
+        rows = self._combine(*self._live_folders())
+        return lookup_join_by_period(rows, wanted, self.key, PERIOD, "left_semi").drop(PERIOD)
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader needs. The table never removes them; that is left to retention."""
         folders, (snapshot, changes) = self._folders(), self._live_folders()
