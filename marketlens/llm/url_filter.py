@@ -43,7 +43,8 @@ def path_of(url: Column) -> Column:
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add each ``url``'s ``host`` and ``path``, and the longest fitting ``rule`` with its ``verdict``, or nulls.
 
-    Of equally long rules, a blocking one wins. Columns of these four names are replaced.
+    Of equally long rules, a blocking one wins. Columns of these four names are replaced. The rules become
+    part of the plan, which suits up to some hundreds of them.
     """
     url, host, path = F.col("url"), F.col("host"), F.col("path")
     choices = [
