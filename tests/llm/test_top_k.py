@@ -55,6 +55,8 @@ def test_only_finite_embeddings_are_quantized(spark):
     rows = [([0.5, -0.0001],), ([nan],), ([1.0, -inf],), ([None, 1.0],), (None,)]
     table = constant_table(spark, rows, "embedding array<float>")
     assert [row[0] for row in table.select(quantize("embedding", 1024)).collect()] == [[512, -1], *[None] * 4]
+    huge = constant_table(spark, [([3e38],)], "embedding array<float>")
+    assert huge.select(quantize("embedding", 1024)).first()[0] == [2**63 - 1]
 
 
 def test_bounds_prune_and_a_shared_score_prunes_more():
