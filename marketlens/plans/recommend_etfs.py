@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.dataflow.concurrency import side_by_side
 from marketlens.dataflow.scratch import materialize
 from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.columns import is_etf
@@ -77,11 +78,17 @@ def _cluster_and_recommend(holdings: DataFrame, output_dir: str, settings: Recom
     """Save the clusters and reports, and rank ETFs. An ETF's cluster is a label and never filters."""
     returns = load_returns(holdings.sparkSession, output_dir)
     universe = Universe.from_returns(returns)
-    sweep = sweep_clusters(universe.vectors(), settings.cluster_counts)
-    clusters = save_clusters(sweep, output_dir)
 
-    index = SimilarityIndex.build(universe.behaviour_bits(), settings.search)
-    held = portfolio_holdings(holdings, index.instruments)
+    def cluster() -> tuple[Sweep, DataFrame]:
+        sweep = sweep_clusters(universe.vectors(), settings.cluster_counts)
+        return sweep, save_clusters(sweep, output_dir)
+
+    def search() -> tuple[DataFrame, DataFrame]:
+        index = SimilarityIndex.build(universe.behaviour_bits(), settings.search)
+        held = portfolio_holdings(holdings, index.instruments)
+        return held, materialize(recommend(held, index, settings.top_n, settings.threshold))
+
+    (sweep, clusters), (held, ranked) = side_by_side(holdings.sparkSession, cluster, search)
     publish(
         output_dir,
         feature_overview=returns.agg(
@@ -93,6 +100,5 @@ def _cluster_and_recommend(holdings: DataFrame, output_dir: str, settings: Recom
         cluster_composition=cluster_composition(clusters),
         matched_holdings=held.select("portfolio_id", *INSTRUMENT),
     )
-    ranked = materialize(recommend(held, index, settings.top_n, settings.threshold))
     labels = clusters.where(is_etf()).select(F.col("ticker").alias("etf_ticker"), F.col("cluster").alias("etf_cluster"))
     return lookup_join(ranked, labels, ["etf_ticker"]).select(*ranked.columns, "etf_cluster")

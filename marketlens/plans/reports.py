@@ -1,9 +1,11 @@
 """Reports that a job leaves beside its results."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
+from marketlens.dataflow.concurrency import side_by_side
 from marketlens.sources.outputs import save_csv
 
 REPORTS_FOLDER = "reports"
@@ -14,7 +16,8 @@ log = logging.getLogger(__name__)
 
 def publish(output_dir: str, **reports: DataFrame) -> None:
     """Save each report in full as the CSV folder ``reports/NAME``, and log its first rows."""
-    for name, rows in reports.items():
-        saved = save_csv(rows, f"{output_dir}/{REPORTS_FOLDER}/{name}")
+    spark = next(iter(reports.values())).sparkSession
+    saves = [partial(save_csv, rows, f"{output_dir}/{REPORTS_FOLDER}/{name}") for name, rows in reports.items()]
+    for name, saved in zip(reports, side_by_side(spark, *saves)):
         if log.isEnabledFor(logging.INFO):
             log.info("%s\n%s", name, saved.limit(PREVIEW_ROWS).toPandas().to_string(index=False))
