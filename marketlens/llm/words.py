@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.arrays import to_numpy
@@ -18,6 +18,21 @@ SLICE_BYTES = 2 << 20  # A task's working arrays cover this much text at a time,
 
 NOT_SPACE = r"[^\x20\x09-\x0D]"
 
+TEXT_BATCH_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+}
+
+
+def use_text_batches(spark: SparkSession) -> None:
+    """Size the session's batches for whole texts. Results are computed later, so the settings stay.
+
+    Spark's own sizes suit narrow rows. With them, every task holds over a hundred megabytes of buffers
+    outside the heap and in its Python worker, and the executor keeps that memory for good.
+    """
+    for name, value in TEXT_BATCH_SETTINGS.items():
+        spark.conf.set(name, value)
+
 
 class Words(NamedTuple):
     """The words of several texts. ``ids`` are places in ``vocabulary``, and each text has ``sizes[i]`` of them."""
@@ -82,6 +97,7 @@ def text_slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> I
         lengths = to_numpy(pc.binary_length(batch["text"]).fill_null(0)).astype(np.int64)
         cuts = [*np.flatnonzero(opens_run(starts_of(lengths) // size)), len(batch)]
         yield from (batch[start:end] for start, end in zip(cuts, cuts[1:]))
+        pa.default_memory_pool().release_unused()  # NumPy can't reuse what Arrow's pool holds on to.
 
 
 def text_udf(function: Callable[[pa.Array], dict], fields: str) -> Callable[[Column | str], Column]:
