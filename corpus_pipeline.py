@@ -18,6 +18,7 @@ from marketlens.llm.decontamination import drop_contaminated
 from marketlens.llm.mixing import mix_sources
 from marketlens.llm.near_duplicates import drop_near_duplicates
 from marketlens.llm.queries import MIX, learn_languages, learn_quality, read_table
+from marketlens.llm.words import use_text_batches
 from marketlens.session import build_session
 
 
@@ -27,6 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Rows with a null ``lang`` or ``doc_id`` teach nothing but are judged; if no row teaches, all go.
     Repeated rows stay or go together. A text on which languages tie goes, unless there are only two.
     """
+    use_text_batches(spark)
     return learn_languages(docs).keep_identified(docs)
 
 
@@ -36,6 +38,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Null and empty texts get the score of no evidence, and a null ``doc_id`` has no label. Equal texts tie,
     so repeated rows stay or go together.
     """
+    use_text_batches(spark)
     return learn_quality(docs, read_table(spark, sf_dir, "labels")).keep_good(docs)
 
 
@@ -44,6 +47,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Of repeated rows one stays. Null and empty texts, and rows without an id, are nobody's near copy.
     """
+    use_text_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -53,6 +57,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null and empty texts stay, as does everything if the benchmark is empty. Each row is judged by its
     own text, also if its id is null or repeated.
     """
+    use_text_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
@@ -62,6 +67,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     Null is a source and an id like any other, and null and empty texts are left out. Repeated rows are
     taken equally often. Ties are settled by a hash of the id, so reruns agree.
     """
+    use_text_batches(spark)
     return mix_sources(docs, **MIX)
 
 
