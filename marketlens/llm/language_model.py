@@ -31,7 +31,7 @@ from marketlens.functions.ragged import owners_of, starts_of
 from marketlens.llm.keys import find, scramble, sum_by_key
 from marketlens.llm.parcels import PARCELS, WORD_END, Records, address_records, deliver, pack
 from marketlens.llm.seating import Sampler, Seating
-from marketlens.llm.words import hash_words, lower_case_words, text_slices
+from marketlens.llm.words import hash_words, lower_case_words, text_slices, use_text_batches
 
 TILE_BYTES = 16 << 20  # Of training text.
 LANE_TOKENS = 8_000_000  # A tile with more tokens to score is copied into lanes, which share them by document.
@@ -104,6 +104,7 @@ class PitmanYorModel:
         The tokens are the words between ASCII white space, with A-Z lower-cased, and then one end.
         Repeated rows count again. The result depends on ``seed`` but not on the partitioning.
         """
+        use_text_batches(docs.sparkSession)
         texts = docs.select("text")
         n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
         n = max(2, ceil(sqrt(n_bytes / TILE_BYTES)))

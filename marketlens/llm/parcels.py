@@ -121,6 +121,7 @@ def _record_batches(payloads: Iterator[bytes]) -> Iterator[Records]:
         n_waiting += len(columns[0])
         if n_waiting >= BATCH_RECORDS:
             batch, waiting, n_waiting = joined(waiting), [], 0
+            pa.default_memory_pool().release_unused()
             yield batch
     if waiting:
         yield joined(waiting)
