@@ -13,6 +13,7 @@ HEAVY_GROUP_ROWS = 100_000
 BROADCAST_BYTES = 48 << 20
 KEY_BUCKETS = 1 << 16
 MAX_SALTED_KEYS = 1 << 10
+MAX_EARLY_LIMIT = 1000  # The largest limit on a rank that Spark applies before the shuffle.
 
 ROW_BYTES = 32  # What a broadcast hash table spends on a row besides its values.
 FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType)
@@ -184,7 +185,28 @@ def with_group_values(rows: DataFrame, keys: list[str], having: Column | None =
 def top_per_group(rows: DataFrame, keys: list[str], order: list[Column | str], limit: int) -> DataFrame:
     """The first ``limit`` rows of each group, numbered from 1 in ``rank``.
 
-    Spark applies a constant limit before the shuffle as well, so a large group never meets in one task.
+    Up to ``MAX_EARLY_LIMIT``, Spark cuts before the shuffle as well, so a large group never meets in one task.
     """
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= limit)
+
+
+def top_by_own_limit(rows: DataFrame, keys: list[str], order: list[str], limit: str, most_rows: int) -> DataFrame:
+    """``top_per_group`` for groups of at most ``most_rows`` rows, each with its own limit in the column ``limit``.
+
+    If groups can be heavy, those whose limit is too large for an early cut are sorted across the
+    cluster instead. Keys must not be null.
+    """
+    if most_rows <= HEAVY_GROUP_ROWS:
+        ranked = top_per_group(rows, keys, order, HEAVY_GROUP_ROWS)
+    else:
+        rows, is_short = stage(rows, "contenders"), F.col(limit) <= MAX_EARLY_LIMIT
+        short = top_per_group(rows.where(is_short), keys, order, MAX_EARLY_LIMIT)
+        ranked = short.unionByName(_ranked_across_tasks(rows.where(~is_short), keys, order))
+    return ranked.where(F.col("rank") <= F.col(limit))
+
+
+def _ranked_across_tasks(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    placed = with_group_values(numbered(rows, [*keys, *order], "place"), keys, first_place=F.min("place"))
+    rank = F.col("place") - F.col("first_place") + 1
+    return placed.select(*rows.columns, rank.cast("int").alias("rank"))

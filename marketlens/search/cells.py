@@ -30,6 +30,10 @@ class CellIndex:
     def metric(self) -> Metric:
         return self.directory.metric
 
+    @property
+    def n_targets(self) -> int:
+        return int(self.directory.sizes.sum())
+
     def route_home(self, queries: DataFrame) -> DataFrame:
         """To the nearest cells that can fill each query's list."""
         return self._route(queries, choose_home)

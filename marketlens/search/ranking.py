@@ -14,11 +14,11 @@ from typing import Literal
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import cut_into_pieces, salted_join, split_heavy_groups, top_per_group
+from marketlens.dataflow.skew import cut_into_pieces, salted_join, split_heavy_groups, top_by_own_limit
 from marketlens.functions.arrays import numpy_udf, to_numpy, true_places
 from marketlens.functions.ragged import ranges
 from marketlens.search.cells import CellIndex, with_defaults
@@ -115,14 +115,15 @@ def _search_distinct_groups(groups: DataFrame, index: CellIndex, scoring: Scorin
 
 def _search_whole_groups(groups: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
     if scoring.most_matches_first:
-        return _keep_best(_score_tiles(index.route_within_reach(groups), index, scoring))
+        return _keep_best(_score_tiles(index.route_within_reach(groups), index, scoring), index)
 
     at_home = index.route_home(groups)
-    found = materialize(_keep_best(_score_tiles(at_home, index, scoring)))
+    found = materialize(_keep_best(_score_tiles(at_home, index, scoring), index))
     last_scores = found.where(F.col("rank") == F.col("top_n")).select("query", "score")
     reach = F.least("threshold", F.col("score") + scoring.last_place)
     onward = at_home.join(last_scores, "query", "left").withColumn("reach", reach).drop("score")
-    return _keep_best(found.drop("rank").unionByName(_score_tiles(index.route_within_reach(onward), index, scoring)))
+    further = _score_tiles(index.route_within_reach(onward), index, scoring)
+    return _keep_best(found.drop("rank").unionByName(further), index)
 
 
 def _search_pieces(pieces: DataFrame, index: CellIndex, scoring: Scoring) -> DataFrame:
@@ -142,13 +143,11 @@ def _search_pieces(pieces: DataFrame, index: CellIndex, scoring: Scoring) -> Dat
         .join(exclusions, ["query", "tag"], "left_anti")
         .withColumn("score", numpy_udf(scoring.finish, "double")("score", "n_matched"))
     )
-    longest_list = pieces.agg(F.max("top_n")).first()[0]
-    return top_per_group(candidates, ["query"], ["score", "name"], longest_list).where("rank <= top_n")
+    return _keep_best(candidates, index)
 
 
-def _keep_best(candidates: DataFrame) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "name"))
-    return candidates.withColumn("rank", rank).where(F.col("rank") <= F.col("top_n"))
+def _keep_best(candidates: DataFrame, index: CellIndex) -> DataFrame:
+    return top_by_own_limit(candidates, ["query"], ["score", "name"], "top_n", index.n_targets)
 
 
 def _score_tiles(routed: DataFrame, index: CellIndex, scoring: Scoring, keep_all: bool = False) -> DataFrame:

@@ -6,8 +6,10 @@ from pathlib import Path
 import numpy as np
 import pytest
 from pyspark import Accumulator
+from pyspark.sql import functions as F
 
 from marketlens import schemas
+from marketlens.dataflow import skew
 from marketlens.dataflow.scratch import shared_folder
 from marketlens.operators import neighbours
 from marketlens.operators.holdings import portfolio_holdings
@@ -89,6 +91,15 @@ def test_exact_lists_prune_and_repeated_portfolios_cost_nothing(spark, index, di
     assert n_compared_again == n_compared < 0.25 * ALL_PAIRS
 
 
+def test_a_list_of_all_etfs_is_the_same_when_ranked_across_tasks(spark, index, monkeypatch):
+    held = portfolio_holdings(pairs_of_stocks(spark), index.instruments)
+    top_n = F.when(F.col("portfolio_id") == 7, 10**9).otherwise(3)
+    in_one_window = rows_of(recommend(held, index, top_n, threshold=2.0))
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 200)
+    assert len(in_one_window) == N_ETFS + 3 * (N_STOCKS // 2 - 1)
+    assert_same_rows(recommend(held, index, top_n, threshold=2.0), in_one_window)
+
+
 @pytest.mark.parametrize(("threshold", "depth", "recall"), [(0.25, None, 1), (0.6, APPROXIMATE_DEPTH, 0.98)])
 def test_threshold_joins_prune(spark, index, distances, threshold, depth, recall):
     holdings = pairs_of_stocks(spark)

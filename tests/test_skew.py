@@ -35,6 +35,20 @@ class TestHotKeys:
         lookup = spark.range(0, 40, 2).select(F.col("id").alias("key"), F.explode(F.lit(["a", "b"])).alias("label"))
         assert_same_rows(skew.lookup_join(rows, lookup, ["key"], how), rows.join(lookup, "key", how))
 
+    @pytest.mark.parametrize("hot_limit", [0, 5, 1500, 2**31 - 1])
+    def test_each_group_is_cut_at_its_own_limit(self, rows, hot_limit):
+        rows = rows.withColumn("limit", F.when(F.col("key") == 0, hot_limit).otherwise(F.col("key") % 4))
+        plain = rows.withColumn("rank", F.row_number().over(Window.partitionBy("key").orderBy("value")))
+        assert_same_rows(skew.top_by_own_limit(rows, ["key"], ["value"], "limit", 3000), plain.where("rank <= limit"))
+
+    def test_a_very_long_list_is_ranked_in_many_tasks(self, spark):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        rows = session.range(3000, numPartitions=6).selectExpr("0 AS key", "-id AS value", "5000 AS limit")
+        ranked = skew.top_by_own_limit(rows, ["key"], ["value"], "limit", 3000)
+        sizes = [size for _, size in rows_of(ranked.groupBy(F.spark_partition_id()).count())]
+        assert max(sizes) <= 1500 and sum(sizes) == 3000
+
 
 def test_numbering_has_no_gaps_across_partitions(spark):
     session = spark.newSession()
