@@ -15,6 +15,7 @@ from marketlens.llm.quality import QualityClassifier
 from marketlens.llm.token_counts import count_tokens, read_pieces
 from marketlens.llm.top_k import quantize, top_inner_products
 from marketlens.llm.url_filter import ALLOW, BLOCK, Rule, UrlClassifier, apply_rules, judge_urls
+from marketlens.llm.words import use_text_batches
 
 URL_RULES = [
     Rule(ALLOW, "org", "/"),
@@ -31,6 +32,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def read_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table ``documents``, in batches that suit whole texts."""
+    use_text_batches(spark)
+    return read_table(spark, tables_dir, "documents")
+
+
 def is_held_out(n_folds: int = 5, fold: int = 0) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % n_folds == fold
 
@@ -58,7 +65,7 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's predicted language, with a fifth of them held out from learning."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = read_texts(spark, tables_dir)
     return learn_languages(docs).transform(docs).select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
 
 
