@@ -103,7 +103,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str, model_path: str
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's group of near duplicates, and whether it is the one to keep."""
-    return find_near_duplicates(read_table(spark, tables_dir, "documents")).drop("key")
+    return find_near_duplicates(read_texts(spark, tables_dir)).drop("key")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
