@@ -78,7 +78,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many of each document's words lie in benchmark passages, and of which items."""
-    found = find_contamination(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    found = find_contamination(read_texts(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
     listed = F.array_join(F.array_sort(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         *["doc_id", "n_words", "n_hit"],
