@@ -97,7 +97,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
     """Every document's tokens in a SentencePiece vocabulary, by default one in the folder ``TOKENIZER_DIR``."""
     pieces = read_pieces(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
-    counted = count_tokens(read_table(spark, tables_dir, "documents"), pieces)
+    counted = count_tokens(read_texts(spark, tables_dir), pieces)
     return counted.select("doc_id", "n_tokens", "n_pre_tokens", "log_probability")
 
 
