@@ -38,14 +38,17 @@ class Sampler(NamedTuple):
     random: np.random.Generator
 
     def sweep(self, seating: Seating) -> Seating:
-        """In each step, every dish has one random customer seated again; a popular dish has an eighth of them.
+        """Eight times over, every dish has one random customer seated again; a popular dish has an eighth of them.
 
-        A dish's only customer has no choice of table, and stays.
+        An eighth of over ``MAX_MOVED`` customers takes as many further steps as it needs, so every dish
+        moves its full share. A dish's only customer has no choice of table, and stays.
         """
         customers = seating.customers()
-        moved = _Movers(customers, np.clip(customers // STEPS_PER_SWEEP, customers > 1, MAX_MOVED))
-        for _ in range(STEPS_PER_SWEEP):
-            seating = self._seat(self._lift(seating, moved), moved.dishes)
+        due = np.maximum(customers // STEPS_PER_SWEEP, customers > 1)
+        while (counts := np.minimum(due, MAX_MOVED)).any():
+            moved, due = _Movers(customers, counts), due - counts
+            for _ in range(STEPS_PER_SWEEP):
+                seating = self._seat(self._lift(seating, moved), moved.dishes)
         return seating
 
     def resize(self, seating: Seating, customers: np.ndarray) -> Seating:

@@ -138,3 +138,13 @@ def test_resizing_seats_exactly_the_wanted_customers():
     sampler = Sampler(0.5, lambda _: 2.0, np.random.default_rng(0))
     seating = sampler.resize(Seating.one_table_each(np.array([5, 1, 200_000])), np.array([1, 150_000, 7]))
     assert seating.customers().tolist() == [1, 150_000, 7] and (seating.sizes > 0).all()
+
+
+def test_a_very_popular_dish_has_as_large_a_share_seated_again_as_any_other():
+    """Whoever moves opens a table, so the tables count the customers who were drawn at least once."""
+    customers = np.array([80_000, 2_000_000])
+    samplers = [Sampler(0.0, lambda _: 1e12, np.random.default_rng(seed)) for seed in range(5)]
+    seatings = [sampler.sweep(Seating.one_table_each(customers)) for sampler in samplers]
+    assert all(seating.customers().tolist() == customers.tolist() for seating in seatings)
+    shares = np.mean([seating.n_tables for seating in seatings], axis=0) / customers
+    assert shares == pytest.approx([1 - (7 / 8) ** 8] * 2, abs=0.1)
