@@ -10,7 +10,7 @@ from marketlens.functions.arrays import true_places
 from marketlens.functions.bits import jaccard_distance
 from marketlens.search.cells import CellIndex
 from marketlens.search.metrics import Jaccard, count_bits
-from marketlens.search.tiles import Tile, join_tiles, query_field
+from marketlens.search.tiles import Tile, query_field, stream_tiles
 
 
 def pairs_within(probes: DataFrame, index: CellIndex, threshold: float) -> DataFrame:
@@ -21,7 +21,7 @@ def pairs_within(probes: DataFrame, index: CellIndex, threshold: float) -> DataF
     """
     routed = index.route_within_reach(single_vector_queries(probes, threshold))
     schema = f"{query_field(routed)}, name string, n_shared int, n_either int"
-    pairs = join_tiles(routed, index.targets, partial(_close_pairs, index.metric, threshold), schema)
+    pairs = stream_tiles(routed, index.targets, partial(_close_pairs, index.metric, threshold), schema)
     return pairs.withColumn("distance", jaccard_distance(F.col("n_shared"), F.col("n_either")))
 
 

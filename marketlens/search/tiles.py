@@ -11,7 +11,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -73,8 +73,53 @@ def join_tiles(
     """Call ``compare`` on every tile; it yields batches of result columns.
 
     Queries have a ``query`` id, their ``vectors`` and the ``visits`` that routing gave them. Targets
-    are those of a cell index. Both are read twice, so they should be saved.
+    are those of a cell index. Both are read more than once, so they should be saved.
+
+    A tile's results are held until it is done, which suits a few rows per query or target.
     """
+    lanes, shards, n_tasks = _cut_tiles(queries, targets)
+    result_type = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result_type)
+
+    def compare_tile(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
+        parts = [arrow_schema.empty_table(), *_results(compare, arrow_schema, tile_queries, tile_targets)]
+        return pa.concat_tables(parts).combine_chunks()
+
+    lanes, shards = (side.repartition(n_tasks, *TILE).groupBy(*TILE) for side in [lanes, shards])
+    return lanes.cogroup(shards).applyInArrow(compare_tile, result_type)
+
+
+def stream_tiles(
+    queries: DataFrame, targets: DataFrame, compare: Callable[[Tile], Iterator[dict]], schema: str
+) -> DataFrame:
+    """``join_tiles`` for results with a row per pair: each batch leaves the task before the next is made.
+
+    A cogroup must return its result in one piece, so here both sides travel as one group.
+    """
+    lanes, shards, n_tasks = _cut_tiles(queries, targets)
+    result_type = StructType.fromDDL(schema)
+    arrow_schema = to_arrow_schema(result_type)
+
+    def compare_tile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = pa.Table.from_batches(batches)
+        sides = [pa.Table.from_struct_array(rows[side].combine_chunks().drop_null()) for side in ["query", "target"]]
+        for part in _results(compare, arrow_schema, *sides):
+            yield from part.to_batches()
+
+    lanes = lanes.select(*TILE, F.struct("*").alias("query"))
+    both = lanes.unionByName(shards.select(*TILE, F.struct("*").alias("target")), allowMissingColumns=True)
+    return both.repartition(n_tasks, *TILE).groupBy(*TILE).applyInArrow(compare_tile, result_type)
+
+
+def _results(
+    compare: Callable[[Tile], Iterator[dict]], schema: pa.Schema, queries: pa.Table, targets: pa.Table
+) -> Iterator[pa.Table]:
+    if queries.num_rows and targets.num_rows:
+        yield from (pa.table(part, schema) for part in compare(Tile(queries, targets)))
+
+
+def _cut_tiles(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The copies of the queries and of the targets, each with its ``TILE``, and how many tasks they are worth."""
     visits = queries.select("*", F.inline("visits")).drop("visits")
     loads = _shelf_loads(visits, targets)
     n_shards = {load.shelf: ceil(load.n_targets / SHARD_TARGETS) for load in loads}
@@ -86,25 +131,13 @@ def join_tiles(
         targets = targets.repartition(n_tasks, "name")  # Copying them to so many lanes is work worth sharing.
     n_parts = {"shard": value_at(n_shards, F.col("shelf")), "lane": value_at(n_lanes, F.col("shelf"))}
 
-    def spread(rows: DataFrame, salt_keys: list[str], own: str, other: str) -> GroupedData:
+    def spread(rows: DataFrame, salt_keys: list[str], own: str, other: str) -> DataFrame:
         salted = rows.where(n_parts[own] > 0).withColumn(own, F.pmod(F.hash(*salt_keys), n_parts[own]))
         copied = salted.withColumn(other, F.explode(F.sequence(F.lit(0), n_parts[other] - 1)))
         # Fresh aliases, since a cogroup rejects two sides that take a column from the same table.
-        renamed = copied.selectExpr(*[f"`{name}` AS `{name}`" for name in [*rows.columns, own, other]])
-        return renamed.repartition(n_tasks, *TILE).groupBy(*TILE)
+        return copied.selectExpr(*[f"`{name}` AS `{name}`" for name in [*rows.columns, own, other]])
 
-    result_type = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(result_type)
-
-    def compare_tile(tile_queries: pa.Table, tile_targets: pa.Table) -> pa.Table:
-        has_both = tile_queries.num_rows and tile_targets.num_rows
-        results = compare(Tile(tile_queries, tile_targets)) if has_both else []
-        parts = [arrow_schema.empty_table(), *(pa.table(part, arrow_schema) for part in results)]
-        return pa.concat_tables(parts).combine_chunks()
-
-    lanes = spread(visits, ["query", "vectors"], "lane", "shard")
-    shards = spread(targets, ["name"], "shard", "lane")
-    return lanes.cogroup(shards).applyInArrow(compare_tile, result_type)
+    return spread(visits, ["query", "vectors"], "lane", "shard"), spread(targets, ["name"], "shard", "lane"), n_tasks
 
 
 def query_field(queries: DataFrame) -> str:

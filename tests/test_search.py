@@ -4,6 +4,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import functions as F
@@ -109,6 +110,19 @@ def test_threshold_joins_prune(spark, index, distances, threshold, depth, recall
     assert n_compared < 0.35 * ALL_PAIRS
 
 
+def test_close_pairs_leave_a_task_as_they_are_found(spark, index):
+    class WatchfulJaccard(Jaccard):
+        at_first = None
+
+        def distances(self, left, right):
+            self.at_first = self.at_first or pa.total_allocated_bytes()
+            assert pa.total_allocated_bytes() - self.at_first < 4 << 20, "The pairs pile up in the task."
+            return super().distances(left, right)
+
+    etfs = replace(index.etfs, directory=replace(index.etfs.directory, metric=WatchfulJaccard()))
+    assert holding_neighbours(pairs_of_stocks(spark), replace(index, etfs=etfs), 2.0).count() == ALL_PAIRS
+
+
 class TestApproximateSearchOnTheLargerSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
