@@ -1,6 +1,8 @@
 """Windows, joins and rankings that stay balanced when one key holds much of the data."""
 
 from itertools import accumulate
+from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from marketlens.dataflow.scratch import materialize, stage
 from marketlens.functions.columns import sum_of, total, unused_name, value_at
 
 HEAVY_GROUP_ROWS = 100_000
+TASK_ROWS = 2_000_000  # Sorting this many narrow rows takes a few hundred megabytes.
 BROADCAST_BYTES = 48 << 20
 KEY_BUCKETS = 1 << 16
 MAX_SALTED_KEYS = 1 << 10
@@ -19,6 +22,26 @@ ROW_BYTES = 32  # What a broadcast hash table spends on a row besides its values
 FIXED_WIDTH_TYPES = (NumericType, BooleanType, DateType)
 
 
+class Split(NamedTuple):
+    """The two parts that ``split_heavy_groups`` gives, and how many rows the light and heavy groups measured."""
+
+    light: DataFrame
+    heavy: DataFrame | None
+    n_light: int
+    n_heavy: int
+
+
+def count_tasks(rows: DataFrame, n_rows: int = 0) -> int:
+    """The session's shuffle partitions, or more if ``n_rows`` need more. Spark itself only ever lowers the number."""
+    return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(n_rows / TASK_ROWS))
+
+
+def _in_enough_tasks(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Size the shuffle of a window or join on ``keys`` that follows, if the session's partitions are too few."""
+    n_tasks = count_tasks(rows, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > count_tasks(rows) else rows
+
+
 def split_heavy_groups(
     rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -28,29 +51,42 @@ def split_heavy_groups(
     are remembered by hash bucket, so at most ``KEY_BUCKETS`` numbers are collected however many
     there are. A light group that shares a bucket with one goes with it, whole.
     """
-    heavy_keys = _group_sizes(rows if measured is None else measured, keys).where(F.col("group_size") > max_rows)
+    return measure_and_split(rows, keys, max_rows, measured)[:2]
+
+
+def measure_and_split(rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None) -> Split:
+    """``split_heavy_groups``, with the row counts that the same pass gives."""
+    sizes, size = _group_sizes(rows if measured is None else measured, keys), F.col("group_size")
     bucket, leading = F.pmod(F.xxhash64(*keys), KEY_BUCKETS), F.col(keys[0]).cast("string")
-    buckets, lowest, highest = heavy_keys.agg(F.collect_set(bucket), F.min(leading), F.max(leading)).first()
+    heavy_bucket, heavy_leading, heavy_size = (F.when(size > max_rows, value) for value in [bucket, leading, size])
+    buckets, lowest, highest, n_heavy, n_rows = sizes.agg(
+        F.collect_set(heavy_bucket), F.min(heavy_leading), F.max(heavy_leading), total(heavy_size), total(size)
+    ).first()
     if not buckets:
-        return rows, None
+        return Split(rows, None, n_rows, 0)
     # Unlike the hash, the range reaches a Parquet scan, which can then skip most of the table.
     is_heavy = leading.between(lowest, highest) & bucket.isin(buckets)
-    return rows.where(~F.coalesce(is_heavy, F.lit(False))), rows.where(is_heavy)
+    return Split(rows.where(~F.coalesce(is_heavy, F.lit(False))), rows.where(is_heavy), n_rows - n_heavy, n_heavy)
 
 
 def _group_sizes(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *more)
 
 
-def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int) -> DataFrame:
+def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int, n_rows: int = 0) -> DataFrame:
     """Sort ``rows`` across the cluster and label runs of at most ``piece_rows`` neighbours.
 
     Adds ``position`` and ``piece``, which both rise with the order. Rows that tie are told apart by
     the partition they came from, so exact copies spread over many tasks too. The range boundaries
-    are sampled, so the result is saved to make every later read see the same pieces.
+    are sampled, so the result is saved to make every later read see the same pieces. If ``n_rows`` is
+    known, it sizes the sort.
     """
-    ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
-    placed = ordered.withColumn("position", F.monotonically_increasing_id())
+    rows, order = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    if (n_tasks := count_tasks(rows, n_rows)) > count_tasks(rows):
+        ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+    else:
+        ordered = rows.orderBy(*order)
+    placed = ordered.drop("origin").withColumn("position", F.monotonically_increasing_id())
     return stage(placed, "pieces").withColumn("piece", F.expr(f"position div {piece_rows}"))
 
 
@@ -72,17 +108,18 @@ def with_previous(
 
     Ordinary groups take one window. Those above ``HEAVY_GROUP_ROWS`` rows are cut into pieces that
     are worked on separately, and each piece is handed the last value of the piece before it.
-    ``measured`` may name a superset of ``rows`` whose groups are cheaper to count.
+    ``measured`` may name a superset of ``rows`` whose groups are cheaper to count. The counts also
+    size the shuffles, so a task sorts about ``TASK_ROWS`` rows at most, however long the table is.
     """
-    light, heavy = split_heavy_groups(rows, keys, HEAVY_GROUP_ROWS, measured)
+    light, heavy, n_light, n_heavy = measure_and_split(rows, keys, HEAVY_GROUP_ROWS, measured)
     in_group = Window.partitionBy(*keys).orderBy(*order)
-    result = light.withColumns(
+    result = _in_enough_tasks(light, keys, n_light).withColumns(
         {"previous": F.lag(value).over(in_group), "group_size": F.count("*").over(whole_partition(in_group))}
     )
     if heavy is None:
         return result
 
-    pieces = cut_into_pieces(heavy, [*keys, *order], HEAVY_GROUP_ROWS)
+    pieces = cut_into_pieces(heavy, [*keys, *order], HEAVY_GROUP_ROWS, n_heavy)
     piece_ends = pieces.groupBy(*keys, "piece").agg(
         F.max_by(value, "position").alias("last_value"), F.count("*").alias("piece_size")
     )
@@ -94,6 +131,7 @@ def with_previous(
         F.sum("piece_size").over(whole_partition(across_pieces)).alias("group_size"),
     )
     in_piece = Window.partitionBy(*keys, "piece").orderBy("position")
+    pieces = _in_enough_tasks(pieces, [*keys, "piece"], n_heavy)
     stitched = pieces.join(handovers, [*keys, "piece"]).withColumn(
         "previous", F.coalesce(F.lag(value).over(in_piece), "handover")
     )

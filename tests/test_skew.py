@@ -1,5 +1,7 @@
 """The operators for hot keys give the plain result, and keep a hot key out of any single task."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -50,6 +52,21 @@ class TestHotKeys:
         assert max(sizes) <= 1500 and sum(sizes) == 3000
 
 
+def largest_task(rows) -> int:
+    return max(Counter(rows_of(rows.withColumn("task", F.spark_partition_id()).toArrow().select(["task"]))).values())
+
+
+@pytest.mark.parametrize("n_keys", [1, 1000])
+def test_a_longer_table_takes_more_window_tasks_and_not_larger_ones(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    rows = spark.range(6000, numPartitions=3).selectExpr(f"id % {n_keys} AS key", "id * 7919 % 5000 AS value")
+    group = Window.partitionBy("key")
+    chained = skew.with_previous(rows, ["key"], ["value"], "value")
+    assert_same_rows(chained, rows.select("*", F.lag("value").over(group.orderBy("value")), F.count("*").over(group)))
+    assert largest_task(chained) <= 500
+
+
 def test_numbering_has_no_gaps_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
