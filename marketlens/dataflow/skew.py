@@ -1,5 +1,6 @@
 """Windows, joins and rankings that stay balanced when one key holds much of the data."""
 
+from collections import Counter
 from itertools import accumulate
 from math import ceil
 from typing import NamedTuple
@@ -195,19 +196,23 @@ def salted_join(
 ) -> DataFrame:
     """``lookup_join`` for a lookup that grows with ``rows``: always a shuffle, with the heaviest keys salted.
 
-    A key that is left unsalted is light, or holds under 1 / ``MAX_SALTED_KEYS`` of the rows. ``sizes``
-    may give the keys' ``group_size`` in ``rows``, which saves counting them.
+    Rows are counted per hash bucket of their key, which takes the same memory however many keys there
+    are, and the count sizes the shuffle. A key that is left unsalted is light, or holds under
+    1 / ``MAX_SALTED_KEYS`` of the rows. ``sizes`` may give the keys' ``group_size`` in ``rows``, which
+    saves reading them.
     """
-    sizes = _group_sizes(rows, keys) if sizes is None else sizes
-    heaviest = sizes.where(F.col("group_size") > HEAVY_GROUP_ROWS).orderBy(F.desc("group_size")).limit(MAX_SALTED_KEYS)
-    key_hash = F.xxhash64(*keys)
-    is_salted = key_hash.isin([row[0] for row in heaviest.select(key_hash).collect()])
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_salts = F.when(is_salted, n_partitions).otherwise(1)
+    bucket = F.pmod(F.xxhash64(*keys), KEY_BUCKETS)
+    loads = rows.groupBy(bucket).count() if sizes is None else sizes.groupBy(bucket).sum("group_size")
+    loads = Counter(dict(zip(*(column.to_pylist() for column in loads.toArrow().columns))))
+    n_rows = loads.total()
+    most_rows = max(HEAVY_GROUP_ROWS, 2 * n_rows // KEY_BUCKETS)
+    is_salted = bucket.isin([number for number, load in loads.most_common(MAX_SALTED_KEYS) if load > most_rows])
+    n_salts = F.when(is_salted, count_tasks(rows, n_rows)).otherwise(1)
     salt = unused_name("salt", rows, lookup)
     salted_rows = rows.withColumn(salt, F.spark_partition_id() % n_salts)
     salted_lookup = lookup.withColumn(salt, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return salted_rows.join(salted_lookup.hint("merge"), [*keys, salt], how).drop(salt)
+    left, right = (_in_enough_tasks(side, [*keys, salt], n_rows) for side in [salted_rows, salted_lookup])
+    return left.join(right.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def with_group_values(rows: DataFrame, keys: list[str], having: Column | None = None, **values: Column) -> DataFrame:

@@ -67,6 +67,16 @@ def test_a_longer_table_takes_more_window_tasks_and_not_larger_ones(spark, monke
     assert largest_task(chained) <= 500
 
 
+def test_a_longer_table_takes_more_join_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    rows = spark.range(6000, numPartitions=12).selectExpr("IF(id % 8 = 0, 1, id) AS key", "id AS value")
+    lookup = spark.range(0, 6000, 7).toDF("key")
+    joined = skew.salted_join(rows, lookup, ["key"], "left_anti")
+    assert_same_rows(joined, rows.join(lookup, "key", "left_anti"))
+    assert largest_task(joined) <= 500
+
+
 def test_numbering_has_no_gaps_across_partitions(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
