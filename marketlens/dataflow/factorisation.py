@@ -1,12 +1,14 @@
 """Alternating least squares for implicit feedback (Hu, Koren and Volinsky, 2008).
 
-MLlib's version gathers all of an item's users in one task. Here each task adds up the normal
-equations of its own rows, and a shuffle adds those sums. So an item that a third of all users hold
-is solved once, exactly, and at the cost of any other.
+MLlib's version gathers all of an item's users in one task. Here that holds for ordinary users and
+items only: their factors are far narrower than their normal equations, which so never leave the task.
+For a heavy one, each task adds up the equations of its own rows, and a shuffle adds those sums. So an
+item that a third of all users hold is solved once, exactly, and at the cost of any other.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +16,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.dataflow import skew
 from marketlens.dataflow.reductions import sum_over_batches, vector_sum
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.arrays import numpy_udf, to_arrow, to_numpy
 from marketlens.functions.geometry import group_totals
 
@@ -35,13 +37,14 @@ class ImplicitFactorisation:
         """From saved (``user``, ``item``, count) rows, a table of ``vector`` per user and one per item."""
         start = [F.xxhash64(item, F.lit(self.seed), F.lit(place)) / 2.0**63 for place in range(self.rank)]
         items = materialize(interactions.select(item).distinct().withColumn("vector", F.array(*start)))
-        users = self._solve(interactions, user, items, item)
+        by_user, by_item = (skew.measure_and_split(interactions, [key], skew.HEAVY_GROUP_ROWS) for key in [user, item])
+        users = self._solve(by_user, user, items, item)
         for _ in range(self.n_sweeps):
-            items = self._solve(interactions, item, users, user)
-            users = self._solve(interactions, user, items, item)
+            items = self._solve(by_item, item, users, user)
+            users = self._solve(by_user, user, items, item)
         return users, items
 
-    def _solve(self, interactions: DataFrame, side: str, others: DataFrame, other_side: str) -> DataFrame:
+    def _solve(self, interactions: skew.Split, side: str, others: DataFrame, other_side: str) -> DataFrame:
         rank = self.rank
         gram = sum_over_batches(others.select("vector"), lambda factors: factors.T @ factors, (rank, rank))
 
@@ -50,16 +53,41 @@ class ImplicitFactorisation:
             left = gram + products.reshape(-1, rank, rank) + self.ridge * n_rows[:, :, None] * np.eye(rank)
             return np.linalg.solve(left, right[:, :, None])[:, :, 0]
 
-        rows = lookup_join(interactions, others, [other_side]).select(side, "vector", "count")
-        sums = rows.mapInArrow(self._partial_sums, rows.drop("count").schema).groupBy(side)
-        sums = sums.agg(vector_sum("vector").alias("vector"))
-        return materialize(sums.withColumn("vector", numpy_udf(solve, "array<double>")("vector")))
+        def with_factors(rows: DataFrame) -> DataFrame:
+            return skew.lookup_join(rows, others, [other_side]).select(side, "vector", "count")
+
+        rows = with_factors(interactions.light)
+        schema = rows.drop("count").schema
+        runs = skew.dealt_by(rows, [side], interactions.n_light).sortWithinPartitions(side)
+        solved = runs.mapInArrow(partial(self._solve_runs, solve), schema)
+        if interactions.heavy is not None:
+            sums = with_factors(interactions.heavy).mapInArrow(self._partial_sums, schema).groupBy(side)
+            sums = sums.agg(vector_sum("vector").alias("vector"))
+            solved = solved.unionByName(sums.withColumn("vector", numpy_udf(solve, "array<double>")("vector")))
+        return materialize(solved)
+
+    def _solve_runs(
+        self, solve: Callable[[np.ndarray], np.ndarray], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        """For rows in order of id. A batch's last id may go on in the next, so its sums wait for that."""
+        waiting = []
+        for batch in self._partial_sums(batches):
+            both = pa.Table.from_batches([*waiting, batch])
+            ids, sums = _sum_by_id(both[0].combine_chunks(), to_numpy(both["vector"]))
+            waiting = [pa.record_batch([ids[-1:], to_arrow(sums[-1:])], batch.column_names)]
+            yield pa.record_batch([ids[:-1], to_arrow(solve(sums[:-1]))], batch.column_names)
+        for last in waiting:
+            yield pa.record_batch([last[0], to_arrow(solve(to_numpy(last["vector"])))], last.column_names)
 
     def _partial_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, factors = pc.dictionary_encode(batch[0]), to_numpy(batch["vector"])
-            extra = self.confidence * to_numpy(batch["count"])[:, None]
+            factors, extra = to_numpy(batch["vector"]), self.confidence * to_numpy(batch["count"])[:, None]
             products = np.einsum("ij,ik->ijk", extra * factors, factors).reshape(len(batch), -1)
-            terms = np.column_stack([np.ones(len(batch)), (1 + extra) * factors, products])
-            sums = group_totals(terms, to_numpy(ids.indices), len(ids.dictionary))
-            yield pa.record_batch([ids.dictionary, to_arrow(sums)], batch.column_names[:2])
+            ids, sums = _sum_by_id(batch[0], np.column_stack([np.ones(len(batch)), (1 + extra) * factors, products]))
+            yield pa.record_batch([ids, to_arrow(sums)], batch.column_names[:2])
+
+
+def _sum_by_id(ids: pa.Array, terms: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The distinct ids in order of appearance, and the sum of each one's rows of ``terms``."""
+    encoded = pc.dictionary_encode(ids)
+    return encoded.dictionary, group_totals(terms, to_numpy(encoded.indices), len(encoded.dictionary))

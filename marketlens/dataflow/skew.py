@@ -37,6 +37,12 @@ def count_tasks(rows: DataFrame, n_rows: int = 0) -> int:
     return max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), ceil(n_rows / TASK_ROWS))
 
 
+def dealt_by(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Shuffle about ``n_rows`` rows so that each group is in one task, and no task has too many."""
+    n_tasks = count_tasks(rows, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks > count_tasks(rows) else rows.repartition(*keys)
+
+
 def _in_enough_tasks(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
     """Size the shuffle of a window or join on ``keys`` that follows, if the session's partitions are too few."""
     n_tasks = count_tasks(rows, n_rows)

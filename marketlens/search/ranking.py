@@ -165,7 +165,8 @@ def _best_in_tile(metric: Metric, scoring: Scoring, keep_all: bool, tile: Tile)
         slots, scores, n_matched = scoring.summarise(slots, block.distances[members, places])
         owners, places = np.divmod(slots, len(block.columns))
         rows, columns = block.rows[owners], block.columns[places]
-        qualifies = np.flatnonzero((scores <= lists.reaches[rows]) & ~exclusions.of(rows, columns))
+        in_reach = np.flatnonzero(scores <= lists.reaches[rows])
+        qualifies = in_reach[~exclusions.of(rows[in_reach], columns[in_reach])]
         lists.add(*(values[qualifies] for values in [rows, columns, scores, n_matched]))
     rows, columns, scores, n_matched = lists.best()
     yield {
@@ -182,12 +183,14 @@ class _Exclusions:
     def __init__(self, tile: Tile):
         excluded, tags = tile.queries["excluded"], pc.unique(tile.targets["tag"])
         self._target_tags = to_numpy(pc.index_in(tile.targets["tag"], tags))
-        self._is_excluded = np.zeros((len(excluded), len(tags) + 1), bool)
+        self._n_tags = len(tags) + 1
         excluded_tags = pc.index_in(pc.list_flatten(excluded), tags).fill_null(len(tags))
-        self._is_excluded[to_numpy(pc.list_parent_indices(excluded)), to_numpy(excluded_tags)] = True
+        pairs = to_numpy(pc.list_parent_indices(excluded)) * self._n_tags + to_numpy(excluded_tags)
+        self._pairs = np.append(np.sort(pairs), len(excluded) * self._n_tags)  # Ends above any pair that is asked for.
 
     def of(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
-        return self._is_excluded[rows, self._target_tags[columns]]
+        asked = rows * self._n_tags + self._target_tags[columns]
+        return self._pairs[np.searchsorted(self._pairs, asked)] == asked
 
 
 class _Lists:

@@ -2,6 +2,9 @@
 
 A crowded shelf's targets are salted into *shards* and its queries into *lanes*. One shard with one
 lane is a *tile*, the unit of work, so even a shelf with most of the data spreads over the cluster.
+
+A query is copied to every shelf that it visits. So where there are many shelves, neighbouring ones are
+joined into a few wide ones, and a query gets more copies only once those are as wide as memory allows.
 """
 
 from collections.abc import Callable, Iterator
@@ -11,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,7 +24,9 @@ from marketlens.functions.columns import value_at
 from marketlens.functions.ragged import owners_of, ranges, starts_of
 from marketlens.search.metrics import Metric
 
-SHARD_TARGETS = 4096
+SHARD_TARGETS = 4096  # For every two shelves of a wide one.
+FEW_SHELVES = 4
+MAX_SHELF_WIDTH = 32
 MIN_LANE_VECTORS = 2048
 MAX_LANE_VECTORS = 8192
 COMPARISONS_PER_TASK = 1 << 18
@@ -122,12 +127,16 @@ def _cut_tiles(queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataF
     """The copies of the queries and of the targets, each with its ``TILE``, and how many tasks they are worth."""
     visits = queries.select("*", F.inline("visits")).drop("visits")
     loads = _shelf_loads(visits, targets)
-    n_shards = {load.shelf: ceil(load.n_targets / SHARD_TARGETS) for load in loads}
+    width = min(max(len(loads) // FEW_SHELVES, 1), MAX_SHELF_WIDTH)
+    if width > 1:
+        visits, targets = _on_wide_shelves(queries, targets, width)
+        loads = _shelf_loads(visits, targets)
+    n_shards = {load.shelf: ceil(load.n_targets / (SHARD_TARGETS * ceil(width / 2))) for load in loads}
     n_cores = queries.sparkSession.sparkContext.defaultParallelism
     n_lanes = _count_lanes(n_cores, loads)
     n_tiles = sum(n_shards[shelf] * n_lanes[shelf] for shelf in n_shards)
-    n_tasks = _count_tasks(n_cores, loads, n_tiles)
-    if n_tiles > TILES_PER_TASK:
+    n_tasks = _count_tasks(n_cores, loads, n_tiles * width)
+    if n_tiles * width > TILES_PER_TASK:
         targets = targets.repartition(n_tasks, "name")  # Copying them to so many lanes is work worth sharing.
     n_parts = {"shard": value_at(n_shards, F.col("shelf")), "lane": value_at(n_lanes, F.col("shelf"))}
 
@@ -145,6 +154,18 @@ def query_field(queries: DataFrame) -> str:
     return f"query {queries.schema['query'].dataType.simpleString()}"
 
 
+def _on_wide_shelves(queries: DataFrame, targets: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+    """The visits and the targets, with every ``width`` neighbouring shelves taken as one."""
+
+    def wide(shelf: Column) -> Column:
+        return (shelf / width).cast("int")
+
+    visits = queries.withColumn("shelf", F.explode(F.array_distinct(F.transform("visits.shelf", wide))))
+    own = F.filter("visits", lambda visit: wide(visit["shelf"]) == F.col("shelf"))
+    visits = visits.withColumn("cells", F.flatten(own["cells"])).drop("visits")
+    return visits, targets.withColumn("shelf", wide(F.col("shelf")))
+
+
 def _shelf_loads(visits: DataFrame, targets: DataFrame) -> list[Row]:
     """One row per shelf that has both sides. The index bounds the number of shelves."""
     demand = visits.select("shelf", F.size("vectors").alias("n_vectors"))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.dataflow import skew
+from marketlens.dataflow import factorisation, skew
 from marketlens.dataflow.factorisation import ImplicitFactorisation
 from marketlens.operators import neighbours
 from marketlens.operators.co_holdings import recommend_from_co_holdings
@@ -170,3 +170,22 @@ def test_an_item_that_everyone_holds_gets_the_same_factors_whole_or_split(spark,
     own = items[[0, 7, 12]]  # Those of the first user.
     normal_matrix = items.T @ items + 10 * own.T @ own + 0.5 * len(own) * np.eye(3)
     np.testing.assert_allclose(normal_matrix @ users[0], 11 * own.sum(axis=0))
+
+
+def test_only_heavy_ids_send_their_normal_equations_through_a_shuffle(spark, monkeypatch):
+    rows = [(user, item, 1 + user % 2) for user in range(40) for item in ["hot", f"a{user % 7}", f"b{user % 5}"]]
+    model = ImplicitFactorisation(rank=3, confidence=10.0, ridge=0.5, n_sweeps=1, seed=1)
+    shuffled, vector_sum = [], factorisation.vector_sum
+    monkeypatch.setattr(factorisation, "vector_sum", lambda name: shuffled.append(name) or vector_sum(name))
+
+    def factors(batch_rows: int) -> np.ndarray:
+        session = spark.newSession()
+        session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
+        sides = model.fit(constant_table(session, rows, "user int, item string, count int"), "user", "item")
+        return np.array([vector for side in sides for _, vector in sorted(rows_of(side))])
+
+    whole = factors(10_000)
+    assert not shuffled
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 20)
+    np.testing.assert_allclose(factors(4), whole, rtol=1e-8)
+    assert len(shuffled) == 1

@@ -20,7 +20,10 @@ from marketlens.operators.similarity import APPROXIMATE_DEPTH, Search, Similarit
 from marketlens.plans.saved_models import load_index, save_index
 from marketlens.queries.inputs import stored_index, stored_universe
 from marketlens.search import directory
+from marketlens.search.cells import build_index
 from marketlens.search.metrics import Jaccard
+from marketlens.search.pairs import single_vector_queries
+from marketlens.search.tiles import join_tiles
 from marketlens.sources.tables import constant_table, read_table
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_of
 
@@ -123,6 +126,28 @@ def test_close_pairs_leave_a_task_as_they_are_found(spark, index):
     assert holding_neighbours(pairs_of_stocks(spark), replace(index, etfs=etfs), 2.0).count() == ALL_PAIRS
 
 
+def test_many_shelves_take_few_copies_of_a_query_and_give_the_same_rows(spark, index, monkeypatch):
+    holdings = pairs_of_stocks(spark)
+    holdings = holdings.union(holdings.selectExpr("portfolio_id", "lpad(portfolio_id, 4, '0')"))
+    held = portfolio_holdings(holdings, index.instruments)
+    lists, pairs = rows_of(recommend(held, index)), rows_of(holding_neighbours(holdings, index, 0.3))
+
+    class NarrowDirectory(directory.Directory):
+        cells_per_shelf = 2
+
+    monkeypatch.setattr(directory, "Directory", NarrowDirectory)
+    etfs = build_index(index.etfs.targets["name", "vector"], Jaccard())
+    monkeypatch.undo()
+    assert etfs.targets.select("shelf").distinct().count() > 50
+    assert_same_rows(recommend(held, replace(index, etfs=etfs)), lists)
+    assert_same_rows(holding_neighbours(holdings, replace(index, etfs=etfs), 0.3), pairs)
+
+    probe = index.instruments.where("ticker = 'S0'").selectExpr("ticker AS query", "vector")
+    everywhere = etfs.route_within_reach(single_vector_queries(probe, 2.0))
+    met = rows_of(join_tiles(everywhere, etfs.targets, lambda tile: [{"n": [len(tile.targets)]}], "n long"))
+    assert len(met) <= 8 and sum(n for (n,) in met) == N_ETFS
+
+
 class TestApproximateSearchOnTheLargerSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
