@@ -1,72 +1,108 @@
 """Test whether recommended ETFs went on to move with the portfolio."""
 
+from collections.abc import Iterator
+from functools import partial
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.dataflow.reductions import vector_sum
+from marketlens.dataflow import skew
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import lookup_join
-from marketlens.functions.arrays import to_arrow, to_lists, to_numpy
-from marketlens.functions.columns import array_literal, is_etf, is_finite
+from marketlens.functions.arrays import row_blocks, to_arrow, to_numpy
+from marketlens.functions.columns import array_literal, is_finite
 from marketlens.functions.geometry import squared_norms
-from marketlens.schemas import INSTRUMENT
+from marketlens.schemas import ETF, INSTRUMENT
 
 CONSTANT_TOLERANCE = 1e-14  # Relative to a series' size; averaging equal values can leave this much.
 
+# A block's size is its portfolios times the days. Each of those takes 16 bytes in the block's task.
+MIN_BLOCK_SIZE = 1 << 19
+MAX_BLOCK_SIZE = 1 << 23
+
+ROSTER, HOLDING, OFFER = range(3)  # The kinds of row that a block gets, in the order in which it needs them.
+
 
 def backtest(recommendations: DataFrame, held: DataFrame, later_returns: DataFrame) -> DataFrame:
     """For each recommendation, the correlation of the ETF's day returns with the mean of the holdings'.
 
-    A series is one array over the days of ``later_returns``, so no join has a row per day.
+    A series is one array over the days of ``later_returns``, so no join has a row per day. Portfolios
+    are worked on in blocks, and a series goes to a block once for all who hold it and once for all who
+    are offered it. A task keeps the sums of its portfolios, and the series stream past them.
     """
-    series = _day_series(later_returns)
-    portfolios = (
-        lookup_join(held.select("portfolio_id", *INSTRUMENT), series, INSTRUMENT)
-        .groupBy("portfolio_id")
-        .agg(vector_sum("series").alias("portfolio_series"))
-    )
-    etfs = series.where(is_etf()).select(F.col("ticker").alias("etf_ticker"), "series")
+    series, n_days = _day_series(later_returns)
     offered = materialize(recommendations.select("portfolio_id", "etf_ticker", "etf_rank"))
-    lists = lookup_join(offered.repartition("portfolio_id"), etfs, ["etf_ticker"]).groupBy("portfolio_id")
-    lists = lists.agg(F.collect_list(F.struct("etf_ticker", "series")).alias("etfs")).join(portfolios, "portfolio_id")
-    compared = F.arrow_udf(_compare_with_each, "array<array<double>>")("portfolio_series", "etfs.series")
-    outcomes = lists.select("portfolio_id", F.inline(F.arrays_zip("etfs.etf_ticker", compared.alias("outcome"))))
+    size = offered.select("portfolio_id").distinct().count() * n_days
+    n_cores = offered.sparkSession.sparkContext.defaultParallelism
+    n_blocks = max(1, min(n_cores, size // MIN_BLOCK_SIZE), ceil(size / MAX_BLOCK_SIZE))
+    block = F.pmod(F.xxhash64(F.col("portfolio_id").cast("string")), n_blocks).cast("int").alias("block")
+
+    holdings = held.select("portfolio_id", *INSTRUMENT, F.lit(HOLDING).alias("kind"))
+    uses = holdings.union(offered.select("portfolio_id", "etf_ticker", F.lit(ETF), F.lit(OFFER)))
+    uses = uses.groupBy(block, "kind", *INSTRUMENT).agg(F.collect_list("portfolio_id").alias("portfolios"))
+    rosters = offered.groupBy(block).agg(F.lit(ROSTER).alias("kind"), F.collect_set("portfolio_id").alias("portfolios"))
+    rows = uses.join(series.hint("merge"), INSTRUMENT).unionByName(rosters, allowMissingColumns=True)
+    id_type = rows.schema["portfolios"].dataType.elementType.simpleString()
+    schema = f"portfolio_id {id_type}, etf_ticker string, n_days double, correlation double"
+    blocks = rows.repartitionById(n_blocks, "block").sortWithinPartitions("kind")
+    outcomes = blocks.mapInArrow(partial(_compare_block, n_days), schema)
     return offered.join(outcomes, ["portfolio_id", "etf_ticker"], "left").select(
-        *offered.columns,
-        F.coalesce(F.col("outcome")[0].cast("bigint"), F.lit(0)).alias("n_days"),
-        F.col("outcome")[1].alias("correlation"),
+        *offered.columns, F.coalesce(F.col("n_days").cast("bigint"), F.lit(0)).alias("n_days"), "correlation"
     )
 
 
-def _day_series(returns: DataFrame) -> DataFrame:
-    """Per instrument, its return on each day followed by whether it has one; so series can be added up.
+def _day_series(returns: DataFrame) -> tuple[DataFrame, int]:
+    """Per instrument, its return on each day, null where it has none; and the number of days.
 
     The list of days is collected. The calendar bounds it.
     """
+
+    def day_returns(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*INSTRUMENT, "day").agg(F.sum("log_return").alias("log_return"))
+
+    dated = returns.where(is_finite("log_return")).withColumn("day", F.unix_date("trade_date"))
+    split = skew.measure_and_split(dated.select(*INSTRUMENT, "day", "log_return"), INSTRUMENT, skew.HEAVY_GROUP_ROWS)
+    rows = split.light if split.heavy is None else split.light.unionByName(day_returns(split.heavy))
     by_day = materialize(
-        returns.where(is_finite("log_return"))
-        .groupBy(*INSTRUMENT, F.unix_date("trade_date").alias("day"))
-        .agg(F.sum("log_return").alias("day_return"))
+        day_returns(skew.dealt_by(rows, INSTRUMENT, split.n_light))
         .groupBy(*INSTRUMENT)
-        .agg(F.map_from_entries(F.collect_list(F.struct("day", "day_return"))).alias("by_day"))
+        .agg(F.map_from_entries(F.collect_list(F.struct("day", "log_return"))).alias("by_day"))
     )
     days = sorted(row.day for row in by_day.select(F.explode(F.map_keys("by_day")).alias("day")).distinct().collect())
-    aligned = by_day.withColumn("values", F.transform(array_literal(days, "int"), lambda day: F.col("by_day")[day]))
-    series = F.concat(
-        F.transform("values", lambda value: F.coalesce(value, F.lit(0.0))),
-        F.transform("values", lambda value: value.isNotNull().cast("double")),
-    )
-    return materialize(aligned.select(*INSTRUMENT, series.alias("series")))
+    series = F.transform(array_literal(days, "int"), lambda day: F.col("by_day")[day])
+    return by_day.select(*INSTRUMENT, series.alias("series")), len(days)
+
 
+def _compare_block(n_days: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The last row of the sums takes the holdings of the portfolios that were offered nothing."""
+    roster = sums = None
+    for batch in batches:
+        rosters, holdings, offers = (batch.filter(pc.equal(batch["kind"], kind)) for kind in [ROSTER, HOLDING, OFFER])
+        if roster is None:
+            roster = pc.list_flatten(rosters["portfolios"])
+            sums = np.zeros((len(roster) + 1, 2 * n_days))
+        for _, places, series in _uses(holdings, roster):
+            np.add.at(sums, places, series)
+        for rows, places, series in _uses(offers, roster):
+            outcomes = map(to_arrow, _days_and_correlation(sums[places], series).T)
+            columns = [roster.take(places), offers["ticker"].take(rows), *outcomes]
+            yield pa.record_batch(columns, ["portfolio_id", "etf_ticker", "n_days", "correlation"])
 
-def _compare_with_each(portfolio_series: pa.Array, etf_series: pa.Array) -> pa.Array:
-    """A portfolio's series arrives once, beside the list of its ETFs' series."""
-    n_etfs = to_numpy(pc.list_value_length(etf_series))
-    sides = np.repeat(to_numpy(portfolio_series), n_etfs, axis=0), to_numpy(pc.list_flatten(etf_series))
-    return to_lists(n_etfs, to_arrow(_days_and_correlation(*sides)))
+
+def _uses(batch: pa.RecordBatch, roster: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For a few uses of a series at a time: its row, the portfolio's place in ``roster``, and the series.
+
+    That is its return on each day followed by whether it has one; so series can be added up.
+    """
+    rows, values = to_numpy(pc.list_parent_indices(batch["portfolios"])), to_numpy(batch["series"])
+    places = to_numpy(pc.index_in(pc.list_flatten(batch["portfolios"]), roster).fill_null(len(roster)))
+    for part in row_blocks(len(rows), 2 * values.shape[1]):
+        own = values[rows[part]]
+        is_known = ~np.isnan(own)
+        yield rows[part], places[part], np.hstack([np.where(is_known, own, 0.0), is_known])
 
 
 def _days_and_correlation(*sides: np.ndarray) -> np.ndarray:
