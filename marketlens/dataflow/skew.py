@@ -16,6 +16,7 @@ HEAVY_GROUP_ROWS = 100_000
 TASK_ROWS = 2_000_000  # Sorting this many narrow rows takes a few hundred megabytes.
 BROADCAST_BYTES = 48 << 20
 KEY_BUCKETS = 1 << 16
+FILTER_WORDS = 1 << 19
 MAX_SALTED_KEYS = 1 << 10
 MAX_EARLY_LIMIT = 1000  # The largest limit on a rank that Spark applies before the shuffle.
 
@@ -150,16 +151,37 @@ def whole_partition(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``lookup`` with few rows per key.
 
     The lookup is measured, so it should be cheap to read twice. It is broadcast if it fits in
     ``BROADCAST_BYTES``. Otherwise both sides are shuffled, with the heaviest keys salted.
-    ``how`` is any join that keeps no unmatched lookup rows.
+    ``how`` is any join that keeps no unmatched lookup rows, and ``sizes`` is that of ``salted_join``.
     """
     if lookup.agg(_broadcast_bytes(lookup)).first()[0] <= BROADCAST_BYTES:
         return rows.join(F.broadcast(lookup), keys, how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, sizes)
+
+
+def may_match(rows: DataFrame, lookup: DataFrame, keys: list[str]) -> DataFrame:
+    """All ``rows`` whose key is in ``lookup``, and all those of a few other keys, without shuffling ``rows``.
+
+    This is a Bloom filter, broadcast as a table of at most ``FILTER_WORDS`` words however long the
+    lookup is. The keys must have the same types on both sides.
+    """
+    key_hash = F.xxhash64(*keys)
+    word, bits = (unused_name(name, rows) for name in ["word", "bits"])
+    one, other = (F.call_function("shiftleft", F.lit(1).cast("long"), _six_bits(key_hash, at)) for at in [32, 40])
+    own_word, own_bits = F.pmod(key_hash, FILTER_WORDS), one.bitwiseOR(other)
+    words = lookup.groupBy(own_word.alias(word)).agg(F.bit_or(own_bits).alias(bits))
+    is_set = (F.col(word) == own_word) & (F.col(bits).bitwiseAND(own_bits) == own_bits)
+    return rows.join(F.broadcast(words), is_set, "left_semi")
+
+
+def _six_bits(number: Column, at: int) -> Column:
+    return F.shiftright(number, at).bitwiseAND(63).cast("int")
 
 
 def lookup_join_by_period(rows: DataFrame, lookup: DataFrame, keys: list[str], period: str, how: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import materialize
-from marketlens.dataflow.skew import lookup_join, lookup_join_by_period, top_per_group, whole_partition
+from marketlens.dataflow.skew import lookup_join, may_match, top_per_group, whole_partition
 from marketlens.functions.columns import any_of, month_start, total, year_month
 from marketlens.operators.returns import CleaningRules, valid_returns
 from marketlens.schemas import BAR_KEY, INSTRUMENT, MONTH_KEY, MONTHLY_VALUES
@@ -67,15 +67,20 @@ def plan_revision(counts: DataFrame, updates: DataFrame, rules: CleaningRules) -
     )
 
 
-def bars_in_months(bars: DataFrame, months: DataFrame) -> DataFrame:
-    """The bars of the saved (ticker, source, month) rows, with their ``month``."""
-    dated = bars.withColumn("month", month_start("trade_date"))
-    return lookup_join_by_period(dated, months.select(*INSTRUMENT_MONTH), INSTRUMENT, "month", "left_semi")
+def bars_covering_months(bars: DataFrame, months: DataFrame) -> DataFrame:
+    """The bars of the saved (ticker, source, month) rows and of a few other whole months, with their ``month``."""
+    return may_match(bars.withColumn("month", month_start("trade_date")), months, INSTRUMENT_MONTH)
 
 
 def revised_returns(bars: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:
-    """The returns of the plan's stale months from the updated ``bars`` of its months, with ``is_eligible``."""
-    returns = lookup_join(valid_returns(bars, rules), plan.where("is_stale"), INSTRUMENT_MONTH)
+    """The returns of the plan's stale months from the updated ``bars`` of its months, with ``is_eligible``.
+
+    Bars of further months change nothing: the plan has the month before each stale one, and all
+    months of an instrument whose eligibility is in doubt.
+    """
+    sizes = valid_bar_counts(bars, rules).withColumnRenamed("n_valid", "group_size")
+    stale = plan.where("is_stale").drop("is_stale")
+    returns = lookup_join(valid_returns(bars, rules), stale, INSTRUMENT_MONTH, sizes=sizes)
     return returns.withColumn("is_eligible", F.col("stays_eligible") | (F.col("group_size") >= rules.min_days))
 
 

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.scratch import materialize, stage
 from marketlens.dataflow.skew import lookup_join_by_period
 from marketlens.functions.columns import year_month
 from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, bare_returns, log_returns, monthly_statistics
 from marketlens.operators.updates import (
     INSTRUMENT_MONTH,
-    bars_in_months,
+    bars_covering_months,
     monthly_changes,
     plan_revision,
     revised_returns,
@@ -73,8 +73,9 @@ class PriceStore:
 
         Returns the changes made to the monthly statistics, if those are kept.
         """
-        earlier = self._bars.rows_of(updates.select(*BAR_KEY).distinct()).where(F.isnotnull("update_id"))
-        winners = materialize(winning_updates(earlier.unionByName(updates)))
+        named = updates.select(*BAR_KEY).distinct()
+        earlier = self._bars.rows_of(named, lambda rows: rows.where(F.isnotnull("update_id")))
+        winners = stage(winning_updates(earlier.unionByName(updates)), "winners")
         self._bars.replace(winners, winners)
         return self._revise(winners) if self._counts.exists() else None
 
@@ -116,8 +117,8 @@ class PriceStore:
         """
         plan = materialize(plan_revision(self._counts.read(), winners, self.rules))
         months = [row.year_month for row in plan.select("year_month").distinct().collect()]
-        planned = bars_in_months(self._bars.read(months), plan)
-        bars = materialize(planned.where(~F.col("is_delete")).select(*INSTRUMENT_MONTH, *REVISED_COLUMNS))
+        planned = self._bars.read(months, lambda rows: bars_covering_months(rows, plan))
+        bars = stage(planned.where(~F.col("is_delete")).select(*INSTRUMENT_MONTH, *REVISED_COLUMNS), "revised-bars")
         returns, stale = revised_returns(bars, plan, self.rules), plan.where("is_stale")
 
         if self._returns.exists():
@@ -126,7 +127,7 @@ class PriceStore:
             from_feed = returns.where(F.isnotnull("update_id")).withColumnRenamed("previous", "previous_close")
             self._feed_returns.replace(stale, from_feed)
         changes = self._revise_monthly(stale, returns.where("is_eligible")) if self._monthly.exists() else None
-        self._counts.replace(plan, valid_bar_counts(bars, self.rules))
+        self._counts.replace(plan, valid_bar_counts(bars, self.rules).join(plan, INSTRUMENT_MONTH, "left_semi"))
         return changes
 
     def _revise_monthly(self, stale: DataFrame, returns: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ after, and running readers are not disturbed. A table has one writer at a time.
 
 import posixpath
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -26,6 +27,12 @@ MAX_CHANGE_FOLDERS = 16
 MAX_CHANGE_SHARE = 0.1
 PERIOD = "period"
 
+Sieve = Callable[[DataFrame], DataFrame]  # Drops unwanted rows, judging each by itself.
+
+
+def _keep_all(rows: DataFrame) -> DataFrame:
+    return rows
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -58,15 +65,18 @@ class KeyedTable:
         if len(changes) > MAX_CHANGE_FOLDERS:
             self._compact(snapshot, changes)
 
-    def read(self, periods: list[str] | None = None) -> DataFrame:
-        """The contents as of now, or only those of some ``periods``. Later writes don't change the returned rows."""
-        rows = self._combine(*self._live_folders())
+    def read(self, periods: list[str] | None = None, sieve: Sieve = _keep_all) -> DataFrame:
+        """The contents as of now, or only those of some ``periods``. Later writes don't change the returned rows.
+
+        A ``sieve`` runs before the snapshot is joined with the changes, so the rows that it drops cost only a scan.
+        """
+        rows = self._combine(*self._live_folders(), sieve)
         return (rows if periods is None else rows.where(F.col(PERIOD).isin(periods))).drop(PERIOD)
 
-    def rows_of(self, keys: DataFrame) -> DataFrame:
+    def rows_of(self, keys: DataFrame, sieve: Sieve = _keep_all) -> DataFrame:
         """The present rows of the distinct ``keys``, which are read twice. Other periods than theirs are not read."""
         wanted = self._with_period(keys.select(*self.key))
-        rows = self._combine(*self._live_folders())
+        rows = self._combine(*self._live_folders(), sieve)
         return lookup_join_by_period(rows, wanted, self.key, PERIOD, "left_semi").drop(PERIOD)
 
     def superseded_folders(self) -> list[str]:
@@ -82,13 +92,14 @@ class KeyedTable:
             keys = self._versions(changes, "keys").select(*self.key).distinct()
             self._write_changes(keys, self._changed_rows(changes), FOLDED)
 
-    def _combine(self, snapshot: list[str], changes: list[str]) -> DataFrame:
+    def _combine(self, snapshot: list[str], changes: list[str], sieve: Sieve = _keep_all) -> DataFrame:
         stored = read_folders(self.spark, snapshot, f"{self.schema}, {PERIOD} string")
         if snapshot and not filesystem.has_match(self.spark, snapshot[0], f"{PERIOD}=*"):
             stored = self._with_period(stored)  # A snapshot without period folders.
+        stored = sieve(stored)
         if not changes:
             return stored
-        changed = self._with_period(self._changed_rows(changes))
+        changed = sieve(self._with_period(self._changed_rows(changes)))
         if not snapshot:
             return changed
         keys = self._with_period(self._versions(changes, "keys").drop("version"))
@@ -98,8 +109,12 @@ class KeyedTable:
         """The rows of the change folders that no later one replaces."""
         rows = self._versions(changes, "rows")
         if len(changes) > 1:
-            latest = self._versions(changes, "keys").groupBy(*self.key).agg(F.max("version").alias("latest"))
-            rows = lookup_join(rows, latest, self.key, "left").where(F.col("version") >= F.coalesce("latest", F.lit(0)))
+            version = F.col("version")
+            later_keys = self._versions(changes, "keys").where(version > 1)
+            latest = later_keys.groupBy(*self.key).agg(F.max(version).alias("latest"))
+            earlier = lookup_join(rows.where(version < len(changes)), latest, self.key, "left")
+            earlier = earlier.where(version >= F.coalesce("latest", F.lit(0))).drop("latest")
+            rows = rows.where(version == len(changes)).unionByName(earlier)
         return self._conform(rows)
 
     def _with_period(self, rows: DataFrame) -> DataFrame:
