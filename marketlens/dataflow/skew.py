@@ -45,11 +45,28 @@ def dealt_by(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
 
 
 def _in_enough_tasks(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
-    """Size the shuffle of a window or join on ``keys`` that follows, if the session's partitions are too few."""
+    """Size the shuffle of a join on ``keys`` that follows, if the session's partitions are too few."""
     n_tasks = count_tasks(rows, n_rows)
     return rows.repartition(n_tasks, *keys) if n_tasks > count_tasks(rows) else rows
 
 
+def _count_sort_tasks(rows: DataFrame, n_rows: int) -> int | None:
+    """How many tasks should sort ``n_rows`` rows. None if one could, which leaves the choice to Spark.
+
+    The session's shuffle partitions are no bound, however many: Spark merges them by compressed size,
+    and narrow rows take over ten times that in a sort. Only a number given to the shuffle is kept.
+    """
+    if n_rows <= TASK_ROWS:
+        return None
+    return max(rows.sparkSession.sparkContext.defaultParallelism, ceil(n_rows / TASK_ROWS))
+
+
+def _in_window_tasks(rows: DataFrame, keys: list[str], n_rows: int) -> DataFrame:
+    """Size the shuffle of a window on ``keys`` that follows."""
+    n_tasks = _count_sort_tasks(rows, n_rows)
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def split_heavy_groups(
     rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
@@ -90,7 +107,7 @@ def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int, n_rows:
     known, it sizes the sort.
     """
     rows, order = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
-    if (n_tasks := count_tasks(rows, n_rows)) > count_tasks(rows):
+    if n_tasks := _count_sort_tasks(rows, n_rows):
         ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     else:
         ordered = rows.orderBy(*order)
@@ -121,7 +138,7 @@ def with_previous(
     """
     light, heavy, n_light, n_heavy = measure_and_split(rows, keys, HEAVY_GROUP_ROWS, measured)
     in_group = Window.partitionBy(*keys).orderBy(*order)
-    result = _in_enough_tasks(light, keys, n_light).withColumns(
+    result = _in_window_tasks(light, keys, n_light).withColumns(
         {"previous": F.lag(value).over(in_group), "group_size": F.count("*").over(whole_partition(in_group))}
     )
     if heavy is None:
@@ -139,7 +156,7 @@ def with_previous(
         F.sum("piece_size").over(whole_partition(across_pieces)).alias("group_size"),
     )
     in_piece = Window.partitionBy(*keys, "piece").orderBy("position")
-    pieces = _in_enough_tasks(pieces, [*keys, "piece"], n_heavy)
+    pieces = _in_window_tasks(pieces, [*keys, "piece"], n_heavy)
     stitched = pieces.join(handovers, [*keys, "piece"]).withColumn(
         "previous", F.coalesce(F.lag(value).over(in_piece), "handover")
     )

@@ -29,6 +29,14 @@ def run_queries(spark: SparkSession, tables_dir: str, names: Iterable[str]) -> d
     return run_together(lambda name: QUERIES[name](spark, tables_dir).toArrow(), names)
 
 
+def merging_session(spark: SparkSession) -> SparkSession:
+    """A session with Spark's default of 200 shuffle partitions, merged by size alone on any number of cores."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    return session
+
+
 def sql_of(name: str) -> str | None:
     """The statement that stands beside a query, if it has one."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)

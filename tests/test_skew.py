@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from marketlens.dataflow import components, skew
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, merging_session, rows_of
 
 
 @pytest.fixture
@@ -67,6 +67,26 @@ def test_a_longer_table_takes_more_window_tasks_and_not_larger_ones(spark, monke
     assert largest_task(chained) <= 500
 
 
+@pytest.mark.parametrize("n_keys", [1, 1000])
+def test_window_tasks_are_not_merged_in_a_session_with_many_partitions(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    numbers = merging_session(spark).range(6000, numPartitions=3)
+    rows = numbers.selectExpr(f"id % {n_keys} AS key", "id * 7919 % 5000 AS value")
+    group = Window.partitionBy("key")
+    chained = skew.with_previous(rows, ["key"], ["value"], "value")
+    assert_same_rows(chained, rows.select("*", F.lag("value").over(group.orderBy("value")), F.count("*").over(group)))
+    assert largest_task(chained) <= 500
+
+
+def test_a_hot_key_is_sorted_in_small_tasks_in_a_session_with_many_partitions(spark, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", 200)
+    rows = merging_session(spark).range(6000, numPartitions=3).selectExpr("0 AS key", "id * 7919 % 5000 AS value")
+    one_per_task = skew.cut_into_pieces(rows, ["key", "value"], piece_rows=1 << 20, n_rows=6000)
+    sizes = [size for _, size in rows_of(one_per_task.groupBy("piece").count())]
+    assert max(sizes) <= 500 and sum(sizes) == 6000
+
+
 def test_a_longer_table_takes_more_join_tasks_and_not_larger_ones(spark, monkeypatch):
     monkeypatch.setattr(skew, "HEAVY_GROUP_ROWS", 20)
     monkeypatch.setattr(skew, "TASK_ROWS", 200)
