@@ -10,6 +10,7 @@ from tests.test_skew import largest_task
 TASK_ROWS = 2000
 NAMES = [
     "clean_log_returns",
+    "cleaning_report",
 ]
 
 
