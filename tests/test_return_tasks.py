@@ -11,6 +11,7 @@ TASK_ROWS = 2000
 NAMES = [
     "clean_log_returns",
     "cleaning_report",
+    "cluster_composition",
 ]
 
 
