@@ -12,6 +12,7 @@ NAMES = [
     "clean_log_returns",
     "cleaning_report",
     "cluster_composition",
+    "cluster_mates",
 ]
 
 
