@@ -13,6 +13,7 @@ NAMES = [
     "cleaning_report",
     "cluster_composition",
     "cluster_mates",
+    "cluster_sector_labels",
 ]
 
 
