@@ -14,6 +14,7 @@ NAMES = [
     "cluster_composition",
     "cluster_mates",
     "cluster_sector_labels",
+    "feature_principal_components",
 ]
 
 
