@@ -15,6 +15,7 @@ NAMES = [
     "cluster_mates",
     "cluster_sector_labels",
     "feature_principal_components",
+    "kmeans_sweep",
 ]
 
 
