@@ -19,6 +19,7 @@ NAMES = [
     "minhash_signatures",
     "nearest_etfs_by_cosine",
     "nearest_etfs_per_stock",
+    "recommend_by_return_sign",
     "resolve_holdings",
 ]
 
