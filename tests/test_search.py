@@ -14,6 +14,7 @@ from marketlens.dataflow import skew
 from marketlens.dataflow.scratch import shared_folder
 from marketlens.operators import neighbours
 from marketlens.operators.holdings import portfolio_holdings
+from marketlens.operators.minhash import HASH_TABLES
 from marketlens.operators.neighbours import holding_neighbours
 from marketlens.operators.recommend import recommend
 from marketlens.operators.similarity import APPROXIMATE_DEPTH, Search, SimilarityIndex
@@ -21,7 +22,7 @@ from marketlens.plans.saved_models import load_index, save_index
 from marketlens.queries.inputs import stored_index, stored_universe
 from marketlens.search import directory
 from marketlens.search.cells import build_index
-from marketlens.search.metrics import Jaccard
+from marketlens.search.metrics import Jaccard, MinHashJaccard
 from marketlens.search.pairs import single_vector_queries
 from marketlens.search.tiles import join_tiles
 from marketlens.sources.tables import constant_table, read_table
@@ -148,6 +149,24 @@ def test_many_shelves_take_few_copies_of_a_query_and_give_the_same_rows(spark, i
     assert len(met) <= 8 and sum(n for (n,) in met) == N_ETFS
 
 
+def test_minhash_pairs_leave_a_task_as_they_are_found(spark, index):
+    class WatchfulMinHash(MinHashJaccard):
+        at_first = None
+
+        def distances(self, left, right):
+            self.at_first = self.at_first or pa.total_allocated_bytes()
+            assert pa.total_allocated_bytes() - self.at_first < 4 << 20, "The pairs pile up in the task."
+            return super().distances(left, right)
+
+    signed = SimilarityIndex.build(index.instruments, Search.MINHASH)
+    signatures = {name: vector[-HASH_TABLES:] for name, vector in rows_of(signed.instruments["ticker", "vector"])}
+    of_etfs = np.array([signatures[f"{n:04d}"] for n in range(N_ETFS)])
+    n_agreeing = sum((of_etfs == signatures[f"S{n}"]).any(axis=1).sum() for n in range(N_STOCKS))
+    etfs = replace(signed.etfs, directory=replace(signed.etfs.directory, metric=WatchfulMinHash(HASH_TABLES)))
+    pairs = holding_neighbours(pairs_of_stocks(spark), replace(signed, etfs=etfs), 2.0)
+    assert pairs.count() == n_agreeing > ALL_PAIRS / 2
+
+
 class TestApproximateSearchOnTheLargerSampleTables:
     @pytest.fixture(scope="class")
     @classmethod
