@@ -24,6 +24,26 @@ def sum_by_key(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
     return [keys[firsts], *(np.add.reduceat(column[order], firsts, dtype=np.int64) for column in columns)]
 
 
+def sort_with(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort by key, and then by value. Neither may be negative.
+
+    Where a key and its value fit in one number, a plain sort does it, several times faster than ``np.argsort``.
+    """
+    bits = int(values.max(initial=0)).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        order = np.lexsort([values, keys])
+        return keys[order], values[order]
+    both = keys << bits | values
+    both.sort()
+    return both >> bits, both & (1 << bits) - 1
+
+
+def sum_runs(keys: np.ndarray, *columns: np.ndarray) -> list[np.ndarray]:
+    """The key of each run of equal keys, and the sum of each whole-number column over it."""
+    firsts = np.flatnonzero(opens_run(keys))
+    return [keys[firsts], *(np.add.reduceat(column, firsts, dtype=np.int64) for column in columns)]
+
+
 def find(ordered: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The first place of each wanted value in ``ordered``, or -1."""
     if not len(ordered):

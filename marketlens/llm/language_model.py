@@ -11,7 +11,7 @@ and tiles keep their size. The tiles sweep side by side and exchange their table
 sweep (Newman et al., "Distributed algorithms for topic models", 2009).
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil, sqrt
@@ -20,27 +20,30 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import stage
 from marketlens.functions.arrays import to_numpy
 from marketlens.functions.columns import total
-from marketlens.functions.ragged import owners_of, starts_of
-from marketlens.llm.keys import find, scramble, sum_by_key
-from marketlens.llm.parcels import PARCELS, WORD_END, Records, address_records, deliver, pack
+from marketlens.functions.ragged import opens_run, owners_of, starts_of
+from marketlens.llm.keys import find, scramble, sort_with, sum_by_key, sum_runs
+from marketlens.llm.parcels import PARCELS, WORD_END, Records, address_records, deliver, pack, unpack
 from marketlens.llm.seating import Sampler, Seating
-from marketlens.llm.words import hash_words, lower_case_words, text_slices, use_text_batches
+from marketlens.llm.word_index import WordIndex
+from marketlens.llm.words import cut_bytes, hash_words, text_bytes, text_slices, use_text_batches
 
 TILE_BYTES = 16 << 20  # Of training text.
 LANE_TOKENS = 8_000_000  # A tile with more tokens to score is copied into lanes, which share them by document.
 CHUNK_BYTES = 4 << 20
 COST_UNIT = 1 << 32  # Log probabilities are summed as whole numbers, so the order of the sum doesn't matter.
 NULL_ID = -(1 << 63)
+PLAIN_BYTES = bytes.maketrans(b"\t\n\v\f\r ", 6 * WORD_END.encode()).lower()  # White space ends a word; A-Z become a-z.
 
 SUMS = ["n_tokens", "n_known", "base_cost", "cost"]
 TILES = "address long, pairs binary"
+TILE_LOADS = "tile long, n long"
 TILE_SEATS = "address long, seating binary, pair_tables binary, reports array<struct<address long, payload binary>>"
 BLOCKS = "address long, words binary, n_words long, n_tokens long"
 BLOCK_SEATS = "address long, seating binary, as_context binary, as_dish binary, n_customers long, n_tables long"
@@ -108,13 +111,10 @@ class PitmanYorModel:
         texts = docs.select("text")
         n_bytes = texts.agg(total(F.octet_length("text"))).first()[0]
         n = max(2, ceil(sqrt(n_bytes / TILE_BYTES)))
-        words = texts.mapInArrow(partial(_send_words, n), PARCELS)
-        blocks = stage(deliver(n, _merge_words, BLOCKS, records=words), "words")
+        blocks, tiles = _count_words_and_pairs(texts, n)
         n_words, n_tokens = blocks.agg(F.sum("n_words"), F.sum("n_tokens")).first()
-        pairs = texts.mapInArrow(partial(_send_pairs, n), PARCELS)
-        tiles = deliver(n * n, _merge_pairs, TILES, *_to_tiles(blocks, n, "words", "words"), records=pairs)
 
-        model = cls(n, n_tokens, prior, blocks, stage(tiles, "pairs"), [])
+        model = cls(n, n_tokens, prior, blocks, tiles, [])
         sample = model._next_sample(None, Parent(parent_prior, n_words, 0, 0), [seed, 0])
         for sweep in range(1, burn_in + n_samples + 1):
             sample = model._next_sample(sample, sample.parent, [seed, sweep])
@@ -122,18 +122,20 @@ class PitmanYorModel:
                 model.samples.append(sample)
         return model
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, learned: Column | None = None) -> DataFrame:
         """Score every whole (doc_id, text); other columns are ignored, and no rows give no rows.
 
         Returns ``doc_id``, ``n_tokens``, ``n_known``, ``base_score`` (the log10 probability under add-one
         unigrams), ``score`` (that under the model) and ``perplexity``. A null or empty text is one end
         token. Rows that share an id, null too, are one document: their figures add up. Equal texts tie.
         A model that learned from nothing knows only the unknown word, so all its scores are 0.
+
+        If ``docs`` holds the training texts, ``learned`` may pick them out. Their tokens then needn't be
+        counted again to share out the work. It never changes a score.
         """
         n, spark = self.n_blocks, docs.sparkSession
         texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("doc_id"), "text")
-        loads = texts.mapInArrow(partial(_count_tile_tokens, n), "tile long, n long").groupBy("tile").sum("n").toArrow()
-        n_lanes = np.bincount(*map(to_numpy, loads.columns), n * n).astype(np.int64) // LANE_TOKENS + 1
+        n_lanes = self._tile_loads(docs, learned) // LANE_TOKENS + 1
         lanes = spark.createDataFrame(pa.table({"address": owners_of(n_lanes), "lane": np.arange(n_lanes.sum())}))
 
         parts = [*_to_tiles(self.blocks, n, "words", "words"), self.tiles]
@@ -155,6 +157,15 @@ class PitmanYorModel:
             F.pow(10, F.col("cost") / COST_UNIT / F.col("n_tokens")).alias("perplexity"),
         )
 
+    def _tile_loads(self, docs: DataFrame, learned: Column | None) -> np.ndarray:
+        """How many of the documents' tokens each tile has to score."""
+        new = docs if learned is None else docs.where(~learned.eqNullSafe(True))
+        loads = new.select("text").mapInArrow(partial(_count_tile_tokens, self.n_blocks), TILE_LOADS)
+        if learned is not None:
+            loads = loads.union(self.tiles.mapInArrow(_count_learned_tokens, TILE_LOADS))
+        loads = loads.groupBy("tile").sum("n").toArrow()
+        return np.bincount(*map(to_numpy, loads.columns), self.n_blocks**2).astype(np.int64)
+
     def _next_sample(self, last: Sample | None, parent: Parent, seed: list[int]) -> Sample:
         """Sweep the context restaurants and then their parent. The first seating has one table per dish."""
         n, tile_parts, block_parts = self.n_blocks, [self.tiles], [self.blocks["address", "words"]]
@@ -170,6 +181,19 @@ class PitmanYorModel:
         return Sample(tiles, blocks, parent._replace(n_customers=n_customers, n_tables=n_tables))
 
 
+def _count_words_and_pairs(texts: DataFrame, n: int) -> tuple[DataFrame, DataFrame]:
+    """The ``BLOCKS`` and the ``TILES``. The texts are split once, and their pairs wait on disk for the blocks."""
+    sent = texts.mapInArrow(partial(_send_words_and_pairs, n), f"{PARCELS}, is_pair boolean")
+    sent.persist(StorageLevel.DISK_ONLY)
+    try:
+        words, pairs = (sent.where(F.col("is_pair") == is_pair).drop("is_pair") for is_pair in [False, True])
+        blocks = stage(deliver(n, _merge_words, BLOCKS, records=words), "words")
+        tiles = deliver(n * n, _merge_pairs, TILES, *_to_tiles(blocks, n, "words", "words"), records=pairs)
+        return blocks, stage(tiles, "pairs")
+    finally:
+        sent.unpersist()
+
+
 def _to_tiles(blocks: DataFrame, n: int, as_context: str, as_dish: str) -> list[DataFrame]:
     """Copy one column of every block along its row of tiles, and another along its column."""
     copies, block = blocks.withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(n - 1)))), F.col("address")
@@ -180,15 +204,24 @@ class _Chunk:
     """The tokens of some texts, as places in ``words``. The empty word ends a text, and precedes the next."""
 
     def __init__(self, texts: pa.Array, n_blocks: int):
-        split = lower_case_words(texts)
-        self.words = pc.binary_join_element_wise(pa.concat_arrays([split.vocabulary, pa.array([""])]), "", WORD_END)
-        self.blocks = (hash_words(self.words) % n_blocks).astype(np.int64)
-        self.dishes = np.insert(split.ids.astype(np.int64), np.cumsum(split.sizes), len(split.vocabulary))
-        self.contexts, self.sizes, self.n_blocks = np.roll(self.dishes, 1), split.sizes + 1, n_blocks
+        """Cutting after every space copies no word. Of the empty words that this makes, each text's last stays."""
+        data, offsets = text_bytes(pc.binary_join_element_wise(texts.cast(pa.string()).fill_null(""), "", 2 * WORD_END))
+        data = np.frombuffer(data.tobytes().translate(PLAIN_BYTES), np.uint8)
+        bounds = np.append(0, np.flatnonzero(data == ord(WORD_END)) + 1)
+        is_token, lasts = np.diff(bounds) > 1, np.searchsorted(bounds, offsets[1:]) - 1
+        is_token[lasts] = True
+        pieces, tokens = pc.dictionary_encode(cut_bytes(data, bounds[:-1])), np.flatnonzero(is_token)
+
+        self.words, self.dishes = pieces.dictionary, to_numpy(pieces.indices)[tokens].astype(np.int64)
+        self.contexts, self.sizes = np.roll(self.dishes, 1), np.diff(np.searchsorted(tokens, lasts), prepend=-1)
+        self.blocks, self.n_blocks = (hash_words(self.words) % n_blocks).astype(np.int64), n_blocks
 
     def tiles(self, contexts: np.ndarray, dishes: np.ndarray) -> np.ndarray:
         return self.blocks[contexts] * self.n_blocks + self.blocks[dishes]
 
+    def words_at(self, places: np.ndarray) -> pa.DictionaryArray:
+        return pa.DictionaryArray.from_arrays(places.astype(np.int32), self.words)
+
 
 def _chunks(batches: Iterator[pa.RecordBatch], n: int) -> Iterator[tuple[pa.RecordBatch, _Chunk]]:
     return ((batch, _Chunk(batch["text"], n)) for batch in text_slices(batches, CHUNK_BYTES))
@@ -198,39 +231,61 @@ def _row(**values) -> pa.RecordBatch:
     return pa.record_batch({name: [value] for name, value in values.items()})
 
 
-def _send_words(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _send_words_and_pairs(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for _, chunk in _chunks(batches, n):
-        yield address_records(chunk.blocks, n, chunk.words, np.bincount(chunk.dishes))
+        words = address_records(chunk.blocks, n, chunk.words, np.bincount(chunk.dishes))
+        keys, counts = np.unique(chunk.contexts * len(chunk.words) + chunk.dishes, return_counts=True)
+        places = _unpair(keys, len(chunk.words))
+        pairs = address_records(chunk.tiles(*places), n * n, *map(chunk.words_at, places), counts)
+        for is_pair, parcels in [(False, words), (True, pairs)]:
+            yield parcels.append_column("is_pair", pa.repeat(is_pair, len(parcels)))
+
+
+def _merged(add_up: Callable[[list[Records]], Records], empty: Records, batches: Iterator[Records]) -> Records:
+    """Arrivals wait until they well outnumber the sums so far, which are thus seldom gone over again."""
+    waiting = [empty]
+    for batch in batches:
+        waiting.append(batch)
+        if sum(len(keys) for keys, _ in waiting) > 4 * len(waiting[0][0]):
+            waiting = [add_up(waiting)]
+    return add_up(waiting) if len(waiting) > 1 else waiting[0]
+
+
+def _add_up_words(counted: list[Records]) -> Records:
+    table = pa.concat_tables(pa.table(columns, ["word", "n"]) for columns in counted)
+    sums = table.group_by("word", use_threads=False).aggregate([("n", "sum")])
+    return [sums["word"].combine_chunks(), to_numpy(sums["n_sum"])]
 
 
 def _merge_words(block: int, _: list, batches: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-    merged = pa.table({"word": pa.array([], pa.string()), "n": pa.array([], pa.int64())})
-    for columns in batches:
-        both = pa.concat_tables([merged, pa.table(columns, merged.column_names)])
-        merged = both.group_by("word", use_threads=False).aggregate([("n", "sum")]).rename_columns({"n_sum": "n"})
-    words, counts = (column.combine_chunks() for column in merged.sort_by("word").columns)
-    counts = to_numpy(counts)
+    words, counts = _merged(_add_up_words, [pa.array([], pa.string()), np.empty(0, np.int64)], batches)
+    order = to_numpy(pc.sort_indices(words))
+    words, counts = words.take(order), counts[order]
     yield _row(address=block, words=pack(words, counts), n_words=len(words), n_tokens=counts.sum())
 
 
-def _send_pairs(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, chunk in _chunks(batches, n):
-        keys, counts = np.unique(chunk.contexts << 32 | chunk.dishes, return_counts=True)
-        pairs = np.divmod(keys, 1 << 32)
-        yield address_records(chunk.tiles(*pairs), n * n, *map(chunk.words.take, pairs), counts)
+def _unpair(keys: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The context and the dish of each key, which is ``context * width + dish``."""
+    contexts = keys // width
+    return contexts, keys - contexts * width
+
 
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ones of sorted values, and each value's place among them."""
+    opens = opens_run(values)
+    return np.compress(opens, values), np.cumsum(opens) - 1
 
-def _places(words: pa.Array, block: Records) -> np.ndarray:
-    """Each word's place in its block. That of an unknown word is the one after the last."""
-    return to_numpy(pc.index_in(words, block[0]).fill_null(len(block[0]))).astype(np.int64)
+
+def _add_up_pairs(counted: list[Records]) -> Records:
+    return sum_runs(*sort_with(*map(np.concatenate, zip(*counted))))
 
 
 def _merge_pairs(tile: int, blocks: list[Records], batches: Iterator[Records]) -> Iterator[pa.RecordBatch]:
-    keys = counts = np.empty(0, np.int64)
-    for contexts, dishes, more in batches:
-        arrived = _places(contexts, blocks[0]) << 32 | _places(dishes, blocks[1])
-        keys, counts = sum_by_key(np.append(keys, arrived), np.append(counts, more))
-    contexts, dishes = np.divmod(keys, 1 << 32)
+    context_index, dish_index = (WordIndex(words) for words, _ in blocks)
+    width = len(blocks[1][0]) + 1
+    keyed = ([context_index.places(first) * width + dish_index.places(second), n] for first, second, n in batches)
+    keys, counts = _merged(_add_up_pairs, [np.empty(0, np.int64)] * 2, keyed)
+    contexts, dishes = _unpair(keys, width)
     yield _row(address=tile, pairs=pack(np.diff(contexts, prepend=0), dishes, counts))
 
 
@@ -239,11 +294,11 @@ def _sweep_tile(
 ) -> Iterator[pa.RecordBatch]:
     """A pair that occurs once always has one table, so only the others have a seating."""
     (steps, dishes, counts), *last = parts
-    contexts, repeats = np.cumsum(steps), counts > 1
+    contexts, repeats = np.cumsum(steps), np.flatnonzero(counts > 1)
     seating = Seating.one_table_each(counts[repeats])
     if last:
         before, (context_tables,), as_dish = Seating(*last[0]), *last[1:]
-        restaurants, own = np.unique(contexts[repeats], return_inverse=True)
+        restaurants, own = _runs(contexts[repeats])
         other_tables = context_tables[restaurants] - np.bincount(own, before.n_tables)
         base = parent.predict(*(values[dishes[repeats]] for values in as_dish))
 
@@ -257,7 +312,7 @@ def _sweep_tile(
     reports = []
     for role, (block, words) in enumerate(zip(divmod(tile, n), [contexts, dishes])):
         sums = np.bincount(words, tables).astype(np.int64)
-        seen = np.flatnonzero(sums)
+        seen = np.flatnonzero(sums > 0)
         reports.append(address_records(np.full(len(seen), block), n, 2 * seen + role, sums[seen]).to_struct_array())
     row = _row(address=tile, seating=pack(*seating), pair_tables=pack(seating.n_tables))
     reports = pa.concat_arrays(reports)
@@ -299,22 +354,32 @@ def _count_tile_tokens(n: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         yield pa.record_batch({"tile": tiles, "n": counts})
 
 
+def _count_learned_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        counts = [unpack(pairs.as_py())[-1].sum() for pairs in batch["pairs"]]
+        yield pa.record_batch({"tile": batch["address"], "n": pa.array(counts, pa.int64())})
+
+
 def _send_tokens(n: int, lanes: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     n_lanes, first_lanes = lanes.value, starts_of(lanes.value)
     for batch, chunk in _chunks(batches, n):
         doc_ids, tiles = to_numpy(batch["doc_id"]), chunk.tiles(chunk.contexts, chunk.dishes)
-        turns = np.repeat(_spread(doc_ids), chunk.sizes)
-        tokens = [chunk.words.take(chunk.contexts), chunk.words.take(chunk.dishes), np.repeat(doc_ids, chunk.sizes)]
-        yield address_records(first_lanes[tiles] + turns % n_lanes[tiles], n_lanes.sum(), *tokens)
+        turns = np.repeat(_spread(doc_ids), chunk.sizes) % n_lanes[tiles] if n_lanes.max() > 1 else 0
+        tokens = [chunk.words_at(chunk.contexts), chunk.words_at(chunk.dishes), np.repeat(doc_ids, chunk.sizes)]
+        yield address_records(first_lanes[tiles] + turns, n_lanes.sum(), *tokens)
 
 
 def _spread(doc_ids: np.ndarray) -> np.ndarray:
     return (scramble(doc_ids) >> 32).astype(np.int64)
 
 
-def _at(values: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """The counts at these places, with 0 for the place of the unknown: -1, or that after the last."""
-    return np.append(values, 0)[places]
+def _with_unknown(counts: np.ndarray) -> np.ndarray:
+    """The counts, and 0 at the place of the unknown: -1, or that after the last."""
+    return np.append(counts, 0)
+
+
+def _costs(chances: np.ndarray) -> np.ndarray:
+    return np.rint(-np.log10(chances) * COST_UNIT).astype(np.int64)
 
 
 def _score_lane(
@@ -322,23 +387,31 @@ def _score_lane(
 ) -> Iterator[pa.RecordBatch]:
     """Each document's share of ``SUMS`` from this lane's tokens."""
     context_block, dish_block, (steps, known_dishes, counts), *samples = parts
-    keys = np.cumsum(steps) << 32 | known_dishes
-    seated = np.where(counts > 1, np.cumsum(counts > 1), 0)
+    width = len(dish_block[0]) + 1
+    keys = np.cumsum(steps) * width + known_dishes
+    counts, context_counts, dish_counts = map(_with_unknown, [counts, context_block[1], dish_block[1]])
+    seated = np.where(counts > 1, np.cumsum(counts > 1) + 1, counts)  # Pairs seen 0 or 1 times have as many tables.
+    is_known, base_costs = dish_counts > 0, _costs((dish_counts + 1) / (n_tokens + parents[0].n_words + 1))
+    seatings = []
+    for number, parent in enumerate(parents):
+        (context_tables,), as_dish, (pair_tables,) = samples[3 * number : 3 * number + 3]
+        base = parent.predict(*map(_with_unknown, as_dish))
+        seatings.append((np.append([0, 1], pair_tables), _with_unknown(context_tables), base))
+
+    context_index, dish_index = WordIndex(context_block[0]), WordIndex(dish_block[0])
     for contexts, dishes, doc_ids in batches:
-        asked = _places(contexts, context_block) << 32 | _places(dishes, dish_block)
-        asked, tokens = np.unique(asked, return_inverse=True)
-        (contexts, dishes), pairs = np.divmod(asked, 1 << 32), find(keys, asked)
-        customers, n_customers, n_seen = _at(counts, pairs), _at(context_block[1], contexts), _at(dish_block[1], dishes)
+        asked = context_index.places(contexts) * width + dish_index.places(dishes)
+        asked, order = sort_with(asked, np.arange(len(asked)))
+        tokens = np.empty_like(order)
+        asked, tokens[order] = _runs(asked)
+        (contexts, dishes), pairs = _unpair(asked, width), find(keys, asked)
+        customers, seats, n_customers = counts[pairs], seated[pairs], context_counts[contexts]
 
         probability = np.zeros(len(asked))
-        for number, parent in enumerate(parents):
-            (context_tables,), as_dish, (pair_tables,) = samples[3 * number : 3 * number + 3]
-            tables = _at(pair_tables, _at(seated, pairs) - 1) + (customers == 1)
-            base = parent.predict(*(_at(values, dishes) for values in as_dish))
-            probability += prior.predict(customers, tables, n_customers, _at(context_tables, contexts), base)
-        chances = [(n_seen + 1) / (n_tokens + parents[0].n_words + 1), probability / len(parents)]
-        costs = [np.rint(-np.log10(chance) * COST_UNIT).astype(np.int64)[tokens] for chance in chances]
-        doc_ids, *sums = sum_by_key(doc_ids, np.ones(len(tokens), bool), (n_seen > 0)[tokens], *costs)
+        for tables, context_tables, base in seatings:
+            probability += prior.predict(customers, tables[seats], n_customers, context_tables[contexts], base[dishes])
+        shares = [is_known[dishes], base_costs[dishes], _costs(probability / len(parents))]
+        doc_ids, *sums = sum_runs(doc_ids, np.ones(len(tokens), bool), *(share[tokens] for share in shares))
         yield address_records(_spread(doc_ids) % n_groups, n_groups, doc_ids, *sums)
 
 

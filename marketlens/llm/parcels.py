@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.ragged import opens_run
-from marketlens.llm.words import cut_bytes, text_bytes
+from marketlens.llm.words import cut_bytes
 
 PARCELS = "address long, payload binary"
 WORD_END = " "
@@ -35,8 +35,11 @@ def unpack(payload: bytes) -> Records:
     return [_from_bytes(width, zstandard.decompress(data)) for width, data in marshal.loads(payload)]
 
 
-def address_records(addresses: np.ndarray, n_addresses: int, *columns: Values) -> pa.RecordBatch:
-    """``PARCELS`` rows that take each record to its address, once they are given to ``deliver``."""
+def address_records(addresses: np.ndarray, n_addresses: int, *columns: Values | pa.DictionaryArray) -> pa.RecordBatch:
+    """``PARCELS`` rows that take each record to its address, once they are given to ``deliver``.
+
+    Words that come dictionary-encoded are spelt out only after they are put in order, which saves copying them.
+    """
     return _split(addresses, columns, _spans(n_addresses)[0])
 
 
@@ -71,7 +74,9 @@ def deliver(
 def _to_bytes(values: Values) -> tuple[int, bytes]:
     """Numbers go in the narrowest type, one byte position after another, which compresses best. Words have width 0."""
     if isinstance(values, pa.Array):
-        return 0, text_bytes(values)[0].tobytes()
+        _, offsets, data = values.buffers()
+        offsets = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+        return 0, bytes((data or b"")[offsets[0] : offsets[-1]])
     width = np.min_scalar_type(min(int(values.min(initial=0)), ~int(values.max(initial=0)))).itemsize
     return width, values.astype(f"<i{width}").view(np.uint8).reshape(-1, width).T.tobytes()
 
@@ -91,13 +96,21 @@ def _spans(n_addresses: int) -> list[int]:
     return spans
 
 
-def _split(addresses: np.ndarray, columns: Iterable[Values], span: int) -> pa.RecordBatch:
-    parcel, rest = np.divmod(addresses, span)
-    order = np.argsort((parcel % FAN_OUT).astype(np.uint16), kind="stable")
-    columns = [values.take(order) for values in [rest, *columns]]
+def _in_order(values: Values | pa.DictionaryArray, order: np.ndarray) -> Values:
+    ordered = values.take(order)
+    return ordered.dictionary_decode() if isinstance(ordered, pa.DictionaryArray) else ordered
+
+
+def _split(addresses: np.ndarray, columns: Iterable[Values | pa.DictionaryArray], span: int) -> pa.RecordBatch:
+    """The numbers of one batch's parcels lie within ``FAN_OUT`` of each other, so their low bits tell them apart."""
+    parcel = (addresses // span).astype(np.min_scalar_type(FAN_OUT - 1))
+    order = np.argsort(parcel, kind="stable")
+    rest = addresses[order] % span if span > 1 else np.zeros(len(order), np.int8)
+    columns = [rest, *(_in_order(values, order) for values in columns)]
     firsts = np.flatnonzero(opens_run(parcel[order]))
     payloads = [pack(*(values[a:b] for values in columns)) for a, b in zip(firsts, [*firsts[1:], len(order)])]
-    return pa.record_batch({"address": parcel[order[firsts]] * span, "payload": pa.array(payloads, pa.binary())})
+    shared = addresses[order[firsts]] // span * span
+    return pa.record_batch({"address": shared, "payload": pa.array(payloads, pa.binary())})
 
 
 def _forward(span: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -110,7 +110,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's log probability and perplexity, with a seventh of them held out from learning."""
     docs, held_out = read_table(spark, tables_dir, "documents"), is_held_out(n_folds=7, fold=2)
     model = PitmanYorModel.fit(docs.where(~held_out))
-    scores = model.score(docs).withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
+    scores = model.score(docs, learned=~held_out)
+    scores = scores.withColumns({"held_out": held_out, "train_tokens": F.lit(model.n_tokens).cast("long")})
     return scores["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
 
 

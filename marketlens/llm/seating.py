@@ -61,8 +61,8 @@ class Sampler(NamedTuple):
 
     def _lift(self, seating: Seating, leaving: "_Movers") -> Seating:
         """Their tables stay for now, even if empty."""
-        sizes = seating.sizes.copy()
-        np.subtract.at(sizes, np.searchsorted(np.cumsum(sizes), leaving.seats(self.random), "right"), 1)
+        sizes, firsts = seating.sizes.copy(), _running(seating.n_tables)[leaving.dishes]
+        np.subtract.at(sizes, _tables_at(leaving.seats(self.random), np.cumsum(sizes), firsts), 1)
         return seating._replace(sizes=sizes)
 
     def _seat(self, seating: Seating, dishes: np.ndarray) -> Seating:
@@ -75,7 +75,8 @@ class Sampler(NamedTuple):
         drawn = limits[dishes] + draws.astype(np.int64)
         joins = drawn < limits[1:][dishes]
 
-        np.add.at(sizes, np.searchsorted(weights[1:], np.compress(joins, drawn), "right"), 1)
+        joiners = np.flatnonzero(joins)
+        np.add.at(sizes, _tables_at(drawn[joiners], weights[1:], bounds[dishes[joiners]]), 1)
         openers = np.compress(~joins, dishes)
         sizes = np.insert(np.compress(sizes > 0, sizes), n_occupied[bounds[1:][openers]], 1)
         return Seating(n_tables + np.bincount(openers, minlength=len(n_tables)), sizes)
@@ -97,6 +98,14 @@ class _Movers:
         return self._firsts + places - self._customers * (places >= self._customers)
 
 
+def _tables_at(points: np.ndarray, ends: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The first table that ends after each point. Mostly it is its dish's first or second, which needs no search."""
+    tables = firsts + (points >= ends[firsts])
+    later = np.flatnonzero(points >= ends[tables])
+    tables[later] = np.searchsorted(ends, points[later], "right")
+    return tables
+
+
 def _running(values: np.ndarray) -> np.ndarray:
     """The sum before each value, and then that of all."""
     return np.cumulative_sum(values, dtype=np.int64, include_initial=True)

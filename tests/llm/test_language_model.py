@@ -1,10 +1,15 @@
 import random
+import time
 from collections import Counter
-from functools import cache
+from functools import cache, partial
 from math import log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from marketlens.llm import language_model, parcels, queries
 from marketlens.llm.language_model import PitmanYorModel, Prior
@@ -111,12 +116,62 @@ def test_the_partitioning_does_not_change_a_score(spark):
     assert one == other
 
 
+def test_a_training_text_is_split_once_to_learn_and_once_to_score(spark, monkeypatch):
+    n_split = spark.sparkContext.accumulator(0)
+    docs, learned = documents(spark, [(seed, walk(30, str(seed))) for seed in [*range(9), None]]), F.col("doc_id") < 7
+    map_in_arrow = type(docs).mapInArrow
+
+    def counting(frame, function, schema):
+        def counted(batches):
+            batches = list(batches)
+            n_split.add(sum(len(batch) for batch in batches if "text" in batch.schema.names))
+            return function(iter(batches))
+
+        return map_in_arrow(frame, counted, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", counting)
+    model = PitmanYorModel.fit(docs.where(learned), burn_in=0, n_samples=1)
+    assert n_split.value == 7
+    scored = by_id(model.score(docs, learned))
+    assert n_split.value == 2 * 10
+    assert scored == by_id(model.score(docs))
+    assert model._tile_loads(docs, learned).tolist() == model._tile_loads(docs, None).tolist()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.none() | st.text("aZ@[ \t\n\x0b\x0c\r\x08\x0e\x1c\x00\x85\xa0Ä語", max_size=12), min_size=1))
+def test_tokens_are_the_words_of_the_regular_expression_and_one_end(texts):
+    chunk = language_model._Chunk(pa.array(["sliced off", *texts], pa.string())[1:], 3)
+    tokens = [word[:-1] or END for word in chunk.words.take(chunk.dishes).tolist()]
+    assert tokens == [token for text in texts for token in tokens_of(text)]
+    assert chunk.sizes.tolist() == [len(tokens_of(text)) for text in texts]
+    assert len(chunk.words) == len(set(tokens))
+
+
 def test_empty_tables(spark):
     model = PitmanYorModel.fit(documents(spark, []), burn_in=0, n_samples=1)
     assert model.score(documents(spark, [(1, "a b")])).first() == (1, 3, 0, 0.0, 0.0, 1.0)
     assert model.score(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.parametrize("step", ["counting", "scoring"])
+def test_a_further_batch_costs_far_less_than_a_pass_over_the_vocabulary(step):
+    words, one = pa.array([f"w{number} " for number in range(200_000)]), np.ones(1, np.int64)
+    counts, prior = np.ones(len(words), np.int64), Prior(0.8, 10.0)
+    work, parts = language_model._merge_pairs, [[words, counts]] * 2
+    if step == "scoring":
+        parent = language_model.Parent(prior, *[len(words)] * 3)
+        work = partial(language_model._score_lane, prior, [parent], len(words), 1)
+        parts += [[one, one, one], [counts], [counts, counts], [one[:0]]]
+
+    def cpu_seconds(n_batches: int) -> float:
+        start = time.thread_time()
+        list(work(0, parts, [[words[:1], words[1:2], one]] * n_batches))
+        return time.thread_time() - start
+
+    assert min(map(cpu_seconds, [40, 40])) < 10 * min(map(cpu_seconds, [1, 1]))
+
+
 def test_sweeps_draw_table_counts_from_their_exact_distribution():
     discount, opening = 0.75, 1.3
 
