purchase_replay_job: share one pass across all cut dates

Symptom: Every cut date of a replay counted the price bars again and rebuilt the same monthly statistics from the saved returns.
Evidence: On 6.8 million bars the job scanned the bars 7 times and the returns 3 times: 65,829,529 rows read, 162 MB shuffled, 273 stages, 101 MB in the largest task.
Fix: One count settles eligibility for all dates and sizes the return window, overlong histories are picked out once, and earlier dates reuse the last date's whole months with their own scaling. Each date's figures are finished separately to keep the plan small.
Effect: at 1 GB of input CPU 1357 -> 1344 s, shuffle 1.90 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 3.84 -> 1.66 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 9740 -> 9606 s, shuffle 14.49 -> 13.41 GB, spill 0.00 -> 0.00 GB, read 23.30 -> 10.37 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1477 -> 1351 s, shuffle 1.86 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 3.92 -> 1.86 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -79,9 +79,16 @@ def split_heavy_groups(
     return measure_and_split(rows, keys, max_rows, measured)[:2]
 
 
-def measure_and_split(rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None) -> Split:
-    """``split_heavy_groups``, with the row counts that the same pass gives."""
-    sizes, size = _group_sizes(rows if measured is None else measured, keys), F.col("group_size")
+def measure_and_split(
+    rows: DataFrame, keys: list[str], max_rows: int, measured: DataFrame | None = None, sizes: DataFrame | None = None
+) -> Split:
+    """``split_heavy_groups``, with the row counts that the same pass gives.
+
+    ``sizes`` may give one ``group_size`` for every group, which saves counting the rows.
+    """
+    if sizes is None:
+        sizes = _group_sizes(rows if measured is None else measured, keys)
+    size = F.col("group_size")
     bucket, leading = F.pmod(F.xxhash64(*keys), KEY_BUCKETS), F.col(keys[0]).cast("string")
     heavy_bucket, heavy_leading, heavy_size = (F.when(size > max_rows, value) for value in [bucket, leading, size])
     buckets, lowest, highest, n_heavy, n_rows = sizes.agg(
@@ -98,15 +105,20 @@ def _group_sizes(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias("group_size"), *more)
 
 
-def cut_into_pieces(rows: DataFrame, order: list[str], piece_rows: int, n_rows: int = 0) -> DataFrame:
+def cut_into_pieces(
+    rows: DataFrame, order: list[str], piece_rows: int, n_rows: int = 0, save_first: bool = False
+) -> DataFrame:
     """Sort ``rows`` across the cluster and label runs of at most ``piece_rows`` neighbours.
 
     Adds ``position`` and ``piece``, which both rise with the order. Rows that tie are told apart by
     the partition they came from, so exact copies spread over many tasks too. The range boundaries
     are sampled, so the result is saved to make every later read see the same pieces. If ``n_rows`` is
-    known, it sizes the sort.
+    known, it sizes the sort. Finding the boundaries takes a read of its own; with ``save_first``,
+    both reads are of a saved copy, and ``rows`` are computed once.
     """
     rows, order = rows.withColumn("origin", F.spark_partition_id()), [*order, "origin"]
+    if save_first:
+        rows = stage(rows, "unsorted")
     if n_tasks := _count_sort_tasks(rows, n_rows):
         ordered = rows.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
     else:
@@ -127,16 +139,22 @@ def numbered(rows: DataFrame, order: list[Column | str], name: str) -> DataFrame
 
 
 def with_previous(
-    rows: DataFrame, keys: list[str], order: list[str], value: str, measured: DataFrame | None = None
+    rows: DataFrame,
+    keys: list[str],
+    order: list[str],
+    value: str,
+    measured: DataFrame | None = None,
+    sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``previous``, the non-null ``value`` of the group's preceding row, and ``group_size``.
 
     Ordinary groups take one window. Those above ``HEAVY_GROUP_ROWS`` rows are cut into pieces that
     are worked on separately, and each piece is handed the last value of the piece before it.
-    ``measured`` may name a superset of ``rows`` whose groups are cheaper to count. The counts also
-    size the shuffles, so a task sorts about ``TASK_ROWS`` rows at most, however long the table is.
+    ``measured`` may name a superset of ``rows`` whose groups are cheaper to count, and ``sizes`` may
+    give those counts, as in ``measure_and_split``. The counts also size the shuffles, so a task sorts
+    about ``TASK_ROWS`` rows at most, however long the table is.
     """
-    light, heavy, n_light, n_heavy = measure_and_split(rows, keys, HEAVY_GROUP_ROWS, measured)
+    light, heavy, n_light, n_heavy = measure_and_split(rows, keys, HEAVY_GROUP_ROWS, measured, sizes)
     in_group = Window.partitionBy(*keys).orderBy(*order)
     result = _in_window_tasks(light, keys, n_light).withColumns(
         {"previous": F.lag(value).over(in_group), "group_size": F.count("*").over(whole_partition(in_group))}
@@ -144,7 +162,9 @@ def with_previous(
     if heavy is None:
         return result
 
-    pieces = cut_into_pieces(heavy, [*keys, *order], HEAVY_GROUP_ROWS, n_heavy)
+    # A copy of the heavy rows is written once and read twice, and spares one scan of all rows.
+    is_worth_saving = 3 * n_heavy < n_light + n_heavy
+    pieces = cut_into_pieces(heavy, [*keys, *order], HEAVY_GROUP_ROWS, n_heavy, save_first=is_worth_saving)
     piece_ends = pieces.groupBy(*keys, "piece").agg(
         F.max_by(value, "position").alias("last_value"), F.count("*").alias("piece_size")
     )

@@ -7,6 +7,7 @@ and a value equal to the mean is never taken to be above it.
 """
 
 from dataclasses import dataclass
+from datetime import date
 from math import sqrt
 from typing import NamedTuple, Self
 
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.dataflow.scratch import materialize
+from marketlens.dataflow.skew import lookup_join
 from marketlens.functions.bits import count_set_bits, to_bit_string
 from marketlens.functions.columns import array_literal
 from marketlens.operators.returns import MONTHLY_PLACES, monthly_statistics
@@ -139,6 +141,13 @@ class Universe:
         histories = materialize(monthly_histories(returns))
         return cls(histories, FeatureSpace.fit(histories))
 
+    def before_month(self, day: date, instruments: DataFrame) -> Self:
+        """Only ``instruments`` and the months before that of ``day``, with a feature space fitted to those."""
+        earlier = F.map_filter("history", lambda month, _: month < f"{day:%Y-%m}")
+        histories = lookup_join(self.histories, instruments, INSTRUMENT, "left_semi").withColumn("history", earlier)
+        histories = materialize(histories.where(F.size("history") > 0))
+        return type(self)(histories, FeatureSpace.fit(histories))
+
     def wide_features(self) -> DataFrame:
         """One row per instrument and one column per feature, unscaled."""
         values = self.histories.select(*INSTRUMENT, self.space.raw_values().alias("values"))

@@ -29,13 +29,30 @@ def replay_purchases(
     is an ETF that was indexed then, and that the portfolio first entered in the rest of that calendar
     year. A portfolio is judged if it had a holding and made a purchase, even if it got no list.
     """
-    history = ReturnHistory(bars)
+    universes = _past_universes(bars, cut_dates)
     firsts = materialize(typed_tickers(entries).groupBy(*PURCHASE).agg(F.min("entry_date").alias("since")))
-    return reduce(DataFrame.union, (_replay(history, firsts, cut, list_lengths) for cut in cut_dates))
+    return reduce(DataFrame.union, (_replay(universes[cut], firsts, cut, list_lengths) for cut in cut_dates))
 
 
-def _replay(history: ReturnHistory, firsts: DataFrame, cut: date, list_lengths: Sequence[int]) -> DataFrame:
-    index = SimilarityIndex.build(Universe.from_returns(history.before(cut)).behaviour_bits())
+def _past_universes(bars: DataFrame, cut_dates: Sequence[date]) -> dict[date, Universe]:
+    """The universe at each cut. The last one has every month and instrument that an earlier one needs.
+
+    A whole month's statistics are the same at every later cut, so only a cut inside a month reads the returns again.
+    """
+    history = ReturnHistory(bars, days=cut_dates)
+    *earlier, last = sorted(set(cut_dates))
+    universes = {last: Universe.from_returns(history.before(last))}
+    for cut in earlier:
+        if cut.day == 1:
+            universes[cut] = universes[last].before_month(cut, history.eligible_before(cut))
+        else:
+            universes[cut] = Universe.from_returns(history.before(cut))
+    return universes
+
+
+def _replay(universe: Universe, firsts: DataFrame, cut: date, list_lengths: Sequence[int]) -> DataFrame:
+    """One cut's few rows, saved so that its plan, shuffles and broadcasts can go before the next cut starts."""
+    index = SimilarityIndex.build(universe.behaviour_bits())
     held = materialize(lookup_join(firsts.where(F.col("since") < cut), index.instruments, ["ticker"]))
     places = _places_by_popularity(held, index.instruments)
     bought = firsts.where(F.col("since").between(cut, date(cut.year, 12, 31)))
@@ -52,7 +69,7 @@ def _replay(history: ReturnHistory, firsts: DataFrame, cut: date, list_lengths:
         ranks = rows.groupBy("portfolio_id").agg(F.collect_list("rank").alias(method))
         judged = judged.join(ranks, "portfolio_id", "left")
     figures = [_figures(cut, method, length) for method in hits for length in list_lengths]
-    return judged.agg(F.array(*figures).alias("rows")).select(F.inline("rows"))
+    return materialize(judged.agg(F.array(*figures).alias("rows")).select(F.inline("rows")))
 
 
 def _places_by_popularity(held: DataFrame, instruments: DataFrame) -> DataFrame:

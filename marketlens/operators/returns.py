@@ -46,53 +46,69 @@ class CleaningRules:
 DEFAULT_RULES = CleaningRules()
 
 
-def log_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def log_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES, sizes: DataFrame | None = None) -> DataFrame:
     """One row per valid bar of an eligible instrument that has a return.
 
     Bars are filtered first, so a return spans any days that were dropped. Repeated bars all stay.
+    ``sizes`` may give every instrument's number of bars in ``group_size``, which saves a scan.
     """
-    returns = valid_returns(bars.select("trade_date", *INSTRUMENT, rules.price, "volume"), rules)
+    returns = valid_returns(bars.select("trade_date", *INSTRUMENT, rules.price, "volume"), rules, sizes=sizes)
     return returns.where(F.col("group_size") >= rules.min_days).drop("previous", "group_size")
 
 
-def bare_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+def bare_returns(bars: DataFrame, rules: CleaningRules = DEFAULT_RULES, sizes: DataFrame | None = None) -> DataFrame:
     """The rows of ``log_returns`` without price and volume.
 
     Among bars with one day and price, volume only decides which of them carries which return. So it
     isn't needed here, and the largest shuffle of most jobs is a third smaller.
     """
-    returns = valid_returns(bars.select(*BAR_KEY, rules.price), rules, tie_breaks=())
+    returns = valid_returns(bars.select(*BAR_KEY, rules.price), rules, tie_breaks=(), sizes=sizes)
     return returns.where(F.col("group_size") >= rules.min_days).select(*BAR_KEY, "log_return")
 
 
 class ReturnHistory:
     """Returns that are derived once, and can then be seen as they were on any date.
 
-    A return never depends on a later bar. Only an instrument's eligibility does.
+    A return never depends on a later bar. Only an instrument's eligibility does. One count of the bars
+    settles that for all of ``days`` and sizes the return window. Any other date takes a count of its own.
     """
 
-    def __init__(self, bars: DataFrame, rules: CleaningRules = DEFAULT_RULES):
-        self._valid_bars, self._min_days = bars.where(rules.is_valid()), rules.min_days
-        self.returns = stage(bare_returns(bars, rules), "returns")
+    def __init__(self, bars: DataFrame, rules: CleaningRules = DEFAULT_RULES, days: Sequence[date] = ()):
+        self._valid_bars, self._min_days, self._days = bars.where(rules.is_valid()), rules.min_days, sorted(set(days))
+        self._counts = materialize(_bar_counts(bars, rules, self._days)) if days else None
+        self.returns = stage(bare_returns(bars, rules, sizes=self._counts), "returns")
 
     def before(self, day: date) -> DataFrame:
         """What ``bare_returns`` gives for only the bars dated before ``day``."""
-        is_past = F.col("trade_date") < day
-        counts = self._valid_bars.where(is_past).groupBy(*INSTRUMENT).count()
-        eligible = materialize(counts.where(F.col("count") >= self._min_days).select(*INSTRUMENT))
-        return lookup_join(self.returns.where(is_past), eligible, INSTRUMENT, "left_semi")
+        past = self.returns.where(F.col("trade_date") < day)
+        return lookup_join(past, self.eligible_before(day), INSTRUMENT, "left_semi")
 
+    def eligible_before(self, day: date) -> DataFrame:
+        """The instruments with enough valid bars dated before ``day``."""
+        if day in self._days:
+            return self._counts.where(F.col(f"n_before_{day}") >= self._min_days).select(*INSTRUMENT)
+        counts = self._valid_bars.where(F.col("trade_date") < day).groupBy(*INSTRUMENT).count()
+        return materialize(counts.where(F.col("count") >= self._min_days).select(*INSTRUMENT))
 
-def valid_returns(bars: DataFrame, rules: CleaningRules, tie_breaks: Sequence[str] = ("volume",)) -> DataFrame:
+
+def _bar_counts(bars: DataFrame, rules: CleaningRules, days: Sequence[date]) -> DataFrame:
+    """Per instrument, all its bars in ``group_size``, and its valid ones before each of ``days``."""
+    n_valid = [F.count_if(rules.is_valid() & (F.col("trade_date") < day)).alias(f"n_before_{day}") for day in days]
+    return bars.groupBy(*INSTRUMENT).agg(F.count("*").alias("group_size"), *n_valid)
+
+
+def valid_returns(
+    bars: DataFrame, rules: CleaningRules, tie_breaks: Sequence[str] = ("volume",), sizes: DataFrame | None = None
+) -> DataFrame:
     """The valid bars whose own and ``previous`` price are both above 0, with their ``log_return``.
 
     No minimum history applies; ``group_size`` is the instrument's number of valid bars. Bars of one
     day are ordered by price, then ``tie_breaks``, so input order never matters. Overlong histories are
-    looked for before the filter, where that reads nothing but the two key columns.
+    looked for in ``sizes``, or else before the filter, where that reads nothing but the two key columns.
     """
     price = rules.price
     valid = bars.where(rules.is_valid())
-    chained = with_previous(valid, INSTRUMENT, ["trade_date", price, *tie_breaks], price, measured=bars)
+    chained = with_previous(valid, INSTRUMENT, ["trade_date", price, *tie_breaks], price, measured=bars, sizes=sizes)
     both_positive = (F.col(price) > 0) & (F.col("previous") > 0)
     log_return = F.when(both_positive, F.log(F.try_divide(price, "previous")))
     return chained.withColumn("log_return", log_return).where(F.col("log_return").isNotNull())

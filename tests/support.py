@@ -9,6 +9,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.queries.catalog import all_queries
@@ -37,6 +38,17 @@ def merging_session(spark: SparkSession) -> SparkSession:
     return session
 
 
+def counted(rows: DataFrame, n_read: Accumulator) -> DataFrame:
+    """The same rows, which add their number to ``n_read`` each time they are read."""
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(batch.num_rows)
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema)
+
+
 def sql_of(name: str) -> str | None:
     """The statement that stands beside a query, if it has one."""
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
