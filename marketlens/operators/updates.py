@@ -32,10 +32,20 @@ def newcomer_bars(bars: DataFrame, updates: DataFrame, known: DataFrame) -> Data
     return materialize(apply_updates(own_bars, own_updates))
 
 
-def valid_bar_counts(bars: DataFrame, rules: CleaningRules) -> DataFrame:
-    """``n_valid`` per instrument and ``month`` with a valid bar: all that planning needs to know of the bars."""
-    months = bars.where(rules.is_valid()).groupBy(*INSTRUMENT, month_start("trade_date").alias("month"))
-    return months.agg(F.count("*").alias("n_valid"))
+def valid_bar_counts(bars: DataFrame, rules: CleaningRules, with_invalid: bool = False) -> DataFrame:
+    """``n_valid`` per instrument and ``month`` with a valid bar: all that planning needs to know of the bars.
+
+    ``with_invalid`` also counts all bars in ``n_bars``; an instrument's invalid ones get a row without a month.
+    """
+    months = bars.groupBy(*INSTRUMENT, F.when(rules.is_valid(), month_start("trade_date")).alias("month"))
+    counts = months.agg(F.count("*").alias("n_bars"))
+    counts = counts.withColumn("n_valid", F.when(F.isnull("month"), 0).otherwise(F.col("n_bars")))
+    return counts if with_invalid else counts.where(F.isnotnull("month")).drop("n_bars")
+
+
+def history_sizes(counts: DataFrame) -> DataFrame:
+    """Each instrument's number of bars as ``group_size``, from ``valid_bar_counts`` with the invalid ones."""
+    return counts.groupBy(*INSTRUMENT).agg(F.sum("n_bars").alias("group_size"))
 
 
 def plan_revision(counts: DataFrame, updates: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -72,15 +82,16 @@ def bars_covering_months(bars: DataFrame, months: DataFrame) -> DataFrame:
     return may_match(bars.withColumn("month", month_start("trade_date")), months, INSTRUMENT_MONTH)
 
 
-def revised_returns(bars: DataFrame, plan: DataFrame, rules: CleaningRules) -> DataFrame:
+def revised_returns(bars: DataFrame, plan: DataFrame, rules: CleaningRules, counts: DataFrame) -> DataFrame:
     """The returns of the plan's stale months from the updated ``bars`` of its months, with ``is_eligible``.
 
     Bars of further months change nothing: the plan has the month before each stale one, and all
-    months of an instrument whose eligibility is in doubt.
+    months of an instrument whose eligibility is in doubt. ``counts`` are the ``valid_bar_counts`` of
+    these bars with the invalid ones, and size the window and the join.
     """
-    sizes = valid_bar_counts(bars, rules).withColumnRenamed("n_valid", "group_size")
+    sizes = counts.withColumnRenamed("n_valid", "group_size")
     stale = plan.where("is_stale").drop("is_stale")
-    returns = lookup_join(valid_returns(bars, rules), stale, INSTRUMENT_MONTH, sizes=sizes)
+    returns = lookup_join(valid_returns(bars, rules, sizes=history_sizes(counts)), stale, INSTRUMENT_MONTH, sizes=sizes)
     return returns.withColumn("is_eligible", F.col("stays_eligible") | (F.col("group_size") >= rules.min_days))
 
 

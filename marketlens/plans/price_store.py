@@ -15,6 +15,7 @@ from marketlens.operators.returns import DEFAULT_RULES, CleaningRules, bare_retu
 from marketlens.operators.updates import (
     INSTRUMENT_MONTH,
     bars_covering_months,
+    history_sizes,
     monthly_changes,
     plan_revision,
     revised_returns,
@@ -62,7 +63,8 @@ class PriceStore:
         self._build(self._returns, returns.withColumn("year_month", year_month("trade_date")))
 
     def build_monthly_statistics(self) -> None:
-        self._build(self._monthly, monthly_statistics(bare_returns(self.bars(), self.rules)))
+        sizes = self._build_counts()
+        self._build(self._monthly, monthly_statistics(bare_returns(self.bars(), self.rules, sizes)))
 
     def build_feed_returns(self) -> None:
         """Keep the returns of the bars that the feed brings from now on, with no minimum history."""
@@ -73,7 +75,7 @@ class PriceStore:
 
         Returns the changes made to the monthly statistics, if those are kept.
         """
-        named = updates.select(*BAR_KEY).distinct()
+        named = materialize(updates.select(*BAR_KEY).distinct())
         earlier = self._bars.rows_of(named, lambda rows: rows.where(F.isnotnull("update_id")))
         winners = stage(winning_updates(earlier.unionByName(updates)), "winners")
         self._bars.replace(winners, winners)
@@ -106,10 +108,17 @@ class PriceStore:
         return [folder for table in tables for folder in table.superseded_folders()]
 
     def _build(self, table: KeyedTable, rows: DataFrame) -> None:
-        if not self._counts.exists():
-            self._counts.overwrite(valid_bar_counts(self.bars(), self.rules))
+        self._build_counts()
         table.overwrite(rows)
 
+    def _build_counts(self) -> DataFrame | None:
+        """Count the bars, and return the ``history_sizes`` that the same pass gives. None if that has been done."""
+        if self._counts.exists():
+            return None
+        counts = materialize(valid_bar_counts(self.bars(), self.rules, with_invalid=True))
+        self._counts.overwrite(counts.where(F.isnotnull("month")))
+        return history_sizes(counts)
+
     def _revise(self, winners: DataFrame) -> DataFrame | None:
         """One pass over the bars of the affected months serves every derived table.
 
@@ -119,7 +128,8 @@ class PriceStore:
         months = [row.year_month for row in plan.select("year_month").distinct().collect()]
         planned = self._bars.read(months, lambda rows: bars_covering_months(rows, plan))
         bars = stage(planned.where(~F.col("is_delete")).select(*INSTRUMENT_MONTH, *REVISED_COLUMNS), "revised-bars")
-        returns, stale = revised_returns(bars, plan, self.rules), plan.where("is_stale")
+        counts = materialize(valid_bar_counts(bars, self.rules, with_invalid=True))
+        returns, stale = revised_returns(bars, plan, self.rules, counts), plan.where("is_stale")
 
         if self._returns.exists():
             self._returns.replace(stale, returns.where("is_eligible"))
@@ -127,7 +137,7 @@ class PriceStore:
             from_feed = returns.where(F.isnotnull("update_id")).withColumnRenamed("previous", "previous_close")
             self._feed_returns.replace(stale, from_feed)
         changes = self._revise_monthly(stale, returns.where("is_eligible")) if self._monthly.exists() else None
-        self._counts.replace(plan, valid_bar_counts(bars, self.rules).join(plan, INSTRUMENT_MONTH, "left_semi"))
+        self._counts.replace(plan, counts.join(plan, INSTRUMENT_MONTH, "left_semi"))
         return changes
 
     def _revise_monthly(self, stale: DataFrame, returns: DataFrame) -> DataFrame:
