@@ -59,7 +59,8 @@ class PriceStore:
         self._bars.overwrite(bars.withColumns(no_update))
 
     def build_returns(self) -> None:
-        returns = log_returns(self.bars(), self.rules)
+        sizes = self._build_counts()
+        returns = log_returns(self.bars(), self.rules, sizes)
         self._build(self._returns, returns.withColumn("year_month", year_month("trade_date")))
 
     def build_monthly_statistics(self) -> None:

@@ -8,7 +8,7 @@ import pytest
 
 from marketlens import schemas
 from marketlens.dataflow.scratch import stage
-from marketlens.operators.returns import DEFAULT_RULES, bare_returns, monthly_statistics
+from marketlens.operators.returns import DEFAULT_RULES, bare_returns, log_returns, monthly_statistics
 from marketlens.operators.updates import history_sizes, valid_bar_counts
 from marketlens.plans import price_store
 from marketlens.sources.tables import constant_table
@@ -70,3 +70,12 @@ def test_monthly_statistics_are_built_and_revised_in_two_passes_each(spark, stor
     assert (n_updates.value, n_revised.value) == (2 * len(UPDATES), 2 * staged["revised-bars"].count())
     assert_same_rows(store.monthly_statistics(), monthly_statistics(bare_returns(store.bars())))
     assert_same_rows(store._counts.read(), valid_bar_counts(store.bars(), store.rules))
+
+
+def test_returns_are_built_in_two_passes_and_stay_right_under_repeated_updates(spark, store):
+    assert passes_over_bars(spark, store, store.build_returns) == 2
+    assert_same_rows(store.returns(), log_returns(store.bars()))
+    for updates in [UPDATES, UPDATES, []]:
+        store.apply(constant_table(spark, updates, schemas.BAR_UPDATES))
+    assert_same_rows(store.returns(), log_returns(store.bars()))
+    assert {row.ticker for row in store.returns().collect()} == {"A", None}
